@@ -14,8 +14,9 @@ class GroupReader:
     """Reads a log on behalf of many groups. Each group's ``deliveries`` have a folder of their own."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"group_name string, {CHANGE_RECORDS}, end_offset bigint"
-        self.deliveries = SegmentFolder(spark, f"{folder}/deliveries", schema, partition_by=["group_name"])
+        # The name is stored in the rows too, as a folder name cannot tell an empty name from none.
+        schema = f"group string, group_name string, {CHANGE_RECORDS}, end_offset bigint"
+        self.deliveries = SegmentFolder(spark, f"{folder}/deliveries", schema, partition_by=["group"])
         self.commits = SegmentFolder(spark, f"{folder}/commits", GROUP_COMMITS)
 
     def resume(self, groups: DataFrame, commits: DataFrame, records: DataFrame) -> DataFrame:
@@ -26,7 +27,8 @@ class GroupReader:
         """
         write_id = f"call-{len(self.commits.segments())}"
         known = commits.unionByName(self.commits.read().select(*commits.columns))
-        self.deliveries.append(unread_records(groups, known, records), write_id)
+        unread = unread_records(groups, known, records)
+        self.deliveries.append(unread.withColumn("group", F.col("group_name")), write_id)
         delivered = self.deliveries.read_written(write_id)
 
         reached = delivered.groupBy(*READER).agg(F.max("end_offset").alias("end_offset"))

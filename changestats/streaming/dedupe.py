@@ -14,10 +14,12 @@ from changestats.sources.segments import SegmentFolder
 from changestats.streaming.indexing import keep_rejects
 from changestats.streaming.runs import Run, Topic, start_batches
 
+CLEAN_RECORDS = f"doc_id string, {CHANGE_RECORDS}"
+
 
 def clean_topic(spark: SparkSession, path: str) -> SegmentFolder:
     """Change records with their ``doc_id``, one per id."""
-    return SegmentFolder(spark, path, f"doc_id string, {CHANGE_RECORDS}")
+    return SegmentFolder(spark, path, CLEAN_RECORDS)
 
 
 def start_dedupe(records: DataFrame, clean: Topic, rejects: SegmentFolder, run: Run) -> StreamingQuery:
