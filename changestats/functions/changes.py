@@ -1,17 +1,15 @@
-"""What the statistics and the index read from a change. Pass these to ``with_fields``."""
+"""What the statistics and the index read from a change.
+
+These are fields for ``with_fields``, as in ``with_fields(records, label=bot_label)``. For a feed with other
+field names, bind the path first: ``functools.partial(bot_label, path="editor.is_bot")``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from changestats.functions.json_fields import (
-    PAYLOAD,
-    integer_at,
-    is_object,
-    scalar_text_at,
-    value_at,
-)
+from changestats.functions.json_fields import Payload
 
 BOT = "bot"
 NON_BOT = "non-bot"
@@ -19,52 +17,60 @@ PARSE_ERROR = "parse-error"
 
 # A change time is believed if it lies between the years 1970 and 2100.
 PLAUSIBLE_EPOCH_SECONDS = (0, 4_102_444_800)
+# A page size outside this range is taken as damage and counts as 0.
+PLAUSIBLE_PAGE_SIZES = (0, 2**31 - 1)
 
 _PADDED_TRUE = r"\A[\x00-\x20]*true[\x00-\x20]*\z"
 _NON_ZERO_INTEGER = r"\A-?[1-9]\d*\z"
 
 
-def bot_label(path: str = "bot") -> Column:
+def bot_label(payload: Payload, path: str = "bot") -> Column:
     """``bot`` for true, a non-zero integer or the padded string "true"; ``non-bot`` for any other value.
 
     A payload that is unreadable or lacks the field is a ``parse-error``.
     """
-    value = value_at(path)
+    value = payload.value(path)
     kind = F.schema_of_variant(value)
     flagged = (
         F.when(kind == "BOOLEAN", value.try_cast("boolean"))
         .when(kind == "STRING", value.try_cast("string").rlike(_PADDED_TRUE))
-        .otherwise(scalar_text_at(path).rlike(_NON_ZERO_INTEGER))
+        .otherwise(payload.scalar_text(path).rlike(_NON_ZERO_INTEGER))
     )
-    return F.when(kind.isNull(), PARSE_ERROR).when(flagged, BOT).otherwise(NON_BOT)
+    return F.when(value.isNull(), PARSE_ERROR).when(flagged, BOT).otherwise(NON_BOT)
 
 
-def website(path: str = "server_name") -> Column:
+def website(payload: Payload, path: str = "server_name") -> Column:
     """The host's text, unchanged: ``null`` for a JSON null and empty for an object or array.
 
     A payload that is unreadable or lacks the field is a ``parse-error``.
     """
-    value = value_at(path)
+    value = payload.value(path)
     without_text = F.when(value.isNull(), PARSE_ERROR).when(F.is_variant_null(value), "null").otherwise("")
-    return F.coalesce(scalar_text_at(path), without_text)
+    return F.coalesce(payload.scalar_text(path), without_text)
 
 
-def document_id(path: str = "meta.id") -> Column:
+def document_id(payload: Payload, path: str = "meta.id") -> Column:
     """The id a change is indexed under: the text of a non-empty string, a number or a boolean."""
-    return F.nullif(scalar_text_at(path), F.lit(""))
+    return F.nullif(payload.scalar_text(path), F.lit(""))
 
 
-def reject_reason(path: str = "meta.id") -> Column:
+def reject_reason(payload: Payload, path: str = "meta.id") -> Column:
     """Why a payload has no :func:`document_id`; null if it has one."""
     return (
-        F.when(document_id(path).isNotNull(), None)
-        .when(F.col(PAYLOAD).isNull() | (F.col(PAYLOAD) == ""), "no_payload")
-        .when(~is_object(), "not_object")
-        .when(value_at(path).isNull(), "missing_id")
+        F.when(document_id(payload, path).isNotNull(), None)
+        .when(payload.text.isNull() | (payload.text == ""), "no_payload")
+        .when(~payload.is_object(), "not_object")
+        .when(payload.value(path).isNull(), "missing_id")
         .otherwise("unusable_id")
     )
 
 
-def change_time(path: str = "timestamp") -> Column:
+def change_time(payload: Payload, path: str = "timestamp") -> Column:
     """When the change was made, as opposed to when its record was sent."""
-    return F.timestamp_seconds(integer_at(path, between=PLAUSIBLE_EPOCH_SECONDS))
+    return F.timestamp_seconds(payload.integer(path, between=PLAUSIBLE_EPOCH_SECONDS))
+
+
+def size_change(payload: Payload, path: str = "length") -> Column:
+    """The bytes that a change adds to its page."""
+    new, old = (payload.integer(f"{path}.{name}", between=PLAUSIBLE_PAGE_SIZES) for name in ("new", "old"))
+    return F.zeroifnull(new) - F.zeroifnull(old)

@@ -2,127 +2,103 @@
 
 JSON is read strictly, except that the last value of a repeated name wins and text after the first
 value is ignored. Nothing is coerced: a field of another JSON type than the one asked for is null.
-
-The accessors take a dotted path such as ``"meta.id"`` and are passed to :func:`with_fields`, which
-parses each payload once for all of them::
+Fields are named by dotted paths, and :func:`with_fields` reads any number of them in one parse::
 
     with_fields(records, user_name=string_at("user"), size=integer_at("length.new"))
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-PAYLOAD = "payload"
-_PARSED = "_parsed_payload"
-_JSON_WHITESPACE = " \t\r\n"
-
-# Compact JSON falls into strings, numbers and the text between them.
-_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*+|[^"\d-]++'
-
-
-def with_fields(rows: DataFrame, **fields: Column) -> DataFrame:
-    """Add columns that are built from this module's accessors over the ``payload`` column."""
-    # Spark copies a projected expression into each filter that uses it, which would parse a payload
-    # many times over. It never moves a filter below the generator that feeds it.
-    parsed = rows.withColumn(_PARSED, F.explode(F.array(F.try_parse_json(PAYLOAD))))
-    return parsed.withColumns(fields).drop(_PARSED)
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
+_PARSED = "_parsed"
+_UNREADABLE = "_unreadable"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _UNREADABLE}
 
-def whole_value() -> Column:
-    """The payload as a variant; null if it is absent or malformed."""
-    return F.col(_PARSED)
 
+class Payload:
+    """Builds expressions over the ``payload`` column, and notes which top-level fields they need.
 
-def is_object() -> Column:
-    """Whether the payload is a well-formed JSON object. Never null."""
-    return whole_value().isNotNull() & F.ltrim(PAYLOAD, F.lit(_JSON_WHITESPACE)).startswith("{")
+    Only those fields are materialised, each as a variant, which keeps its JSON type. The parser checks
+    the rest of the text and skips it.
+    """
 
+    def __init__(self) -> None:
+        self.text = F.col("payload")
+        self._parsed = F.col(_PARSED)
+        self._names: set[str] = set()
 
-def value_at(path: str) -> Column:
-    """The field as a variant. It is SQL null only if missing: a JSON null is a value."""
-    return F.try_variant_get(whole_value(), f"$.{path}", "variant")
+    def is_object(self) -> Column:
+        """Whether the payload is a well-formed JSON object. Never null."""
+        return self._parsed.isNotNull() & self._parsed[_UNREADABLE].isNull()
 
+    def value(self, path: str) -> Column:
+        """The field as a variant. It is SQL null only if missing: a JSON null is a value."""
+        name, _, inner_path = path.partition(".")
+        self._names.add(name)
+        value = F.when(self._parsed[_UNREADABLE].isNull(), self._parsed[name])
+        return F.try_variant_get(value, f"$.{inner_path}", "variant") if inner_path else value
 
-def _of_type(path: str, sql_type: str) -> Column:
-    value = value_at(path)
-    return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))
+    def string(self, path: str) -> Column:
+        return self._of_type(path, "STRING")
 
+    def boolean(self, path: str) -> Column:
+        return self._of_type(path, "BOOLEAN")
 
-def string_at(path: str) -> Column:
-    """The field if it is a JSON string."""
-    return _of_type(path, "STRING")
+    def integer(self, path: str, between: tuple[int, int] | None = None) -> Column:
+        """The field if it is a 64-bit JSON integer, and within the inclusive bounds where given."""
+        value = self._of_type(path, "BIGINT")
+        return value if between is None else F.when(value.between(*between), value)
 
+    def scalar_text(self, path: str) -> Column:
+        """The text of a JSON string, number or boolean; null for anything else."""
+        value = self.value(path)
+        kind, text = F.schema_of_variant(value), value.try_cast("string")
+        return F.when(kind.isin("STRING", "BIGINT", "BOOLEAN"), text).when(
+            kind.rlike("^(DECIMAL|DOUBLE)"), F.coalesce(self._number_text(path), text)
+        )
 
-def boolean_at(path: str) -> Column:
-    """The field if it is a JSON boolean."""
-    return _of_type(path, "BOOLEAN")
+    def parse(self) -> Column:
+        fields = [StructField(name, VariantType()) for name in sorted(self._names)]
+        return F.from_json(self.text, StructType([*fields, StructField(_UNREADABLE, StringType())]), _STRICT)
 
+    def _of_type(self, path: str, sql_type: str) -> Column:
+        value = self.value(path)
+        return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))
 
-def integer_at(path: str, between: tuple[int, int] | None = None) -> Column:
-    """The field if it is a 64-bit JSON integer, and within the inclusive bounds where given."""
-    value = _of_type(path, "BIGINT")
-    return value if between is None else F.when(value.between(*between), value)
+    def _number_text(self, path: str) -> Column:
+        """Read a rare number from the text again, as a variant shortens 1.0 to 1 and blurs huge integers."""
+        names = path.split(".")
+        schema = reduce(lambda inner, name: StructType([StructField(name, inner)]), reversed(names), StringType())
+        return reduce(lambda outer, name: outer[name], names, F.from_json(self.text, schema))
 
 
-def scalar_text_at(path: str) -> Column:
-    """The text of a JSON string, number or boolean; null for anything else."""
-    value = value_at(path)
-    kind = F.schema_of_variant(value)
-    return F.when(kind.isin("STRING", "BIGINT", "BOOLEAN"), value.try_cast("string")).when(
-        json_type(value) == "number", F.coalesce(_number_text(path), value.try_cast("string"))
-    )
+Field = Callable[[Payload], Column]
 
 
-def _number_text(path: str) -> Column:
-    """Read a rare number from the payload again, as a variant shortens 1.0 to 1 and rounds huge integers."""
-    names = path.split(".")
-    schema = reduce(lambda inner, name: StructType([StructField(name, inner)]), reversed(names), StringType())
-    return reduce(lambda outer, name: outer[name], names, F.from_json(PAYLOAD, schema))
+def string_at(path: str) -> Field:
+    return lambda payload: payload.string(path)
 
 
-def json_type(value: Column) -> Column:
-    """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object`` for a variant."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind == "VOID", "null")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.isNotNull(), "number")
-    )
+def boolean_at(path: str) -> Field:
+    return lambda payload: payload.boolean(path)
 
 
-def top_level_fields(value: Column) -> Column:
-    """A variant object as a map from field name to variant; null for other values."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+def integer_at(path: str) -> Field:
+    return lambda payload: payload.integer(path)
 
 
-def same_json(left: Column, right: Column) -> Column:
-    """Whether two variants are equal whatever their spacing, escapes, field order and number spelling."""
-    left_text, right_text = F.to_json(left), F.to_json(right)
-    return (left_text == right_text) | (_comparable_tokens(left_text) == _comparable_tokens(right_text))
-
-
-def _comparable_tokens(compact_json: Column) -> Column:
-    tokens = F.regexp_extract_all(compact_json, F.lit(_JSON_TOKEN), 0)
-    return F.transform(
-        tokens, lambda token: F.when(token.rlike(r"^-?\d"), _canonical_number(token)).otherwise(token)
-    )
-
-
-def _canonical_number(text: Column) -> Column:
-    """Spell a number as its significant digits and a power of ten: 1500, 1500.0 and 1.5E3 are 15e2."""
-    sign, whole, fraction, exponent = (
-        F.regexp_extract(text, r"(-?)(\d+)\.?(\d*)E?(.*)", group) for group in (1, 2, 3, 4)
-    )
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    significant = F.rtrim(digits, F.lit("0"))
-    trailing_zeros = F.length(digits) - F.length(significant)
-    power = F.coalesce(exponent.try_cast("int"), F.lit(0)) - F.length(fraction) + trailing_zeros
-    return F.when(significant == "", "0").otherwise(F.concat(sign, significant, F.lit("e"), power))
+def with_fields(rows: DataFrame, **fields: Field) -> DataFrame:
+    """Add one column per field, read from the ``payload`` column. ``rows`` may be a stream."""
+    payload = Payload()
+    values = F.struct(*(field(payload).alias(name) for name, field in fields.items()))
+    kept = [name for name in rows.columns if name not in fields]
+    extracted = rows.withColumn(_PARSED, payload.parse()).select(*kept, values.alias("_fields"))
+    # Spark copies a projected expression into each filter that uses it, which would parse a payload
+    # many times over. It never moves a filter below the generator that feeds it.
+    return extracted.select(*kept, F.inline(F.array("_fields")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from changestats.operators.statistics import ALL_STATISTICS, COUNTS_SCHEMA, GROUP, count_statistics
 from changestats.sources.keyed_table import KeyedTable
-from changestats.sources.segments import DatedTable, SegmentFolder, new_write_id
+from changestats.sources.segments import DatedTable, SegmentFolder
 from changestats.storage import written
 
 _DATE = "window_date"
@@ -32,7 +32,7 @@ class StoredStatistics:
         """Recount every row, replacing the all-time totals and the dates that ``records`` covers."""
         counts = written(count_statistics(records).withColumn(_DATE, F.to_date("window_start")))
         for name, folder in self.all_time.items():
-            folder.replace(counts.where(F.col("stat") == name), new_write_id())
+            folder.replace(counts.where(F.col("stat") == name))
         for name, table in self.by_date.items():
             table.replace_dates(counts.where(F.col("stat") == name).hint("rebalance", _DATE))
 
@@ -65,4 +65,4 @@ def _set_part(table: KeyedTable, counts: DataFrame, part: str, other_part: str)
         .fillna({"stored": 0, other_part: 0})
         .where(F.col(part) != F.col("stored"))
     )
-    table.upsert(changed.withColumn("corrected_count", F.col(part) + F.col(other_part)), new_write_id())
+    table.upsert(changed.withColumn("corrected_count", F.col(part) + F.col(other_part)))

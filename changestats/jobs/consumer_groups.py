@@ -25,20 +25,25 @@ class GroupReader:
         Positions come from ``commits`` and from the earlier calls. The new ones are taken from the
         written deliveries, so a failure between the two steps neither loses nor repeats a record.
         """
-        write_id = f"call-{len(self.commits.segments())}"
-        known = commits.unionByName(self.commits.read().select(*commits.columns))
-        unread = unread_records(groups, known, records)
-        self.deliveries.append(unread.withColumn("group", F.col("group_name")), write_id)
-        delivered = self.deliveries.read_written(write_id)
+        self._save_positions(commits)
+        unread = unread_records(groups, self._with_own(commits), records)
+        self.deliveries.append(unread.withColumn("group", F.col("group_name")))
+        self._save_positions(commits)
+        return self.deliveries.read_written(self.deliveries.segments()[-1].write_id)
 
-        reached = delivered.groupBy(*READER).agg(F.max("end_offset").alias("end_offset"))
+    def _with_own(self, commits: DataFrame) -> DataFrame:
+        return commits.unionByName(self.commits.read().select(*commits.columns))
+
+    def _save_positions(self, commits: DataFrame) -> None:
+        """Commit every delivery that is not committed yet."""
         # A new commit has to sort after the one it supersedes, even if that one's clock ran ahead.
-        new_commits = reached.join(latest_commits(known), READER, "left").withColumns(
-            {
-                "next_offset": F.col("end_offset"),
-                "committed_at": F.greatest("committed_at", F.current_timestamp()),
-                "commit_id": F.zeroifnull("commit_id") + 1,
-            }
-        )
-        self.commits.append(new_commits, write_id)
-        return delivered
+        new_commit = {
+            "next_offset": F.col("end_offset"),
+            "committed_at": F.greatest("committed_at", F.current_timestamp()),
+            "commit_id": F.zeroifnull("commit_id") + 1,
+        }
+        for write_id in self.deliveries.writes_missing_from(self.commits):
+            delivered = self.deliveries.read_written(write_id)
+            reached = delivered.groupBy(*READER).agg(F.max("end_offset").alias("end_offset"))
+            superseded = latest_commits(self._with_own(commits))
+            self.commits.append(reached.join(superseded, READER, "left").withColumns(new_commit), write_id)

@@ -9,7 +9,6 @@ from changestats.functions.windows import HOUR, window_start
 from changestats.operators.documents import apply_writes, check_writes, identified, write_outcomes
 from changestats.operators.records import ARRIVAL, last_per_key
 from changestats.sources.keyed_table import KeyedTable
-from changestats.sources.segments import new_write_id
 from changestats.sources.tables import read_parquet
 from changestats.storage import written
 
@@ -27,7 +26,7 @@ def ensure_table(target: KeyedTable, documents: DataFrame) -> None:
     """Fill a :func:`versioned_index` from existing documents if it is new; otherwise leave it alone."""
     if target.is_new():
         untouched = {"outcome": F.lit("untouched"), "applied_through": F.lit(None).cast(_ARRIVAL_TYPE)}
-        target.upsert(documents.withColumns(untouched), new_write_id())
+        target.upsert(documents.withColumns(untouched))
 
 
 def upsert_documents(target: KeyedTable, records: DataFrame) -> None:
@@ -50,7 +49,7 @@ def upsert_documents(target: KeyedTable, records: DataFrame) -> None:
             F.max("arrival").alias("applied_through"),
         )
     )
-    target.upsert(merged, new_write_id())
+    target.upsert(merged)
 
 
 def put_documents(requests: DataFrame, index: DataFrame, new_index_path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from changestats.operators.fields import key_by_website
 from changestats.operators.records import POSITION
 from changestats.sources.partitioned_log import DEFAULT_PARTITIONS, PartitionedLog
 from changestats.sources.schemas import OUTBOX_MESSAGES
-from changestats.sources.segments import SegmentFolder, new_write_id
+from changestats.sources.segments import SegmentFolder
 
 _PUBLISHED = "record_ts timestamp, record_key string, payload string"
 _RECEIPTS = "message_id bigint, topic string, partition_id bigint, record_offset bigint, record_ts timestamp"
@@ -29,20 +29,18 @@ class Publisher:
 
         Equal keys share a partition, and messages without a key are spread evenly.
         """
-        # Receipts are written last, so a call after a failed one has the same id and completes it.
-        write_id = f"call-{len(self.receipts.segments())}"
-        dealt_with = self.receipts.read().select("message_id").union(self.failures.read().select("message_id"))
+        dealt_with = self.log.read().select("message_id").union(self.failures.read().select("message_id"))
         pending = messages.distinct().join(dealt_with, "message_id", "left_anti")
         has_topic = F.col("topic").isNotNull() & (F.col("topic") != "")
-
         self.log.append(
             pending.where(has_topic).withColumnRenamed("created_at", "record_ts"),
             route_by=F.coalesce("record_key", F.col("message_id").cast("string")),
             order=["record_ts", "message_id"],
-            write_id=write_id,
         )
-        self.failures.append(pending.where(~has_topic).withColumn("reason", F.lit("no_topic")), write_id)
-        self.receipts.append(self.log.folder.read_written(write_id), write_id)
+        self.failures.append(pending.where(~has_topic).withColumn("reason", F.lit("no_topic")))
+        # Receipts are taken from the written log, including any that a failed call still owes.
+        for write_id in self.log.folder.writes_missing_from(self.receipts):
+            self.receipts.append(self.log.folder.read_written(write_id), write_id)
 
     def outcomes(self) -> DataFrame:
         """Every message with its ``status``, ``sent`` or ``failed``, and where it lies in the log."""
@@ -68,4 +66,4 @@ def rekey_by_website(records: DataFrame, log: PartitionedLog, topic: str = "chan
         .join(log.read().select(*source), source, "left_anti")
     )
     keyed = key_by_website(pending).withColumnRenamed("website", "record_key").withColumn("topic", F.lit(topic))
-    log.append(keyed, route_by=F.col("record_key"), order=["arrived_at", *source], write_id=new_write_id())
+    log.append(keyed, route_by=F.col("record_key"), order=["arrived_at", *source])

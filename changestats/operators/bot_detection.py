@@ -10,12 +10,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changestats.functions.changes import BOT, bot_label
-from changestats.functions.json_fields import boolean_at, is_object, scalar_text_at, string_at, with_fields
+from changestats.functions.changes import BOT, bot_label, size_change
+from changestats.functions.json_fields import Payload, boolean_at, string_at, with_fields
 from changestats.functions.text import fingerprint, outline, terms
 from changestats.functions.windows import HOUR, MICROS_PER_SECOND, MINUTE, micros_between, plus_seconds
 from changestats.operators.documents import latest_changes
-from changestats.operators.editors import size_change
 from changestats.operators.ordered import Ordered, previous, row_number
 from changestats.operators.records import POSITION
 
@@ -31,12 +30,12 @@ BREAK_SECONDS = 30 * MINUTE
 HALF_EVIDENCE = 10
 
 
-def change_traits() -> Column:
-    """What a change looks like, as an array of words, for ``with_fields``."""
-    comment = string_at("comment")
-    magnitude = F.signum(size_change()) * F.floor(F.log2(F.abs(size_change()) + 1))
+def change_traits(payload: Payload) -> Column:
+    """What a change looks like, as an array of words."""
+    comment, growth = payload.string("comment"), size_change(payload)
+    magnitude = F.signum(growth) * F.floor(F.log2(F.abs(growth) + 1))
     named = {
-        **{name: scalar_text_at(name) for name in CATEGORY_FIELDS},
+        **{name: payload.scalar_text(name) for name in CATEGORY_FIELDS},
         "size": magnitude,
         "comment_length": F.floor(F.log2(F.length(comment) + 1)),
         "comment_outline": outline(comment),
@@ -57,7 +56,7 @@ def labelled_changes(records: DataFrame, test_seconds: int = 2 * HOUR) -> DataFr
         .otherwise("train")
     )
     return (
-        with_fields(records, is_readable=is_object(), is_bot=boolean_at("bot"), traits=change_traits())
+        with_fields(records, is_readable=Payload.is_object, is_bot=boolean_at("bot"), traits=change_traits)
         .where("is_readable")
         .select(*POSITION, split.alias("data_split"), "is_bot", "traits")
         .distinct()
@@ -94,20 +93,19 @@ def unflagged_bot_scores(records: DataFrame) -> DataFrame:
     ``page_spread`` the share that move on to another page. ``bot_score`` is their mean, discounted
     for editors with few changes. Every change counts once.
     """
-    comment_outline = outline(string_at("comment"))
     changes = latest_changes(
         records,
+        "record_ts",
         user_name=string_at("user"),
-        is_flagged=bot_label() == BOT,
-        page=F.struct(string_at("server_name"), string_at("title")),
-        template=F.when(~comment_outline.isin("", "a"), fingerprint(comment_outline)),
-        record_ts=F.col("record_ts"),
+        label=bot_label,
+        page=lambda payload: F.array(payload.string("server_name"), payload.string("title")),
+        template=_comment_template,
     ).dropna(subset="user_name")
     in_order = Ordered.evenly(changes, ["user_name"], ["record_ts", "doc_id"])
     gap = micros_between("before.record_ts", "record_ts") / MICROS_PER_SECOND
     tallies = {
         "change_count": F.count("*"),
-        "flagged": F.count_if("is_flagged"),
+        "flagged": F.count_if(F.col("label") == BOT),
         "rapid_gaps": F.count_if(gap <= RAPID_SECONDS),
         "working_gaps": F.count_if(gap <= BREAK_SECONDS),
         "page_changes": F.count_if(F.col("page") != F.col("before.page")),
@@ -136,3 +134,9 @@ def unflagged_bot_scores(records: DataFrame) -> DataFrame:
     )
     best_first = Ordered.evenly(scores.withColumn("_descending", -F.col("bot_score")), [], ["_descending", "user_name"])
     return best_first.scan(score_rank=row_number()).rows().select("score_rank", *scores.columns)
+
+
+def _comment_template(payload: Payload) -> Column:
+    """Stands for the comment's outline; null for an empty comment or plain words."""
+    comment_outline = outline(payload.string("comment"))
+    return F.when(~comment_outline.isin("", "a"), fingerprint(comment_outline))

@@ -5,11 +5,11 @@ Ids compare exactly as text, and "last" means last in arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changestats.functions.changes import document_id, website
-from changestats.functions.json_fields import is_object, with_fields
+from changestats.functions.json_fields import Field, with_fields
 from changestats.functions.text import fingerprint
 from changestats.operators.ordered import Ordered, row_number
 from changestats.operators.records import ARRIVAL, POSITION, last_per_key
@@ -17,20 +17,21 @@ from changestats.operators.records import ARRIVAL, POSITION, last_per_key
 REQUEST_ORDER = ["requested_at", "request_id"]
 
 
-def identified(records: DataFrame, **fields: Column) -> DataFrame:
+def identified(records: DataFrame, **fields: Field) -> DataFrame:
     """The rows that have a ``doc_id``, with it and any further payload fields."""
-    return with_fields(records, doc_id=document_id(), **fields).where(F.col("doc_id").isNotNull())
+    return with_fields(records, doc_id=document_id, **fields).where(F.col("doc_id").isNotNull())
 
 
-def latest_changes(records: DataFrame, **fields: Column) -> DataFrame:
-    """Each change once: the ``fields`` of its id's last record. Only these are shuffled, not the payload."""
-    narrow = identified(records, **fields).select("doc_id", *fields, F.struct(*ARRIVAL).alias("_arrival"))
+def latest_changes(records: DataFrame, *columns: str, **fields: Field) -> DataFrame:
+    """Each change once: the given columns and payload fields of its id's last record. No more is shuffled."""
+    arrival = F.struct(*ARRIVAL).alias("_arrival")
+    narrow = identified(records, **fields).select("doc_id", *columns, *fields, arrival)
     return last_per_key(narrow, ["doc_id"], ["_arrival"]).drop("_arrival")
 
 
 def latest_documents(records: DataFrame) -> DataFrame:
     """``doc_id`` and ``payload`` of the index that the log builds from nothing."""
-    return latest_changes(records, payload=F.col("payload"))
+    return latest_changes(records, "payload")
 
 
 def get_documents(requests: DataFrame, index: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def check_writes(requests: DataFrame) -> DataFrame:
     """Each ``PUT`` request once, and whether it ``is_accepted``: it needs an id and a JSON object."""
     writes = requests.where(F.col("verb") == "PUT").select(*REQUEST_ORDER, "doc_id", "payload").distinct()
     has_id = F.col("doc_id").isNotNull() & (F.col("doc_id") != "")
-    return with_fields(writes, is_accepted=has_id & is_object())
+    return with_fields(writes, is_accepted=lambda body: has_id & body.is_object())
 
 
 def write_outcomes(writes: DataFrame, index: DataFrame) -> DataFrame:
@@ -94,13 +95,13 @@ def reconcile_index(records: DataFrame, index: DataFrame) -> DataFrame:
 
     A difference is only ``pending`` if the record arrived after the index's last write.
     """
-    logged = latest_changes(records, logged=fingerprint("payload"), logged_at=F.col("arrived_at"))
+    logged = latest_changes(records, "arrived_at", logged=lambda payload: fingerprint(payload.text))
     stored = index.select("doc_id", fingerprint("payload").alias("stored"))
     last_write = index.select(F.max("indexed_at")).scalar()
     status = (
         F.when(F.col("logged").isNull(), "index_only")
         .when(F.col("logged") == F.col("stored"), "current")
-        .when(last_write.isNull() | (F.col("logged_at") > last_write), "pending")
+        .when(last_write.isNull() | (F.col("arrived_at") > last_write), "pending")
         .when(F.col("stored").isNull(), "missing")
         .otherwise("stale")
     )
@@ -111,7 +112,7 @@ def duplicate_inflation(records: DataFrame) -> DataFrame:
     """Per website, how the rows that the statistics count shrink to the documents that the index stores."""
     has_id = F.col("doc_id").isNotNull()
     return (
-        with_fields(records, website=website(), doc_id=document_id())
+        with_fields(records, website=website, doc_id=document_id)
         .groupBy("website", "doc_id", *POSITION)
         .agg(F.count("*").alias("deliveries"))
         .groupBy("website", "doc_id")

@@ -2,33 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changestats.functions.json_fields import boolean_at, integer_at, string_at, with_fields
+from changestats.functions.changes import size_change
+from changestats.functions.json_fields import boolean_at, string_at, with_fields
 from changestats.operators.documents import latest_changes
 from changestats.operators.graphs import connected_components
 from changestats.storage import written
 
-# Page sizes outside this range are taken as damage and count as 0.
-PLAUSIBLE_PAGE_SIZES = (0, 2**31 - 1)
-
-
-def size_change() -> Column:
-    """The bytes that a change adds to its page, for ``with_fields``."""
-    new, old = (F.zeroifnull(integer_at(path, PLAUSIBLE_PAGE_SIZES)) for path in ("length.new", "length.old"))
-    return new - old
-
 
 def editor_activity(records: DataFrame) -> DataFrame:
     """What each editor did across all websites, counting every change once, in its last version."""
     changes = latest_changes(
         records,
+        "record_ts",
         user_name=string_at("user"),
         server_name=string_at("server_name"),
         is_bot=boolean_at("bot"),
-        size_change=size_change(),
-        record_ts=F.col("record_ts"),
+        size_change=size_change,
     )
     return (
         changes.dropna(subset="user_name")

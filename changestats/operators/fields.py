@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changestats.functions.changes import bot_label, change_time, document_id, reject_reason, website
-from changestats.functions.json_fields import boolean_at, integer_at, is_object, string_at, with_fields
+from changestats.functions.json_fields import Payload, boolean_at, integer_at, string_at, with_fields
 from changestats.operators.records import POSITION
 
 
 def classify_bot(records: DataFrame) -> DataFrame:
     """Add ``label``: ``bot``, ``non-bot`` or ``parse-error``."""
-    return with_fields(records, label=bot_label())
+    return with_fields(records, label=bot_label)
 
 
 def key_by_website(records: DataFrame) -> DataFrame:
     """Add ``website``, which is ``parse-error`` where the payload names none."""
-    return with_fields(records, website=website())
+    return with_fields(records, website=website)
 
 
 def check_ids(records: DataFrame) -> DataFrame:
     """Add ``doc_id`` and ``reason``. Exactly one of them is null."""
-    return with_fields(records, doc_id=document_id(), reason=reject_reason())
+    return with_fields(records, doc_id=document_id, reason=reject_reason)
 
 
 def split_rejects(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -34,15 +34,14 @@ def split_rejects(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def extract_fields(records: DataFrame) -> DataFrame:
     """One row per record with its ``label``, ``website`` and ``doc_id``."""
-    fields = with_fields(records, label=bot_label(), website=website(), doc_id=document_id())
+    fields = with_fields(records, label=bot_label, website=website, doc_id=document_id)
     return fields.select(*POSITION, "label", "website", "doc_id").distinct()
 
 
 def typed_changes(records: DataFrame) -> DataFrame:
     """Add a column per well-known field, null unless it has its usual JSON type, and ``is_readable``."""
     return with_fields(
-        records,
-        record_date=F.to_date("record_ts"),
+        records.withColumn("record_date", F.to_date("record_ts")),
         change_id=string_at("meta.id"),
         server_name=string_at("server_name"),
         change_type=string_at("type"),
@@ -52,6 +51,6 @@ def typed_changes(records: DataFrame) -> DataFrame:
         namespace_id=integer_at("namespace"),
         old_length=integer_at("length.old"),
         new_length=integer_at("length.new"),
-        event_ts=change_time(),
-        is_readable=is_object(),
+        event_ts=change_time,
+        is_readable=Payload.is_object,
     )

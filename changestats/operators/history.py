@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+from decimal import Context, Decimal
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changestats.functions.json_fields import same_json, top_level_fields
 from changestats.functions.text import fingerprint
 from changestats.operators.documents import identified
 from changestats.operators.ordered import Ordered, as_of, following, previous, row_number
@@ -59,18 +62,39 @@ def document_field_changes(records: DataFrame) -> DataFrame:
         .scan(replaced=previous(F.col("payload")))
         .rows()
         .where(F.col("payload") != F.col("replaced"))
+        .select("doc_id", "replaced", "payload")
+        # A hot id's slices hold nothing but overwrites and the others few, so spread the comparing anew.
+        .hint("rebalance")
     )
-    old_and_new = F.map_zip_with(
-        top_level_fields(F.try_parse_json("replaced")),
-        top_level_fields(F.try_parse_json("payload")),
-        lambda _, old, new: F.struct(old.alias("old"), new.alias("new")),
-    )
-    old, new = F.col("values.old"), F.col("values.new")
-    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(~same_json(old, new), "changed")
     return (
-        overwrites.select("doc_id", F.explode(old_and_new).alias("field_name", "values"))
-        .select("doc_id", "field_name", kind.alias("change_kind"))
-        .where(F.col("change_kind").isNotNull())
+        overwrites.select("doc_id", F.inline(_field_changes("replaced", "payload")))
         .groupBy("field_name", "change_kind")
         .agg(F.count("*").alias("overwrites"), F.count_distinct("doc_id").alias("document_count"))
     )
+
+
+def _field_changes(old_payload: str, new_payload: str) -> Column:
+    """The top-level differences between two JSON objects, compared by value at every depth.
+
+    Spark cannot compare variants, and printing each field to compare the texts is several times slower.
+    """
+
+    @F.pandas_udf("array<struct<field_name: string, change_kind: string>>")
+    def compare(old_texts: pd.Series, new_texts: pd.Series) -> pd.Series:
+        def number(text):
+            # In a tuple, as Python would otherwise take 1 for true.
+            return (Decimal(text, Context(traps=[])),)
+
+        decoder = json.JSONDecoder(parse_int=number, parse_float=number)
+
+        def differences(*texts):
+            old, new = (decoder.raw_decode(text.lstrip())[0] for text in texts)
+            kinds = {name: "removed" for name in old.keys() - new.keys()}
+            kinds |= {name: "added" for name in new.keys() - old.keys()}
+            kinds |= {name: "changed" for name in old.keys() & new.keys() if old[name] != new[name]}
+            # A name may hold half of a surrogate pair, which has no UTF-8 form.
+            return [{"field_name": name.encode(errors="replace"), "change_kind": kinds[name]} for name in kinds]
+
+        return pd.Series(map(differences, old_texts, new_texts))
+
+    return compare(old_payload, new_payload)

@@ -17,34 +17,35 @@ from changestats.functions.windows import DAY, MINUTE, plus_seconds, window_end,
 from changestats.operators.fields import key_by_website
 from changestats.operators.ordered import Ordered, running_max, running_min
 from changestats.operators.records import ARRIVAL, POSITION
-from changestats.storage import broadcast_if_small
+from changestats.storage import MAX_BROADCAST_ROWS, checkpointed
 
 
 def window_closings(records: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """Per ``window_seconds`` and ``window_start``, the arrival ``closed_by`` which the window closed.
 
     That is the first arrival in any later window. So lateness needs one row per window, and the
-    records themselves are neither sorted nor shuffled.
+    records themselves are not shuffled. The result is marked for broadcast if it is small enough.
     """
     finest = records.groupBy(window_start("record_ts", math.gcd(*lengths)).alias("record_ts")).agg(
         F.min(F.struct(*ARRIVAL)).alias("first_arrival")
     )
-    windows = (
+    windows = checkpointed(
         finest.select("first_arrival", _windows_of("record_ts", lengths))
         .groupBy("window_seconds", "window_start")
         .agg(F.min("first_arrival").alias("first_arrival"))
     )
-    return (
+    closings = (
         Ordered.in_blocks(windows, ["window_seconds"], ["window_start"], window_start("window_start", DAY))
         .scan(closed_by=running_min(F.col("first_arrival"), inclusive=False, backward=True))
         .rows()
         .drop("first_arrival")
     )
+    return F.broadcast(closings) if windows.count() <= MAX_BROADCAST_ROWS else closings
 
 
 def with_is_late(windowed: DataFrame, closings: DataFrame) -> DataFrame:
     """Add ``is_late`` to records that have ``window_seconds`` and ``window_start``; false without a window."""
-    joined = windowed.join(broadcast_if_small(closings), ["window_seconds", "window_start"], "left")
+    joined = windowed.join(closings, ["window_seconds", "window_start"], "left")
     is_late = F.col("closed_by").isNotNull() & (F.struct(*ARRIVAL) > F.col("closed_by"))
     return joined.withColumn("is_late", is_late).drop("closed_by")
 

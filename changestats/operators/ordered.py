@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,10 +18,12 @@ from pyspark.sql.types import ArrayType
 
 from changestats.storage import checkpointed
 
-# Slices are hashed to shuffle partitions, so several per partition even out the load.
-SLICES_PER_PARTITION = 8
+# There is a slice for every core, and more where each would otherwise exceed this many rows.
+ROWS_PER_SLICE = 1_000_000
 MAX_SLICES = 32_768
-SAMPLES_PER_SLICE = 20
+# The cuts are chosen from a sample, which is bounded whatever the size of the table.
+SAMPLES_PER_SLICE = 500
+MAX_SAMPLES = 1_000_000
 
 _SLICE = "_slice"
 _KEY_IS_SPLIT = "_key_is_split"
@@ -98,6 +102,9 @@ class Ordered:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    # If set, each slice gets a task of its own; otherwise slices are hashed to tasks.
+    slice_count: int | None = None
+    is_shuffled: bool = False
 
     @classmethod
     def evenly(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
@@ -108,9 +115,7 @@ class Ordered:
         stored = checkpointed(rows.withColumn(_TIE_BREAKER, F.monotonically_increasing_id()))
         order = [*order, _TIE_BREAKER]
         cuts, cut_count = _sample_cuts(stored.select(*keys, *order))
-        sliced = stored.withColumn(_SLICE, _count_below(cuts, cut_count, F.struct(*keys, *order)))
-        key_is_split = _has_key(F.get(cuts, F.col(_SLICE)), keys) | _has_key(F.get(cuts, F.col(_SLICE) - 1), keys)
-        return cls(sliced.withColumn(_KEY_IS_SPLIT, key_is_split), keys, order)
+        return cls(_with_slice(stored, keys, order, cuts, cut_count), keys, order, slice_count=cut_count + 1)
 
     @classmethod
     def in_blocks(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column) -> Ordered:
@@ -132,8 +137,9 @@ class Ordered:
             within[name] = measure.over(group, self.order)
             merged[name] = measure.merge(F.col(name), F.col(carry))
         carries = self.sliced.where(_KEY_IS_SPLIT).groupBy(*group).agg(*totals).withColumns(carried)
-        scanned = self.sliced.withColumns(within).join(carries, group, "left")
-        return replace(self, sliced=scanned.withColumns(merged).drop(*carried))
+        shuffled = self.sliced if self.is_shuffled else self._by_slice(self.sliced)
+        scanned = shuffled.withColumns(within).join(self._by_slice(carries), group, "left")
+        return replace(self, sliced=scanned.withColumns(merged).drop(*carried), is_shuffled=True)
 
     def where(self, condition: Column) -> Ordered:
         """Keep some rows for the next scan."""
@@ -142,6 +148,9 @@ class Ordered:
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE, _KEY_IS_SPLIT, _TIE_BREAKER)
 
+    def _by_slice(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.slice_count, _SLICE) if self.slice_count else rows
+
 
 def as_of(
     probes: DataFrame,
@@ -171,26 +180,31 @@ def as_of(
 
 
 def _sample_cuts(points: DataFrame) -> tuple[Column, int]:
-    """A sorted constant array of evenly spaced points, and its length, which is about ``MAX_SLICES`` at most."""
-    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
-    sample = points.sample(fraction=sample_size / max(points.count(), sample_size), seed=0)
-    in_order = F.sort_array(F.collect_list(F.struct("*")))
-    cuts = F.filter(in_order, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
+    """A sorted constant array of evenly spaced points, and its length, which is below ``MAX_SLICES``."""
+    point_count, cores = points.count(), points.sparkSession.sparkContext.defaultParallelism
+    slices = min(max(cores, point_count // ROWS_PER_SLICE), MAX_SLICES)
+    sample_size = min(slices * SAMPLES_PER_SLICE, MAX_SAMPLES)
+    sample = points.sample(fraction=sample_size / max(point_count, sample_size), seed=0)
+    in_order = sample.select(F.sort_array(F.collect_list(F.struct("*"))).alias("points"))
+    spacing = F.floor(F.size("points") / slices) + 1
+    cuts = in_order.select(F.filter("points", lambda _, index: (index + 1) % spacing == 0).alias("cuts"))
     # As JSON the cuts come back in one piece and fold into a single literal, whatever their types.
-    text, cut_count = sample.select(F.to_json(cuts, _EXACT_JSON), F.size(cuts)).first()
+    text, cut_count = cuts.select(F.to_json("cuts", _EXACT_JSON), F.size("cuts")).first()
     return F.from_json(F.lit(text), ArrayType(points.schema), _EXACT_JSON), cut_count
 
 
-def _count_below(cuts: Column, cut_count: int, point: Column) -> Column:
-    """How many of the sorted cuts lie below ``point``, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(max(cut_count, 1).bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda below, step: F.when(F.get(cuts, below + step - 1) < point, below + step).otherwise(below),
-    )
+def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Column, cut_count: int) -> DataFrame:
+    """Add each row's slice, the number of cuts below it, and whether its key reaches a cut on either side."""
+    below = F.col(_SLICE)
+    searched = rows.withColumns({"_point": F.struct(*keys, *order), _SLICE: F.lit(0)})
+    # A binary search with one projection per step, which Spark compiles; a lambda would be interpreted.
+    for bit in reversed(range(cut_count.bit_length())):
+        further = below + (1 << bit)
+        searched = searched.withColumn(_SLICE, F.when(F.get(cuts, further - 1) < F.col("_point"), further).otherwise(below))
 
+    def has_key(cut: Column) -> Column:
+        return reduce(and_, (cut[key] == F.col(key) for key in keys), F.lit(True))
 
-def _has_key(cut: Column, keys: Sequence[str]) -> Column:
-    return F.struct(*(cut[key].alias(key) for key in keys)) == F.struct(*keys) if keys else F.lit(True)
+    key_is_split = F.coalesce(has_key(F.get(cuts, below)) | has_key(F.get(cuts, below - 1)), F.lit(False))
+    # The generator keeps Spark from copying the search into filters, where each step would double it.
+    return searched.select(*rows.columns, F.inline(F.array(F.struct(below, key_is_split.alias(_KEY_IS_SPLIT)))))

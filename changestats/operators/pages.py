@@ -20,10 +20,10 @@ def top_pages(records: DataFrame, limit: int = 5) -> DataFrame:
         server_name=string_at("server_name"),
         title=string_at("title"),
         user_name=string_at("user"),
-        is_edit=string_at("type").isin("edit", "new"),
+        change_type=string_at("type"),
     )
     pages = (
-        changes.where("is_edit")
+        changes.where(F.col("change_type").isin("edit", "new"))
         .dropna(subset=["server_name", "title"])
         .groupBy("server_name", "title")
         .agg(F.count("*").alias("edits"), F.count_distinct("user_name").alias("editors"))

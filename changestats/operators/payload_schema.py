@@ -11,7 +11,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changestats.functions.json_fields import is_object, whole_value, with_fields
+from changestats.functions.json_fields import with_fields
 from changestats.operators.records import ARRIVAL, POSITION
 from changestats.storage import checkpointed, written
 
@@ -21,8 +21,8 @@ _JSON_TYPES = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY"
 
 
 def _with_shape(records: DataFrame) -> DataFrame:
-    shaped = with_fields(records, is_readable=is_object(), shape=F.schema_of_variant(whole_value()))
-    return shaped.where("is_readable")
+    shaped = with_fields(records, shape=lambda payload: F.schema_of_variant(F.try_parse_json(payload.text)))
+    return shaped.where(F.col("shape").startswith("OBJECT"))
 
 
 def _fields_of(shape: str) -> Column:

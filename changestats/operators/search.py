@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changestats.functions.json_fields import string_at, with_fields
+from changestats.functions.json_fields import with_fields
 from changestats.functions.text import terms
 from changestats.operators.ranking import top_per_group
 from changestats.storage import checkpointed, written
@@ -22,8 +22,9 @@ LENGTH_WEIGHT = 0.75
 
 def _string_fields(documents: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row of ``doc_id``, ``field_name`` and ``text`` per named field that is a JSON string."""
-    fields = F.array(*(F.struct(F.lit(name).alias("field_name"), string_at(name).alias("text")) for name in names))
-    return with_fields(documents, fields=fields).select("doc_id", F.inline_outer("fields")).dropna(subset="text")
+    with_texts = with_fields(documents, texts=lambda payload: F.array(*map(payload.string, names)))
+    named = F.map_from_arrays(F.lit(list(names)), "texts")
+    return with_texts.select("doc_id", F.explode(named).alias("field_name", "text")).dropna(subset="text")
 
 
 def term_index(documents: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
@@ -43,10 +44,8 @@ def search_documents(
 
     Scores that agree to six decimals tie, so that the order of summing cannot change a rank.
     """
-    text = F.concat_ws(" ", *map(string_at, fields))
-    texts = written(
-        with_fields(documents, terms=terms(text)).select("doc_id", "terms", F.size("terms").alias("length"))
-    )
+    split = with_fields(documents, terms=lambda payload: terms(F.concat_ws(" ", *map(payload.string, fields))))
+    texts = written(split.select("doc_id", "terms", F.size("terms").alias("length")))
     wanted = searches.select("search_id", F.explode(F.array_distinct(terms(F.col("search_text")))).alias("term"))
     postings = checkpointed(
         texts.select("doc_id", "length", F.explode("terms").alias("term"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +62,8 @@ def heavy_pages(records: DataFrame, one_in: int = 1_000) -> DataFrame:
     merged = (
         pages.groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(page, {counters})").alias("sketch"), F.count("*").alias("rows"))
+        # Without a key, Spark would try to merge even where there is no sketch, and fail.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("rows").alias("total_rows"))
     )
     return (
@@ -96,7 +99,7 @@ def build_id_filter(index: DataFrame) -> DataFrame:
 def probe_id_filter(ids: DataFrame, id_filter: DataFrame) -> DataFrame:
     """Each different ``doc_id`` with ``maybe_indexed``, which is never false for an indexed id."""
     block_count = id_filter.select(F.max("block_count")).scalar()
-    all_set = reduce(Column.__and__, (F.col(word).bitwiseAND(_bit_in(word)) != 0 for word in FILTER_WORDS))
+    all_set = reduce(and_, (F.col(word).bitwiseAND(_bit_in(word)) != 0 for word in FILTER_WORDS))
     return (
         ids.select("doc_id")
         .dropna()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changestats.functions.changes import bot_label, website
-from changestats.functions.json_fields import with_fields
+from changestats.functions.json_fields import Field, with_fields
 from changestats.functions.windows import MINUTE, split_windowed_key, window_bounds, window_start, windowed_key
 
 GROUP = ["stat", "stat_key", "window_start"]
@@ -33,7 +33,7 @@ class Statistic:
     """
 
     name: str
-    key: Callable[[], Column] | None
+    key: Field | None
     window_seconds: int | None
     message: Callable[[], Column]
     count_field: Callable[[], Column]
@@ -62,7 +62,7 @@ ALL_STATISTICS = (BOTS, WEBSITES, TIMESERIES)
 
 def with_stat_keys(records: DataFrame, statistics: Sequence[Statistic]) -> DataFrame:
     """Add each statistic's key in a column of its name. Payloads are read only if some key needs them."""
-    from_payload = {statistic.name: statistic.key() for statistic in statistics if statistic.key}
+    from_payload = {statistic.name: statistic.key for statistic in statistics if statistic.key}
     constant = {statistic.name: F.lit(CONSTANT_KEY) for statistic in statistics if not statistic.key}
     return (with_fields(records, **from_payload) if from_payload else records).withColumns(constant)
 

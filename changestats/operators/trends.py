@@ -70,7 +70,7 @@ def bot_share_by_website(records: DataFrame) -> DataFrame:
     """Automated, human and unreadable changes per website and hour."""
     label = F.col("label")
     return (
-        with_fields(records, label=bot_label(), website=website())
+        with_fields(records, label=bot_label, website=website)
         .groupBy("website", window_start("record_ts", HOUR).alias("hour_start"))
         .agg(
             F.count_if(label == BOT).alias("bot_count"),
@@ -161,7 +161,7 @@ def event_time_counts(records: DataFrame) -> DataFrame:
     """Per minute, the rows sent in it next to the changes made in it."""
     sent, made, minute = F.col("sent_minute"), F.col("made_minute"), F.col("window_start")
     pairs = (
-        with_fields(records, made_at=change_time())
+        with_fields(records, made_at=change_time)
         .groupBy(
             window_start("record_ts", MINUTE).alias("sent_minute"),
             window_start("made_at", MINUTE).alias("made_minute"),

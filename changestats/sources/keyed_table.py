@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changestats.operators.records import last_per_key
-from changestats.sources.segments import SEGMENT, SegmentFolder, new_write_id
+from changestats.sources.segments import SEGMENT, SegmentFolder
 
 DELETED = "is_deleted"
 
@@ -40,7 +40,7 @@ class KeyedTable:
         """Whether nothing was written yet."""
         return not self.folder.segments()
 
-    def upsert(self, rows: DataFrame, write_id: str) -> None:
+    def upsert(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Replace whole rows by key. A row whose optional ``is_deleted`` is true deletes its key.
 
         A table with an ``order`` takes any number of rows per key, and one without takes at most one.
@@ -79,7 +79,7 @@ class KeyedTable:
         if not self.order:
             # With an order a deletion must stay, to outrank older versions that are delivered again.
             versions = versions.where(~F.col(DELETED))
-        (target or self).folder.replace(versions, new_write_id())
+        (target or self).folder.replace(versions)
 
     def compact_beyond(self, max_segments: int) -> None:
         """Compact in place once readers would have to merge more than ``max_segments`` segments."""

@@ -29,7 +29,7 @@ class PartitionedLog:
         self.folder = SegmentFolder(spark, path, schema, PARTITION)
         self.partitions = partitions
 
-    def append(self, rows: DataFrame, route_by: Column, order: Sequence[str], write_id: str) -> None:
+    def append(self, rows: DataFrame, route_by: Column, order: Sequence[str], write_id: str | None = None) -> None:
         """Add each row to the end of a partition of its ``topic``, in the given ``order``.
 
         Rows that are equal in ``route_by`` share a partition, in this run and in every other.

@@ -1,6 +1,6 @@
 """A Parquet folder that grows by whole segments, each written at most once.
 
-Every write has an id. Repeating a write, as Spark does when it replays a micro-batch, finds the
+A write may have an id. Repeating such a write, as Spark does when it replays a micro-batch, finds the
 segment in place and does nothing. A segment is written under a hidden name and then renamed, so
 readers see all of it or none; like a streaming checkpoint, this needs atomic renames. Nothing is ever
 overwritten or removed. A folder has one writer at a time.
@@ -34,11 +34,6 @@ class Segment:
     replaces_earlier: bool
 
 
-def new_write_id() -> str:
-    """An id for a write that is never a repetition."""
-    return uuid.uuid4().hex
-
-
 class SegmentFolder:
     """An append-only table or topic; see the module's description."""
 
@@ -71,13 +66,18 @@ class SegmentFolder:
             live.append(segment)
         return live
 
-    def append(self, rows: DataFrame, write_id: str) -> None:
+    def writes_missing_from(self, other: SegmentFolder) -> list[str]:
+        """The ids, oldest first, of this folder's writes that have no counterpart in ``other``."""
+        present = {segment.write_id for segment in other.segments()}
+        return [segment.write_id for segment in self.segments() if segment.write_id not in present]
+
+    def append(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Add ``rows`` unless the write ``write_id`` is already there."""
-        self._write(rows, write_id, "added")
+        self._write(rows, write_id or uuid.uuid4().hex, "added")
 
-    def replace(self, rows: DataFrame, write_id: str) -> None:
+    def replace(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Make ``rows`` the whole content unless the write ``write_id`` is already there."""
-        self._write(rows, write_id, "whole")
+        self._write(rows, write_id or uuid.uuid4().hex, "whole")
 
     def read(self, before: str | None = None) -> DataFrame:
         """The content, with the extra column ``segment``; see :meth:`live_segments`."""
@@ -118,7 +118,7 @@ class DatedTable:
         self._date_prefix = f"{date_column}="
 
     def replace_dates(self, rows: DataFrame) -> None:
-        self.folder.append(rows, new_write_id())
+        self.folder.append(rows)
 
     def read(self) -> DataFrame:
         """Each date as its latest write left it. Replaced files are not opened."""

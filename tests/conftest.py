@@ -43,3 +43,9 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in TABLES})
+
+
+@pytest.fixture(params=["awkward_dir", "sample_dir", "empty_dir"])
+def data_dir(request) -> str:
+    """Each of the three folders in turn."""
+    return request.getfixturevalue(request.param)

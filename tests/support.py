@@ -123,7 +123,11 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
 
 def assert_as_stated(result: DataFrame, name: str, data_dir: str) -> None:
     """``result`` has the columns and rows of the query's SQL statement."""
-    columns, expected = _run_sql(data_dir, expected_sql(name))
+    assert_as_sql(result, expected_sql(name), data_dir)
+
+
+def assert_as_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    columns, expected = _run_sql(data_dir, sql)
     assert result.columns == columns
     tolerant = [tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row) for row in expected]
     assert rows_of(result) == tolerant

@@ -10,7 +10,5 @@ from tests.support import assert_as_stated
 
 
 @pytest.mark.parametrize("name", stated_queries())
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
-def test_query_matches_its_statement(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
+def test_query_matches_its_statement(spark, data_dir, name):
     assert_as_stated(all_queries()[name](spark, data_dir), name, data_dir)
