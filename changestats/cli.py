@@ -141,7 +141,8 @@ def index(call: Call):
 @_command(*_STREAM)
 def index_by_position(call: Call):
     """Keep every payload under an id made of its log position."""
-    return indexing.start_coordinate_indexing(call.records(), indexing.document_index(call.spark, call.output), call.run)
+    table = indexing.document_index(call.spark, call.output)
+    return indexing.start_coordinate_indexing(call.records(), table, call.run)
 
 
 @_command(*_STREAM, "topic", "text-files", "only")

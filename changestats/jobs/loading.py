@@ -12,7 +12,6 @@ from changestats.sources.schemas import CHANGE_RECORDS
 from changestats.sources.tables import append_missing
 from changestats.storage import cached
 
-ACCEPTED_RECORDS = f"{CHANGE_RECORDS}, doc_id string"
 REJECTED_RECORDS = f"{CHANGE_RECORDS}, reason string"
 TYPED_CHANGES = (
     "topic string, partition_id bigint, record_offset bigint, record_date date, change_id string, "

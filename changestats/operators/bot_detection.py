@@ -18,7 +18,7 @@ from changestats.operators.documents import latest_changes
 from changestats.operators.ordered import Ordered, previous, row_number
 from changestats.operators.records import POSITION
 
-# Neither the flag nor the editor is among these: the model has to judge editors it has never seen.
+# Neither the flag nor the editor is among these: the model has to score editors it has never seen.
 CATEGORY_FIELDS = ("type", "namespace", "minor", "patrolled", "log_type", "server_name")
 FEATURE_COUNT = 2**14
 UNDECIDED = 0.5

@@ -200,7 +200,8 @@ def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts
     # A binary search with one projection per step, which Spark compiles; a lambda would be interpreted.
     for bit in reversed(range(cut_count.bit_length())):
         further = below + (1 << bit)
-        searched = searched.withColumn(_SLICE, F.when(F.get(cuts, further - 1) < F.col("_point"), further).otherwise(below))
+        is_beyond = F.get(cuts, further - 1) < F.col("_point")
+        searched = searched.withColumn(_SLICE, F.when(is_beyond, further).otherwise(below))
 
     def has_key(cut: Column) -> Column:
         return reduce(and_, (cut[key] == F.col(key) for key in keys), F.lit(True))

@@ -19,17 +19,8 @@ ARRIVAL = ["arrived_at", *POSITION]
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row. Tasks reduce their own rows first, so a hot key shuffles one row per task."""
-    return _one_per_key(rows, keys, order, F.max_by)
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row; see :func:`last_per_key`."""
-    return _one_per_key(rows, keys, order, F.min_by)
-
-
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_picked"))
+    picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_picked"))
     return picked.select(*keys, "_picked.*")
 
 

@@ -54,6 +54,7 @@ def _forecast_features(counts: DataFrame, first: int, test_start: int, last: int
     history_start = max(first, fit_start - max(LOOKBACK_MINUTES))
     training = counts.where(F.col("minute") < test_start)
     per_minute = F.sum("actual_count") / max(test_start - first, 1)
+    feed_mean = training.select(per_minute).scalar()
     recent = counts.where(F.col("minute") >= history_start)
     feed_counts = recent.groupBy("minute").agg(F.sum("actual_count").alias("feed_count"))
     grid = (
@@ -64,7 +65,7 @@ def _forecast_features(counts: DataFrame, first: int, test_start: int, last: int
         .join(F.broadcast(feed_counts), "minute", "left")
         .fillna({"actual_count": 0, "feed_count": 0})
         .withColumn("label", F.col("actual_count") - F.col("mean_rate"))
-        .withColumn("feed_excess", (F.col("feed_count") / training.select(per_minute).scalar() - 1) * F.col("mean_rate"))
+        .withColumn("feed_excess", (F.col("feed_count") / feed_mean - 1) * F.col("mean_rate"))
     )
     earlier = Window.partitionBy("server_name").orderBy("minute")
     rates = {
@@ -84,7 +85,9 @@ def website_clusters(records: DataFrame, clusters: int = 5, seed: int = 0) -> Da
         "log_share": F.col("change_type") == "log",
     }
     points = written(
-        with_fields(records, server_name=string_at("server_name"), is_bot=boolean_at("bot"), change_type=string_at("type"))
+        with_fields(
+            records, server_name=string_at("server_name"), is_bot=boolean_at("bot"), change_type=string_at("type")
+        )
         .dropna(subset="server_name")
         .groupBy("server_name")
         .agg(*((F.count_if(condition) / F.count("*")).alias(name) for name, condition in conditions.items()))

@@ -95,7 +95,8 @@ def read_statistics(topics: Mapping[Statistic, SegmentFolder]) -> DataFrame:
 
 def read_updates(topics: Mapping[Statistic, SegmentFolder]) -> DataFrame:
     """Every published message, decoded. A key's updates are in the order of ``segment``."""
-    return reduce(DataFrame.unionByName, (from_messages(topic.read(), statistic) for statistic, topic in topics.items()))
+    updates = (from_messages(topic.read(), statistic) for statistic, topic in topics.items())
+    return reduce(DataFrame.unionByName, updates)
 
 
 def subscribe(topics: Mapping[Statistic, SegmentFolder]) -> DataFrame:

@@ -20,7 +20,9 @@ EDITORS = ["Hot"] * 6 + ["hot", "Ünï", "😀", "ｚ", "", *(f"editor {n}" for
 TITLES = ["Main", "main", "Ärger 1", "Page_2", "страница", "😀", "ｚ", ""]
 WORDS = ["red", "RED", "green", "Grün", "blue-42", "青", "a_b", "x²", "?!"]
 ODD_VALUES = [None, True, False, 0, 7, -2, 1.5, "true", " true\t", "TRUE", "7", "", [], [True], {}, {"a": 1}, 2**70]
-DAMAGED = [None, "", " ", "null", "42", '"ok"', '[{"bot":true}]', '{"bot":tr', "{'bot':true}", "<html>busy</html>", "{}"]
+DAMAGED = [None, "", " ", "null", "42", '"ok"', '[{"bot":true}]', '{"bot":tr', "{'bot':true}", "<p>busy</p>", "{}"]
+LOOK_ALIKES = {"origin": {"bot": True, "meta": {"id": "in"}}, "origin.bot": False, "Bot": 1, "a`b: X<>, ": {"": [{}]}}
+ODD_LINES = [":ok", "event: ping", "id: 1", "id:  2", "id:", "id", "Data: x", "database: y", "data", "data:  z", " "]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
@@ -36,7 +38,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "outbox_messages": _with_copies(rng, [_message(rng, message_id) for message_id in range(200)]),
         "group_commits": [_commit(rng, commit_id, changes) for commit_id in range(150)],
         "consumer_groups": [
-            {"group_name": name, "topic": topic, "reset_policy": policy, "started_at": rng.choice(changes)["arrived_at"]}
+            {"group_name": name, "topic": topic, "reset_policy": policy, "started_at": _time(rng)}
             for name, topic, policy in [
                 ("steady", "changes", "latest"),
                 ("a/b=ü 1", "007", "earliest"),
@@ -51,7 +53,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             for search_id, text in enumerate([None, "", " ?! ", "red", "red", "Red, red GRÜN", "42 青 main", "unknown"])
         ],
         "events": [
-            {"event_id": n // 2, "ts": rng.choice([None, _time(rng), _time(rng)]), "event_type": rng.choice([None, "a", "A"])}
+            {"event_id": n // 2, "ts": _time(rng) if n % 3 else None, "event_type": rng.choice([None, "a", "A"])}
             for n in range(100)
         ],
     }
@@ -112,7 +114,7 @@ def _payload(rng: random.Random) -> str | None:
         else:
             fields[name] = rng.choice(ODD_VALUES)
     if rng.random() < 0.1:
-        fields |= {"origin": {"bot": True, "meta": {"id": "inner"}}, "origin.bot": False, "Bot": 1, "a`b: X<>, ": {"": [{"z": 1}]}}
+        fields |= LOOK_ALIKES
     shuffled = dict(rng.sample(list(fields.items()), k=len(fields)))
     text = json.dumps(shuffled, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, None, 1]))
     return rng.choice([text] * 6 + [f"{text} x", f" \t{text}", '{"bot":"first","meta":{"id":"first"},' + text[1:]])
@@ -120,22 +122,23 @@ def _payload(rng: random.Random) -> str | None:
 
 def _raw_content(rng: random.Random) -> dict:
     keys = [None, b"", b"hot", b"hot", b"hot", b"\xff", b"\xfe", b"\x00", b"key-%d" % rng.randrange(30)]
-    return {"key_bytes": rng.choice(keys), "value_bytes": rng.choice([None, b"", b" a\x00", "grün".encode(), b"cut \xe2\x82"])}
+    values = [None, b"", b" a\x00", "grün".encode(), b"cut \xe2\x82"]
+    return {"key_bytes": rng.choice(keys), "value_bytes": rng.choice(values)}
 
 
 def _capture(rng: random.Random, capture_id: int, payloads: list[str]) -> dict:
-    other_lines = [":ok", "event: ping", "id: 1", "id:  2", "id:", "id", "retry: 5", "Data: x", "database: y", "data", "data:  z", " "]
     lines = []
     for _ in range(rng.randrange(12)):
-        lines += rng.choices(other_lines, k=rng.choice([0, 0, 1, 2]))
+        lines += rng.choices(ODD_LINES, k=rng.choice([0, 0, 1, 2]))
         if rng.random() < 0.8:
-            payload = rng.choice([rng.choice(payloads), rng.choice(payloads[:3]), _payload(rng) or "a b\x85"])
+            payload = rng.choice([rng.choice(payloads), rng.choice(payloads[:3]), _payload(rng) or "a\u2028b\x85"])
             lines += [rng.choice(["data: ", "data:"]) + part for part in payload.split("\n")]
         lines += [""] * rng.choice([1, 1, 1, 2, 3])
     ending = rng.choice(["\n", "\r\n", "\r"])
     text = "".join(line + ending for line in lines) + rng.choice(["", "", "data: cut", f"id: 9{ending}"])
     raw_text = rng.choice([text] * 6 + [None, "", ending + text, "\N{BYTE ORDER MARK}" + text])
-    return {"capture_id": capture_id, "collector": rng.choice(["a", "a", "b"]), "captured_at": _time(rng), "raw_text": raw_text}
+    collector = rng.choice(["a", "a", "b"])
+    return {"capture_id": capture_id, "collector": collector, "captured_at": _time(rng), "raw_text": raw_text}
 
 
 def _index(rng: random.Random, payloads: list[str]) -> list[dict]:

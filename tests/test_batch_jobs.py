@@ -58,7 +58,8 @@ def test_every_message_is_published_once_and_in_order(spark, data_dir, job, keys
             placements.append(((topic, partition), (created_at, message_id), offset))
             partitions_of_key[key].add(partition)
     assert_offsets_follow(placements)
-    assert all(len(partitions) == 1 if key is not None else len(partitions) > 12 for key, partitions in partitions_of_key.items())
+    for key, partitions in partitions_of_key.items():
+        assert len(partitions) > 12 if key is None else len(partitions) == 1
 
 
 def test_publishing_continues_the_log_and_completes_a_failed_call(spark, tmp_path, monkeypatch):
@@ -73,7 +74,8 @@ def test_publishing_continues_the_log_and_completes_a_failed_call(spark, tmp_pat
 
     receipts = rows_of(publisher.receipts.read(), "message_id", "topic", "record_offset", "record_ts")
     assert receipts == [(n, "out", n - 1, at(n)) for n in range(1, 5)]
-    assert rows_of(publisher.log.read(), "message_id", *POSITION) == rows_of(publisher.receipts.read(), "message_id", *POSITION)
+    placement = ["message_id", *POSITION]
+    assert rows_of(publisher.log.read(), *placement) == rows_of(publisher.receipts.read(), *placement)
     assert rows_of(publisher.failures.read(), "message_id", "reason") == [(0, "no_topic")]
     assert len({folder.name for folder in tmp_path.glob("log/*/topic=out/partition_id=*")}) == 1
 
@@ -152,7 +154,9 @@ def test_merging_the_same_corrections_again_changes_nothing(spark, tmp_path):
         assert rows_of(table.read()) == [("a", at(0), 5, 2, 7), ("b", at(0), 1, 0, 1), ("c", at(0), 0, 3, 3)]
 
 
-@pytest.mark.parametrize("load, is_accepted", [(loading.load_by_id, "doc_id"), (loading.load_typed_changes, "is_object")])
+@pytest.mark.parametrize(
+    "load, is_accepted", [(loading.load_by_id, "doc_id"), (loading.load_typed_changes, "is_object")]
+)
 def test_loading_again_adds_only_what_is_missing(spark, awkward_dir, tmp_path, load, is_accepted):
     records = read_table(spark, awkward_dir, "change_records")
     table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
@@ -170,7 +174,8 @@ def test_loading_again_adds_only_what_is_missing(spark, awkward_dir, tmp_path, l
 def test_merging_a_log_in_overlapping_parts_counts_each_record_once(spark, awkward_dir, tmp_path):
     records, existing = (read_table(spark, awkward_dir, name) for name in ("change_records", "indexed_documents"))
     at_once, in_parts = (index_upkeep.versioned_index(spark, str(tmp_path / name)) for name in ("once", "parts"))
-    for target, parts in ((at_once, [records, records]), (in_parts, [records.where(F.col("arrived_at") < at(0)), records])):
+    earlier = records.where(F.col("arrived_at") < at(0))
+    for target, parts in ((at_once, [records, records]), (in_parts, [earlier, records])):
         for part in parts:
             index_upkeep.ensure_table(target, existing)
             index_upkeep.upsert_documents(target, part)

@@ -34,14 +34,16 @@ def test_subscription_starts_at_a_policy_or_at_saved_offsets(spark):
 
 def test_caller_options_override_the_producer_defaults(spark):
     options = BrokerTopic(spark, "broker.example:9092", "changes", {"kafka.linger.ms": "0"}).write_options()
-    assert (options["topic"], options["kafka.linger.ms"], options["kafka.compression.type"]) == ("changes", "0", "snappy")
+    assert options.items() >= {"topic": "changes", "kafka.linger.ms": "0", "kafka.compression.type": "snappy"}.items()
 
 
 def test_key_payload_and_sending_time_survive_the_wire_format(spark):
-    records = frame(spark, [record(0, None, sent=0.000001), record(1, "", record_key=""), record(2, "ü\n", record_key="k")])
+    rows = [record(0, None, sent=0.000001), record(1, "", record_key=""), record(2, "ü\n", record_key="k")]
+    records = frame(spark, rows)
     received = as_change_records(from_wire(as_received(to_wire(records))))
     assert received.dtypes == records.dtypes
-    assert rows_of(received, "record_key", "payload", "record_ts") == rows_of(records, "record_key", "payload", "record_ts")
+    content = ["record_key", "payload", "record_ts"]
+    assert rows_of(received, *content) == rows_of(records, *content)
     assert set(rows_of(received, "partition_id", "record_offset", "arrived_at")) == {(3, 2**40, at(99))}
 
 

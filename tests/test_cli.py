@@ -16,6 +16,7 @@ from tests.support import Landing, assert_as_stated, record, rows_of
 LOG = "--input {data}/change_records.parquet"
 FEED = "--input {data}/feed_captures.parquet"
 RAW = "--input {data}/app_records.parquet"
+GROUPS = "--groups {data}/consumer_groups.parquet --commits {data}/group_commits.parquet"
 PROGRESS = "--progress {work}/progress"
 REJECTS = "--rejects {work}/rejects"
 
@@ -39,7 +40,7 @@ COMMANDS = [
     (f"burst-alerts {LOG} {PROGRESS}", ""),
     ("publish --input {data}/outbox_messages.parquet --partitions 2", "receipts"),
     (f"rekey {LOG} --partitions 2", ""),
-    (f"resume-groups {LOG} --groups {{data}}/consumer_groups.parquet --commits {{data}}/group_commits.parquet", "commits"),
+    (f"resume-groups {LOG} {GROUPS}", "commits"),
     (f"backfill {LOG}", "website"),
     (f"load-typed {LOG} {REJECTS}", ""),
     (f"merge-log {LOG} --existing {{data}}/indexed_documents.parquet", ""),

@@ -1,4 +1,4 @@
-"""The models are judged on data that they were not fitted on."""
+"""The models are measured on data that they were not fitted on."""
 
 from __future__ import annotations
 
@@ -65,7 +65,8 @@ def test_traits_ignore_the_flag_and_the_editor(spark):
 
 
 def test_known_bots_rank_high_once_their_flags_are_hidden(spark, sample_dir):
-    is_bot = dict(sql_rows(sample_dir, "SELECT user_name, avg((label = 'bot')::INT) >= 0.5 FROM latest_changes GROUP BY 1"))
+    mostly_flagged = "SELECT user_name, avg((label = 'bot')::INT) >= 0.5 FROM latest_changes GROUP BY 1"
+    is_bot = dict(sql_rows(sample_dir, mostly_flagged))
     records = read_table(spark, sample_dir, "change_records")
     hidden = records.withColumn("payload", F.replace("payload", F.lit('"bot"'), F.lit('"hidden"')))
     rows = rows_of(bot_detection.unflagged_bot_scores(hidden), "score_rank", "user_name", "bot_score")
@@ -85,7 +86,9 @@ def test_only_unflagged_editors_are_scored(spark, data_dir):
 
 
 def test_forecast_beats_each_websites_mean(spark, sample_dir):
-    counts = sql_rows(sample_dir, "SELECT server_name, minute, count(*) FROM changes WHERE server_name IS NOT NULL GROUP BY ALL")
+    counts = sql_rows(
+        sample_dir, "SELECT server_name, minute, count(*) FROM changes WHERE server_name IS NOT NULL GROUP BY ALL"
+    )
     minutes = [minute for _, minute, _ in counts]
     test_minutes = [max(minutes) - timedelta(minutes=back) for back in reversed(range(60))]
     training_minutes = (test_minutes[0] - min(minutes)) / timedelta(minutes=1)
@@ -96,7 +99,8 @@ def test_forecast_beats_each_websites_mean(spark, sample_dir):
             means[site] += count / training_minutes
 
     rows = rows_of(trends.website_rate_forecast(spark, sample_dir))
-    assert [row[:3] for row in rows] == [(site, minute, actual[site, minute]) for site in means for minute in test_minutes]
+    expected = [(site, minute, actual[site, minute]) for site in means for minute in test_minutes]
+    assert [row[:3] for row in rows] == expected
     assert all(0 <= forecast < math.inf for *_, forecast in rows)
     error = sum((count - forecast) ** 2 for _, _, count, forecast in rows)
     assert error < sum((count - means[site]) ** 2 for site, _, count, _ in rows)
@@ -116,7 +120,9 @@ def test_forecast_does_not_look_ahead(spark):
     assert forecasts_up_to_the_burst(calm + burst) == pytest.approx(forecasts_up_to_the_burst(calm))
 
 
-@pytest.mark.parametrize("minutes, forecast_count", [([], 0), ([0, 59], 0), ([0, 60], 60), ([0, 0, 61], 60), (range(90), 60)])
+@pytest.mark.parametrize(
+    "minutes, forecast_count", [([], 0), ([0, 59], 0), ([0, 60], 60), ([0, 0, 61], 60), (range(90), 60)]
+)
 def test_forecast_with_little_or_no_training(spark, minutes, forecast_count):
     records = [record(offset, change(server_name="a"), minute * 60) for offset, minute in enumerate(minutes)]
     forecasts = rows_of(website_models.website_rate_forecast(frame(spark, records)), "forecast")

@@ -87,7 +87,10 @@ def test_fields_can_come_from_other_paths(spark):
 
 def test_field_changes_compare_values_not_spellings(spark):
     old = '{"meta":{"id":"a"},"n":100,"deep":{"x":[1.50,0.0],"y":"A"},"order":[1,2],"flag":1,"text":"1","gone":null}'
-    new = ' {"deep":{"y":"\\u0041","x":[15e-1,-0]},"n":1e2,"order":[2,1],"flag":true,"text":1,"meta":{"id":"a"},"new":null}!'
+    new = (
+        ' {"deep":{"y":"\\u0041","x":[15e-1,-0]},"n":1e2,"order":[2,1],"flag":true,"text":1,'
+        '"meta":{"id":"a"},"new":null} trailing'
+    )
     assert rows_of(document_field_changes(log_of(spark, [old, new])), "field_name", "change_kind") == [
         ("flag", "changed"),
         ("gone", "removed"),

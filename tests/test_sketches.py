@@ -70,7 +70,8 @@ def test_delay_quantiles(spark, data_dir):
     delays = defaultdict(list)
     for hour, delay in sql_rows(
         data_dir,
-        "SELECT date_trunc('hour', arrived_at), floor((epoch_us(arrived_at) - epoch_us(record_ts)) / 1000) FROM deliveries",
+        """SELECT date_trunc('hour', arrived_at), floor((epoch_us(arrived_at) - epoch_us(record_ts)) / 1000)
+        FROM deliveries""",
     ):
         delays[hour].append(delay)
     rows = rows_of(delay_quantiles_approx(spark, data_dir))

@@ -82,7 +82,11 @@ def test_a_subscriber_sees_each_update_while_the_job_runs(spark, tmp_path, landi
 
 def test_messages_have_the_published_form_and_decode_again(spark):
     before_1970 = at(-60 * 60 * 24 * 365 * 60)
-    counts = [("bots", "non-bot", None, 3), ("timeseries", "key-to-group", at(10), 2), ("website", 'ü"', before_1970, 2**40)]
+    counts = [
+        ("bots", "non-bot", None, 3),
+        ("timeseries", "key-to-group", at(10), 2),
+        ("website", 'ü"', before_1970, 2**40),
+    ]
     series = {"start_time": "2024-01-01T00:00:10Z", "end_time": "2024-01-01T00:00:20Z", "window_size": 10000}
     values = [{"non-bot": 3}, {**series, "event_count": 2}, {"website": 'ü"', "count": 2**40}]
 
@@ -102,7 +106,8 @@ def test_grace_counts_forget_closed_windows(spark, tmp_path, landing, run):
     query = window_counts.start_grace_counts(landing.stream(), table, run)
     query.awaitTermination()
 
-    assert rows_of(table.read(), "window_start", "event_count") == [(at(0), 2), (at(120), 1), (at(600), 1), (at(660), 1)]
+    counts = rows_of(table.read(), "window_start", "event_count")
+    assert counts == [(at(0), 2), (at(120), 1), (at(600), 1), (at(660), 1)]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 

@@ -80,7 +80,8 @@ def ordeal(spark, tmp_path, monkeypatch) -> Ordeal:
 
 
 def test_statistics_without_grace(spark, ordeal, awkward_dir):
-    records, topics = ordeal.stream("change_records", in_arrival_order=True), statistics.stat_topics(spark, ordeal.path("out"))
+    records = ordeal.stream("change_records", in_arrival_order=True)
+    topics = statistics.stat_topics(spark, ordeal.path("out"))
     ordeal.put_through(lambda: statistics.start_statistics(records, topics, ordeal.run))
     assert_as_stated(statistics.read_statistics(topics).select(*GROUP, "event_count"), "change_stats_job", awkward_dir)
     updates = Counter(rows_of(statistics.read_updates(topics), *GROUP, "event_count"))
@@ -131,7 +132,8 @@ def test_latest_values_in_any_order(spark, ordeal, awkward_dir):
 
 def test_dedupe_remembers_ids(spark, ordeal, awkward_dir):
     records = ordeal.stream("change_records", in_arrival_order=True)
-    clean, rejects = dedupe.clean_topic(spark, ordeal.path("clean")), indexing.rejects_folder(spark, ordeal.path("rejects"))
+    clean = dedupe.clean_topic(spark, ordeal.path("clean"))
+    rejects = indexing.rejects_folder(spark, ordeal.path("rejects"))
     ordeal.put_through(lambda: dedupe.start_dedupe(records, clean, rejects, ordeal.run))
     result = clean.read().select("doc_id", *POSITION, "record_ts", "payload")
     assert_as_stated(result, "dedupe_changes_stream", awkward_dir)
@@ -198,11 +200,13 @@ def test_burst_alerts_in_any_order(spark, ordeal, awkward_dir):
 
 def test_feed_loss_in_any_order(spark, ordeal, awkward_dir):
     captures, records = ordeal.stream("feed_captures"), ordeal.stream("change_records")
-    matches, lost = feed_loss.matches_table(spark, ordeal.path("matches")), feed_loss.lost_messages(spark, ordeal.path("lost"))
+    matches = feed_loss.matches_table(spark, ordeal.path("matches"))
+    lost = feed_loss.lost_messages(spark, ordeal.path("lost"))
     ordeal.put_through(lambda: feed_loss.start_feed_loss(captures, records, matches, lost, ordeal.run))
     result = matches.read().drop("captured_at").withColumn("is_lost", F.col("logged_at").isNull())
     assert_as_stated(result, "feed_loss_stream", awkward_dir)
 
     still_lost = set(rows_of(result.where("is_lost"), "capture_id", "doc_id"))
-    last_messages = sql_rows(awkward_dir, "SELECT capture_id, doc_id, arg_max(payload, message_no) FROM feed_changes GROUP BY ALL")
-    assert rows_of(lost.read(), "capture_id", "doc_id", "payload") == [row for row in last_messages if row[:2] in still_lost]
+    last_messages = "SELECT capture_id, doc_id, arg_max(payload, message_no) FROM feed_changes GROUP BY ALL"
+    expected = [row for row in sql_rows(awkward_dir, last_messages) if row[:2] in still_lost]
+    assert rows_of(lost.read(), "capture_id", "doc_id", "payload") == expected
