@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 from changestats.jobs import index_upkeep, loading, publishing
 from changestats.jobs.backfill import StoredStatistics
 from changestats.jobs.consumer_groups import GroupReader
-from changestats.operators.feed import FEED_RECORDS
 from changestats.operators.statistics import ALL_STATISTICS, MESSAGE_SCHEMA, Statistic
 from changestats.plans.catalog import all_queries
 from changestats.session import build_session
@@ -27,7 +26,7 @@ from changestats.sources.captures import stream_capture_files
 from changestats.sources.segments import SegmentFolder
 from changestats.sources.tables import read_parquet, stream_parquet
 from changestats.streaming import activity, dedupe, end_to_end, feed_loss, indexing, ingest, window_counts
-from changestats.streaming.consume import Consumer
+from changestats.streaming.consume import Consumer, skip_backlog
 from changestats.streaming.runs import Run, Topic, stop_cleanly, wait_for
 from changestats.streaming.statistics import start_running_counts, start_statistics
 
@@ -53,12 +52,13 @@ _OPTIONS = {
     "text-files": {"action": "store_true", "help": "captures are text files, one per connection"},
     "interval": {"help": "keep running and look for input this often, as in '5 seconds' (default: once)"},
     "batch-limit": {"type": int, "help": "most files, or records from a broker, in one micro-batch"},
-    "start": {"choices": ["earliest", "latest"], "default": "earliest", "help": "first offsets on a broker"},
+    "start": {"choices": ["earliest", "latest"], "default": "earliest", "help": "where a new job starts reading"},
     "broker-option": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "for the connector"},
     "name": {"required": True, "choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
-_PACE = ("interval", "batch-limit", "start", "broker-option")
-_STREAM = ("input", "output", "progress", *_PACE)
+_PACE = ("interval", "batch-limit", "broker-option")
+_STREAM = ("input", "output", "progress", "start", *_PACE)
+_FEED = ("input", "output", "progress", "text-files", *_PACE)
 
 _COMMANDS: list[tuple[Callable, Sequence[str]]] = []
 
@@ -83,15 +83,15 @@ class Call(argparse.Namespace):
     def table(self, schema: str = schemas.CHANGE_RECORDS) -> DataFrame:
         return read_parquet(self.spark, self.input, schema)
 
-    def raw_records(self) -> DataFrame:
+    def raw_records(self, progress: str) -> DataFrame:
         if self.input.startswith(BROKER_PREFIX):
             return self._broker(self.input).stream(self.start, self.batch_limit)
-        return stream_parquet(self.spark, self.input, schemas.RAW_RECORDS, self.batch_limit)
+        return self._landed(schemas.RAW_RECORDS, progress)
 
     def records(self) -> DataFrame:
         if self.input.startswith(BROKER_PREFIX):
-            return as_change_records(self.raw_records())
-        return stream_parquet(self.spark, self.input, schemas.CHANGE_RECORDS, self.batch_limit)
+            return as_change_records(self.raw_records(self.progress))
+        return self._landed(schemas.CHANGE_RECORDS, self.progress)
 
     def feed(self, location: str) -> DataFrame:
         if self.text_files:
@@ -107,15 +107,19 @@ class Call(argparse.Namespace):
         chosen = (statistic for statistic in ALL_STATISTICS if not self.only or statistic.name in self.only)
         return {statistic: self.output_topic(MESSAGE_SCHEMA, statistic.name) for statistic in chosen}
 
+    def _landed(self, schema: str, progress: str) -> DataFrame:
+        stream = stream_parquet(self.spark, self.input, schema, self.batch_limit)
+        return skip_backlog(stream, self.table(schema), progress) if self.start == "latest" else stream
+
     def _broker(self, location: str) -> BrokerTopic:
         servers, _, topic = location.removeprefix(BROKER_PREFIX).partition("/")
         return BrokerTopic(self.spark, servers, topic, dict(option.split("=", 1) for option in self.broker_option))
 
 
-@_command(*_STREAM, "text-files")
+@_command(*_FEED)
 def ingest_feed(call: Call):
     """Publish one record per message of the captured feed."""
-    return ingest.start_feed_ingest(call.feed(call.input), call.output_topic(FEED_RECORDS), call.run)
+    return ingest.start_feed_ingest(call.feed(call.input), call.output_topic(schemas.CHANGE_RECORDS), call.run)
 
 
 @_command(*_STREAM)
@@ -145,18 +149,18 @@ def index_by_position(call: Call):
     return indexing.start_coordinate_indexing(call.records(), table, call.run)
 
 
-@_command(*_STREAM, "topic", "text-files", "only")
+@_command(*_FEED, "topic", "only")
 def feed_to_stats(call: Call):
     """Run ingest-feed and the statistics as one application."""
-    topic = end_to_end.feed_topic(call.spark, call.topic)
+    topic = ingest.change_topic(call.spark, call.topic)
     return end_to_end.start_feed_to_statistics(call.feed(call.input), topic, call.stat_topics(), call.run)
 
 
-@_command(*_STREAM, "topic", "text-files", "rejects")
+@_command(*_FEED, "topic", "rejects")
 def feed_to_index(call: Call):
     """Run ingest-feed and the indexer as one application."""
-    topic, table = end_to_end.feed_topic(call.spark, call.topic), end_to_end.feed_index(call.spark, call.output)
-    rejects = indexing.rejects_folder(call.spark, call.rejects, FEED_RECORDS)
+    topic, table = ingest.change_topic(call.spark, call.topic), indexing.document_index(call.spark, call.output)
+    rejects = indexing.rejects_folder(call.spark, call.rejects)
     return end_to_end.start_feed_to_index(call.feed(call.input), topic, table, rejects, call.run)
 
 
@@ -172,19 +176,21 @@ def find_losses(call: Call):
 def dedupe_changes(call: Call):
     """Publish only the first record of every document id."""
     rejects = indexing.rejects_folder(call.spark, call.rejects)
-    return dedupe.start_dedupe(call.records(), call.output_topic(dedupe.CLEAN_RECORDS), rejects, call.run)
+    return dedupe.start_dedupe(call.records(), call.output_topic(schemas.IDENTIFIED_RECORDS), rejects, call.run)
 
 
-@_command("input", "output", "group", "topics", *_PACE)
+@_command("input", "output", "group", "topics", "start", *_PACE)
 def consume(call: Call):
     """Deliver raw records as text, once each, to <output>/<group>/records."""
-    return Consumer(call.spark, call.output, call.group).start(call.raw_records(), call.topics, call.interval)
+    consumer = Consumer(call.spark, call.output, call.group)
+    return consumer.start(call.raw_records(consumer.progress), call.topics, call.interval)
 
 
 @_command(*_STREAM)
 def latest_values(call: Call):
     """Keep keyed topics as a table of the latest value per key."""
-    return indexing.start_latest_values(call.raw_records(), indexing.latest_values(call.spark, call.output), call.run)
+    table = indexing.latest_values(call.spark, call.output)
+    return indexing.start_latest_values(call.raw_records(call.progress), table, call.run)
 
 
 @_command(*_STREAM)

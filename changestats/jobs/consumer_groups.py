@@ -29,7 +29,7 @@ class GroupReader:
         unread = unread_records(groups, self._with_own(commits), records)
         self.deliveries.append(unread.withColumn("group", F.col("group_name")))
         self._save_positions(commits)
-        return self.deliveries.read_written(self.deliveries.segments()[-1].write_id)
+        return self.deliveries.read_written(self.deliveries.newest().write_id)
 
     def _with_own(self, commits: DataFrame) -> DataFrame:
         return commits.unionByName(self.commits.read().select(*commits.columns))

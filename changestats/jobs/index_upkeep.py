@@ -10,7 +10,7 @@ from changestats.operators.documents import apply_writes, check_writes, identifi
 from changestats.operators.records import ARRIVAL, last_per_key
 from changestats.sources.keyed_table import KeyedTable
 from changestats.sources.tables import read_parquet
-from changestats.storage import written
+from changestats.storage import as_lookup, written
 
 _ARRIVAL_TYPE = "struct<arrived_at: timestamp, topic: string, partition_id: bigint, record_offset: bigint>"
 _SEGMENTED_DOCUMENTS = "doc_id string, payload string, payload_bytes int, segment_start timestamp"
@@ -35,20 +35,28 @@ def upsert_documents(target: KeyedTable, records: DataFrame) -> None:
     A document remembers the last record applied to it and ignores that one and all before it, so the
     same log, or a longer one, can be merged again. Only documents that change are written.
     """
-    stored = target.read().select("doc_id", F.col("doc_version").alias("stored_version"), "applied_through")
-    merged = (
+    stored = target.read()
+    marks = as_lookup(stored.select("doc_id", "applied_through").where(F.col("applied_through").isNotNull()))
+    writes = (
         identified(records)
         .select("doc_id", "payload", F.struct(*ARRIVAL).alias("arrival"))
-        .join(stored, "doc_id", "left")
+        .join(marks, "doc_id", "left")
         .where(F.col("applied_through").isNull() | (F.col("arrival") > F.col("applied_through")))
+        .drop("applied_through")
+        .distinct()
         .groupBy("doc_id")
         .agg(
             F.max_by("payload", "arrival").alias("payload"),
-            (F.zeroifnull(F.max("stored_version")) + F.count_distinct("arrival")).alias("doc_version"),
-            F.when(F.max("stored_version").isNull(), "created").otherwise("updated").alias("outcome"),
             F.max("arrival").alias("applied_through"),
+            F.count("*").alias("write_count"),
         )
     )
+    merged = writes.join(stored.select("doc_id", "doc_version"), "doc_id", "left").withColumns(
+        {
+            "outcome": F.when(F.col("doc_version").isNull(), "created").otherwise("updated"),
+            "doc_version": F.zeroifnull("doc_version") + F.col("write_count"),
+        }
+    )
     target.upsert(merged)
 
 

@@ -8,11 +8,9 @@ from pyspark.sql.types import StructType
 
 from changestats.operators.fields import check_ids, split_rejects, typed_changes
 from changestats.operators.records import POSITION
-from changestats.sources.schemas import CHANGE_RECORDS
 from changestats.sources.tables import append_missing
 from changestats.storage import cached
 
-REJECTED_RECORDS = f"{CHANGE_RECORDS}, reason string"
 TYPED_CHANGES = (
     "topic string, partition_id bigint, record_offset bigint, record_date date, change_id string, "
     "server_name string, change_type string, title string, user_name string, is_bot boolean, "

@@ -9,7 +9,7 @@ from changestats.functions.windows import MICROS_PER_SECOND, micros_between
 from changestats.operators.offsets import WORD, backlog_from, with_records_from, word_of
 from changestats.operators.ordered import Ordered, as_of, previous, running_max, running_min
 from changestats.operators.records import PARTITION, end_offsets, last_per_key
-from changestats.storage import broadcast_if_small
+from changestats.storage import as_lookup
 
 READER = ["group_name", *PARTITION]
 COMMIT_ORDER = ["committed_at", "commit_id"]
@@ -35,12 +35,12 @@ def unread_records(groups: DataFrame, commits: DataFrame, records: DataFrame) ->
         F.col("record_offset") >= F.col("next_offset"),
         F.col("reset_policy").eqNullSafe("earliest") | (F.col("arrived_at") >= F.col("started_at")),
     )
-    readers = broadcast_if_small(assignments(groups, commits, records))
+    readers = as_lookup(assignments(groups, commits, records))
     # Only the records that some group still needs are shuffled to remove repeats, and only once.
     needed = readers.groupBy(*PARTITION).agg(
         F.min("next_offset").alias("_from_offset"), F.bool_or(F.col("next_offset").isNull()).alias("_any_reset")
     )
-    wanted = records.join(broadcast_if_small(needed), PARTITION).where(
+    wanted = records.join(as_lookup(needed), PARTITION).where(
         F.col("_any_reset") | (F.col("record_offset") >= F.col("_from_offset"))
     )
     return wanted.select(*records.columns).distinct().join(readers, PARTITION).where(is_unread)

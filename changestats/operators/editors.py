@@ -9,7 +9,7 @@ from changestats.functions.changes import size_change
 from changestats.functions.json_fields import boolean_at, string_at, with_fields
 from changestats.operators.documents import latest_changes
 from changestats.operators.graphs import connected_components
-from changestats.storage import written
+from changestats.storage import as_lookup, written
 
 
 def editor_activity(records: DataFrame) -> DataFrame:
@@ -54,8 +54,8 @@ def editor_groups(records: DataFrame) -> DataFrame:
     )
     # Linking a page's editors to one of them connects the same people as linking every pair.
     hubs = visits.groupBy(*page).agg(F.min("node").alias("neighbour"))
-    members = written(connected_components(visits.select("node").distinct(), visits.join(hubs, page)))
+    members = written(connected_components(visits.select("node").distinct(), visits.join(as_lookup(hubs), page)))
     sizes = members.groupBy("leader").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "leader").select(
+    return members.join(as_lookup(sizes), "leader").select(
         F.col("node").alias("user_name"), F.col("leader").alias("group_leader"), "group_size"
     )

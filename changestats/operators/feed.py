@@ -12,25 +12,27 @@ from changestats.operators.ordered import Ordered, as_of, following, previous
 from changestats.storage import written
 
 CHANGES_TOPIC = "changes"
-FEED_RECORDS = (
-    "capture_id bigint, message_no bigint, topic string, record_key string, record_ts timestamp, payload string"
-)
-# The order in which the feed's messages were received.
-FEED_ORDER = ["record_ts", "capture_id", "message_no"]
+# What the columns of a feed record mean in terms of its capture.
+CAPTURE_TERMS = {"partition_id": "capture_id", "record_offset": "message_no", "record_ts": "captured_at"}
 
 
 def ingest_feed(captures: DataFrame, topic: str = CHANGES_TOPIC) -> DataFrame:
-    """One unkeyed record per message, unchanged and timed by its capture. ``captures`` may be a stream."""
+    """One unkeyed change record per message, unchanged and timed by its capture. ``captures`` may be a stream.
+
+    Each capture is a partition of its own, whose offsets count from 1. So positions need no coordination
+    between tasks, and a capture that lands twice gives repeated rows, not new records.
+    """
     payloads = frames.message_payloads(F.col("frames"))
     return (
         captures.withColumn("frames", frames.frame_texts(F.col("raw_text")))
         .select("capture_id", "captured_at", F.posexplode(payloads).alias("index", "payload"))
         .select(
-            "capture_id",
-            (F.col("index").cast("bigint") + 1).alias("message_no"),
             F.lit(topic).alias("topic"),
-            F.lit(None).cast("string").alias("record_key"),
+            F.col("capture_id").alias("partition_id"),
+            (F.col("index").cast("bigint") + 1).alias("record_offset"),
             F.col("captured_at").alias("record_ts"),
+            F.col("captured_at").alias("arrived_at"),
+            F.lit(None).cast("string").alias("record_key"),
             "payload",
         )
     )

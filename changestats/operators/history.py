@@ -13,7 +13,7 @@ from changestats.functions.text import fingerprint
 from changestats.operators.documents import identified
 from changestats.operators.ordered import Ordered, as_of, following, previous, row_number
 from changestats.operators.records import ARRIVAL, POSITION
-from changestats.storage import written
+from changestats.storage import as_lookup
 
 
 def _writes_in_order(records: DataFrame) -> Ordered:
@@ -36,11 +36,9 @@ def document_history(records: DataFrame) -> DataFrame:
 def documents_as_of(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Answer each ``GET`` request with the version that had arrived last when it was made."""
     reads = requests.where(F.col("verb") == "GET").select("request_id", "doc_id", "requested_at").distinct()
-    # As a table the ids have a known size, so Spark broadcasts them if, and only if, they are few.
-    requested_ids = written(reads.select("doc_id").distinct())
     versions = (
         identified(records)
-        .join(requested_ids, "doc_id", "left_semi")
+        .join(as_lookup(reads.select("doc_id").distinct()), "doc_id", "left_semi")
         .select(
             "doc_id",
             F.col("arrived_at").alias("requested_at"),

@@ -17,7 +17,7 @@ from changestats.functions.windows import DAY, MINUTE, plus_seconds, window_end,
 from changestats.operators.fields import key_by_website
 from changestats.operators.ordered import Ordered, running_max, running_min
 from changestats.operators.records import ARRIVAL, POSITION
-from changestats.storage import MAX_BROADCAST_ROWS, checkpointed
+from changestats.storage import checkpointed, fits_in_broadcast
 
 
 def window_closings(records: DataFrame, lengths: Sequence[int]) -> DataFrame:
@@ -40,7 +40,7 @@ def window_closings(records: DataFrame, lengths: Sequence[int]) -> DataFrame:
         .rows()
         .drop("first_arrival")
     )
-    return F.broadcast(closings) if windows.count() <= MAX_BROADCAST_ROWS else closings
+    return F.broadcast(closings) if fits_in_broadcast(windows) else closings
 
 
 def with_is_late(windowed: DataFrame, closings: DataFrame) -> DataFrame:

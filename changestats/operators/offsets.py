@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from changestats.operators.ordered import Ordered, as_of, following, previous, running_min, running_sum
 from changestats.operators.records import PARTITION
-from changestats.storage import broadcast_if_small
+from changestats.storage import as_lookup
 
 WORD_SIZE = 64
 WORD = [*PARTITION, "word"]
@@ -64,7 +64,7 @@ def backlog_from(marks: DataFrame, records: DataFrame, offset: str) -> DataFrame
     Adds ``backlog_records`` and ``backlog_since``. Whole words are summed up, and only the records in
     a mark's own word are looked at one by one.
     """
-    starts = broadcast_if_small(marks.select(*PARTITION, offset, word_of(offset).alias("word")).distinct())
+    starts = as_lookup(marks.select(*PARTITION, offset, word_of(offset).alias("word")).distinct())
     own_word = (
         records.withColumn("word", word_of("record_offset"))
         .join(starts, WORD)

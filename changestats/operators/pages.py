@@ -10,7 +10,7 @@ from changestats.operators.documents import latest_changes
 from changestats.operators.graphs import find_roots
 from changestats.operators.ordered import as_of, following
 from changestats.operators.ranking import top_per_group
-from changestats.storage import written
+from changestats.storage import as_lookup, written
 
 
 def top_pages(records: DataFrame, limit: int = 5) -> DataFrame:
@@ -52,7 +52,7 @@ def revision_chains(records: DataFrame) -> DataFrame:
         revisions.join(parents, ["server_name", "old_revision"], "left").select(node.alias("node"), "parent")
     )
     sizes = rooted.groupBy("root").agg(F.count("*").alias("chain_size"))
-    return rooted.join(sizes, "root").select(
+    return rooted.join(as_lookup(sizes), "root").select(
         "node.*", F.col("root.revision_id").alias("root_revision"), "depth", "chain_size"
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from changestats.functions.json_fields import with_fields
 from changestats.operators.records import ARRIVAL, POSITION
-from changestats.storage import checkpointed, written
+from changestats.storage import as_lookup, checkpointed, written
 
 # In a shape such as OBJECT<id: BIGINT, `a b`: ARRAY<STRING>>: a type with its name, or a closing bracket.
 _SHAPE_TOKEN = re.compile(r"(?:(?:`(?P<quoted>(?:[^`]|``)*)`|(?P<plain>\w+)): )?(?P<kind>[A-Z]+)(?P<opens><?)|>")
@@ -92,9 +92,9 @@ def mapping_conflicts(records: DataFrame) -> DataFrame:
         .select("shape", "first_arrival", F.col("names")[0].alias("field_name"), F.col("json_type").alias("found_type"))
     )
     mapping = fields.groupBy("field_name").agg(F.min_by("found_type", "first_arrival").alias("mapped_type"))
-    conflicts = fields.join(mapping, "field_name").where(F.col("found_type") != F.col("mapped_type"))
+    conflicts = fields.join(as_lookup(mapping), "field_name").where(F.col("found_type") != F.col("mapped_type"))
     return (
-        shaped.join(written(conflicts), "shape")
+        shaped.join(as_lookup(conflicts), "shape")
         .select(*POSITION, "field_name", "mapped_type", "found_type")
         .distinct()
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changestats.functions.json_fields import with_fields
 from changestats.functions.text import terms
 from changestats.operators.ranking import top_per_group
-from changestats.storage import checkpointed, written
+from changestats.storage import as_lookup, checkpointed, written
 
 TEXT_FIELDS = ("title", "comment")
 FACETS = ("server_name", "type", "user", "log_type")
@@ -49,7 +49,7 @@ def search_documents(
     wanted = searches.select("search_id", F.explode(F.array_distinct(terms(F.col("search_text")))).alias("term"))
     postings = checkpointed(
         texts.select("doc_id", "length", F.explode("terms").alias("term"))
-        .join(written(wanted.select("term").distinct()), "term", "left_semi")
+        .join(as_lookup(wanted.select("term").distinct()), "term", "left_semi")
         .groupBy("term", "doc_id", "length")
         .agg(F.count("*").alias("frequency"))
     )
@@ -60,9 +60,9 @@ def search_documents(
     rarity = F.log1p((corpus_size - holders + 0.5) / (holders + 0.5))
     damping = TERM_SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / mean_length)
 
+    searched_terms = wanted.join(postings.groupBy("term").agg(F.count("*").alias("holders")), "term")
     scores = (
-        wanted.join(postings.groupBy("term").agg(F.count("*").alias("holders")), "term")
-        .join(postings, "term")
+        postings.join(as_lookup(searched_terms), "term")
         .withColumn("term_score", rarity * frequency / (frequency + damping))
         .groupBy("search_id", "doc_id")
         .agg(F.sum("term_score").alias("score"))

@@ -14,10 +14,10 @@ from changestats.functions.windows import HOUR, micros_between, window_start
 
 # 2**14 registers: a standard error of 0.8% in at most 8 KiB, and far less space for small groups.
 EDITOR_SKETCH_PRECISION = 14
-# A quantile's rank is off by at most 1/2000 of the rows.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size is exact up to as many rows, and beyond that off by about 0.1% of them.
+QUANTILE_SKETCH_SIZE = 3_000
 # The summaries of all input tasks are merged in this many groups before the groups are merged.
-MERGE_GROUPS = 256
+MERGE_GROUPS = 64
 
 # An id sets one bit in each of the eight words of its block. With 12 bits per id, about one absent id
 # in 250 finds all its bits set.
@@ -54,10 +54,7 @@ def heavy_pages(records: DataFrame, one_in: int = 1_000) -> DataFrame:
     pages = (
         with_fields(records, server_name=string_at("server_name"), title=string_at("title"))
         .dropna(subset=["server_name", "title"])
-        .select(
-            F.to_json(F.struct("server_name", "title")).alias("page"),
-            F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("merge_group"),
-        )
+        .select(F.to_json(F.struct("server_name", "title")).alias("page"), _merge_group())
     )
     merged = (
         pages.groupBy("merge_group")
@@ -76,14 +73,20 @@ def heavy_pages(records: DataFrame, one_in: int = 1_000) -> DataFrame:
 
 def delay_quantiles(records: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Quantiles of the milliseconds from sending to arrival, per hour of arrival."""
-    delay_ms = F.floor(micros_between("record_ts", "arrived_at") / 1000)
-    quantiles = F.percentile_approx(delay_ms, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    hours = records.groupBy(window_start("arrived_at", HOUR).alias("hour_start")).agg(
-        F.count("*").alias("row_count"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles")
+    delays = records.select(
+        window_start("arrived_at", HOUR).alias("hour_start"),
+        F.floor(micros_between("record_ts", "arrived_at") / 1000).alias("delay_ms"),
+        _merge_group(),
     )
-    return hours.select("*", F.explode("quantiles").alias("quantile_pct", "delay_ms")).select(
-        "hour_start", "quantile_pct", "row_count", "delay_ms"
+    hours = (
+        delays.groupBy("hour_start", "merge_group")
+        .agg(F.kll_sketch_agg_bigint("delay_ms", QUANTILE_SKETCH_SIZE).alias("sketch"), F.count("*").alias("rows"))
+        .groupBy("hour_start")
+        .agg(F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"), F.sum("rows").alias("row_count"))
     )
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percent / 100 for percent in percents]))
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), quantiles)).alias("quantile_pct", "delay_ms")
+    return hours.select("*", by_percent).select("hour_start", "quantile_pct", "row_count", "delay_ms")
 
 
 def build_id_filter(index: DataFrame) -> DataFrame:
@@ -110,6 +113,10 @@ def probe_id_filter(ids: DataFrame, id_filter: DataFrame) -> DataFrame:
     )
 
 
+def _merge_group() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("merge_group")
+
+
 def _block_of(block_count: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), block_count)
 

@@ -9,10 +9,10 @@ from changestats.operators import feed
 from changestats.operators.statistics import GROUP
 from changestats.sources.tables import read_table, stream_table
 from changestats.storage import new_work_folder
-from changestats.streaming.end_to_end import feed_index, feed_topic, start_feed_to_index, start_feed_to_statistics
+from changestats.streaming.end_to_end import start_feed_to_index, start_feed_to_statistics
 from changestats.streaming.feed_loss import lost_messages, matches_table, start_feed_loss
-from changestats.streaming.indexing import rejects_folder
-from changestats.streaming.ingest import start_feed_ingest
+from changestats.streaming.indexing import document_index, rejects_folder
+from changestats.streaming.ingest import change_topic, start_feed_ingest
 from changestats.streaming.runs import Run, wait_for
 from changestats.streaming.statistics import read_statistics, stat_topics
 
@@ -20,10 +20,11 @@ from changestats.streaming.statistics import read_statistics, stat_topics
 def feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the captures into a topic of unkeyed records, one per feed message."""
     work = new_work_folder(spark, "feed-ingest")
-    topic = feed_topic(spark, f"{work}/topic")
+    topic = change_topic(spark, f"{work}/topic")
     captures = stream_table(spark, data_dir, "feed_captures")
     start_feed_ingest(captures, topic, Run(f"{work}/progress")).awaitTermination()
-    return topic.read().select("capture_id", "message_no", "topic", "record_key", "payload")
+    messages = topic.read().withColumnsRenamed(feed.CAPTURE_TERMS)
+    return messages.select("capture_id", "message_no", "topic", "record_key", "payload")
 
 
 def feed_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,18 +32,18 @@ def feed_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_folder(spark, "feed-to-stats")
     topics = stat_topics(spark, f"{work}/stats")
     captures = stream_table(spark, data_dir, "feed_captures")
-    wait_for(start_feed_to_statistics(captures, feed_topic(spark, f"{work}/topic"), topics, Run(f"{work}/progress")))
+    wait_for(start_feed_to_statistics(captures, change_topic(spark, f"{work}/topic"), topics, Run(f"{work}/progress")))
     return read_statistics(topics).select(*GROUP, "event_count")
 
 
 def feed_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the captures through a record topic to a document index."""
     work = new_work_folder(spark, "feed-to-index")
-    topic, index = feed_topic(spark, f"{work}/topic"), feed_index(spark, f"{work}/index")
-    rejects = rejects_folder(spark, f"{work}/rejects", feed.FEED_RECORDS)
+    topic, index = change_topic(spark, f"{work}/topic"), document_index(spark, f"{work}/index")
+    rejects = rejects_folder(spark, f"{work}/rejects")
     captures = stream_table(spark, data_dir, "feed_captures")
     wait_for(start_feed_to_index(captures, topic, index, rejects, Run(f"{work}/progress")))
-    return index.read().select("doc_id", "payload", "capture_id")
+    return index.read().withColumnsRenamed(feed.CAPTURE_TERMS).select("doc_id", "payload", "capture_id")
 
 
 def feed_capture_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from changestats.jobs.loading import REJECTED_RECORDS, TYPED_CHANGES, load_by_id, load_typed_changes
+from changestats.jobs.loading import TYPED_CHANGES, load_by_id, load_typed_changes
 from changestats.operators import fields, payload_schema
 from changestats.operators.records import POSITION
+from changestats.sources.schemas import REJECTED_RECORDS
 from changestats.sources.tables import read_parquet, read_table
 from changestats.storage import new_work_folder
 

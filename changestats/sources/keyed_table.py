@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from changestats.operators.records import last_per_key
 from changestats.sources.segments import SEGMENT, SegmentFolder
+from changestats.storage import as_lookup
 
 DELETED = "is_deleted"
 
@@ -38,7 +39,7 @@ class KeyedTable:
 
     def is_new(self) -> bool:
         """Whether nothing was written yet."""
-        return not self.folder.segments()
+        return self.folder.newest() is None
 
     def upsert(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Replace whole rows by key. A row whose optional ``is_deleted`` is true deletes its key.
@@ -89,6 +90,6 @@ class KeyedTable:
     def _last_versions(self, among: DataFrame | None = None, before: str | None = None) -> DataFrame:
         segments = self.folder.live_segments(before)
         versions = self.folder.read_paths([segment.path for segment in segments])
-        if among is not None:
-            versions = versions.join(among, among.columns, "left_semi")
+        if segments and among is not None:
+            versions = versions.join(as_lookup(among.distinct()), among.columns, "left_semi")
         return last_per_key(versions, self.keys, [*self.order, SEGMENT]) if len(segments) > 1 else versions

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from changestats.operators.ordered import Ordered, row_number
 from changestats.operators.records import PARTITION, end_offsets
 from changestats.sources.segments import SegmentFolder
+from changestats.storage import as_lookup
 
 DEFAULT_PARTITIONS = 16
 
@@ -36,9 +37,11 @@ class PartitionedLog:
         """
         routed = rows.withColumn("partition_id", F.pmod(F.xxhash64(route_by), F.lit(self.partitions)))
         numbered = Ordered.evenly(routed, PARTITION, order).scan(place=row_number()).rows()
-        placed = numbered.join(end_offsets(self.read()), PARTITION, "left").withColumn(
-            "record_offset", F.zeroifnull("end_offset") + F.col("place") - 1
-        )
+        placed = numbered.withColumn("record_offset", F.col("place") - 1)
+        if self.folder.newest():
+            placed = placed.join(as_lookup(end_offsets(self.read())), PARTITION, "left").withColumn(
+                "record_offset", F.col("record_offset") + F.zeroifnull("end_offset")
+            )
         self.folder.append(placed.sortWithinPartitions(*PARTITION, "record_offset"), write_id)
 
     def read(self) -> DataFrame:

@@ -8,6 +8,8 @@ _RECORD = "topic string, partition_id bigint, record_offset bigint, record_ts ti
 
 # The change topic. Each payload is one change as JSON text.
 CHANGE_RECORDS = f"{_RECORD}, record_key string, payload string"
+IDENTIFIED_RECORDS = f"doc_id string, {CHANGE_RECORDS}"
+REJECTED_RECORDS = f"{CHANGE_RECORDS}, reason string"
 
 # Any topic, undecoded. A null value under a key deletes that key.
 RAW_RECORDS = f"{_RECORD}, key_bytes binary, value_bytes binary"

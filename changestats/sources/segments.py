@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +22,6 @@ from changestats.sources.tables import no_rows, stream_parquet
 # The column that tells which segment a row is from. Later segments have greater values.
 SEGMENT = "segment"
 
-_WRITE_ID = r"[\w-]+"
-_SEGMENT_NAME = re.compile(rf"{SEGMENT}=(\d+)\.(added|whole)\.({_WRITE_ID})")
-
 
 @dataclass(frozen=True)
 class Segment:
@@ -52,19 +49,22 @@ class SegmentFolder:
 
     def segments(self) -> list[Segment]:
         """All segments, oldest first."""
-        matches = filter(None, map(_SEGMENT_NAME.fullmatch, storage.list_names(self.spark, self.path)))
-        return [Segment(f"{self.path}/{m[0]}", int(m[1]), m[3], m[2] == "whole") for m in matches]
+        return list(self._newest_first())[::-1]
+
+    def newest(self, write_id: str = "*") -> Segment | None:
+        """The last segment, or that of a given write; none if there is none."""
+        return next(self._newest_first(write_id), None)
 
     def live_segments(self, before: str | None = None) -> list[Segment]:
         """The segments that make up the content now, or that did just before the write ``before``."""
-        live: list[Segment] = []
-        for segment in self.segments():
-            if segment.write_id == before:
-                break
-            if segment.replaces_earlier:
-                live.clear()
-            live.append(segment)
-        return live
+        limit = self.newest(before) if before else None
+        live = []
+        for segment in self._newest_first():
+            if limit is None or segment.number < limit.number:
+                live.append(segment)
+                if segment.replaces_earlier:
+                    break
+        return live[::-1]
 
     def writes_missing_from(self, other: SegmentFolder) -> list[str]:
         """The ids, oldest first, of this folder's writes that have no counterpart in ``other``."""
@@ -85,7 +85,7 @@ class SegmentFolder:
 
     def read_written(self, write_id: str) -> DataFrame:
         """The rows of one write."""
-        return self.read_paths([segment.path for segment in self.segments() if segment.write_id == write_id])
+        return self.read_paths([segment.path for segment in self._newest_first(write_id)])
 
     def read_paths(self, paths: Sequence[str]) -> DataFrame:
         """The rows of some segments, or of partition folders within them."""
@@ -98,13 +98,18 @@ class SegmentFolder:
         self.create()
         return stream_parquet(self.spark, self.path, self._stored_schema.toDDL(), max_files)
 
+    def _newest_first(self, write_id: str = "*") -> Iterator[Segment]:
+        for name in storage.names_descending(self.spark, self.path, f"{SEGMENT}=*.*.{write_id}"):
+            number, kind, found_id = name.removeprefix(f"{SEGMENT}=").split(".")
+            yield Segment(f"{self.path}/{name}", int(number), found_id, replaces_earlier=kind == "whole")
+
     def _write(self, rows: DataFrame, write_id: str, kind: str) -> None:
-        if not re.fullmatch(_WRITE_ID, write_id):
+        if not re.fullmatch(r"[\w-]+", write_id):
             raise ValueError(f"a write id has only letters, digits, '_' and '-': {write_id!r}")
-        segments = self.segments()
-        if any(segment.write_id == write_id for segment in segments):
+        if self.newest(write_id):
             return
-        number = segments[-1].number + 1 if segments else 0
+        last = self.newest()
+        number = last.number + 1 if last else 0
         hidden = f"{self.path}/_writing-{uuid.uuid4().hex}"
         rows.select(*self.schema.names).write.parquet(hidden, partitionBy=self.partition_by, compression="snappy")
         storage.rename(self.spark, hidden, f"{self.path}/{SEGMENT}={number:010d}.{kind}.{write_id}")
@@ -115,7 +120,7 @@ class DatedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str):
         self.folder = SegmentFolder(spark, path, schema, [date_column])
-        self._date_prefix = f"{date_column}="
+        self._date_folders = f"{date_column}=*"
 
     def replace_dates(self, rows: DataFrame) -> None:
         self.folder.append(rows)
@@ -125,7 +130,6 @@ class DatedTable:
         latest = {
             name: f"{segment.path}/{name}"
             for segment in self.folder.segments()
-            for name in storage.list_names(self.folder.spark, segment.path)
-            if name.startswith(self._date_prefix)
+            for name in storage.names_descending(self.folder.spark, segment.path, self._date_folders)
         }
         return self.folder.read_paths(list(latest.values())).select(*self.folder.schema.names)

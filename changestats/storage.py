@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-# Some tens of megabytes for rows of a few names, numbers and times.
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def _locate(spark: SparkSession, path: str):
@@ -36,12 +35,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Sorted names of a folder's entries; none if the folder is absent."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names in a folder that fit a glob pattern, greatest first; none if the folder is absent.
+
+    Each name is a call into the JVM, so take no more than are needed.
+    """
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    for entry in reversed(file_system.globStatus(location) or []):
+        yield entry.getPath().getName()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -108,10 +109,18 @@ def written(rows: DataFrame, purpose: str = "step") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute and count narrow ``rows`` before a join, and mark them for broadcast only if they are few.
+def fits_in_broadcast(rows: DataFrame) -> bool:
+    """Measure ``rows``, generously, as JSON text."""
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    return rows.select(F.zeroifnull(size)).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute the lesser side of a join in advance, so that the greater side may be huge and have hot keys.
 
-    Adaptive execution would find out too, but only after it has shuffled the join's large side.
+    If it is small it is broadcast, which adaptive execution would decide only after shuffling the greater
+    side. If not, both sides are shuffled afresh, the one form of join in which Spark splits a hot key:
+    it does not where a side comes straight from an aggregation.
     """
     stored = checkpointed(rows)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored.hint("shuffle_merge")
+    return F.broadcast(stored) if fits_in_broadcast(stored) else stored.hint("rebalance").hint("shuffle_merge")

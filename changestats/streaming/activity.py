@@ -20,6 +20,7 @@ from changestats.operators.fields import key_by_website
 from changestats.operators.spans import merge_spans, partial_spans
 from changestats.sources.keyed_table import KeyedTable
 from changestats.sources.segments import SegmentFolder
+from changestats.storage import as_lookup
 from changestats.streaming.runs import MAX_STATE_SEGMENTS, Run, start_batches
 
 _SPAN = "span_start timestamp, span_end timestamp"
@@ -87,14 +88,13 @@ def start_burst_alerts(records: DataFrame, alerts: KeyedTable, run: Run, min_cha
 
     def update(batch: DataFrame, write_id: str) -> None:
         seen.append(batch.distinct(), write_id)
-        added = seen.read_written(write_id)
-        # The time bound lets the scan skip the files that hold only older minutes.
-        earlier = (
-            seen.read(before=write_id)
-            .where(F.col("window_start") >= added.select(F.min("window_start")).scalar())
-            .join(added.select(*alerts.keys).distinct(), alerts.keys, "left_semi")
-        )
-        counts = added.unionByName(earlier).groupBy(*alerts.keys).agg(F.count_distinct("doc_id").alias("change_count"))
+        touched = seen.read_written(write_id)
+        if seen.newest().number > 0:
+            minutes = as_lookup(touched.select(*alerts.keys).distinct())
+            # The time bound lets the scan skip the files that hold only older minutes.
+            recent = seen.read().where(F.col("window_start") >= touched.select(F.min("window_start")).scalar())
+            touched = recent.join(minutes, alerts.keys, "left_semi").select(*batch.columns).distinct()
+        counts = touched.groupBy(*alerts.keys).agg(F.count("*").alias("change_count"))
         alerts.upsert(counts.where(F.col("change_count") >= min_changes), write_id)
 
     return start_batches(changes, update, run, cache=False)
@@ -104,7 +104,7 @@ def _add_spans(
     table: KeyedTable, added: DataFrame, gap_seconds: int, write_id: str, summed: Sequence[str] = ()
 ) -> None:
     key = table.keys[0]
-    known = table.read(among=added.select(key).distinct(), before=write_id)
+    known = table.read(among=added.select(key), before=write_id)
     table.revise(known, merge_spans(added.unionByName(known), key, gap_seconds, summed), write_id)
     table.compact_beyond(MAX_STATE_SEGMENTS)
 

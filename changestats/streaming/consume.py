@@ -1,4 +1,4 @@
-"""A consumer that delivers raw topics as text."""
+"""Where a reader starts, and a consumer that delivers raw topics as text."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changestats.operators.records import ARRIVAL, PARTITION, POSITION, end_offsets, project_records
+from changestats.operators.records import ARRIVAL, PARTITION, POSITION, end_offsets, project_records, read_from_offsets
 from changestats.sources.segments import SegmentFolder
 from changestats.streaming.runs import Run, start_batches
 
@@ -20,6 +20,13 @@ DELIVERED = (
 POSITIONS = "topic string, partition_id bigint, next_offset bigint"
 
 
+def skip_backlog(stream: DataFrame, backlog: DataFrame, progress: str) -> DataFrame:
+    """Start a stream at the latest offsets: after what ``backlog`` held when the job was first started."""
+    start = SegmentFolder(stream.sparkSession, f"{progress}/start", POSITIONS)
+    start.append(end_offsets(backlog).withColumnRenamed("end_offset", "next_offset"), write_id="first-start")
+    return read_from_offsets(stream, start.read())
+
+
 class Consumer:
     """One consumer group. Its ``records``, ``positions`` and progress lie in ``<folder>/<group>``."""
 
@@ -28,16 +35,16 @@ class Consumer:
             raise ValueError(f"a group name has only letters, digits, '.', '_' and '-': {group!r}")
         self.records = SegmentFolder(spark, f"{folder}/{group}/records", DELIVERED)
         self.positions = SegmentFolder(spark, f"{folder}/{group}/positions", POSITIONS)
-        self._progress = f"{folder}/{group}/progress"
+        self.progress = f"{folder}/{group}/progress"
 
     def start(
         self, raw_records: DataFrame, topics: Sequence[str] | None = None, interval: str | None = None
     ) -> StreamingQuery:
-        """Deliver every record of ``topics``, by default of all, once, starting at the earliest."""
+        """Deliver every record of ``topics``, by default of all, exactly once."""
         if topics is not None:
             raw_records = raw_records.where(F.col("topic").isin(*topics))
         decoded = project_records(raw_records).select(*ARRIVAL, "key_text", "value_text")
-        return start_batches(decoded, self._deliver, Run(self._progress, interval))
+        return start_batches(decoded, self._deliver, Run(self.progress, interval))
 
     def _deliver(self, batch: DataFrame, write_id: str) -> None:
         saved = self.positions.read(before=write_id).select(*PARTITION, "next_offset")

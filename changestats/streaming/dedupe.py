@@ -9,17 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from changestats.operators.documents import identified
 from changestats.operators.fields import check_ids, split_rejects
 from changestats.operators.records import ARRIVAL
-from changestats.sources.schemas import CHANGE_RECORDS
+from changestats.sources.schemas import IDENTIFIED_RECORDS
 from changestats.sources.segments import SegmentFolder
 from changestats.streaming.indexing import keep_rejects
 from changestats.streaming.runs import Run, Topic, start_batches
 
-CLEAN_RECORDS = f"doc_id string, {CHANGE_RECORDS}"
-
 
 def clean_topic(spark: SparkSession, path: str) -> SegmentFolder:
     """Change records with their ``doc_id``, one per id."""
-    return SegmentFolder(spark, path, CLEAN_RECORDS)
+    return SegmentFolder(spark, path, IDENTIFIED_RECORDS)
 
 
 def start_dedupe(records: DataFrame, clean: Topic, rejects: SegmentFolder, run: Run) -> StreamingQuery:

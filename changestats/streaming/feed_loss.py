@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changestats.functions.windows import HOUR, plus_seconds
 from changestats.operators.documents import identified
-from changestats.operators.feed import ingest_feed, with_logged_at
+from changestats.operators.feed import CAPTURE_TERMS, ingest_feed, with_logged_at
 from changestats.operators.records import last_per_key
 from changestats.sources.keyed_table import DELETED, KeyedTable
 from changestats.sources.segments import SegmentFolder
+from changestats.storage import as_lookup, checkpointed
 from changestats.streaming.runs import Run, start_batches
 
 _CHANGE = ["capture_id", "doc_id", "captured_at"]
@@ -44,7 +45,7 @@ def start_feed_loss(
     report a loss only once a watermark has passed. Each batch here is an as-of lookup instead.
     """
     logged = SegmentFolder(records.sparkSession, f"{run.progress}/logged", "doc_id string, arrived_at timestamp")
-    messages = identified(ingest_feed(captures)).withColumnRenamed("record_ts", "captured_at")
+    messages = identified(ingest_feed(captures)).withColumnsRenamed(CAPTURE_TERMS)
     both = messages.select(*_CHANGE, "message_no", "payload").unionByName(
         identified(records).select("doc_id", "arrived_at"), allowMissingColumns=True
     )
@@ -67,13 +68,13 @@ class _Matcher:
     def _match(self, captured: DataFrame, write_id: str) -> None:
         """Look up the newly captured changes, and again those earlier ones whose id has new records."""
         arrivals = self.logged.read_written(write_id)
-        affected = self.matches.read(among=arrivals.select("doc_id").distinct(), before=write_id)
+        affected = self.matches.read(among=arrivals.select("doc_id"), before=write_id)
         in_reach = affected.where(F.col("captured_at") >= self._reach_start(arrivals, "arrived_at"))
-        changes = captured.unionByName(in_reach.select(*_CHANGE)).distinct()
+        changes = checkpointed(captured.unionByName(in_reach.select(*_CHANGE)).distinct())
         candidates = (
             self.logged.read()
             .where(F.col("arrived_at") >= self._reach_start(changes, "captured_at"))
-            .join(changes.select("doc_id").distinct(), "doc_id", "left_semi")
+            .join(as_lookup(changes.select("doc_id").distinct()), "doc_id", "left_semi")
         )
         self.matches.upsert(with_logged_at(changes, candidates, self.tolerance_seconds), write_id)
 

@@ -13,19 +13,19 @@ from pyspark.sql.streaming import StreamingQuery
 from changestats.operators.fields import check_ids, split_rejects
 from changestats.operators.records import ARRIVAL, coordinate_id
 from changestats.sources.keyed_table import DELETED, KeyedTable
-from changestats.sources.schemas import CHANGE_RECORDS, RAW_RECORDS
+from changestats.sources.schemas import IDENTIFIED_RECORDS, RAW_RECORDS, REJECTED_RECORDS
 from changestats.sources.segments import SegmentFolder
 from changestats.streaming.runs import Run, start_batches
 
 
 def document_index(spark: SparkSession, path: str) -> KeyedTable:
     """Each ``doc_id`` with the change record that wrote it last."""
-    return KeyedTable(spark, path, f"doc_id string, {CHANGE_RECORDS}", ["doc_id"], ARRIVAL)
+    return KeyedTable(spark, path, IDENTIFIED_RECORDS, ["doc_id"], ARRIVAL)
 
 
-def rejects_folder(spark: SparkSession, path: str, record_schema: str = CHANGE_RECORDS) -> SegmentFolder:
+def rejects_folder(spark: SparkSession, path: str) -> SegmentFolder:
     """Records without a usable id, each with its ``reason``."""
-    return SegmentFolder(spark, path, f"{record_schema}, reason string")
+    return SegmentFolder(spark, path, REJECTED_RECORDS)
 
 
 def latest_values(spark: SparkSession, path: str) -> KeyedTable:

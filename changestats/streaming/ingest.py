@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from changestats.operators.feed import ingest_feed
 from changestats.operators.records import ARRIVAL
+from changestats.sources.schemas import CHANGE_RECORDS
+from changestats.sources.segments import SegmentFolder
 from changestats.streaming.runs import Run, Topic, start_batches
 
 
+def change_topic(spark: SparkSession, path: str) -> SegmentFolder:
+    """A topic folder that any job for change records can read."""
+    return SegmentFolder(spark, path, CHANGE_RECORDS)
+
+
 def start_feed_ingest(captures: DataFrame, topic: Topic, run: Run) -> StreamingQuery:
     """Publish one unkeyed, timestamped record per message of the captured feed. Nothing is shuffled."""
     return start_batches(ingest_feed(captures), topic.append, run, cache=False)

@@ -77,8 +77,23 @@ def test_captures_can_be_text_files(spark, command, tmp_path):
     capture.parent.mkdir(parents=True)
     capture.write_bytes(b':ok\r\n\r\nevent: message\nid: 1\ndata: {"a":\ndata: 1}\n\ndata:{"b":2}\r\rdata: {"c"')
     command(f"ingest-feed --text-files --input {{work}}/captures --output {{work}}/topic {PROGRESS}")
-    records = spark.read.parquet(str(tmp_path / "topic")).dropna(subset=["capture_id", "record_ts"])
-    assert rows_of(records, "message_no", "record_key", "payload") == [(1, None, '{"a":\n1}'), (2, None, '{"b":2}')]
+    records = spark.read.parquet(str(tmp_path / "topic")).dropna(subset=["partition_id", "record_ts"])
+    assert rows_of(records, "record_offset", "record_key", "payload") == [(1, None, '{"a":\n1}'), (2, None, '{"b":2}')]
+
+
+def test_a_job_that_starts_at_the_latest_offsets_skips_only_the_first_backlog(spark, command, tmp_path):
+    landing = Landing(spark, tmp_path / "log")
+    for records in ([record(0), record(1)], [record(1), record(2)], [record(0, partition_id=1)]):
+        landing.land(records)
+        command(f"relay --start latest --input {{work}}/log --output {{work}}/out {PROGRESS}")
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "partition_id", "record_offset") == [(0, 2), (1, 0)]
+
+
+def test_the_indexer_reads_the_topic_that_feed_ingestion_writes(spark, command, awkward_dir, tmp_path):
+    command(f"ingest-feed {FEED} --output {{work}}/topic --progress {{work}}/ingest")
+    command(f"index --input {{work}}/topic --output {{work}}/index {PROGRESS} {REJECTS}")
+    documents = spark.read.parquet(str(tmp_path / "index")).withColumnRenamed("partition_id", "capture_id")
+    assert_as_stated(documents.select("doc_id", "payload", "capture_id"), "feed_to_index", awkward_dir)
 
 
 def test_a_signal_stops_a_running_job(spark, tmp_path):

@@ -8,16 +8,29 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changestats import storage
 from changestats.operators import counts, documents, history, lateness, log_audit, pages, statistics, trends
 from changestats.sources.tables import read_table
 
 
+@pytest.fixture(autouse=True)
+def as_if_large(spark):
+    """Make Spark treat small tables as it treats large ones."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def records(spark, awkward_dir):
-    """The change log in a session that, as with large tables, broadcasts nothing by itself."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield read_table(spark, awkward_dir, "change_records")
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return read_table(spark, awkward_dir, "change_records")
 
 
 def executed_plan(result: DataFrame) -> str:
@@ -63,3 +76,10 @@ def test_rankings_cut_each_group_before_the_shuffle(records):
 def test_successive_scans_shuffle_their_rows_once(records):
     plan = executed_plan(history.document_history(records))
     assert shuffles(plan[: plan.index("Scan ExistingRDD")]) == 1
+
+
+@pytest.mark.parametrize("limit, join", [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin(skew=true)")])
+def test_a_lookup_is_broadcast_if_small_and_has_its_hot_key_split_if_not(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(storage, "MAX_BROADCAST_BYTES", limit)
+    rows = spark.range(50_000, numPartitions=8).withColumn("key", F.least("id", F.lit(100)))
+    assert join in executed_plan(rows.join(storage.as_lookup(rows.groupBy("key").count()), "key"))

@@ -10,12 +10,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from changestats.operators.feed import FEED_RECORDS
+from changestats.operators.feed import CAPTURE_TERMS
 from changestats.operators.records import POSITION
 from changestats.operators.statistics import GROUP
 from changestats.sources.schemas import TABLES
 from changestats.streaming import activity, dedupe, end_to_end, feed_loss, indexing, statistics, window_counts
 from changestats.streaming.consume import Consumer
+from changestats.streaming.ingest import change_topic
 from changestats.streaming.runs import Run, wait_for
 from tests.awkward_tables import awkward_tables
 from tests.support import Landing, arrival, assert_as_stated, in_order, rows_of, sql_rows
@@ -89,21 +90,24 @@ def test_statistics_without_grace(spark, ordeal, awkward_dir):
 
 
 def test_feed_to_statistics(spark, ordeal, awkward_dir):
-    captures, topic = ordeal.stream("feed_captures"), end_to_end.feed_topic(spark, ordeal.path("topic"))
+    captures, topic = ordeal.stream("feed_captures"), change_topic(spark, ordeal.path("topic"))
     topics = statistics.stat_topics(spark, ordeal.path("out"))
     ordeal.put_through(lambda: end_to_end.start_feed_to_statistics(captures, topic, topics, ordeal.run), stages=2)
-    assert_as_stated(topic.read().drop("record_ts", "segment"), "feed_ingest_job", awkward_dir)
+    messages = topic.read().withColumnsRenamed(CAPTURE_TERMS)
+    messages = messages.select("capture_id", "message_no", "topic", "record_key", "payload")
+    assert_as_stated(messages, "feed_ingest_job", awkward_dir)
     assert_as_stated(statistics.read_statistics(topics).select(*GROUP, "event_count"), "feed_to_stats", awkward_dir)
     assert all(path.endswith(".snappy.parquet") for path in topic.read().inputFiles())
 
 
 def test_feed_to_index(spark, ordeal, awkward_dir):
-    captures, topic = ordeal.stream("feed_captures"), end_to_end.feed_topic(spark, ordeal.path("topic"))
-    index = end_to_end.feed_index(spark, ordeal.path("index"))
-    rejects = indexing.rejects_folder(spark, ordeal.path("rejects"), FEED_RECORDS)
+    captures, topic = ordeal.stream("feed_captures"), change_topic(spark, ordeal.path("topic"))
+    index = indexing.document_index(spark, ordeal.path("index"))
+    rejects = indexing.rejects_folder(spark, ordeal.path("rejects"))
     ordeal.put_through(lambda: end_to_end.start_feed_to_index(captures, topic, index, rejects, ordeal.run), stages=2)
-    assert_as_stated(index.read().select("doc_id", "payload", "capture_id"), "feed_to_index", awkward_dir)
-    assert rows_of(rejects.read(), "capture_id", "message_no") == sql_rows(
+    documents = index.read().withColumnsRenamed(CAPTURE_TERMS)
+    assert_as_stated(documents.select("doc_id", "payload", "capture_id"), "feed_to_index", awkward_dir)
+    assert rows_of(rejects.read(), "partition_id", "record_offset") == sql_rows(
         awkward_dir, "SELECT capture_id, message_no FROM feed_changes WHERE doc_id IS NULL"
     )
 

@@ -73,17 +73,6 @@ def test_revising_writes_only_the_difference(spark, tmp_path):
     assert rows_of(table.folder.read(), *table.columns) == rows_of(table.read()) == revised
 
 
-def test_only_a_counted_small_side_is_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_BROADCAST_ROWS", 10)
-
-    def join_plan(size):
-        joined = spark.range(100).join(storage.broadcast_if_small(spark.range(size)), "id", "left")
-        return joined._jdf.queryExecution().executedPlan().toString()
-
-    assert "BroadcastHashJoin" in join_plan(10)
-    assert "Broadcast" not in join_plan(11)
-
-
 def test_work_goes_to_the_sessions_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in storage.written(spark.range(3)).inputFiles())
