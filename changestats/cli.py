@@ -10,6 +10,7 @@ import argparse
 import signal
 import threading
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +33,17 @@ from changestats.streaming.statistics import start_running_counts, start_statist
 
 BROKER_PREFIX = "kafka://"
 
+# The tables that are compacted on request, by the command that writes them.
+_KEYED_TABLES = {
+    "index": indexing.document_index,
+    "index-by-position": indexing.document_index,
+    "latest-values": indexing.latest_values,
+    "hopping-counts": partial(window_counts.counts_table, key="label"),
+    "grace-counts": partial(window_counts.counts_table, key="website"),
+    "burst-alerts": activity.burst_alerts,
+    "merge-log": index_upkeep.versioned_index,
+}
+
 # Every option that a command can take, as arguments to argparse.
 _OPTIONS = {
     "input": {"required": True, "help": "where to read"},
@@ -47,6 +59,7 @@ _OPTIONS = {
     "topics": {"nargs": "+", "help": "topics to read (default: all)"},
     "partitions": {"type": int, "default": 16, "help": "partitions per topic (default: %(default)s)"},
     "index-name": {"default": "changes", "help": "index on the search cluster (default: %(default)s)"},
+    "of": {"choices": list(_KEYED_TABLES), "default": "index", "help": "the command that wrote the table"},
     "only": {"nargs": "+", "choices": [s.name for s in ALL_STATISTICS], "help": "statistics (default: all)"},
     "count-late": {"action": "store_true", "help": "never close windows; state then grows without bound"},
     "text-files": {"action": "store_true", "help": "captures are text files, one per connection"},
@@ -265,10 +278,11 @@ def merge_log(call: Call):
     index_upkeep.upsert_documents(target, call.table())
 
 
-@_command("input", "output")
-def compact_index(call: Call):
-    """Store one version of each document of a stopped indexer's table, in the same or another folder."""
-    indexing.document_index(call.spark, call.input).compact(indexing.document_index(call.spark, call.output))
+@_command("input", "output", "of")
+def compact(call: Call):
+    """Store one version of each row of a job's table, in another folder or, once it has stopped, in its own."""
+    open_table = _KEYED_TABLES[call.of]
+    open_table(call.spark, call.input).compact(open_table(call.spark, call.output))
 
 
 @_command("input", "output", "index-name")

@@ -29,14 +29,14 @@ def bot_label(payload: Payload, path: str = "bot") -> Column:
 
     A payload that is unreadable or lacks the field is a ``parse-error``.
     """
-    value = payload.value(path)
-    kind = F.schema_of_variant(value)
-    flagged = (
-        F.when(kind == "BOOLEAN", value.try_cast("boolean"))
-        .when(kind == "STRING", value.try_cast("string").rlike(_PADDED_TRUE))
-        .otherwise(payload.scalar_text(path).rlike(_NON_ZERO_INTEGER))
+    text, value = payload.scalar_text(path), payload.variant(path)
+    return (
+        F.when(text == "false", NON_BOT)
+        .when(text.rlike(_PADDED_TRUE), BOT)
+        .when(value.isNull(), PARSE_ERROR)
+        .when(text.rlike(_NON_ZERO_INTEGER) & (F.schema_of_variant(value) != "STRING"), BOT)
+        .otherwise(NON_BOT)
     )
-    return F.when(value.isNull(), PARSE_ERROR).when(flagged, BOT).otherwise(NON_BOT)
 
 
 def website(payload: Payload, path: str = "server_name") -> Column:
@@ -44,7 +44,7 @@ def website(payload: Payload, path: str = "server_name") -> Column:
 
     A payload that is unreadable or lacks the field is a ``parse-error``.
     """
-    value = payload.value(path)
+    value = payload.variant(path)
     without_text = F.when(value.isNull(), PARSE_ERROR).when(F.is_variant_null(value), "null").otherwise("")
     return F.coalesce(payload.scalar_text(path), without_text)
 
@@ -60,7 +60,7 @@ def reject_reason(payload: Payload, path: str = "meta.id") -> Column:
         F.when(document_id(payload, path).isNotNull(), None)
         .when(payload.text.isNull() | (payload.text == ""), "no_payload")
         .when(~payload.is_object(), "not_object")
-        .when(payload.value(path).isNull(), "missing_id")
+        .when(payload.variant(path).isNull(), "missing_id")
         .otherwise("unusable_id")
     )
 

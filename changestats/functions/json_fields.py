@@ -10,72 +10,92 @@ Fields are named by dotted paths, and :func:`with_fields` reads any number of th
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import BooleanType, DataType, LongType, StringType, StructField, StructType
 
-_PARSED = "_parsed"
-_UNREADABLE = "_unreadable"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _UNREADABLE}
+_QUICK = "_quick"
+_WHOLE = "_whole"
+_MISFIT = "_misfit"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _MISFIT}
+
+# What Spark may give for a value that is no string when it is asked for one.
+_CONTAINER_TEXT = r"\A[\[{]"
+_NON_STRING_TEXT = r'\A([\[{]|(true|false|"-?Infinity"|-?\d+(\.\d+)?([eE][+-]?\d+)?)\z)'
 
 
 class Payload:
-    """Builds expressions over the ``payload`` column, and notes which top-level fields they need.
+    """Builds expressions over the ``payload`` column, and notes the fields and types that they expect.
 
-    Only those fields are materialised, each as a variant, which keeps its JSON type. The parser checks
-    the rest of the text and skips it.
+    Every payload is read quickly with a schema of just those fields. That read cannot tell 7 from "7" or
+    null from missing, and it flags a mistyped field like malformed text. Only where such a doubt matters
+    is the payload parsed again as a variant, which is exact but several times slower.
     """
 
     def __init__(self) -> None:
         self.text = F.col("payload")
-        self._parsed = F.col(_PARSED)
-        self._names: set[str] = set()
+        self._is_misfit = F.col(_QUICK)[_MISFIT].isNotNull()
+        self._expected: dict = {_MISFIT: StringType()}
 
     def is_object(self) -> Column:
         """Whether the payload is a well-formed JSON object. Never null."""
-        return self._parsed.isNotNull() & self._parsed[_UNREADABLE].isNull()
-
-    def value(self, path: str) -> Column:
-        """The field as a variant. It is SQL null only if missing: a JSON null is a value."""
-        name, _, inner_path = path.partition(".")
-        self._names.add(name)
-        value = F.when(self._parsed[_UNREADABLE].isNull(), self._parsed[name])
-        return F.try_variant_get(value, f"$.{inner_path}", "variant") if inner_path else value
+        exact = F.col(_WHOLE).isNotNull() & self.text.rlike(r"\A\s*\{")
+        return F.when(self._is_misfit, exact).otherwise(F.col(_QUICK).isNotNull())
 
     def string(self, path: str) -> Column:
-        return self._of_type(path, "STRING")
+        return self._of_type(path, StringType(), doubtful=_NON_STRING_TEXT)
 
     def boolean(self, path: str) -> Column:
-        return self._of_type(path, "BOOLEAN")
+        return self._of_type(path, BooleanType())
 
     def integer(self, path: str, between: tuple[int, int] | None = None) -> Column:
         """The field if it is a 64-bit JSON integer, and within the inclusive bounds where given."""
-        value = self._of_type(path, "BIGINT")
+        value = self._of_type(path, LongType())
         return value if between is None else F.when(value.between(*between), value)
 
     def scalar_text(self, path: str) -> Column:
         """The text of a JSON string, number or boolean; null for anything else."""
-        value = self.value(path)
-        kind, text = F.schema_of_variant(value), value.try_cast("string")
-        return F.when(kind.isin("STRING", "BIGINT", "BOOLEAN"), text).when(
-            kind.rlike("^(DECIMAL|DOUBLE)"), F.coalesce(self._number_text(path), text)
-        )
-
-    def parse(self) -> Column:
-        fields = [StructField(name, VariantType()) for name in sorted(self._names)]
-        return F.from_json(self.text, StructType([*fields, StructField(_UNREADABLE, StringType())]), _STRICT)
-
-    def _of_type(self, path: str, sql_type: str) -> Column:
-        value = self.value(path)
-        return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))
-
-    def _number_text(self, path: str) -> Column:
-        """Read a rare number from the text again, as a variant shortens 1.0 to 1 and blurs huge integers."""
-        names = path.split(".")
-        schema = reduce(lambda inner, name: StructType([StructField(name, inner)]), reversed(names), StringType())
-        return reduce(lambda outer, name: outer[name], names, F.from_json(self.text, schema))
+        value, quick = self.variant(path), self._expect(path, StringType())
+        is_scalar = ~F.schema_of_variant(value).rlike(r"\A(OBJECT|ARRAY|VOID)")
+        if quick is None:
+            return F.when(is_scalar, value.try_cast("string"))
+        # The quick text is the better one, as a variant shortens 1.0 to 1 and blurs huge integers.
+        exact = F.when(is_scalar, F.coalesce(quick, value.try_cast("string")))
+        return F.when(self._is_misfit | quick.rlike(_CONTAINER_TEXT), exact).otherwise(quick)
+
+    def variant(self, path: str) -> Column:
+        """The field as a variant, which is SQL null only if missing. Slow: keep it to rare branches."""
+        whole = F.when(self._is_misfit, F.col(_WHOLE)).otherwise(F.try_parse_json(self.text))
+        return F.try_variant_get(whole, f"$.{path}", "variant")
+
+    def parse(self, rows: DataFrame) -> DataFrame:
+        """Add the columns that the expressions built so far read."""
+        quick = rows.withColumn(_QUICK, F.from_json(self.text, _as_struct(self._expected), _STRICT))
+        return quick.withColumn(_WHOLE, F.when(self._is_misfit, F.try_parse_json(self.text)))
+
+    def _of_type(self, path: str, kind: DataType, doubtful: str | None = None) -> Column:
+        value, quick = self.variant(path), self._expect(path, kind)
+        exact = F.when(F.schema_of_variant(value) == kind.simpleString().upper(), value.try_cast(kind))
+        if quick is None:
+            return exact
+        is_in_doubt = self._is_misfit | quick.rlike(doubtful) if doubtful else self._is_misfit
+        return F.when(is_in_doubt, exact).otherwise(quick)
+
+    def _expect(self, path: str, kind: DataType) -> Column | None:
+        """The field in the quick read; none if that already expects something else in its place."""
+        *parents, name = path.split(".")
+        level = self._expected
+        for parent in parents:
+            level = level.setdefault(parent, {})
+            if not isinstance(level, dict):
+                return None
+        return F.col(f"{_QUICK}.{path}") if level.setdefault(name, kind) == kind else None
+
+
+def _as_struct(expected: dict) -> StructType:
+    kinds = {name: _as_struct(kind) if isinstance(kind, dict) else kind for name, kind in expected.items()}
+    return StructType([StructField(name, kind) for name, kind in kinds.items()])
 
 
 Field = Callable[[Payload], Column]
@@ -98,7 +118,7 @@ def with_fields(rows: DataFrame, **fields: Field) -> DataFrame:
     payload = Payload()
     values = F.struct(*(field(payload).alias(name) for name, field in fields.items()))
     kept = [name for name in rows.columns if name not in fields]
-    extracted = rows.withColumn(_PARSED, payload.parse()).select(*kept, values.alias("_fields"))
+    extracted = payload.parse(rows).select(*kept, values.alias("_fields"))
     # Spark copies a projected expression into each filter that uses it, which would parse a payload
     # many times over. It never moves a filter below the generator that feeds it.
     return extracted.select(*kept, F.inline(F.array("_fields")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changestats.functions.windows import MICROS_PER_SECOND, micros_between
 from changestats.operators.offsets import WORD, backlog_from, with_records_from, word_of
 from changestats.operators.ordered import Ordered, as_of, previous, running_max, running_min
-from changestats.operators.records import PARTITION, end_offsets, last_per_key
+from changestats.operators.records import PARTITION, end_offsets, last_per_key, read_from_offsets
 from changestats.storage import as_lookup
 
 READER = ["group_name", *PARTITION]
@@ -37,13 +37,9 @@ def unread_records(groups: DataFrame, commits: DataFrame, records: DataFrame) ->
     )
     readers = as_lookup(assignments(groups, commits, records))
     # Only the records that some group still needs are shuffled to remove repeats, and only once.
-    needed = readers.groupBy(*PARTITION).agg(
-        F.min("next_offset").alias("_from_offset"), F.bool_or(F.col("next_offset").isNull()).alias("_any_reset")
-    )
-    wanted = records.join(as_lookup(needed), PARTITION).where(
-        F.col("_any_reset") | (F.col("record_offset") >= F.col("_from_offset"))
-    )
-    return wanted.select(*records.columns).distinct().join(readers, PARTITION).where(is_unread)
+    all_have_commits = F.count("next_offset") == F.count("*")
+    slowest = readers.groupBy(*PARTITION).agg(F.when(all_have_commits, F.min("next_offset")).alias("next_offset"))
+    return read_from_offsets(records, as_lookup(slowest)).distinct().join(readers, PARTITION).where(is_unread)
 
 
 def consumer_lag(groups: DataFrame, commits: DataFrame, records: DataFrame) -> DataFrame:
@@ -127,7 +123,7 @@ def _commits_by_run(commits: DataFrame, records: DataFrame) -> DataFrame:
     positions = commits.groupBy(*READER, "next_offset").agg(F.min("committed_at").alias("committed_at"))
     filled_runs = records.select(*PARTITION, word_of("record_offset").alias("word")).distinct()
     runs = (
-        filled_runs.join(commits.select(*READER).distinct(), PARTITION)
+        filled_runs.join(as_lookup(commits.select(*READER).distinct()), PARTITION)
         .unionByName(positions.withColumn("word", word_of("next_offset")), allowMissingColumns=True)
         .groupBy(*READER, "word")
         .agg(

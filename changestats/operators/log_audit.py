@@ -9,7 +9,7 @@ from changestats.functions.windows import DAY, HOUR, MINUTE, window_start
 from changestats.operators.offsets import offset_words, with_records_from
 from changestats.operators.ordered import Ordered, previous, running_min
 from changestats.operators.records import PARTITION, POSITION
-from changestats.storage import checkpointed
+from changestats.storage import as_lookup, checkpointed
 
 
 def delivery_report(records: DataFrame) -> DataFrame:
@@ -92,11 +92,14 @@ def offsets_for_times(records: DataFrame, seconds: int = 15 * MINUTE) -> DataFra
             F.min("record_offset").alias("least_offset")
         )
     )
-    # The index has an entry for every partition at every seek time of its topic, busy then or not.
+    # The index has an entry for every partition at every seek time of its topic, busy then or not. The
+    # few partition rows are spread out first, or one task would make all the entries.
+    cores = records.sparkSession.sparkContext.defaultParallelism
     entries = (
         least_offsets.select(*PARTITION)
         .distinct()
-        .join(least_offsets.select("topic", "seek_time").distinct(), "topic")
+        .repartition(cores, *PARTITION)
+        .join(as_lookup(least_offsets.select("topic", "seek_time").distinct()), "topic")
         .join(least_offsets, [*PARTITION, "seek_time"], "left")
     )
     starts = (

@@ -56,6 +56,7 @@ def _forecast_features(counts: DataFrame, first: int, test_start: int, last: int
     per_minute = F.sum("actual_count") / max(test_start - first, 1)
     feed_mean = training.select(per_minute).scalar()
     recent = counts.where(F.col("minute") >= history_start)
+    # One row per minute of the history, fitted and test periods, whose lengths are fixed.
     feed_counts = recent.groupBy("minute").agg(F.sum("actual_count").alias("feed_count"))
     grid = (
         training.groupBy("server_name")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changestats.jobs.consumer_groups import GroupReader
-from changestats.operators import consumers
-from changestats.operators.records import POSITION
+from changestats.operators import consumers, records
+from changestats.operators.records import PARTITION, POSITION
 from changestats.sources.tables import read_table, stream_table
-from changestats.storage import new_work_folder
+from changestats.storage import as_lookup, new_work_folder
 from changestats.streaming.consume import Consumer
 from changestats.streaming.indexing import latest_values, start_latest_values
 from changestats.streaming.runs import Run
@@ -30,8 +30,8 @@ def latest_value_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the application topics as a table of the latest value per key, honouring deletions."""
     work = new_work_folder(spark, "latest-values")
     table = latest_values(spark, f"{work}/values")
-    records = stream_table(spark, data_dir, "app_records")
-    start_latest_values(records, table, Run(f"{work}/progress")).awaitTermination()
+    raw_records = stream_table(spark, data_dir, "app_records")
+    start_latest_values(raw_records, table, Run(f"{work}/progress")).awaitTermination()
     as_hex = [F.hex("key_bytes").alias("key_hex"), F.hex("value_bytes").alias("value_hex")]
     return table.read().select("topic", *as_hex, "partition_id", "record_offset")
 
@@ -43,6 +43,13 @@ def resume_consumers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered.select("group_name", *POSITION, "record_key", "payload")
 
 
+def read_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read each partition from its slowest group's position, which gives what retention must not remove yet."""
+    commits, log = _commits_and_records(spark, data_dir)
+    slowest = consumers.latest_commits(commits).groupBy(*PARTITION).agg(F.min("next_offset").alias("next_offset"))
+    return records.read_from_offsets(log, as_lookup(slowest)).select(*POSITION, "record_key", "payload").distinct()
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each group's backlog in every partition of its topic."""
     groups = read_table(spark, data_dir, "consumer_groups")

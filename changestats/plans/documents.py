@@ -8,7 +8,7 @@ from changestats.jobs import index_upkeep
 from changestats.operators import documents, history
 from changestats.operators.records import POSITION
 from changestats.sources.tables import read_table, stream_table
-from changestats.storage import new_work_folder, written
+from changestats.storage import new_work_folder, save_table
 from changestats.streaming.dedupe import clean_topic, start_dedupe
 from changestats.streaming.indexing import document_index, rejects_folder, start_coordinate_indexing, start_indexing
 from changestats.streaming.runs import Run
@@ -87,7 +87,8 @@ def duplicate_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table of every version of each document and the period in which it was current."""
-    return written(history.document_history(read_table(spark, data_dir, "change_records")), "document-history")
+    versions = history.document_history(read_table(spark, data_dir, "change_records"))
+    return save_table(versions, new_work_folder(spark, "document-history"))
 
 
 def documents_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changestats.jobs.training import train_bot_classifier
 from changestats.operators import bot_detection, editors, sketches
 from changestats.sources.tables import read_table, stream_table
-from changestats.storage import new_work_folder, written
+from changestats.storage import new_work_folder, save_table
 from changestats.streaming.activity import burst_alerts, sessions_table, start_burst_alerts, start_editor_sessions
 from changestats.streaming.runs import Run
 
@@ -24,8 +24,8 @@ def editor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_editors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the editors per website and hour, and estimate their number from the sketches."""
-    stored = written(sketches.editor_sketches(read_table(spark, data_dir, "change_records")), "editor-sketches")
-    return sketches.editor_estimates(stored)
+    hourly = sketches.editor_sketches(read_table(spark, data_dir, "change_records"))
+    return sketches.editor_estimates(save_table(hourly, new_work_folder(spark, "editor-sketches")))
 
 
 def editor_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from changestats.operators import search, sketches
 from changestats.sources.bulk_files import read_bulk_files, write_bulk_files
 from changestats.sources.tables import read_table
-from changestats.storage import new_work_folder, written
+from changestats.storage import new_work_folder, save_table
 
 
 def term_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table that leads from each term to the titles and comments that hold it."""
     postings = search.term_index(read_table(spark, data_dir, "indexed_documents"))
-    return written(postings.sortWithinPartitions("term"), "term-index")
+    return save_table(postings.sortWithinPartitions("term"), new_work_folder(spark, "term-index"))
 
 
 def document_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +29,9 @@ def index_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indexed_id_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a Bloom filter of the indexed ids, and answer all requested ids from it alone."""
-    id_filter = written(sketches.build_id_filter(read_table(spark, data_dir, "indexed_documents")), "id-filter")
-    return sketches.probe_id_filter(read_table(spark, data_dir, "document_requests"), id_filter)
+    id_filter = sketches.build_id_filter(read_table(spark, data_dir, "indexed_documents"))
+    stored = save_table(id_filter, new_work_folder(spark, "id-filter"))
+    return sketches.probe_id_filter(read_table(spark, data_dir, "document_requests"), stored)
 
 
 def bulk_request_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,22 +16,32 @@ from changestats.sources.segments import SEGMENT, SegmentFolder
 from changestats.storage import as_lookup
 
 DELETED = "is_deleted"
+# A table that compacts itself does so when readers would have to merge more segments than this.
+MAX_SEGMENTS = 32
 
 
 class KeyedTable:
     """A table with one row per value of ``keys``.
 
     The version with the greatest ``order`` columns wins, whenever it was written. Among equals, and
-    always where there is no ``order``, the later write wins.
+    always where there is no ``order``, the later write wins. ``compacts_itself`` suits a table that its
+    writer reads back for every batch.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        compacts_itself: bool = False,
     ):
         self.folder = SegmentFolder(spark, path, f"{schema}, {DELETED} boolean")
         self.columns = [name for name in self.folder.schema.names if name != DELETED]
         self.keys = list(keys)
         self.order = list(order)
+        self.compacts_itself = compacts_itself
 
     def create(self) -> None:
         """Create the table if it is absent. An existing one keeps its rows."""
@@ -49,7 +59,7 @@ class KeyedTable:
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         rows = rows.select(*self.columns, DELETED)
-        self.folder.append(last_per_key(rows, self.keys, self.order) if self.order else rows, write_id)
+        self._append(last_per_key(rows, self.keys, self.order) if self.order else rows, write_id)
 
     def revise(self, old_rows: DataFrame, new_rows: DataFrame, write_id: str) -> None:
         """Put ``new_rows`` in place of the stored ``old_rows``, writing only the difference."""
@@ -65,7 +75,7 @@ class KeyedTable:
         changes = pairs.where(~F.col("_old").eqNullSafe(F.col("_new"))).select(
             F.coalesce("_new", "_old").alias("_row"), F.col("_new").isNull().alias(DELETED)
         )
-        self.folder.append(changes.select("_row.*", DELETED), write_id)
+        self._append(changes.select("_row.*", DELETED), write_id)
 
     def read(self, among: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The current rows, or those from just before the write ``before``.
@@ -82,9 +92,9 @@ class KeyedTable:
             versions = versions.where(~F.col(DELETED))
         (target or self).folder.replace(versions)
 
-    def compact_beyond(self, max_segments: int) -> None:
-        """Compact in place once readers would have to merge more than ``max_segments`` segments."""
-        if len(self.folder.live_segments()) > max_segments:
+    def _append(self, versions: DataFrame, write_id: str | None) -> None:
+        self.folder.append(versions, write_id)
+        if self.compacts_itself and len(self.folder.live_segments()) > MAX_SEGMENTS:
             self.compact()
 
     def _last_versions(self, among: DataFrame | None = None, before: str | None = None) -> DataFrame:

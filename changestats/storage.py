@@ -99,14 +99,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, purpose: str = "step") -> DataFrame:
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, and return that table."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def written(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, but as a Parquet table, so that later joins know its true size.
 
     Loops need this: a checkpoint keeps its plan's size estimate, which squares with every self-join.
     """
-    path = new_work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return save_table(rows, new_work_folder(rows.sparkSession, "step"))
 
 
 def fits_in_broadcast(rows: DataFrame) -> bool:

@@ -21,7 +21,7 @@ from changestats.operators.spans import merge_spans, partial_spans
 from changestats.sources.keyed_table import KeyedTable
 from changestats.sources.segments import SegmentFolder
 from changestats.storage import as_lookup
-from changestats.streaming.runs import MAX_STATE_SEGMENTS, Run, start_batches
+from changestats.streaming.runs import Run, start_batches
 
 _SPAN = "span_start timestamp, span_end timestamp"
 
@@ -29,13 +29,13 @@ _SPAN = "span_start timestamp, span_end timestamp"
 def sessions_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each editor's working sessions, from their first to their last record."""
     schema = f"user_name string, {_SPAN}, event_count bigint, bot_count bigint"
-    return KeyedTable(spark, path, schema, ["user_name", "span_start"])
+    return KeyedTable(spark, path, schema, ["user_name", "span_start"], compacts_itself=True)
 
 
 def silence_alerts(spark: SparkSession, path: str) -> KeyedTable:
     """Each silence of a website. It is open while ``resumed_at`` is null."""
     schema = "website string, last_seen timestamp, resumed_at timestamp"
-    return KeyedTable(spark, path, schema, ["website", "last_seen"])
+    return KeyedTable(spark, path, schema, ["website", "last_seen"], compacts_itself=True)
 
 
 def burst_alerts(spark: SparkSession, path: str) -> KeyedTable:
@@ -65,13 +65,12 @@ def start_silence_alerts(
 
     Time is the greatest ``record_ts`` seen. A late record can shorten, split or cancel an alert.
     """
-    schema = f"website string, {_SPAN}"
-    activity = KeyedTable(records.sparkSession, f"{run.progress}/activity", schema, ["website", "span_start"])
+    path, schema = f"{run.progress}/activity", f"website string, {_SPAN}"
+    activity = KeyedTable(records.sparkSession, path, schema, ["website", "span_start"], compacts_itself=True)
 
     def update(batch: DataFrame, write_id: str) -> None:
         _add_spans(activity, partial_spans(batch, "website", gap_seconds), gap_seconds, write_id)
         alerts.revise(alerts.read(before=write_id), _silences(activity.read(), gap_seconds), write_id)
-        alerts.compact_beyond(MAX_STATE_SEGMENTS)
 
     return start_batches(key_by_website(records).select("website", "record_ts"), update, run)
 
@@ -106,7 +105,6 @@ def _add_spans(
     key = table.keys[0]
     known = table.read(among=added.select(key), before=write_id)
     table.revise(known, merge_spans(added.unionByName(known), key, gap_seconds, summed), write_id)
-    table.compact_beyond(MAX_STATE_SEGMENTS)
 
 
 def _silences(activity: DataFrame, gap_seconds: int) -> DataFrame:

@@ -23,12 +23,12 @@ _CHANGE_SCHEMA = "capture_id bigint, doc_id string, captured_at timestamp"
 
 def matches_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each captured change with the time that the log took it; null while it has not."""
-    return KeyedTable(spark, path, f"{_CHANGE_SCHEMA}, logged_at timestamp", _CHANGE)
+    return KeyedTable(spark, path, f"{_CHANGE_SCHEMA}, logged_at timestamp", _CHANGE, compacts_itself=True)
 
 
 def lost_messages(spark: SparkSession, path: str) -> KeyedTable:
     """The payloads to publish again: for each lost change, its last message in the capture."""
-    return KeyedTable(spark, path, f"{_CHANGE_SCHEMA}, payload string", _CHANGE)
+    return KeyedTable(spark, path, f"{_CHANGE_SCHEMA}, payload string", _CHANGE, compacts_itself=True)
 
 
 def start_feed_loss(

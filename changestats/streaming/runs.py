@@ -13,9 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changestats import storage
 
-# Tables that every batch reads back are compacted when they have more segments than this.
-MAX_STATE_SEGMENTS = 32
-
 
 class Topic(Protocol):
     """Somewhere to publish: a ``SegmentFolder`` or a ``BrokerTopic``."""

@@ -76,6 +76,7 @@ def start_statistics(records: DataFrame, topics: Mapping[Statistic, Topic], run:
 
 def _add_to_open_windows(earlier: DataFrame, added: DataFrame) -> DataFrame:
     """Sum both, leaving out the windows that earlier batches closed: all but each statistic's newest."""
+    # One row per statistic.
     newest = earlier.groupBy("stat").agg(F.max("window_start").alias("open_window"))
     return (
         added.withColumn("is_changed", F.lit(True))

@@ -63,7 +63,7 @@ def test_an_archived_log_can_be_restored_indexed_compacted_and_exported(spark, c
     command(f"archive-log {LOG} --output {{work}}/archive")
     command("restore-log --input {work}/archive --output {work}/log")
     command(f"index --input {{work}}/log --output {{work}}/index {PROGRESS} {REJECTS} --batch-limit 4")
-    command("compact-index --input {work}/index --output {work}/compacted")
+    command("compact --of index --input {work}/index --output {work}/compacted")
     command("export-bulk --input {work}/compacted --output {work}/bulk")
 
     documents = spark.read.parquet(str(tmp_path / "compacted")).select("doc_id", "payload")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import random
 from functools import partial
+from unittest import mock
 
 from changestats.functions.changes import bot_label, change_time, document_id, reject_reason, website
 from changestats.functions.json_fields import Payload, boolean_at, integer_at, string_at, with_fields
@@ -35,7 +38,7 @@ CASES = {
     '\n {"b\\u006ft":true,"server_name":"\\u00fc\\"\\ud83d\\ude00"}': ("bot", 'ü"😀', None, "missing_id"),
     '{"bot":true} and {"bot":false}': ("bot", "parse-error", None, "missing_id"),
     '{"Bot":true,"meta.id":"x","id":"x","in":{"bot":true,"server_name":"a"}}': WITHOUT_FIELDS,
-    '{"_unreadable":"no","bot":true}': ("bot", "parse-error", None, "missing_id"),
+    '{"_misfit":"no","bot":true}': ("bot", "parse-error", None, "missing_id"),
     "{}": WITHOUT_FIELDS,
     '[{"bot":true}]': UNREADABLE,
     '{"bot":true,"server_name":"a","meta":{"id":"x"}': UNREADABLE,
@@ -51,6 +54,53 @@ CASES = {
     None: ("parse-error", "parse-error", None, "no_payload"),
 }
 
+VALUES = [
+    *("true", "false", "null", "0", "7", "-3", "1.0", "2e3", "1e999", "9223372036854775808", "[]", "[1]", "{}"),
+    *('"true"', '" true"', '"false"', '"null"', '""', '"7"', '"1.5"', '"a"', '"{}"', '"[[x]]"', '"\\"Infinity\\""'),
+]
+
+
+def random_payload(rng: random.Random) -> str:
+    def members(*names):
+        return "{" + ",".join(f'"{name}":{value(name)}' for name in rng.choices(names, k=rng.randrange(6))) + "}"
+
+    def value(name):
+        return members("id", "i", "s") if name == "meta" and rng.random() < 0.8 else rng.choice(VALUES)
+
+    text = members("s", "b", "bot", "server_name", "meta", "other")
+    place = rng.randrange(len(text) + 1)
+    damaged = text[:place] + rng.choice(["", *"{}[],:\"'\\ x0\t"]) + text[place + rng.randrange(2) :]
+    return rng.choice([text, text, damaged])
+
+
+def fields_by_json_library(payload: str) -> tuple:
+    try:
+        change = json.JSONDecoder().raw_decode(payload.lstrip())[0]
+    except ValueError:
+        change = None
+    is_object = isinstance(change, dict)
+    change = change if is_object else {}
+    meta = change["meta"] if isinstance(change.get("meta"), dict) else {}
+
+    def only(kind, value):
+        return value if type(value) is kind and (kind is not int or value < 2**63) else None
+
+    def text(value):
+        by_type = {str: value, float: mock.ANY, list: "", dict: ""}
+        return by_type.get(type(value), json.dumps(value))
+
+    bot = change.get("bot")
+    is_bot = bot.strip() == "true" if isinstance(bot, str) else isinstance(bot, int) and bot != 0
+    return (
+        is_object,
+        only(str, change.get("s")),
+        only(bool, change.get("b")),
+        only(int, meta.get("i")),
+        ("bot" if is_bot else "non-bot") if "bot" in change else "parse-error",
+        text(change["server_name"]) if "server_name" in change else "parse-error",
+        None if meta.get("id") is None else text(meta["id"]) or None,
+    )
+
 
 def log_of(spark, payloads):
     return frame(spark, [record(offset, payload) for offset, payload in enumerate(payloads)])
@@ -76,7 +126,24 @@ def test_typed_accessors_coerce_nothing(spark):
         '{"v":null}': (None, None, None),
         '{"v":["1"]}': (None, None, None),
     }
-    assert read_fields(spark, expected, text=string_at("v"), flag=boolean_at("v"), number=integer_at("v")) == expected
+    fields = {"text": string_at("v"), "flag": boolean_at("v"), "number": integer_at("v")}
+    assert read_fields(spark, expected, **fields) == expected
+
+
+def test_accessors_agree_with_a_json_library_on_random_and_damaged_payloads(spark):
+    rng = random.Random(5)
+    payloads = {random_payload(rng) for _ in range(20_000)}
+    fields = {
+        "readable": Payload.is_object,
+        "text": string_at("s"),
+        "flag": boolean_at("b"),
+        "number": integer_at("meta.i"),
+        "label": bot_label,
+        "site": website,
+        "doc_id": document_id,
+    }
+    for payload, found in read_fields(spark, payloads, **fields).items():
+        assert found == fields_by_json_library(payload), payload
 
 
 def test_fields_can_come_from_other_paths(spark):

@@ -2,13 +2,34 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from changestats.plans.catalog import all_queries
 from changestats.plans.expected import stated_queries
 from tests.support import assert_as_stated
 
+FOLDERS = ["awkward_dir", "sample_dir", "empty_dir"]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Run the selected comparisons side by side: on small tables, each spends most of its time planning."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_as_stated(all_queries()[name](spark, data_dir), name, data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(compare, case["name"], request.getfixturevalue(case["folder"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_as_stated(all_queries()[name](spark, data_dir), name, data_dir)
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_query_matches_its_statement(comparisons, folder, name):
+    comparisons[name, folder].result()

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from changestats.operators.feed import CAPTURE_TERMS
 from changestats.operators.records import POSITION
 from changestats.operators.statistics import GROUP
+from changestats.sources import keyed_table
 from changestats.sources.schemas import TABLES
 from changestats.streaming import activity, dedupe, end_to_end, feed_loss, indexing, statistics, window_counts
 from changestats.streaming.consume import Consumer
@@ -77,6 +78,8 @@ class Ordeal:
 
 @pytest.fixture
 def ordeal(spark, tmp_path, monkeypatch) -> Ordeal:
+    # So that the crash comes right after a compaction.
+    monkeypatch.setattr(keyed_table, "MAX_SEGMENTS", 1)
     return Ordeal(spark, tmp_path, monkeypatch)
 
 
@@ -182,8 +185,7 @@ def test_grace_counts_lose_only_overdue_rows(spark, ordeal, awkward_dir):
     assert not counted
 
 
-def test_sessions_in_any_order_and_across_compaction(spark, ordeal, awkward_dir, monkeypatch):
-    monkeypatch.setattr(activity, "MAX_STATE_SEGMENTS", 1)
+def test_sessions_in_any_order(spark, ordeal, awkward_dir):
     records, sessions = ordeal.stream("change_records"), activity.sessions_table(spark, ordeal.path("out"))
     ordeal.put_through(lambda: activity.start_editor_sessions(records, sessions, ordeal.run))
     result = sessions.read().withColumnsRenamed({"span_start": "session_start", "span_end": "session_end"})

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from changestats import storage
+from changestats.sources import keyed_table
 from changestats.sources.keyed_table import KeyedTable
 from changestats.sources.segments import SegmentFolder
 from tests.support import frame, rows_of
@@ -67,12 +68,21 @@ def test_revising_writes_only_the_difference(spark, tmp_path):
     assert written == [("added", False), ("changed", False), ("gone", True)]
     assert rows_of(table.read(among=frame(spark, [("same",), ("gone",)], "key string"))) == [("same", 1, None)]
 
-    table.compact_beyond(2)
-    assert len(table.folder.live_segments()) == 2
-    table.compact_beyond(1)
+    table.compact()
     assert rows_of(table.folder.read(), *table.columns) == rows_of(table.read()) == revised
 
 
+def test_a_table_compacts_itself_beyond_the_segment_limit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_SEGMENTS", 2)
+    table = KeyedTable(spark, str(tmp_path), ROW, ["key"], compacts_itself=True)
+    live_counts = []
+    for version in range(3):
+        table.upsert(frame(spark, [("a", version, "x")], ROW))
+        live_counts.append(len(table.folder.live_segments()))
+    assert live_counts == [1, 2, 1]
+    assert rows_of(table.read()) == [("a", 2, "x")]
+
+
 def test_work_goes_to_the_sessions_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in storage.written(spark.range(3)).inputFiles())
