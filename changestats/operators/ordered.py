@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +18,7 @@ from changestats.storage import checkpointed
 
 # There is a slice for every core, and more where each would otherwise exceed this many rows.
 ROWS_PER_SLICE = 1_000_000
-MAX_SLICES = 32_768
+MAX_SLICES = 16_384
 # The cuts are chosen from a sample, which is bounded whatever the size of the table.
 SAMPLES_PER_SLICE = 500
 MAX_SAMPLES = 1_000_000
@@ -114,8 +112,8 @@ class Ordered:
         """
         stored = checkpointed(rows.withColumn(_TIE_BREAKER, F.monotonically_increasing_id()))
         order = [*order, _TIE_BREAKER]
-        cuts, cut_count = _sample_cuts(stored.select(*keys, *order))
-        return cls(_with_slice(stored, keys, order, cuts, cut_count), keys, order, slice_count=cut_count + 1)
+        cuts = _sample_cuts(stored.select(*keys, *order))
+        return cls(_with_slice(stored, keys, order, cuts), keys, order, slice_count=len(cuts) + 1)
 
     @classmethod
     def in_blocks(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column) -> Ordered:
@@ -179,33 +177,36 @@ def as_of(
     return scanned.where(F.col("_side") == probe_side).select(*probes.columns, *measures)
 
 
-def _sample_cuts(points: DataFrame) -> tuple[Column, int]:
-    """A sorted constant array of evenly spaced points, and its length, which is below ``MAX_SLICES``."""
+def _sample_cuts(points: DataFrame) -> list[str]:
+    """Fewer than ``MAX_SLICES`` evenly spaced points in order, as JSON, which carries any type unchanged."""
     point_count, cores = points.count(), points.sparkSession.sparkContext.defaultParallelism
     slices = min(max(cores, point_count // ROWS_PER_SLICE), MAX_SLICES)
     sample_size = min(slices * SAMPLES_PER_SLICE, MAX_SAMPLES)
     sample = points.sample(fraction=sample_size / max(point_count, sample_size), seed=0)
     in_order = sample.select(F.sort_array(F.collect_list(F.struct("*"))).alias("points"))
     spacing = F.floor(F.size("points") / slices) + 1
-    cuts = in_order.select(F.filter("points", lambda _, index: (index + 1) % spacing == 0).alias("cuts"))
-    # As JSON the cuts come back in one piece and fold into a single literal, whatever their types.
-    text, cut_count = cuts.select(F.to_json("cuts", _EXACT_JSON), F.size("cuts")).first()
-    return F.from_json(F.lit(text), ArrayType(points.schema), _EXACT_JSON), cut_count
+    cuts = F.filter("points", lambda _, index: (index + 1) % spacing == 0)
+    return in_order.select(F.transform(cuts, lambda cut: F.to_json(cut, _EXACT_JSON))).first()[0]
 
 
-def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Column, cut_count: int) -> DataFrame:
+def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[str]) -> DataFrame:
     """Add each row's slice, the number of cuts below it, and whether its key reaches a cut on either side."""
+
+    def constant(some_cuts: list[str], *columns: str) -> Column:
+        return F.from_json(F.lit(f"[{','.join(some_cuts)}]"), ArrayType(rows.select(*columns).schema), _EXACT_JSON)
+
     below = F.col(_SLICE)
     searched = rows.withColumns({"_point": F.struct(*keys, *order), _SLICE: F.lit(0)})
     # A binary search with one projection per step, which Spark compiles; a lambda would be interpreted.
-    for bit in reversed(range(cut_count.bit_length())):
-        further = below + (1 << bit)
-        is_beyond = F.get(cuts, further - 1) < F.col("_point")
-        searched = searched.withColumn(_SLICE, F.when(is_beyond, further).otherwise(below))
-
-    def has_key(cut: Column) -> Column:
-        return reduce(and_, (cut[key] == F.col(key) for key in keys), F.lit(True))
-
-    key_is_split = F.coalesce(has_key(F.get(cuts, below)) | has_key(F.get(cuts, below - 1)), F.lit(False))
+    # Each step holds only the cuts that it can meet, so that tasks receive every cut once.
+    for bit in reversed(range(len(cuts).bit_length())):
+        step = 1 << bit
+        cut = F.get(constant(cuts[step - 1 :: 2 * step], *keys, *order), F.shiftright(below, bit + 1))
+        searched = searched.withColumn(_SLICE, F.when(cut < F.col("_point"), below + step).otherwise(below))
+
+    key_is_split = F.lit(True)
+    if keys:
+        key, cut_keys = F.struct(*keys), constant(cuts, *keys)
+        key_is_split = key.eqNullSafe(F.get(cut_keys, below)) | key.eqNullSafe(F.get(cut_keys, below - 1))
     # The generator keeps Spark from copying the search into filters, where each step would double it.
     return searched.select(*rows.columns, F.inline(F.array(F.struct(below, key_is_split.alias(_KEY_IS_SPLIT)))))

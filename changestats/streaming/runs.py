@@ -72,6 +72,14 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
         query.awaitTermination()
 
 
+def catch_up(queries: Iterable[StreamingQuery]) -> None:
+    """Wait until each running query in turn has processed all input that is there by then."""
+    for query in queries:
+        # The first wait may end with a look for input that had begun before it.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+
 def stop_cleanly(queries: Iterable[StreamingQuery], patience_seconds: float = 60) -> None:
     """Stop each query after the batch it is working on. A batch that takes too long is replayed next time."""
     for query in queries:

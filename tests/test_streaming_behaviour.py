@@ -23,7 +23,7 @@ from changestats.operators.statistics import (
 from changestats.sources.segments import SegmentFolder
 from changestats.streaming import activity, indexing, statistics, window_counts
 from changestats.streaming.consume import Consumer
-from changestats.streaming.runs import Run, start_batches, stop_cleanly
+from changestats.streaming.runs import Run, catch_up, start_batches, stop_cleanly
 from tests.support import Landing, at, change, frame, record, rows_of
 
 
@@ -65,8 +65,7 @@ def test_a_subscriber_sees_each_update_while_the_job_runs(spark, tmp_path, landi
     def updates_after(new_record):
         received.clear()
         landing.land([new_record])
-        for query in queries:
-            query.processAllAvailable()
+        catch_up(queries)
         return set(received)
 
     try:
