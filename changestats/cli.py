@@ -15,8 +15,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from changestats.jobs import index_upkeep, loading, publishing
-from changestats.jobs.backfill import StoredStatistics
+from changestats.jobs import index_upkeep, loading, publishing, training
+from changestats.jobs.backfill import StoredStatistics, correct_website_counts, website_counts_table
 from changestats.jobs.consumer_groups import GroupReader
 from changestats.operators.statistics import ALL_STATISTICS, MESSAGE_SCHEMA, Statistic
 from changestats.plans.catalog import all_queries
@@ -54,7 +54,7 @@ _OPTIONS = {
     "topic": {"required": True, "help": "folder for the topic between the two stages"},
     "groups": {"required": True, "help": "table of consumer groups"},
     "commits": {"required": True, "help": "table of the groups' commits"},
-    "existing": {"required": True, "help": "index to start from if the output is new"},
+    "existing": {"required": True, "help": "table of the documents to start from"},
     "group": {"required": True, "help": "name of the consumer group"},
     "topics": {"nargs": "+", "help": "topics to read (default: all)"},
     "partitions": {"type": int, "default": 16, "help": "partitions per topic (default: %(default)s)"},
@@ -264,6 +264,18 @@ def backfill(call: Call):
     StoredStatistics(call.spark, call.output).backfill(call.table())
 
 
+@_command("input", "output")
+def correct_counts(call: Call):
+    """Keep a table of the live website counts with the late records merged in."""
+    correct_website_counts(website_counts_table(call.spark, call.output), call.table())
+
+
+@_command("input", "output", "rejects")
+def validate(call: Call):
+    """Sort the change log into records with a document id and a quarantine."""
+    loading.load_by_id(call.table(), call.output, call.rejects)
+
+
 @_command("input", "output", "rejects")
 def load_typed(call: Call):
     """Load the change log into a typed table laid out by date."""
@@ -278,6 +290,14 @@ def merge_log(call: Call):
     index_upkeep.upsert_documents(target, call.table())
 
 
+@_command("input", "output", "existing")
+def put(call: Call):
+    """Apply write requests to an index, giving <output>/index and <output>/answers."""
+    existing = read_parquet(call.spark, call.existing, schemas.INDEXED_DOCUMENTS)
+    answers = index_upkeep.put_documents(call.table(schemas.DOCUMENT_REQUESTS), existing, f"{call.output}/index")
+    answers.write.parquet(f"{call.output}/answers")
+
+
 @_command("input", "output", "of")
 def compact(call: Call):
     """Store one version of each row of a job's table, in another folder or, once it has stopped, in its own."""
@@ -303,6 +323,12 @@ def restore_log(call: Call):
     archive.read_archive(call.spark, call.input).write.parquet(call.output)
 
 
+@_command("input", "output")
+def train_classifier(call: Call):
+    """Learn to recognise automated changes, giving <output>/model, <output>/quality and <output>/scores."""
+    training.train_bot_classifier(call.table(), call.output).write.parquet(f"{call.output}/scores")
+
+
 @_command("name", "input", "output")
 def query(call: Call):
     """Run a ready-made query over a folder of tables, and write its result as Parquet."""

@@ -20,7 +20,9 @@ def frame_texts(raw_text: Column) -> Column:
     """Split a capture at its empty lines. The last element is the unended rest, usually empty."""
     text = F.coalesce(raw_text, F.lit(""))
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.split(F.regexp_replace(text, r"\r\n?", "\n"), _EMPTY_LINE)
+    for line_end in ("\r\n", "\r"):
+        text = F.replace(text, F.lit(line_end), F.lit("\n"))
+    return F.split(text, _EMPTY_LINE)
 
 
 def message_payloads(frames: Column) -> Column:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changestats.operators.lateness import website_counts_by_lateness
 from changestats.operators.statistics import ALL_STATISTICS, COUNTS_SCHEMA, GROUP, count_statistics
 from changestats.sources.keyed_table import KeyedTable
 from changestats.sources.segments import DatedTable, SegmentFolder
@@ -57,6 +58,13 @@ def merge_corrections(table: KeyedTable, counts: DataFrame) -> None:
     _set_part(table, counts, "late_count", "live_count")
 
 
+def correct_website_counts(table: KeyedTable, records: DataFrame) -> None:
+    """Store the website counts as they were live, then merge in the records that those dropped as late."""
+    counts = written(website_counts_by_lateness(records))
+    store_live_counts(table, counts)
+    merge_corrections(table, counts.where(F.col("late_count") > 0))
+
+
 def _set_part(table: KeyedTable, counts: DataFrame, part: str, other_part: str) -> None:
     stored = table.read().select(*table.keys, other_part, F.col(part).alias("stored"))
     changed = (

@@ -20,22 +20,23 @@ from changestats.operators.records import ARRIVAL, POSITION
 from changestats.storage import checkpointed, fits_in_broadcast
 
 
-def window_closings(records: DataFrame, lengths: Sequence[int]) -> DataFrame:
+def window_closings(records: DataFrame, lengths: Sequence[int], scope: Sequence[str] = ()) -> DataFrame:
     """Per ``window_seconds`` and ``window_start``, the arrival ``closed_by`` which the window closed.
 
     That is the first arrival in any later window. So lateness needs one row per window, and the
     records themselves are not shuffled. The result is marked for broadcast if it is small enough.
     """
-    finest = records.groupBy(window_start("record_ts", math.gcd(*lengths)).alias("record_ts")).agg(
+    series = [*scope, "window_seconds"]
+    finest = records.groupBy(*scope, window_start("record_ts", math.gcd(*lengths)).alias("record_ts")).agg(
         F.min(F.struct(*ARRIVAL)).alias("first_arrival")
     )
     windows = checkpointed(
-        finest.select("first_arrival", _windows_of("record_ts", lengths))
-        .groupBy("window_seconds", "window_start")
+        finest.select("*", _windows_of("record_ts", lengths))
+        .groupBy(*series, "window_start")
         .agg(F.min("first_arrival").alias("first_arrival"))
     )
     closings = (
-        Ordered.in_blocks(windows, ["window_seconds"], ["window_start"], window_start("window_start", DAY))
+        Ordered.in_blocks(windows, series, ["window_start"], window_start("window_start", DAY))
         .scan(closed_by=running_min(F.col("first_arrival"), inclusive=False, backward=True))
         .rows()
         .drop("first_arrival")
@@ -45,20 +46,23 @@ def window_closings(records: DataFrame, lengths: Sequence[int]) -> DataFrame:
 
 def with_is_late(windowed: DataFrame, closings: DataFrame) -> DataFrame:
     """Add ``is_late`` to records that have ``window_seconds`` and ``window_start``; false without a window."""
-    joined = windowed.join(closings, ["window_seconds", "window_start"], "left")
+    joined = windowed.join(closings, closings.drop("closed_by").columns, "left")
     is_late = F.col("closed_by").isNotNull() & (F.struct(*ARRIVAL) > F.col("closed_by"))
     return joined.withColumn("is_late", is_late).drop("closed_by")
 
 
-def mark_late(records: DataFrame, seconds: int) -> DataFrame:
-    """Add ``window_start`` and ``is_late`` for windows of that length."""
+def mark_late(records: DataFrame, seconds: int, scope: Sequence[str] = ()) -> DataFrame:
+    """Add ``window_start`` and ``is_late`` for windows of that length.
+
+    Each value of the non-null ``scope`` columns, such as each partition, has a stream time of its own.
+    """
     windowed = records.select("*", _windows_of("record_ts", [seconds]))
-    return with_is_late(windowed, window_closings(records, [seconds])).drop("window_seconds")
+    return with_is_late(windowed, window_closings(records, [seconds], scope)).drop("window_seconds")
 
 
-def drop_late(records: DataFrame, seconds: int) -> DataFrame:
-    """The rows that windows of that length admit."""
-    return mark_late(records, seconds).where(~F.col("is_late")).select(*records.columns)
+def drop_late(records: DataFrame, seconds: int, scope: Sequence[str] = ()) -> DataFrame:
+    """The rows that windows of that length admit; see :func:`mark_late`."""
+    return mark_late(records, seconds, scope).where(~F.col("is_late")).select(*records.columns)
 
 
 def website_counts_by_lateness(records: DataFrame) -> DataFrame:

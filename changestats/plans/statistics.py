@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changestats.jobs.backfill import StoredStatistics, merge_corrections, store_live_counts, website_counts_table
+from changestats.jobs.backfill import StoredStatistics, correct_website_counts, website_counts_table
 from changestats.operators import counts, lateness
 from changestats.operators.records import POSITION
 from changestats.operators.statistics import (
@@ -20,7 +20,7 @@ from changestats.operators.statistics import (
     Statistic,
 )
 from changestats.sources.tables import read_table, stream_table
-from changestats.storage import new_work_folder, written
+from changestats.storage import new_work_folder
 from changestats.streaming.runs import Run
 from changestats.streaming.statistics import read_statistics, start_running_counts, start_statistics, stat_topics
 from changestats.streaming.window_counts import counts_table, start_grace_counts, start_hopping_counts
@@ -121,7 +121,5 @@ def grace_period_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_count_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the live website counts, merge in the late records, and list the windows that this repaired."""
     table = website_counts_table(spark, new_work_folder(spark, "corrections"))
-    by_lateness = written(lateness.website_counts_by_lateness(read_table(spark, data_dir, "change_records")))
-    store_live_counts(table, by_lateness)
-    merge_corrections(table, by_lateness.where(F.col("late_count") > 0))
+    correct_website_counts(table, read_table(spark, data_dir, "change_records"))
     return table.read().where(F.col("late_count") > 0)

@@ -14,7 +14,7 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("changestats-tests", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -42,6 +42,10 @@ COMMANDS = [
     (f"rekey {LOG} --partitions 2", ""),
     (f"resume-groups {LOG} {GROUPS}", "commits"),
     (f"backfill {LOG}", "website"),
+    (f"correct-counts {LOG}", ""),
+    (f"validate {LOG} {REJECTS}", ""),
+    ("put --input {data}/document_requests.parquet --existing {data}/indexed_documents.parquet", "answers"),
+    (f"train-classifier {LOG}", "scores"),
     (f"load-typed {LOG} {REJECTS}", ""),
     (f"merge-log {LOG} --existing {{data}}/indexed_documents.parquet", ""),
     ("query --name top_websites --input {data}", ""),

@@ -83,12 +83,15 @@ def test_a_table_compacts_itself_beyond_the_segment_limit(spark, tmp_path, monke
     assert rows_of(table.read()) == [("a", 2, "x")]
 
 
-def test_work_goes_to_the_sessions_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(shared in path for path in storage.written(spark.range(3)).inputFiles())
+def cluster_session(settings: dict) -> SimpleNamespace:
+    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+
+
+def test_work_goes_to_the_folder_that_the_cluster_names():
+    cluster = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert storage.new_work_folder(cluster, "step").startswith("hdfs:///shared/changestats/step-")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        storage.shared_folder(cluster)
+        storage.new_work_folder(cluster_session({}), "step")
