@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +20,7 @@ def find_roots(forest: DataFrame) -> DataFrame:
     pass an unfinished node jumps to wherever its ancestor has got to, which doubles the distance covered.
     Finished nodes are not written again.
     """
-    has_parent = F.col("parent").isNotNull()
-    latest = written(
-        forest.select(
-            "node",
-            F.coalesce("parent", "node").alias("root"),
-            has_parent.cast("bigint").alias("depth"),
-            (~has_parent).alias("is_finished"),
-        )
-    )
+    latest = written(_follow_nearby_links(forest))
     finished: list[DataFrame] = []
     while True:
         everyone = reduce(DataFrame.unionByName, finished, latest)
@@ -45,6 +40,38 @@ def find_roots(forest: DataFrame) -> DataFrame:
         )
 
 
+def _follow_nearby_links(forest: DataFrame) -> DataFrame:
+    """Take each node up to its root, or to its first ancestor outside the Arrow batch that it is sorted into.
+
+    Where links mostly join nodes that sort close together, as in a busy page's history, this shortens
+    a chain by up to the size of a batch and so saves a dozen passes.
+    """
+
+    def climb(batches):
+        for batch in batches:
+            above = pc.index_in(batch["parent_text"], batch["node_text"]).fill_null(-1).to_numpy()
+            top = np.where(above < 0, np.arange(len(above)), above)
+            depth = (above >= 0).astype(np.int64)
+            while depth[top].any():
+                top, depth = top[top], depth + depth[top]
+            beyond = batch["parent"].take(top)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "node": batch["node"],
+                    "root": pc.coalesce(beyond, batch["node"].take(top)),
+                    "depth": depth + beyond.is_valid().to_numpy(zero_copy_only=False),
+                    "is_finished": beyond.is_null(),
+                }
+            )
+
+    node_type = forest.schema["node"].dataType.simpleString()
+    ends = {name: F.col(name).cast(node_type) for name in ("node", "parent")}
+    # Arrow cannot look up structs, so nodes are matched by their JSON text.
+    texts = {f"{name}_text": F.to_json(F.array(end)) for name, end in ends.items()}
+    in_order = forest.repartitionByRange("node").sortWithinPartitions("node").withColumns({**ends, **texts})
+    return in_order.mapInArrow(climb, f"node {node_type}, root {node_type}, depth bigint, is_finished boolean")
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each ``node`` the ``leader`` of its component, its least node. Edges are ``node`` and ``neighbour``.
 

@@ -59,7 +59,7 @@ def revision_chains(records: DataFrame) -> DataFrame:
 
 def page_move_targets(records: DataFrame) -> DataFrame:
     """Each rename with the title that the page ends up with after all strictly later renames."""
-    move = ["server_name", "from_title", "to_title", "moved_at"]
+    move = ["server_name", "moved_at", "from_title", "to_title"]
     moves = written(
         with_fields(
             records,
@@ -88,5 +88,10 @@ def page_move_targets(records: DataFrame) -> DataFrame:
         parent=following(F.col("departure")),
     )
     return find_roots(linked.select("node", "parent")).select(
-        "node.*", F.col("root.to_title").alias("final_title"), (F.col("depth") + 1).alias("hops")
+        "node.server_name",
+        "node.from_title",
+        "node.to_title",
+        "node.moved_at",
+        F.col("root.to_title").alias("final_title"),
+        (F.col("depth") + 1).alias("hops"),
     )

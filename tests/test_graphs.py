@@ -5,9 +5,20 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from changestats.operators.graphs import connected_components, find_roots
 from changestats.plans.editors import editor_groups
-from tests.support import frame, in_order, rows_of, sql_rows
+from changestats.plans.pages import page_move_targets, revision_chains
+from tests.support import assert_as_stated, frame, in_order, rows_of, sql_rows
+
+
+@pytest.fixture(params=[7, 10_000])
+def batch_size(spark, request):
+    """With small batches most links leave their batch, as they do in a large graph."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", request.param)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def leaders_by_search(nodes, edges) -> dict:
@@ -26,6 +37,7 @@ def leaders_by_search(nodes, edges) -> dict:
     return leaders
 
 
+@pytest.mark.usefixtures("batch_size")
 def test_roots_of_a_long_chain_a_star_and_a_lone_node(spark):
     chain = [(node, node - 1 if node else None) for node in range(300)]
     star = [(1000, None), *((leaf, 1000) for leaf in range(1001, 1100))]
@@ -37,6 +49,13 @@ def test_roots_of_a_long_chain_a_star_and_a_lone_node(spark):
     ]
 
 
+@pytest.mark.usefixtures("batch_size")
+@pytest.mark.parametrize("query", [revision_chains, page_move_targets])
+def test_links_between_composite_nodes(spark, awkward_dir, query):
+    assert_as_stated(query(spark, awkward_dir), query.__name__, awkward_dir)
+
+
+@pytest.mark.usefixtures("batch_size")
 def test_components_of_shuffled_paths_with_loops_and_repeated_edges(spark):
     nodes = random.Random(3).sample(range(200), 200)
     edges = [(nodes[n], nodes[n + 1]) for n in range(190) if n % 70] * 2 + [(nodes[199], nodes[199])]

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from changestats.functions.text import utf8_text
 from changestats.operators.lateness import drop_late
 from changestats.operators.records import PARTITION, POSITION, read_from_offsets
+from changestats.plans.consumers import consume_records_job
+from changestats.plans.statistics import grace_counts_stream
 from tests.awkward_tables import awkward_tables
-from tests.support import arrival, frame, record, rows_of
+from tests.support import arrival, assert_as_stated, frame, record, rows_of, sql_rows
 
 
 def test_malformed_utf8_is_replaced_as_the_standard_recommends(spark):
@@ -23,6 +25,19 @@ def test_malformed_utf8_is_replaced_as_the_standard_recommends(spark):
         assert text == data.decode(errors="replace"), data
 
 
+def test_the_consumer_delivers_every_record_as_text(spark, data_dir):
+    def text(data):
+        return None if data is None else data.decode(errors="replace")
+
+    raw = "SELECT DISTINCT topic, partition_id, record_offset, key_bytes, value_bytes FROM app_records"
+    expected = [(*position, text(key), text(value)) for *position, key, value in sql_rows(data_dir, raw)]
+    assert rows_of(consume_records_job(spark, data_dir)) == expected
+
+
+def test_counts_with_grace_lose_nothing_of_a_backlog_that_is_one_batch(spark, data_dir):
+    assert_as_stated(grace_counts_stream(spark, data_dir), "website_counts", data_dir)
+
+
 def test_reading_from_offsets_takes_unlisted_partitions_whole(spark):
     records = frame(spark, [record(offset, partition_id=partition) for partition in (0, 1) for offset in (4, 5)])
     positions = frame(spark, [("changes", 0, 5)], "topic string, partition_id bigint, next_offset bigint")
