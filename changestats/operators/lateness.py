@@ -35,13 +35,13 @@ def window_closings(records: DataFrame, lengths: Sequence[int], scope: Sequence[
         .groupBy(*series, "window_start")
         .agg(F.min("first_arrival").alias("first_arrival"))
     )
-    closings = (
-        Ordered.in_blocks(windows, series, ["window_start"], window_start("window_start", DAY))
-        .scan(closed_by=running_min(F.col("first_arrival"), inclusive=False, backward=True))
-        .rows()
-        .drop("first_arrival")
-    )
-    return F.broadcast(closings) if fits_in_broadcast(windows) else closings
+    closed_by = running_min(F.col("first_arrival"), inclusive=False, backward=True)
+    if fits_in_broadcast(windows):
+        closings = F.broadcast(windows.withColumn("closed_by", closed_by.over(series, ["window_start"])))
+    else:
+        by_day = Ordered.in_blocks(windows, series, ["window_start"], window_start("window_start", DAY))
+        closings = by_day.scan(closed_by=closed_by).rows()
+    return closings.drop("first_arrival")
 
 
 def with_is_late(windowed: DataFrame, closings: DataFrame) -> DataFrame:

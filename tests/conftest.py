@@ -28,6 +28,23 @@ def spark():
     return session
 
 
+@pytest.fixture
+def use_setting(spark):
+    """A function that changes a session setting until the end of the test."""
+    earlier = {}
+
+    def change(name: str, value) -> None:
+        earlier.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The supplied tables, large enough for the models to learn from."""

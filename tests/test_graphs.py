@@ -14,11 +14,9 @@ from tests.support import assert_as_stated, frame, in_order, rows_of, sql_rows
 
 
 @pytest.fixture(params=[7, 10_000])
-def batch_size(spark, request):
+def batch_size(use_setting, request):
     """With small batches most links leave their batch, as they do in a large graph."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", request.param)
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    use_setting("spark.sql.execution.arrow.maxRecordsPerBatch", request.param)
 
 
 def leaders_by_search(nodes, edges) -> dict:

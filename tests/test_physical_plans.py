@@ -10,22 +10,17 @@ from pyspark.sql import functions as F
 
 from changestats import storage
 from changestats.operators import counts, documents, history, lateness, log_audit, pages, statistics, trends
+from changestats.plans.catalog import all_queries
 from changestats.sources.tables import read_table
+from tests.support import assert_as_stated
 
 
 @pytest.fixture(autouse=True)
-def as_if_large(spark):
+def as_if_large(use_setting):
     """Make Spark treat small tables as it treats large ones."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    use_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    use_setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    use_setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
 
 
 @pytest.fixture
@@ -83,3 +78,12 @@ def test_a_lookup_is_broadcast_if_small_and_has_its_hot_key_split_if_not(spark,
     monkeypatch.setattr(storage, "MAX_BROADCAST_BYTES", limit)
     rows = spark.range(50_000, numPartitions=8).withColumn("key", F.least("id", F.lit(100)))
     assert join in executed_plan(rows.join(storage.as_lookup(rows.groupBy("key").count()), "key"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["change_stats_job", "consumer_lag", "document_history", "document_search", "resume_consumers_job"],
+)
+def test_results_are_the_same_when_nothing_fits_in_a_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(storage, "MAX_BROADCAST_BYTES", 0)
+    assert_as_stated(all_queries()[name](spark, awkward_dir), name, awkward_dir)

@@ -98,7 +98,8 @@ def test_messages_have_the_published_form_and_decode_again(spark):
         assert rows_of(from_messages(messages, statistic), *GROUP, "event_count") == [count]
 
 
-def test_grace_counts_forget_closed_windows(spark, tmp_path, landing, run):
+def test_grace_counts_forget_closed_windows(spark, tmp_path, landing, run, use_setting):
+    use_setting("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
     for offset, minute in enumerate([0, 2, 0, 10, 11, 0]):
         landing.land([record(offset, change(server_name="a"), sent=minute * 60)])
     table = window_counts.counts_table(spark, str(tmp_path / "counts"), "website")
