@@ -1,7 +1,7 @@
 """The command line: one command per job.
 
 A location is a folder on any Hadoop-compatible file system. Where a job reads or writes a topic, it may
-also be ``kafka://<servers>/<topic>``.
+also be broker://<servers>/<topic>.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from changestats.streaming.consume import Consumer, skip_backlog
 from changestats.streaming.runs import Run, Topic, stop_cleanly, wait_for
 from changestats.streaming.statistics import start_running_counts, start_statistics
 
-BROKER_PREFIX = "kafka://"
+BROKER_PREFIX = "broker://"
 
 # The tables that are compacted on request, by the command that writes them.
 _KEYED_TABLES = {

@@ -15,6 +15,8 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Split the partition of a hot join key even when the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, which reading many fields in one stage can produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the default, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state may be larger than the executors' heaps.

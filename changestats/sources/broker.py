@@ -1,4 +1,4 @@
-"""Topics on a live message broker, through Spark's Kafka connector.
+"""Topics on a live message broker, through Spark's connector.
 
 The connector is not bundled with Spark; add the ``spark-sql-kafka-0-10`` package when submitting.
 """

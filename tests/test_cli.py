@@ -121,7 +121,7 @@ def test_the_failure_of_one_stage_stops_the_other(spark, tmp_path):
 
 
 def test_statistics_on_a_broker_get_one_topic_each(spark):
-    line = "stats --input in --progress p --output kafka://a.example:1,b.example:2/stats --broker-option kafka.x=y=z"
+    line = "stats --input in --progress p --output broker://a.example:1,b.example:2/stats --broker-option kafka.x=y=z"
     call = cli.build_parser().parse_args(line.split(), cli.Call(spark=spark))
     assert [(topic.servers, topic.name, topic.options) for topic in call.stat_topics().values()] == [
         ("a.example:1,b.example:2", f"stats.{name}", {"kafka.x": "y=z"}) for name in ("bots", "website", "timeseries")
