@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Results depend on these, so they are always set.
@@ -17,6 +20,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets longer methods, which reading many fields in one stage can produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Keeps the memory of Python workers small where rows hold long texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Unlike the default, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state may be larger than the executors' heaps.
@@ -39,6 +44,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def build_session(app_name: str = "changestats", settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a configured session. Master and resources come from ``settings`` or spark-submit."""
     return configure(SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate())
