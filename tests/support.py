@@ -6,6 +6,7 @@ import itertools
 import json
 import os
 import time
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -27,6 +28,7 @@ _ARROW_TYPES = {
     "binary": pa.binary(),
     "boolean": pa.bool_(),
     "double": pa.float64(),
+    "int": pa.int32(),
     "string": pa.string(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
@@ -107,6 +109,14 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def assert_offsets_follow(placements: Iterable[tuple]) -> None:
+    """Given (partition, order, offset) for each record: offsets count from 0 in order within each partition."""
+    partitions = defaultdict(list)
+    for partition, _, offset in sorted(placements):
+        partitions[partition].append(offset)
+    assert all(offsets == list(range(len(offsets))) for offsets in partitions.values())
+
+
 def _run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
