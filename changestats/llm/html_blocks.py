@@ -112,7 +112,7 @@ class _Flattener(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
-        elif tag not in _INLINE and tag not in _UNSEEN and not self._open[-1].is_unseen:
+        elif tag not in _INLINE and tag not in _UNSEEN:
             self._end_block()
             around = self._open[self._open[-1].block_depth].tag
             if around == "p" or around == tag and tag in _CLOSED_BY_SIBLING:
@@ -127,13 +127,8 @@ class _Flattener(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        while self._open_tags[tag]:
-            if self._open[-1].block_depth == len(self._open) - 1:
-                self._end_block()
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
-            if closed == tag:
-                return
+        while self._open_tags[tag] and self._leave() != tag:
+            pass
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
@@ -143,7 +138,16 @@ class _Flattener(HTMLParser):
 
     def close(self) -> None:
         super().close()
-        self._end_block()
+        while self._open:
+            self._leave()
+
+    def _leave(self) -> str:
+        """Close the innermost element, and give its tag."""
+        if self._open[-1].tag not in _INLINE:
+            self._end_block()
+        tag = self._open.pop().tag
+        self._open_tags[tag] -= 1
+        return tag
 
     def _entered(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         outer = self._open[-1]
@@ -153,12 +157,14 @@ class _Flattener(HTMLParser):
         is_inline_chrome = tag in _INLINE and region == "chrome" and outer.region != "chrome"
         is_unseen = outer.is_unseen or tag in _UNSEEN or is_hidden or is_inline_chrome
         is_link = outer.is_link or tag == "a" and "href" in attributes
-        if tag in _INLINE or is_unseen:
+        if tag in _INLINE:
             return outer._replace(tag=tag, is_link=is_link, is_unseen=is_unseen)
         kind = "heading" if tag in _HEADINGS else "paragraph" if tag == "p" else "other"
-        return _Element(tag, kind, region, is_link, False, len(self._open))
+        return _Element(tag, kind, region, is_link, is_unseen, len(self._open))
 
     def _end_block(self) -> None:
+        if self._open[-1].is_unseen:
+            return
         text = _WHITE_SPACE.sub(" ", "".join(self._parts)).strip()
         if text:
             words, element = text.count(" ") + 1, self._open[-1]
