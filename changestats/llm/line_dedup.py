@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changestats.llm.columns import WHITE_SPACE, WORD, let
-from changestats.llm.tables import stored
+from changestats.llm.tables import stored, unbroadcast
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int = 200) -> DataFrame:
@@ -41,7 +41,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int =
     numbers = F.col("removed_lines")
     return (
         docs.drop("removed_lines")
-        .join(stored(removed), "doc_id", "left")
+        .join(unbroadcast(stored(removed)), "doc_id", "left")
         .withColumn("text", F.when(numbers.isNull(), F.col("text")).otherwise(_without(F.col("text"), numbers)))
         .withColumn("removed_lines", F.coalesce(numbers, F.array()))
     )

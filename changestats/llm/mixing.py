@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from changestats.llm.columns import word_count
 from changestats.llm.splitting_tree import split_quotas
-from changestats.llm.tables import stored
+from changestats.llm.tables import stored, unbroadcast
 from changestats.storage import as_lookup
 
 # The table of sources is ranked in one task and is one row of the splitting tree.
@@ -122,7 +122,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     part = F.array_join(F.slice(words, 1, F.col("taken").cast("int")), "")
     taken_text = F.when(F.col("taken") < F.col("size"), part).otherwise(text)
     return (
-        once.join(uses, "doc_id")
+        once.join(unbroadcast(uses), "doc_id")
         .withColumn("row", F.col("row").withField("text", taken_text))
         .select("row.*", *outputs)
         .repartition("shard")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from changestats.llm.batches import Columns, corpus_texts, map_blocks
 from changestats.llm.parity_sketch import BAND_MASK, cell_keys, merge_groups, plan_sketches, shingle_sets
-from changestats.llm.tables import stored
+from changestats.llm.tables import stored, unbroadcast
 from changestats.operators.graphs import connected_components
 
 
@@ -59,9 +59,8 @@ def near_duplicate_groups(
     texts = corpus_texts(docs)
     sets = _describe_sets(texts, similarity)
     contested = _contested(sets.where("doc_id = representative"), _cells(texts, similarity))
-    candidates = stored(
-        texts.join(contested, "doc_id", "left_semi").dropDuplicates(["doc_id"]).withColumn("size", F.length("text"))
-    )
+    candidates = texts.join(unbroadcast(contested), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    candidates = stored(candidates.withColumn("size", F.length("text")))
     keys = stored(_rarest_shared_cells(stored(_cells(candidates.drop("size"), similarity))))
 
     groups = candidates.select("doc_id", "size", F.col("doc_id").alias("group"))
@@ -81,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Rows without an id stay.
     """
     later = near_duplicate_groups(docs, similarity).where("doc_id != component_id")
-    return docs.join(stored(later.select("doc_id")), "doc_id", "left_anti")
+    return docs.join(unbroadcast(stored(later.select("doc_id"))), "doc_id", "left_anti")
 
 
 def _describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -26,7 +26,7 @@ from changestats.llm.anchors import Runs, anchored_runs
 from changestats.llm.batches import Columns, block_ranges, corpus_texts, map_blocks, utf8
 from changestats.llm.columns import with_fields_of
 from changestats.llm.suffix_array import suffix_array
-from changestats.llm.tables import stored
+from changestats.llm.tables import stored, unbroadcast
 from changestats.llm.tokens import bounds_of, changes, lengths_of, ranges
 from changestats.storage import as_lookup
 
@@ -69,7 +69,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 100, max_bucket_byte
         .agg(F.flatten(F.collect_list("edges")).alias("removed_spans"))
     )
     # The edges of the first occurrences borrow an output's name, which no other column can have.
-    joined = docs.drop("removed_spans").join(firsts, "doc_id", "left")
+    joined = docs.drop("removed_spans").join(unbroadcast(firsts), "doc_id", "left")
     edges = F.when(F.col("doc_id").isNotNull(), F.coalesce("removed_spans", F.array()))
     return with_fields_of(joined, _cut_out(utf8("text"), edges, min_bytes))
 
@@ -112,7 +112,8 @@ def _contested_pieces(texts: DataFrame, unrivalled: DataFrame, window: int, anch
         outside = np.searchsorted(edges, runs.text_no << 32 | runs.start, "right") % 2 == 0
         return _pieces(block, texts, runs.take(outside), window)
 
-    with_edges = texts.join(unrivalled, "doc_id", "left").withColumn("edges", F.coalesce("edges", F.array()))
+    joined = texts.join(unbroadcast(unrivalled), "doc_id", "left")
+    with_edges = joined.withColumn("edges", F.coalesce("edges", F.array()))
     contested = with_edges.where(F.col("edges") != F.array(F.lit(0), F.length("text") - window + 1))
     return map_blocks(contested.withColumn("start", F.lit(0)), cut, _PIECE)
 

@@ -34,3 +34,11 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     with temporary_settings(rows.sparkSession, _STEP_SETTINGS):
         return written(rows)
+
+
+def unbroadcast(rows: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus for a shuffle join, so that the plan is the same at every size.
+
+    Spark would judge it by its files, and ids and positions take dozens of times more room in memory.
+    """
+    return rows.hint("merge")
