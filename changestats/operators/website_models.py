@@ -9,20 +9,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changestats.functions.json_fields import boolean_at, string_at, with_fields
-from changestats.functions.windows import MINUTE
-from changestats.storage import written
+from changestats.functions.windows import DAY, MINUTE
+from changestats.storage import as_lookup, written
 
 # The forecast blends the mean rates over this many preceding minutes.
 LOOKBACK_MINUTES = (1, 3, 10, 60)
-# The blend is fitted on this many of the last training minutes.
-FITTED_MINUTES = 360
+MINUTES_PER_DAY = DAY // MINUTE
 
 
 def website_rate_forecast(records: DataFrame, test_minutes: int = 60) -> DataFrame:
     """Each website's ``actual_count`` and one-minute-ahead ``forecast`` for the log's last minutes.
 
     The forecast is the website's mean rate before the test period, corrected linearly by how far its own
-    recent rates and those of the whole feed lie from their means. It sees only earlier minutes.
+    recent rates and those of the whole feed lie from their means. It is fitted on every training minute,
+    and sees only earlier minutes.
     """
     counts = written(
         with_fields(records, server_name=string_at("server_name"))
@@ -37,7 +37,7 @@ def website_rate_forecast(records: DataFrame, test_minutes: int = 60) -> DataFra
     correction = F.lit(0.0)
     if first < test_start:
         training = features.where(F.col("minute") < test_start)
-        regression = LinearRegression(regParam=0.01, fitIntercept=False, solver="normal")
+        regression = LinearRegression(regParam=0.01, fitIntercept=False, solver="normal", weightCol="minutes")
         if not training.where(F.col("label") != 0).isEmpty():
             features, correction = regression.fit(training).transform(features), F.col("prediction")
     return features.where(F.col("minute") >= test_start).select(
@@ -49,33 +49,45 @@ def website_rate_forecast(records: DataFrame, test_minutes: int = 60) -> DataFra
 
 
 def _forecast_features(counts: DataFrame, first: int, test_start: int, last: int) -> DataFrame:
-    """One row per trained website and fitted or test minute, empty minutes included: a few hundred each."""
-    fit_start = max(first, test_start - FITTED_MINUTES)
-    history_start = max(first, fit_start - max(LOOKBACK_MINUTES))
-    training = counts.where(F.col("minute") < test_start)
+    """A row for each trained website and minute, empty ones included, computed a day at a time.
+
+    On days when the whole feed is silent, all of a website's rows are equal, so one stands for many ``minutes``.
+    """
+    lookback, minute, day_start = max(LOOKBACK_MINUTES), F.col("minute"), F.col("day") * MINUTES_PER_DAY
+    training = counts.where(minute < test_start)
     per_minute = F.sum("actual_count") / max(test_start - first, 1)
+    websites = training.groupBy("server_name").agg(per_minute.alias("mean_rate"))
     feed_mean = training.select(per_minute).scalar()
-    recent = counts.where(F.col("minute") >= history_start)
-    # One row per minute of the history, fitted and test periods, whose lengths are fixed.
-    feed_counts = recent.groupBy("minute").agg(F.sum("actual_count").alias("feed_count"))
+    feed_counts = written(counts.groupBy("minute").agg(F.sum("actual_count").alias("feed_count")))
+
+    # One number per day with records, and timestamps span a few million days at most.
+    reached = feed_counts.select(F.explode(F.array(minute, F.least(minute + lookback, F.lit(last)))).alias("minute"))
+    days = {day for (day,) in reached.select(F.floor(minute / MINUTES_PER_DAY)).distinct().collect()}
+    days |= set(range(max(first, test_start) // MINUTES_PER_DAY, last // MINUTES_PER_DAY + 1))
+    silent_days = last // MINUTES_PER_DAY - first // MINUTES_PER_DAY + 1 - len(days)
+
+    day_end = F.least(day_start + MINUTES_PER_DAY - 1, F.lit(last))
     grid = (
-        training.groupBy("server_name")
-        .agg(per_minute.alias("mean_rate"))
-        .withColumn("minute", F.explode(F.sequence(F.lit(history_start).cast("bigint"), F.lit(last))))
-        .join(recent, ["server_name", "minute"], "left")
-        .join(F.broadcast(feed_counts), "minute", "left")
+        websites.withColumn("day", F.explode(F.lit(sorted(days)).cast("array<bigint>")))
+        .withColumn("minute", F.explode(F.sequence(F.greatest(day_start - lookback, F.lit(first)), day_end)))
+        .join(counts, ["server_name", "minute"], "left")
+        .join(as_lookup(feed_counts), "minute", "left")
         .fillna({"actual_count": 0, "feed_count": 0})
         .withColumn("label", F.col("actual_count") - F.col("mean_rate"))
         .withColumn("feed_excess", (F.col("feed_count") / feed_mean - 1) * F.col("mean_rate"))
     )
-    earlier = Window.partitionBy("server_name").orderBy("minute")
+    earlier = Window.partitionBy("server_name", "day").orderBy("minute")
     rates = {
         f"{excess}_{minutes}": F.zeroifnull(F.avg(excess).over(earlier.rowsBetween(-minutes, -1)))
         for excess in ("label", "feed_excess")
         for minutes in LOOKBACK_MINUTES
     }
-    assembler = VectorAssembler(inputCols=list(rates), outputCol="features")
-    return assembler.transform(written(grid.withColumns(rates).where(F.col("minute") >= fit_start)))
+    rows = grid.withColumns({**rates, "minutes": F.lit(1)}).where(minute >= day_start)
+    if silent_days:
+        silent = {"minute": F.lit(first), "minutes": F.lit(silent_days * MINUTES_PER_DAY)}
+        shortfalls = {name: -F.col("mean_rate") for name in ("label", *rates)}
+        rows = rows.unionByName(websites.withColumns(silent | shortfalls), allowMissingColumns=True)
+    return VectorAssembler(inputCols=list(rates), outputCol="features").transform(written(rows))
 
 
 def website_clusters(records: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:

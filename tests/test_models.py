@@ -106,6 +106,20 @@ def test_forecast_beats_each_websites_mean(spark, sample_dir):
     assert error < sum((count - means[site]) ** 2 for site, _, count, _ in rows)
 
 
+def test_forecast_is_fitted_on_every_training_minute_of_a_long_history(spark, monkeypatch):
+    regression = website_models.LinearRegression
+    fitted, fit = [], regression.fit
+    monkeypatch.setattr(regression, "fit", lambda self, rows: fitted.append(rows) or fit(self, rows))
+    minutes = [3, 700, 1439, 1441, 2870, 9 * 1440 + 5, 9 * 1440 + 30]
+    website_models.website_rate_forecast(frame(spark, [record(m, change(server_name="a"), m * 60) for m in minutes]))
+
+    rows = rows_of(fitted[0], "minute", "minutes", "label", "label_1")
+    assert sum(weight for _, weight, _, _ in rows) == minutes[-1] - 59 - minutes[0]
+    midnight = at(0).timestamp() // 60
+    labels, lagged = ({row[0] - midnight: row[column] for row in rows if row[1] == 1} for column in (2, 3))
+    assert lagged[1440] == labels[1439] > 0
+
+
 def test_forecast_does_not_look_ahead(spark):
     rng = random.Random(4)
     times = [*(rng.randrange(150 * 60) for _ in range(400)), 150 * 60]
