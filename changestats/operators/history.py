@@ -13,23 +13,37 @@ from changestats.functions.text import fingerprint
 from changestats.operators.documents import identified
 from changestats.operators.ordered import Ordered, as_of, following, previous, row_number
 from changestats.operators.records import ARRIVAL, POSITION
-from changestats.storage import as_lookup
+from changestats.storage import as_lookup, written
 
 
-def _writes_in_order(records: DataFrame) -> Ordered:
-    return Ordered.evenly(identified(records).select("doc_id", *ARRIVAL, "payload"), ["doc_id"], ARRIVAL)
+def _first_versions(records: DataFrame) -> DataFrame:
+    """Each id's ``payload`` and ``valid_from``, unless it ``is_rewritten`` with other payloads, which few are."""
+    content = fingerprint("payload")
+    return identified(records).groupBy("doc_id").agg(
+        F.first("payload").alias("payload"),
+        F.min("arrived_at").alias("valid_from"),
+        (F.min(content) != F.max(content)).alias("is_rewritten"),
+    )
+
+
+def _rewrites_in_order(records: DataFrame, first_versions: DataFrame) -> Ordered:
+    rewritten = as_lookup(first_versions.where("is_rewritten").select("doc_id"))
+    writes = identified(records).select("doc_id", *ARRIVAL, "payload").join(rewritten, "doc_id", "left_semi")
+    return Ordered.evenly(writes, ["doc_id"], ARRIVAL)
 
 
 def document_history(records: DataFrame) -> DataFrame:
     """Every version of each document and when it was current. Writing the same text again starts none."""
-    content = fingerprint("payload")
+    content, first_versions = fingerprint("payload"), written(_first_versions(records))
+    only_versions = first_versions.where(~F.col("is_rewritten")).drop("is_rewritten").withColumn("version_no", F.lit(1))
     return (
-        _writes_in_order(records)
+        _rewrites_in_order(records, first_versions)
         .scan(replaced=previous(content))
         .where(~content.eqNullSafe(F.col("replaced")))
         .scan(version_no=row_number(), valid_to=following(F.col("arrived_at")))
         .rows()
         .select("doc_id", "version_no", "payload", F.col("arrived_at").alias("valid_from"), "valid_to")
+        .unionByName(only_versions, allowMissingColumns=True)
     )
 
 
@@ -56,7 +70,7 @@ def documents_as_of(requests: DataFrame, records: DataFrame) -> DataFrame:
 def document_field_changes(records: DataFrame) -> DataFrame:
     """How often overwriting a document ``added``, ``removed`` or ``changed`` each top-level field."""
     overwrites = (
-        _writes_in_order(records)
+        _rewrites_in_order(records, _first_versions(records))
         .scan(replaced=previous(F.col("payload")))
         .rows()
         .where(F.col("payload") != F.col("replaced"))

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from changestats.functions.windows import DAY, MINUTE, plus_seconds, window_end, window_start
 from changestats.operators.fields import key_by_website
-from changestats.operators.ordered import Ordered, running_max, running_min
+from changestats.operators.ordered import Ordered, greatest_so_far, running_min
 from changestats.operators.records import ARRIVAL, POSITION
-from changestats.storage import checkpointed, fits_in_broadcast
+from changestats.storage import checkpointed, fits_in_broadcast, written
 
 
 def window_closings(records: DataFrame, lengths: Sequence[int], scope: Sequence[str] = ()) -> DataFrame:
@@ -36,12 +36,9 @@ def window_closings(records: DataFrame, lengths: Sequence[int], scope: Sequence[
         .agg(F.min("first_arrival").alias("first_arrival"))
     )
     closed_by = running_min(F.col("first_arrival"), inclusive=False, backward=True)
-    if fits_in_broadcast(windows):
-        closings = F.broadcast(windows.withColumn("closed_by", closed_by.over(series, ["window_start"])))
-    else:
-        by_day = Ordered.in_blocks(windows, series, ["window_start"], window_start("window_start", DAY))
-        closings = by_day.scan(closed_by=closed_by).rows()
-    return closings.drop("first_arrival")
+    by_day = Ordered.in_blocks(windows, series, ["window_start"], window_start("window_start", DAY))
+    closings = by_day.scan(closed_by=closed_by).rows().drop("first_arrival")
+    return F.broadcast(closings) if fits_in_broadcast(windows) else closings
 
 
 def with_is_late(windowed: DataFrame, closings: DataFrame) -> DataFrame:
@@ -74,15 +71,19 @@ def website_counts_by_lateness(records: DataFrame) -> DataFrame:
     )
 
 
-def with_stream_time(records: DataFrame) -> DataFrame:
-    """Each row's arrival and ``record_ts`` with its ``stream_time``, which is null for the first row."""
-    in_arrival_order = Ordered.evenly(records.select(*ARRIVAL, "record_ts"), [], ARRIVAL)
-    return in_arrival_order.scan(stream_time=running_max(F.col("record_ts"), inclusive=False)).rows()
+def late_with_stream_time(records: DataFrame, seconds: int) -> DataFrame:
+    """Arrival, ``record_ts`` and ``stream_time`` of each row that is late for windows of that length."""
+    marked = mark_late(records.select(*ARRIVAL, "record_ts"), seconds).withColumn("arrival", F.struct(*ARRIVAL))
+    late = written(marked.where("is_late").select("arrival", "record_ts"))
+    # A late row lies behind stream time, so it cannot move it.
+    on_time = marked.where(~F.col("is_late")).select("arrival", F.col("record_ts").alias("stream_time"))
+    timed = greatest_so_far(late, on_time, [], "arrival", "stream_time", F.unix_seconds("arrival.arrived_at"))
+    return timed.select("arrival.*", "record_ts", "stream_time")
 
 
 def late_records(records: DataFrame, seconds: int = 10) -> DataFrame:
     """The records that windows of that length discard, and whether one-minute windows do so too."""
-    late = with_stream_time(records).where(_has_closed(window_end("record_ts", seconds)))
+    late = late_with_stream_time(records, seconds)
     late_for_minute = _has_closed(window_end("record_ts", MINUTE)).alias("late_for_minute")
     return late.select(*POSITION, "record_ts", "stream_time", late_for_minute).distinct()
 
@@ -94,10 +95,10 @@ def grace_period_tradeoff(
     end = plus_seconds("window_start", F.col("window_seconds"))
     dropped_by_grace = F.array(*(F.count_if(_has_closed(plus_seconds(end, grace))) for grace in graces))
     windows = (
-        with_stream_time(records)
+        late_with_stream_time(records, math.gcd(*lengths))
         .select("stream_time", _windows_of("record_ts", lengths))
         .groupBy("window_seconds", "window_start")
-        .agg(F.count("*").alias("row_count"), dropped_by_grace.alias("dropped"))
+        .agg(dropped_by_grace.alias("dropped"))
     )
 
     def outcome(seconds: int, grace_index: int) -> Column:
@@ -106,13 +107,17 @@ def grace_period_tradeoff(
             F.lit(seconds).alias("window_seconds"),
             F.lit(graces[grace_index]).alias("grace_seconds"),
             F.zeroifnull(F.sum(dropped)).alias("dropped_rows"),
-            F.zeroifnull(F.sum(F.col("row_count") - dropped)).alias("kept_rows"),
             F.count_if(dropped > 0).alias("affected_windows"),
         )
 
     # An aggregate without keys gives its row even for an empty log, so every combination is reported.
     outcomes = [outcome(seconds, index) for seconds in lengths for index in range(len(graces))]
-    return windows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    kept_rows = records.select(F.count("*")).scalar() - F.col("dropped_rows")
+    return (
+        windows.agg(F.array(*outcomes).alias("outcomes"))
+        .select(F.inline("outcomes"))
+        .select("window_seconds", "grace_seconds", "dropped_rows", kept_rows.alias("kept_rows"), "affected_windows")
+    )
 
 
 def _has_closed(closing_time: Column) -> Column:

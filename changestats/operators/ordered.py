@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from changestats.storage import checkpointed
+from changestats.storage import as_lookup, written
 
 # There is a slice for every core, and more where each would otherwise exceed this many rows.
 ROWS_PER_SLICE = 1_000_000
 MAX_SLICES = 16_384
 # The cuts are chosen from a sample, which is bounded whatever the size of the table.
 SAMPLES_PER_SLICE = 500
-MAX_SAMPLES = 1_000_000
+MAX_SAMPLE_BYTES = 64 * 2**20
 
 _SLICE = "_slice"
 _KEY_IS_SPLIT = "_key_is_split"
@@ -108,9 +108,10 @@ class Ordered:
     def evenly(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
         """Cut at sampled quantiles, so that slices are of similar size whatever the data.
 
-        Rows that tie are split too, in an arbitrary but fixed order. This checkpoints ``rows``.
+        Rows that tie are split too, in an arbitrary but fixed order. ``rows`` are written as Parquet, so that
+        the cuts and what slices carry over read only the columns that they need.
         """
-        stored = checkpointed(rows.withColumn(_TIE_BREAKER, F.monotonically_increasing_id()))
+        stored = written(rows.withColumn(_TIE_BREAKER, F.monotonically_increasing_id()))
         order = [*order, _TIE_BREAKER]
         cuts = _sample_cuts(stored.select(*keys, *order))
         return cls(_with_slice(stored, keys, order, cuts), keys, order, slice_count=len(cuts) + 1)
@@ -177,11 +178,31 @@ def as_of(
     return scanned.where(F.col("_side") == probe_side).select(*probes.columns, *measures)
 
 
+def greatest_so_far(
+    probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, value: str, block: Column
+) -> DataFrame:
+    """Give each probe the greatest ``value`` among its key's facts up to and including its ``time``.
+
+    ``block`` cuts time into spans. The facts of a span without a probe shrink to one row before any shuffle,
+    so only those near a probe are sorted.
+    """
+    probed = as_lookup(probes.select(*keys, block.alias("_block"), F.lit(True).alias("_is_probed")).distinct())
+    reduced = (
+        facts.withColumn("_block", block)
+        .join(probed, [*keys, "_block"], "left")
+        .groupBy(*keys, "_block", F.when(F.col("_is_probed"), F.col(time)).alias("_moment"))
+        .agg(F.max(time).alias(time), F.max(value).alias("_value"))
+        .select(*keys, time, "_value")
+    )
+    return as_of(probes, reduced, keys, time, **{value: running_max(F.col("_value"))})
+
+
 def _sample_cuts(points: DataFrame) -> list[str]:
     """Fewer than ``MAX_SLICES`` evenly spaced points in order, as JSON, which carries any type unchanged."""
-    point_count, cores = points.count(), points.sparkSession.sparkContext.defaultParallelism
+    point_count, width = points.select(F.count("*"), F.avg(F.octet_length(F.to_json(F.struct("*"))))).first()
+    cores = points.sparkSession.sparkContext.defaultParallelism
     slices = min(max(cores, point_count // ROWS_PER_SLICE), MAX_SLICES)
-    sample_size = min(slices * SAMPLES_PER_SLICE, MAX_SAMPLES)
+    sample_size = min(slices * SAMPLES_PER_SLICE, MAX_SAMPLE_BYTES / (width or 1))
     sample = points.sample(fraction=sample_size / max(point_count, sample_size), seed=0)
     in_order = sample.select(F.sort_array(F.collect_list(F.struct("*"))).alias("points"))
     spacing = F.floor(F.size("points") / slices) + 1
