@@ -2,44 +2,58 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changestats.operators.lateness import website_counts_by_lateness
-from changestats.operators.statistics import ALL_STATISTICS, COUNTS_SCHEMA, GROUP, count_statistics
+from changestats.operators.statistics import (
+    ALL_STATISTICS,
+    COUNTS_SCHEMA,
+    GROUP,
+    Statistic,
+    per_statistic,
+    with_stat_keys,
+)
 from changestats.sources.keyed_table import KeyedTable
-from changestats.sources.segments import DatedTable, SegmentFolder
+from changestats.sources.segments import DatedTable
 from changestats.storage import written
 
 _DATE = "window_date"
 
 
 class StoredStatistics:
-    """One table per statistic in a folder, the windowed ones laid out by UTC date."""
+    """One table per statistic in a folder, laid out by UTC date. All-time totals are the sum of their dates."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.all_time: dict[str, SegmentFolder] = {}
-        self.by_date: dict[str, DatedTable] = {}
-        for statistic in ALL_STATISTICS:
-            path = f"{folder}/{statistic.name}"
-            if statistic.window_seconds:
-                self.by_date[statistic.name] = DatedTable(spark, path, f"{COUNTS_SCHEMA}, {_DATE} date", _DATE)
-            else:
-                self.all_time[statistic.name] = SegmentFolder(spark, path, COUNTS_SCHEMA)
-
-    def backfill(self, records: DataFrame) -> None:
-        """Recount every row, replacing the all-time totals and the dates that ``records`` covers."""
-        counts = written(count_statistics(records).withColumn(_DATE, F.to_date("window_start")))
-        for name, folder in self.all_time.items():
-            folder.replace(counts.where(F.col("stat") == name))
-        for name, table in self.by_date.items():
-            table.replace_dates(counts.where(F.col("stat") == name).hint("rebalance", _DATE))
+        schema = f"{COUNTS_SCHEMA}, {_DATE} date"
+        self.tables = {each.name: DatedTable(spark, f"{folder}/{each.name}", schema, _DATE) for each in ALL_STATISTICS}
+
+    def backfill(self, records: DataFrame, first: date | None = None, last: date | None = None) -> None:
+        """Recount every row, and replace the stored dates from ``first`` to ``last``.
+
+        By default those are the dates on which ``records`` arrived. Any other date has only stragglers in
+        ``records``, so it is written only if it is not stored yet. Name ``first`` if retention has cut into a day.
+        """
+        grouped = per_statistic(with_stat_keys(records, ALL_STATISTICS), ALL_STATISTICS)
+        by_date = grouped.groupBy(*GROUP, F.to_date("record_ts").alias(_DATE))
+        counts = written(by_date.agg(F.count("*").alias("event_count")))
+        arrivals = records.select(F.min(F.to_date("arrived_at")), F.max(F.to_date("arrived_at"))).first()
+        is_covered = F.col(_DATE).between(F.lit(first or arrivals[0]), F.lit(last or arrivals[1]))
+        for name, table in self.tables.items():
+            is_stored = F.col(_DATE).cast("string").isin(table.dates())
+            rows = counts.where((F.col("stat") == name) & (is_covered | ~is_stored))
+            table.replace_dates(rows.hint("rebalance", _DATE))
 
     def read(self) -> DataFrame:
-        tables = [*self.all_time.values(), *self.by_date.values()]
-        return reduce(DataFrame.unionByName, (table.read().select(*GROUP, "event_count") for table in tables))
+        def stored(statistic: Statistic) -> DataFrame:
+            rows = self.tables[statistic.name].read().drop(_DATE)
+            all_time = rows.groupBy(*GROUP).agg(F.sum("event_count").alias("event_count"))
+            return rows if statistic.window_seconds else all_time
+
+        return reduce(DataFrame.unionByName, map(stored, ALL_STATISTICS))
 
 
 def website_counts_table(spark: SparkSession, path: str) -> KeyedTable:
