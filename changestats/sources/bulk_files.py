@@ -5,20 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# One file is one bulk request: a few megabytes of typical changes.
-DOCUMENTS_PER_FILE = 5_000
+# One file is one bulk request.
+MAX_FILE_BYTES = 8 * 2**20
+# Documents are written in classes by size, the first up to 2 KiB and each next one eight times as large.
+_FIRST_CLASS_BYTES = 2**11
+_CLASS_RATIO = 8
 
 
 def write_bulk_files(
-    documents: DataFrame, path: str, index_name: str = "changes", per_file: int = DOCUMENTS_PER_FILE
+    documents: DataFrame, path: str, index_name: str = "changes", max_bytes: int = MAX_FILE_BYTES
 ) -> None:
-    """Export ``doc_id`` and ``payload`` to a new folder. Line breaks inside a payload become spaces."""
+    """Export ``doc_id`` and ``payload`` to a new folder. Line breaks inside a payload become spaces.
+
+    No file exceeds ``max_bytes`` unless a single document does. Spark can bound a file only by its rows, so
+    documents of similar size are written together, which needs no shuffle.
+    """
     target = F.struct(F.lit(index_name).alias("_index"), F.col("doc_id").alias("_id"))
     action_line = F.to_json(F.struct(target.alias("index")))
     source_line = F.regexp_replace("payload", r"[\r\n]", " ")
     # Both lines are one row, so no file boundary can come between them.
-    requests = documents.select(F.concat(action_line, F.lit("\n"), source_line))
-    requests.write.options(maxRecordsPerFile=per_file, lineSep="\n").text(path)
+    requests = documents.select(F.concat(action_line, F.lit("\n"), source_line).alias("value"))
+    limits = [_FIRST_CLASS_BYTES * _CLASS_RATIO**power for power in range(8)]
+    size_class = F.coalesce(*(F.when(F.octet_length("value") < limit, limit) for limit in limits))
+
+    requests.limit(0).write.text(path)
+    for (limit,) in requests.select(size_class).dropna().distinct().collect():
+        writer = requests.where(size_class == limit).write.mode("append")
+        writer.options(maxRecordsPerFile=max(max_bytes // limit, 1), lineSep="\n").text(path)
 
 
 def read_bulk_files(spark: SparkSession, path: str) -> DataFrame:
