@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changestats.operators.consumers import READER, latest_commits, unread_records
+from changestats.operators.consumers import READER, as_new_commits, latest_commits, unread_records
 from changestats.sources.schemas import CHANGE_RECORDS, GROUP_COMMITS
 from changestats.sources.segments import SegmentFolder
 
@@ -36,14 +36,8 @@ class GroupReader:
 
     def _save_positions(self, commits: DataFrame) -> None:
         """Commit every delivery that is not committed yet."""
-        # A new commit has to sort after the one it supersedes, even if that one's clock ran ahead.
-        new_commit = {
-            "next_offset": F.col("end_offset"),
-            "committed_at": F.greatest("committed_at", F.current_timestamp()),
-            "commit_id": F.zeroifnull("commit_id") + 1,
-        }
         for write_id in self.deliveries.writes_missing_from(self.commits):
-            delivered = self.deliveries.read_written(write_id)
-            reached = delivered.groupBy(*READER).agg(F.max("end_offset").alias("end_offset"))
-            superseded = latest_commits(self._with_own(commits))
-            self.commits.append(reached.join(superseded, READER, "left").withColumns(new_commit), write_id)
+            delivered, earlier = self.deliveries.read_written(write_id), self._with_own(commits)
+            reached = delivered.groupBy(*READER).agg(F.max("end_offset").alias("next_offset"))
+            positions = reached.join(latest_commits(earlier).select(*READER, "committed_at"), READER, "left")
+            self.commits.append(as_new_commits(positions, earlier), write_id)

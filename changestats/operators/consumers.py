@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changestats.functions.windows import MICROS_PER_SECOND, micros_between
 from changestats.operators.offsets import WORD, backlog_from, with_records_from, word_of
-from changestats.operators.ordered import Ordered, as_of, previous, running_max, running_min
-from changestats.operators.records import PARTITION, end_offsets, last_per_key, read_from_offsets
+from changestats.operators.ordered import Ordered, greatest_so_far, previous, running_min
+from changestats.operators.records import PARTITION, end_offsets, last_per_key
 from changestats.storage import as_lookup
 
 READER = ["group_name", *PARTITION]
@@ -37,9 +39,43 @@ def unread_records(groups: DataFrame, commits: DataFrame, records: DataFrame) ->
     )
     readers = as_lookup(assignments(groups, commits, records))
     # Only the records that some group still needs are shuffled to remove repeats, and only once.
-    all_have_commits = F.count("next_offset") == F.count("*")
-    slowest = readers.groupBy(*PARTITION).agg(F.when(all_have_commits, F.min("next_offset")).alias("next_offset"))
-    return read_from_offsets(records, as_lookup(slowest)).distinct().join(readers, PARTITION).where(is_unread)
+    needed = _with_is_needed(readers, records).where("is_needed").drop("is_needed")
+    return needed.distinct().join(readers, PARTITION).where(is_unread)
+
+
+def with_is_needed(groups: DataFrame, commits: DataFrame, records: DataFrame) -> DataFrame:
+    """Add ``is_needed``: whether a row is among the :func:`unread_records` of any of ``groups``."""
+    return _with_is_needed(assignments(groups, commits, records), records)
+
+
+def _with_is_needed(readers: DataFrame, records: DataFrame) -> DataFrame:
+    from_offset = F.coalesce("next_offset", F.when(F.col("reset_policy") == "earliest", -(2**63)))
+    slowest = readers.groupBy(*PARTITION).agg(
+        F.min(from_offset).alias("from_offset"),
+        F.min(F.when(from_offset.isNull(), F.col("started_at"))).alias("from_time"),
+    )
+    is_needed = (F.col("record_offset") >= F.col("from_offset")) | (F.col("arrived_at") >= F.col("from_time"))
+    marked = records.join(as_lookup(slowest), PARTITION, "left")
+    return marked.select(*records.columns, is_needed.eqNullSafe(True).alias("is_needed"))
+
+
+def as_new_commits(positions: DataFrame, earlier: DataFrame, least_id: int = 0) -> DataFrame:
+    """Stamp positions, one per group and partition, with ids that go on from the ``earlier`` commits' greatest.
+
+    ``committed_at`` holds the time of the commit that a position supersedes, if any. The new commit sorts
+    after that one even if its clock ran ahead.
+    """
+    last_id = F.greatest(earlier.select(F.max("commit_id")).scalar(), F.lit(least_id))
+    numbered = positions.withColumn("commit_id", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*READER)))
+    return numbered.withColumns(
+        {"commit_id": last_id + F.col("commit_id"), "committed_at": F.greatest("committed_at", F.current_timestamp())}
+    )
+
+
+def job_lag(group_names: Sequence[str], commits: DataFrame, records: DataFrame) -> DataFrame:
+    """The :func:`consumer_lag` of jobs that read every topic of a log."""
+    groups = records.select("topic").distinct().withColumn("group_name", F.explode(F.lit(list(group_names))))
+    return consumer_lag(groups, commits, records)
 
 
 def consumer_lag(groups: DataFrame, commits: DataFrame, records: DataFrame) -> DataFrame:
@@ -61,13 +97,9 @@ def consumer_lag(groups: DataFrame, commits: DataFrame, records: DataFrame) -> D
 
 def consumer_lag_history(commits: DataFrame, records: DataFrame) -> DataFrame:
     """Each commit with the end of its partition at that moment; null before the partition's first record."""
-    at_commits = as_of(
-        commits,
-        records.select(*PARTITION, F.col("arrived_at").alias("committed_at"), "record_offset"),
-        PARTITION,
-        "committed_at",
-        end_offset=running_max(F.col("record_offset") + 1),
-    )
+    end_offset = (F.col("record_offset") + 1).alias("end_offset")
+    ends = records.select(*PARTITION, F.col("arrived_at").alias("committed_at"), end_offset)
+    at_commits = greatest_so_far(commits, ends, PARTITION, "committed_at", "end_offset", F.unix_seconds("committed_at"))
     lag = F.col("end_offset") - F.col("next_offset")
     return at_commits.select("commit_id", *READER, "committed_at", "end_offset", lag.alias("offset_lag"))
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changestats.jobs.consumer_groups import GroupReader
-from changestats.operators import consumers, records
-from changestats.operators.records import PARTITION, POSITION
+from changestats.jobs.retention import trim_log
+from changestats.operators import consumers
+from changestats.operators.records import POSITION
 from changestats.sources.tables import read_table, stream_table
-from changestats.storage import as_lookup, new_work_folder
+from changestats.storage import new_work_folder
 from changestats.streaming.consume import Consumer
 from changestats.streaming.indexing import latest_values, start_latest_values
 from changestats.streaming.runs import Run
@@ -44,10 +45,16 @@ def resume_consumers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read each partition from its slowest group's position, which gives what retention must not remove yet."""
+    """List the records that any listed group has yet to read, which retention must therefore not remove."""
+    groups = read_table(spark, data_dir, "consumer_groups")
+    marked = consumers.with_is_needed(groups, *_commits_and_records(spark, data_dir))
+    return marked.where("is_needed").select(*POSITION, "record_key", "payload").distinct()
+
+
+def log_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the log without what is over four hours old and read by every group, and report on each partition."""
     commits, log = _commits_and_records(spark, data_dir)
-    slowest = consumers.latest_commits(commits).groupBy(*PARTITION).agg(F.min("next_offset").alias("next_offset"))
-    return records.read_from_offsets(log, as_lookup(slowest)).select(*POSITION, "record_key", "payload").distinct()
+    return trim_log(log, read_table(spark, data_dir, "consumer_groups"), commits, new_work_folder(spark, "trimmed-log"))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
