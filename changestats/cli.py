@@ -7,41 +7,47 @@ also be broker://<servers>/<topic>.
 from __future__ import annotations
 
 import argparse
+import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from changestats.jobs import index_upkeep, loading, publishing, training
+from changestats.functions.windows import HOUR
+from changestats.jobs import loading, publishing, retention, training
 from changestats.jobs.backfill import StoredStatistics, correct_website_counts, website_counts_table
 from changestats.jobs.consumer_groups import GroupReader
+from changestats.operators.consumers import job_lag
 from changestats.operators.statistics import ALL_STATISTICS, MESSAGE_SCHEMA, Statistic
 from changestats.plans.catalog import all_queries
 from changestats.session import build_session
 from changestats.sources import archive, bulk_files, schemas
 from changestats.sources.broker import BrokerTopic, as_change_records
 from changestats.sources.captures import stream_capture_files
+from changestats.sources.document_index import DocumentIndex, read_documents
 from changestats.sources.segments import SegmentFolder
-from changestats.sources.tables import read_parquet, stream_parquet
+from changestats.sources.tables import files_follow_arrival, read_parquet, stream_parquet
 from changestats.streaming import activity, dedupe, end_to_end, feed_loss, indexing, ingest, window_counts
+from changestats.streaming.commits import Committer, read_commits
 from changestats.streaming.consume import Consumer, skip_backlog
 from changestats.streaming.runs import Run, Topic, stop_cleanly, wait_for
 from changestats.streaming.statistics import start_running_counts, start_statistics
 
+logger = logging.getLogger(__name__)
+
 BROKER_PREFIX = "broker://"
 
 # The tables that are compacted on request, by the command that writes them.
 _KEYED_TABLES = {
-    "index": indexing.document_index,
-    "index-by-position": indexing.document_index,
+    "index": DocumentIndex,
     "latest-values": indexing.latest_values,
     "hopping-counts": partial(window_counts.counts_table, key="label"),
     "grace-counts": partial(window_counts.counts_table, key="website"),
     "burst-alerts": activity.burst_alerts,
-    "merge-log": index_upkeep.versioned_index,
 }
 
 # Every option that a command can take, as arguments to argparse.
@@ -54,7 +60,15 @@ _OPTIONS = {
     "topic": {"required": True, "help": "folder for the topic between the two stages"},
     "groups": {"required": True, "help": "table of consumer groups"},
     "commits": {"required": True, "help": "table of the groups' commits"},
-    "existing": {"required": True, "help": "table of the documents to start from"},
+    "commit-to": {"help": "table in which to publish the job's read position, for lag reports and retention"},
+    "commit-as": {"help": "group name under which to publish it (default: indexer or stats)"},
+    "jobs": {"nargs": "+", "default": ["indexer", "stats"], "help": "group names (default: indexer and stats)"},
+    "keep-hours": {"type": float, "default": 4, "help": "how long records are retained (default: %(default)s)"},
+    "index": {"required": True, "help": "folder of the document index"},
+    "existing": {"help": "table or index of the documents with which a new index starts"},
+    "searches": {"required": True, "help": "table of saved searches"},
+    "first-date": {"type": date.fromisoformat, "help": "first date to replace (default: that of the first arrival)"},
+    "last-date": {"type": date.fromisoformat, "help": "last date to replace (default: that of the last arrival)"},
     "group": {"required": True, "help": "name of the consumer group"},
     "topics": {"nargs": "+", "help": "topics to read (default: all)"},
     "partitions": {"type": int, "default": 16, "help": "partitions per topic (default: %(default)s)"},
@@ -62,6 +76,8 @@ _OPTIONS = {
     "of": {"choices": list(_KEYED_TABLES), "default": "index", "help": "the command that wrote the table"},
     "only": {"nargs": "+", "choices": [s.name for s in ALL_STATISTICS], "help": "statistics (default: all)"},
     "count-late": {"action": "store_true", "help": "never close windows; state then grows without bound"},
+    "every-update": {"action": "store_true", "help": "publish a count for every record, not for every batch"},
+    "as-received": {"action": "store_true", "help": "take the order of batches as arrival order, rather than stop"},
     "text-files": {"action": "store_true", "help": "captures are text files, one per connection"},
     "interval": {"help": "keep running and look for input this often, as in '5 seconds' (default: once)"},
     "batch-limit": {"type": int, "help": "most files, or records from a broker, in one micro-batch"},
@@ -88,10 +104,12 @@ class Call(argparse.Namespace):
     """The parsed options, and the sources and sinks that they name."""
 
     spark: SparkSession
+    as_received = False
+    existing = None
 
     @property
     def run(self) -> Run:
-        return Run(self.progress, self.interval)
+        return Run(self.progress, self.interval, self.as_received)
 
     def table(self, schema: str = schemas.CHANGE_RECORDS) -> DataFrame:
         return read_parquet(self.spark, self.input, schema)
@@ -106,6 +124,22 @@ class Call(argparse.Namespace):
             return as_change_records(self.raw_records(self.progress))
         return self._landed(schemas.CHANGE_RECORDS, self.progress)
 
+    def records_in_order(self) -> DataFrame:
+        """:meth:`records` for a job that depends on arrival order. A backlog whose files overlap in time is not cut."""
+        is_cut = self.batch_limit and not self.as_received and not self.input.startswith(BROKER_PREFIX)
+        if is_cut and not files_follow_arrival(self.table()):
+            logger.warning("The files in %s overlap in arrival time, so --batch-limit is not applied.", self.input)
+            self.batch_limit = None
+        return self.records()
+
+    def document_index(self, location: str) -> DocumentIndex:
+        index = DocumentIndex(self.spark, location)
+        index.create(read_documents(self.spark, self.existing) if self.existing else None)
+        return index
+
+    def committer(self, default_group: str) -> Committer | None:
+        return Committer(self.spark, self.commit_to, self.commit_as or default_group) if self.commit_to else None
+
     def feed(self, location: str) -> DataFrame:
         if self.text_files:
             return stream_capture_files(self.spark, location, self.batch_limit)
@@ -129,10 +163,13 @@ class Call(argparse.Namespace):
         return BrokerTopic(self.spark, servers, topic, dict(option.split("=", 1) for option in self.broker_option))
 
 
-@_command(*_FEED)
+@_command(*_FEED, "partitions")
 def ingest_feed(call: Call):
     """Publish one record per message of the captured feed."""
-    return ingest.start_feed_ingest(call.feed(call.input), call.output_topic(schemas.CHANGE_RECORDS), call.run)
+    if call.output.startswith(BROKER_PREFIX):
+        return ingest.start_feed_ingest(call.feed(call.input), call.output_topic(schemas.CHANGE_RECORDS), call.run)
+    topic = ingest.feed_topic(call.spark, call.output, call.partitions)
+    return ingest.start_feed_topic(call.feed(call.input), topic, call.run)
 
 
 @_command(*_STREAM)
@@ -141,25 +178,28 @@ def relay(call: Call):
     return ingest.start_relay(call.records(), call.output_topic(schemas.CHANGE_RECORDS), call.run)
 
 
-@_command(*_STREAM, "only", "count-late")
+@_command(*_STREAM, "only", "count-late", "every-update", "as-received", "commit-to", "commit-as")
 def stats(call: Call):
     """Publish bot counts, website counts and the event series, each to a topic of its own."""
-    start = start_running_counts if call.count_late else start_statistics
-    return start(call.records(), call.stat_topics(), call.run)
+    if not call.count_late:
+        records = call.records_in_order()
+        return start_statistics(records, call.stat_topics(), call.run, call.committer("stats"), call.every_update)
+    if call.commit_to or call.every_update:
+        raise SystemExit("--count-late cannot be combined with --commit-to or --every-update")
+    return start_running_counts(call.records(), call.stat_topics(), call.run)
 
 
-@_command(*_STREAM, "rejects")
+@_command(*_STREAM, "rejects", "existing", "commit-to", "commit-as")
 def index(call: Call):
-    """Keep the latest payload of every document id."""
-    table, rejects = indexing.document_index(call.spark, call.output), indexing.rejects_folder(call.spark, call.rejects)
-    return indexing.start_indexing(call.records(), table, rejects, call.run)
+    """Keep the latest payload and the version of every document id."""
+    table, rejects = call.document_index(call.output), indexing.rejects_folder(call.spark, call.rejects)
+    return indexing.start_indexing(call.records(), table, rejects, call.run, call.committer("indexer"))
 
 
 @_command(*_STREAM)
 def index_by_position(call: Call):
     """Keep every payload under an id made of its log position."""
-    table = indexing.document_index(call.spark, call.output)
-    return indexing.start_coordinate_indexing(call.records(), table, call.run)
+    return indexing.start_coordinate_indexing(call.records(), call.document_index(call.output), call.run)
 
 
 @_command(*_FEED, "topic", "only")
@@ -172,7 +212,7 @@ def feed_to_stats(call: Call):
 @_command(*_FEED, "topic", "rejects")
 def feed_to_index(call: Call):
     """Run ingest-feed and the indexer as one application."""
-    topic, table = ingest.change_topic(call.spark, call.topic), indexing.document_index(call.spark, call.output)
+    topic, table = ingest.change_topic(call.spark, call.topic), call.document_index(call.output)
     rejects = indexing.rejects_folder(call.spark, call.rejects)
     return end_to_end.start_feed_to_index(call.feed(call.input), topic, table, rejects, call.run)
 
@@ -185,11 +225,19 @@ def find_losses(call: Call):
     return feed_loss.start_feed_loss(call.feed(call.captures), call.records(), matches, lost, call.run)
 
 
-@_command(*_STREAM, "rejects")
+@_command(*_STREAM, "rejects", "as-received")
 def dedupe_changes(call: Call):
     """Publish only the first record of every document id."""
-    rejects = indexing.rejects_folder(call.spark, call.rejects)
-    return dedupe.start_dedupe(call.records(), call.output_topic(schemas.IDENTIFIED_RECORDS), rejects, call.run)
+    clean, rejects = call.output_topic(schemas.IDENTIFIED_RECORDS), indexing.rejects_folder(call.spark, call.rejects)
+    return dedupe.start_dedupe(call.records_in_order(), clean, rejects, call.run)
+
+
+@_command(*_STREAM, "searches", "as-received")
+def search_alerts(call: Call):
+    """Alert once for every change that matches a saved search."""
+    searches = read_parquet(call.spark, call.searches, schemas.SAVED_SEARCHES)
+    alerts = dedupe.alerts_topic(call.spark, call.output)
+    return dedupe.start_search_alerts(call.records_in_order(), searches, alerts, call.run)
 
 
 @_command("input", "output", "group", "topics", "start", *_PACE)
@@ -254,14 +302,28 @@ def rekey(call: Call):
 def resume_groups(call: Call):
     """Deliver to every consumer group what it has not read, and save its new positions."""
     groups = read_parquet(call.spark, call.groups, schemas.CONSUMER_GROUPS)
-    commits = read_parquet(call.spark, call.commits, schemas.GROUP_COMMITS)
-    GroupReader(call.spark, call.output).resume(groups, commits, call.table())
+    GroupReader(call.spark, call.output).resume(groups, read_commits(call.spark, call.commits), call.table())
 
 
-@_command("input", "output")
+@_command("input", "output", "commits", "jobs")
+def lag(call: Call):
+    """Report how far the jobs that publish commits are behind in every partition of the log."""
+    job_lag(call.jobs, read_commits(call.spark, call.commits), call.table()).write.parquet(call.output)
+
+
+@_command("input", "output", "groups", "commits", "keep-hours")
+def trim_log(call: Call):
+    """Write <output>/log, without the old records that every group has read, and <output>/report."""
+    groups = read_parquet(call.spark, call.groups, schemas.CONSUMER_GROUPS)
+    commits = read_commits(call.spark, call.commits)
+    report = retention.trim_log(call.table(), groups, commits, f"{call.output}/log", round(call.keep_hours * HOUR))
+    report.write.parquet(f"{call.output}/report")
+
+
+@_command("input", "output", "first-date", "last-date")
 def backfill(call: Call):
-    """Recompute the stored statistics for the dates in the log, late records included."""
-    StoredStatistics(call.spark, call.output).backfill(call.table())
+    """Recompute the stored statistics for the dates on which the log's records arrived, late ones included."""
+    StoredStatistics(call.spark, call.output).backfill(call.table(), call.first_date, call.last_date)
 
 
 @_command("input", "output")
@@ -284,18 +346,23 @@ def load_typed(call: Call):
 
 @_command("input", "output", "existing")
 def merge_log(call: Call):
-    """Merge the change log into an index that counts versions."""
-    target = index_upkeep.versioned_index(call.spark, call.output)
-    index_upkeep.ensure_table(target, read_parquet(call.spark, call.existing, schemas.INDEXED_DOCUMENTS))
-    index_upkeep.upsert_documents(target, call.table())
+    """Merge the change log into an index, in batch. Records that it has seen change nothing."""
+    call.document_index(call.output).write_records(call.table())
 
 
-@_command("input", "output", "existing")
+@_command("input", "output", "index", "existing")
 def put(call: Call):
-    """Apply write requests to an index, giving <output>/index and <output>/answers."""
-    existing = read_parquet(call.spark, call.existing, schemas.INDEXED_DOCUMENTS)
-    answers = index_upkeep.put_documents(call.table(schemas.DOCUMENT_REQUESTS), existing, f"{call.output}/index")
-    answers.write.parquet(f"{call.output}/answers")
+    """Apply a table of write requests to an index, and write the answers."""
+    call.document_index(call.index).put(call.table(schemas.DOCUMENT_REQUESTS)).write.parquet(call.output)
+
+
+@_command("input", "output", "index")
+def get(call: Call):
+    """Answer a table of read requests from an index."""
+    index = DocumentIndex(call.spark, call.index)
+    if index.segments.is_new():
+        raise SystemExit(f"there is no index at {call.index}")
+    index.get(call.table(schemas.DOCUMENT_REQUESTS)).write.parquet(call.output)
 
 
 @_command("input", "output", "of")
@@ -307,8 +374,8 @@ def compact(call: Call):
 
 @_command("input", "output", "index-name")
 def export_bulk(call: Call):
-    """Write a table of documents as bulk-load files for a search cluster."""
-    bulk_files.write_bulk_files(call.table(schemas.INDEXED_DOCUMENTS), call.output, call.index_name)
+    """Write an index or a table of documents as bulk-load files for a search cluster."""
+    bulk_files.write_bulk_files(read_documents(call.spark, call.input), call.output, call.index_name)
 
 
 @_command("input", "output")

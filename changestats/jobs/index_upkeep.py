@@ -1,101 +1,52 @@
-"""Batch changes to a document index: merging a log, applying requests and compacting."""
+"""Reports on batch changes to a document index: merging a log, and compacting."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changestats.functions.windows import HOUR, window_start
-from changestats.operators.documents import apply_writes, check_writes, identified, write_outcomes
+from changestats.operators.documents import identified
 from changestats.operators.records import ARRIVAL, last_per_key
-from changestats.sources.keyed_table import KeyedTable
-from changestats.sources.tables import read_parquet
-from changestats.storage import as_lookup, written
+from changestats.sources.document_index import DocumentIndex
 
-_ARRIVAL_TYPE = "struct<arrived_at: timestamp, topic: string, partition_id: bigint, record_offset: bigint>"
-_SEGMENTED_DOCUMENTS = "doc_id string, payload string, payload_bytes int, segment_start timestamp"
 
+def upsert_documents(index: DocumentIndex, records: DataFrame) -> DataFrame:
+    """Merge a log into the index, and return every document with the merge's ``outcome`` for it.
 
-def versioned_index(spark: SparkSession, path: str) -> KeyedTable:
-    """Documents with their number of writes, what the last merge did, and the last record applied."""
-    schema = f"doc_id string, payload string, doc_version bigint, outcome string, applied_through {_ARRIVAL_TYPE}"
-    return KeyedTable(spark, path, schema, ["doc_id"])
-
-
-def ensure_table(target: KeyedTable, documents: DataFrame) -> None:
-    """Fill a :func:`versioned_index` from existing documents if it is new; otherwise leave it alone."""
-    if target.is_new():
-        untouched = {"outcome": F.lit("untouched"), "applied_through": F.lit(None).cast(_ARRIVAL_TYPE)}
-        target.upsert(documents.withColumns(untouched))
-
-
-def upsert_documents(target: KeyedTable, records: DataFrame) -> None:
-    """Merge a log into a :func:`versioned_index`. Each record raises its document's version by one.
-
-    A document remembers the last record applied to it and ignores that one and all before it, so the
-    same log, or a longer one, can be merged again. Only documents that change are written.
+    Each record raises its document's version by one, once: the same log, a longer one or another part of
+    it can be merged at any time.
     """
-    stored = target.read()
-    marks = as_lookup(stored.select("doc_id", "applied_through").where(F.col("applied_through").isNotNull()))
-    writes = (
-        identified(records)
-        .select("doc_id", "payload", F.struct(*ARRIVAL).alias("arrival"))
-        .join(marks, "doc_id", "left")
-        .where(F.col("applied_through").isNull() | (F.col("arrival") > F.col("applied_through")))
-        .drop("applied_through")
-        .distinct()
-        .groupBy("doc_id")
-        .agg(
-            F.max_by("payload", "arrival").alias("payload"),
-            F.max("arrival").alias("applied_through"),
-            F.count("*").alias("write_count"),
-        )
-    )
-    merged = writes.join(stored.select("doc_id", "doc_version"), "doc_id", "left").withColumns(
-        {
-            "outcome": F.when(F.col("doc_version").isNull(), "created").otherwise("updated"),
-            "doc_version": F.zeroifnull("doc_version") + F.col("write_count"),
-        }
-    )
-    target.upsert(merged)
-
-
-def put_documents(requests: DataFrame, index: DataFrame, new_index_path: str) -> DataFrame:
-    """Write the index as it is after the ``PUT`` requests, and return the answer to each of them."""
-    writes = written(check_writes(requests))
-    apply_writes(writes, index).write.parquet(new_index_path)
-    return write_outcomes(writes, index)
-
-
-def write_hourly_segments(records: DataFrame, path: str) -> None:
-    """Index a log hour by hour of arrival: each hour's folder holds that hour's last payload per id."""
-    writes = identified(records).select(
-        "doc_id", window_start("arrived_at", HOUR).alias("segment_start"), "payload", *ARRIVAL
+    before = index.read().select("doc_id", F.col("doc_version").alias("version_before"))
+    index.write_records(records)
+    outcome = (
+        F.when(F.col("version_before").isNull(), "created")
+        .when(F.col("version_before") < F.col("doc_version"), "updated")
+        .otherwise("untouched")
     )
-    segments = last_per_key(writes, ["doc_id", "segment_start"], ARRIVAL).drop(*ARRIVAL)
-    sized = segments.withColumn("payload_bytes", F.octet_length("payload"))
-    sized.hint("rebalance", "segment_start").write.partitionBy("segment_start").parquet(path)
+    merged = index.read().join(before, "doc_id", "left")
+    return merged.select("doc_id", "payload", "doc_version", outcome.alias("outcome"))
 
 
-def read_segmented_index(spark: SparkSession, path: str) -> DataFrame:
-    """Each document from its latest segment. Reads hourly segments and compacted ones alike."""
-    return last_per_key(read_parquet(spark, path, _SEGMENTED_DOCUMENTS), ["doc_id"], ["segment_start"])
+def index_by_hour(index: DocumentIndex, records: DataFrame) -> None:
+    """Fill a new index with one bulk write per hour of arrival, which holds that hour's last payload per id."""
+    writes = identified(records).select("doc_id", window_start("arrived_at", HOUR).alias("hour"), "payload", *ARRIVAL)
+    last_of_hour = last_per_key(writes, ["doc_id", "hour"], ARRIVAL).withColumnRenamed("arrived_at", "indexed_at")
+    index.create(last_of_hour.withColumn("doc_version", F.lit(1).cast("bigint")), by_hour=True)
 
 
-def compact_segments(spark: SparkSession, path: str, compacted_path: str) -> DataFrame:
-    """Write one copy of each document to a new folder, and report what each segment still contributes."""
-    read_segmented_index(spark, path).write.parquet(compacted_path)
+def compact_index(index: DocumentIndex, target: DocumentIndex) -> DataFrame:
+    """Compact ``index`` into ``target``, which may be itself, and report what each hour's writes still contribute."""
 
-    def volume(folder: str, prefix: str) -> DataFrame:
-        return (
-            read_parquet(spark, folder, _SEGMENTED_DOCUMENTS)
-            .groupBy("segment_start")
-            .agg(F.count("*").alias(f"{prefix}_docs"), F.sum("payload_bytes").alias(f"{prefix}_bytes"))
+    def volume(versions: DataFrame, prefix: str) -> DataFrame:
+        return versions.groupBy(window_start("indexed_at", HOUR).alias("segment_start")).agg(
+            F.count("*").alias(f"{prefix}_docs"), F.sum(F.octet_length("payload")).alias(f"{prefix}_bytes")
         )
 
+    before = volume(index.stored_versions(), "written")
+    index.compact(target)
     return (
-        volume(path, "written")
-        .join(volume(compacted_path, "live"), "segment_start", "left")
+        before.join(volume(target.stored_versions(), "live"), "segment_start", "left")
         .fillna(0)
         .withColumn("reclaimed_bytes", F.col("written_bytes") - F.col("live_bytes"))
         .select("segment_start", "written_docs", "live_docs", "reclaimed_bytes")

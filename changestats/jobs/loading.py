@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from changestats.operators.fields import check_ids, split_rejects, typed_changes
 from changestats.operators.records import POSITION
 from changestats.sources.tables import append_missing
-from changestats.storage import cached
+from changestats.storage import temporary_tables, written
 
 TYPED_CHANGES = (
     "topic string, partition_id bigint, record_offset bigint, record_date date, change_id string, "
@@ -20,8 +20,8 @@ TYPED_CHANGES = (
 
 def load_by_id(records: DataFrame, accepted_path: str, quarantine_path: str) -> None:
     """Write the records that can be indexed with their ``doc_id``, and the others with their ``reason``."""
-    with cached(check_ids(records.distinct())) as checked:
-        accepted, rejected = split_rejects(checked)
+    with temporary_tables():
+        accepted, rejected = split_rejects(written(check_ids(records.distinct())))
         append_missing(accepted, accepted_path, POSITION)
         append_missing(rejected, quarantine_path, POSITION)
 
@@ -30,7 +30,8 @@ def load_typed_changes(records: DataFrame, table_path: str, quarantine_path: str
     """Write typed changes laid out by date, and quarantine the records whose payload is no JSON object."""
     # Only the payloads bound for the quarantine go through the shuffle that removes repeats.
     typed = typed_changes(records).withColumn("payload", F.when(~F.col("is_readable"), F.col("payload")))
-    with cached(typed.distinct()) as changes:
+    with temporary_tables():
+        changes = written(typed.distinct())
         readable = changes.where("is_readable").select(*StructType.fromDDL(TYPED_CHANGES).names)
         append_missing(readable, table_path, POSITION, partition_by=["record_date"])
         append_missing(changes.where(~F.col("is_readable")).select(*records.columns), quarantine_path, POSITION)

@@ -30,14 +30,12 @@ class Publisher:
         Equal keys share a partition, and messages without a key are spread evenly.
         """
         dealt_with = self.log.read().select("message_id").union(self.failures.read().select("message_id"))
-        pending = messages.distinct().join(dealt_with, "message_id", "left_anti")
+        pending = messages.join(dealt_with, "message_id", "left_anti")
         has_topic = F.col("topic").isNotNull() & (F.col("topic") != "")
-        self.log.append(
-            pending.where(has_topic).withColumnRenamed("created_at", "record_ts"),
-            route_by=F.coalesce("record_key", F.col("message_id").cast("string")),
-            order=["record_ts", "message_id"],
-        )
-        self.failures.append(pending.where(~has_topic).withColumn("reason", F.lit("no_topic")))
+        partition_id = self.log.partition_for(F.coalesce("record_key", F.col("message_id").cast("string")))
+        routed = pending.where(has_topic).withColumns({"partition_id": partition_id, "record_ts": F.col("created_at")})
+        self.log.append(routed, order=["record_ts", "message_id"])
+        self.failures.append(pending.where(~has_topic).distinct().withColumn("reason", F.lit("no_topic")))
         # Receipts are taken from the written log, including any that a failed call still owes.
         for write_id in self.log.folder.writes_missing_from(self.receipts):
             self.receipts.append(self.log.folder.read_written(write_id), write_id)
@@ -59,11 +57,8 @@ def website_log(spark: SparkSession, path: str, partitions: int = DEFAULT_PARTIT
 def rekey_by_website(records: DataFrame, log: PartitionedLog, topic: str = "changes.by-website") -> None:
     """Republish the records that ``log`` lacks, so that each website's changes lie in order in one partition."""
     source = list(_SOURCE_POSITION.values())
-    pending = (
-        records.drop("record_key")
-        .distinct()
-        .withColumnsRenamed(_SOURCE_POSITION)
-        .join(log.read().select(*source), source, "left_anti")
-    )
-    keyed = key_by_website(pending).withColumnRenamed("website", "record_key").withColumn("topic", F.lit(topic))
-    log.append(keyed, route_by=F.col("record_key"), order=["arrived_at", *source])
+    renamed = records.drop("record_key").withColumnsRenamed(_SOURCE_POSITION)
+    pending = renamed.join(log.read().select(*source), source, "left_anti")
+    keyed = key_by_website(pending).withColumnRenamed("website", "record_key")
+    routed = keyed.withColumns({"topic": F.lit(topic), "partition_id": log.partition_for(F.col("record_key"))})
+    log.append(routed, order=["arrived_at", *source])

@@ -13,6 +13,7 @@ from changestats.functions.json_fields import Field, with_fields
 from changestats.functions.text import fingerprint
 from changestats.operators.ordered import Ordered, row_number
 from changestats.operators.records import ARRIVAL, POSITION, last_per_key
+from changestats.storage import as_lookup
 
 REQUEST_ORDER = ["requested_at", "request_id"]
 
@@ -43,21 +44,25 @@ def get_documents(requests: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def check_writes(requests: DataFrame) -> DataFrame:
-    """Each ``PUT`` request once, and whether it ``is_accepted``: it needs an id and a JSON object."""
+    """Each ``PUT`` request once, with the ``reason`` to reject it, if any: it needs an id and a JSON object."""
     writes = requests.where(F.col("verb") == "PUT").select(*REQUEST_ORDER, "doc_id", "payload").distinct()
-    has_id = F.col("doc_id").isNotNull() & (F.col("doc_id") != "")
-    return with_fields(writes, is_accepted=lambda body: has_id & body.is_object())
+    lacks_id = F.col("doc_id").isNull() | (F.col("doc_id") == "")
+    return with_fields(writes, reason=lambda body: F.when(lacks_id, "missing_id").when(~body.is_object(), "not_object"))
 
 
 def write_outcomes(writes: DataFrame, index: DataFrame) -> DataFrame:
-    """Answer each row of :func:`check_writes` with its ``outcome`` and the ``doc_version`` it made."""
-    accepted = writes.where("is_accepted").select(*REQUEST_ORDER, "doc_id")
+    """Answer each row of :func:`check_writes` with its ``outcome`` and the ``doc_version`` it made.
+
+    A rejected request keeps its ``reason`` and ``payload``.
+    """
+    accepted = writes.where(F.col("reason").isNull()).select(*REQUEST_ORDER, "doc_id")
+    stored = as_lookup(index.select("doc_id", F.col("doc_version").alias("stored_version")))
     is_first = F.col("stored_version").isNull() & (F.col("write_no") == 1)
     applied = (
         Ordered.evenly(accepted, ["doc_id"], REQUEST_ORDER)
         .scan(write_no=row_number())
         .rows()
-        .join(_stored_versions(index), "doc_id", "left")
+        .join(stored, "doc_id", "left")
         .select(
             "request_id",
             "doc_id",
@@ -65,29 +70,18 @@ def write_outcomes(writes: DataFrame, index: DataFrame) -> DataFrame:
             (F.zeroifnull("stored_version") + F.col("write_no")).alias("doc_version"),
         )
     )
-    rejected = writes.where(~F.col("is_accepted")).select("request_id", "doc_id", F.lit("rejected").alias("outcome"))
-    return applied.unionByName(rejected, allowMissingColumns=True)
+    rejected = writes.dropna(subset="reason").select("request_id", "doc_id", "reason", "payload")
+    return applied.unionByName(rejected.withColumn("outcome", F.lit("rejected")), allowMissingColumns=True)
 
 
-def apply_writes(writes: DataFrame, index: DataFrame) -> DataFrame:
-    """The index after the accepted rows of :func:`check_writes`."""
-    last_writes = (
-        writes.where("is_accepted")
-        .groupBy("doc_id")
-        .agg(
-            F.max_by("payload", F.struct(*REQUEST_ORDER)).alias("payload"),
-            F.count("*").alias("write_count"),
-            F.max("requested_at").alias("indexed_at"),
-        )
+def last_writes(writes: DataFrame) -> DataFrame:
+    """The documents that the accepted rows of :func:`check_writes` would make of an empty index."""
+    by_id = writes.where(F.col("reason").isNull()).groupBy("doc_id")
+    return by_id.agg(
+        F.max_by("payload", F.struct(*REQUEST_ORDER)).alias("payload"),
+        F.count("*").alias("doc_version"),
+        F.max("requested_at").alias("indexed_at"),
     )
-    rewritten = last_writes.join(_stored_versions(index), "doc_id", "left").withColumn(
-        "doc_version", F.zeroifnull("stored_version") + F.col("write_count")
-    )
-    return index.join(last_writes, "doc_id", "left_anti").unionByName(rewritten.select(*index.columns))
-
-
-def _stored_versions(index: DataFrame) -> DataFrame:
-    return index.select("doc_id", F.col("doc_version").alias("stored_version"))
 
 
 def reconcile_index(records: DataFrame, index: DataFrame) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changestats.functions import frames
 from changestats.functions.text import fingerprint
-from changestats.functions.windows import plus_seconds
-from changestats.operators.ordered import Ordered, as_of, following, previous
-from changestats.storage import written
+from changestats.functions.windows import MINUTE, plus_seconds, window_start
+from changestats.operators.ordered import Ordered, as_of, following, previous, running_sum
+from changestats.storage import as_lookup, written
 
 CHANGES_TOPIC = "changes"
 # What the columns of a feed record mean in terms of its capture.
@@ -38,6 +38,34 @@ def ingest_feed(captures: DataFrame, topic: str = CHANGES_TOPIC) -> DataFrame:
     )
 
 
+def route_feed(captures: DataFrame, partitions: int) -> DataFrame:
+    """The records of :func:`ingest_feed` with ``capture_id``, ``message_no``, a partition and a ``record_no``.
+
+    The messages of one moment are dealt to the partitions in consecutive runs, from a random start. That
+    loads partitions evenly, and arrival order, which settles ties by partition, is the order of the feed.
+    Only the runs are put in order, not the messages.
+    """
+    messages = ingest_feed(captures).withColumnsRenamed({"partition_id": "capture_id", "record_offset": "message_no"})
+    capture, moment = ["record_ts", "capture_id"], Window.partitionBy("record_ts")
+    place = (F.col("before") + F.col("message_no") - 1) * partitions + F.pmod(F.xxhash64("record_ts"), partitions)
+    runs = (
+        messages.groupBy(*capture)
+        .agg(F.max("message_no").alias("size"))
+        .withColumn("before", F.sum("size").over(moment.orderBy("capture_id")) - F.col("size"))
+        .withColumn("total", F.sum("size").over(moment))
+        .withColumn("message_no", F.explode(F.sequence(F.lit(1), "size")))
+        .groupBy(*capture, F.call_function("div", place, "total").alias("partition_id"))
+        .agg(F.min("message_no").alias("first"), F.max("message_no").alias("last"), F.count("*").alias("size"))
+    )
+    in_order = Ordered.in_blocks(runs, ["partition_id"], capture, window_start("record_ts", MINUTE))
+    return (
+        messages.join(as_lookup(in_order.scan(last_no=running_sum(F.col("size"))).rows()), capture)
+        .where(F.col("message_no").between(F.col("first"), F.col("last")))
+        .withColumn("record_no", F.col("last_no") - F.col("last") + F.col("message_no"))
+        .select(*messages.columns, "partition_id", "record_no")
+    )
+
+
 def audit_captures(captures: DataFrame) -> DataFrame:
     """Per connection: its messages, how it ended, and how many messages the collector's previous one had too."""
     texts = F.col("frames")

@@ -22,13 +22,18 @@ def word_of(offset: Column | str) -> Column:
     return F.shiftright(offset, 6)
 
 
-def _bit_of(offset: str) -> Column:
+def bit_of(offset: str) -> Column:
+    """A word in which only the offset's bit is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), _place_in_word(offset))
+
+
+def _place_in_word(offset: str) -> Column:
     return F.pmod(F.col(offset), F.lit(WORD_SIZE)).cast("int")
 
 
 def offset_words(records: DataFrame, *aggregates: Column) -> DataFrame:
     """``bits`` and their ``record_count`` per partition and ``word``, with any further aggregates."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _bit_of("record_offset"))
+    bit = bit_of("record_offset")
     words = records.groupBy(*PARTITION, word_of("record_offset").alias("word"))
     return words.agg(F.bit_or(bit).alias("bits"), *aggregates).withColumn("record_count", F.bit_count("bits"))
 
@@ -52,7 +57,7 @@ def with_records_from(marks: DataFrame, records: DataFrame, offset: str, name: s
         _from_word=running_sum(F.col("record_count"), backward=True),
         _first=following(F.when(F.col("bits").isNotNull(), F.struct("word", "bits"))),
     )
-    kept_bits = F.call_function("shiftrightunsigned", F.col("_first.bits"), _bit_of(offset))
+    kept_bits = F.call_function("shiftrightunsigned", F.col("_first.bits"), _place_in_word(offset))
     below_mark = F.when(F.col("_first.word") == F.col("word"), F.bit_count("_first.bits") - F.bit_count(kept_bits))
     count = F.when(F.col(offset).isNotNull(), F.col("_from_word") - F.zeroifnull(below_mark))
     return located.select(*marks.columns, count.alias(name))

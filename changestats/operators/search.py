@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from changestats.functions.json_fields import with_fields
 from changestats.functions.text import terms
+from changestats.operators.documents import identified
 from changestats.operators.ranking import top_per_group
+from changestats.operators.records import ARRIVAL
 from changestats.storage import as_lookup, checkpointed, written
 
 TEXT_FIELDS = ("title", "comment")
@@ -72,6 +74,24 @@ def search_documents(
     return hits.select("search_id", "hit_rank", "doc_id", "score")
 
 
+def matching_changes(searches: DataFrame, records: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+    """``search_id``, ``doc_id`` and arrival of each record that holds all terms of a search. It may be a stream.
+
+    A search is looked up by its longest term alone, so a record meets only the searches that it may match.
+    """
+    wanted = searches.select("search_id", terms(F.col("search_text")).alias("wanted")).where(F.size("wanted") > 0)
+    longest = F.array_max(F.transform("wanted", lambda term: F.struct(F.length(term), term.alias("term"))))["term"]
+    changes = identified(
+        records, terms=lambda payload: F.array_distinct(terms(F.concat_ws(" ", *map(payload.string, fields))))
+    )
+    return (
+        changes.select("doc_id", *ARRIVAL, "terms", F.explode("terms").alias("term"))
+        .join(as_lookup(wanted.withColumn("term", longest)), "term")
+        .where(F.forall("wanted", lambda term: F.array_contains("terms", term)))
+        .select("search_id", "doc_id", *ARRIVAL)
+    )
+
+
 def index_facets(documents: DataFrame, facets: Sequence[str] = FACETS, limit: int = 10) -> DataFrame:
     """Each facet's most frequent string values, and how many documents have another one."""
     counts = (

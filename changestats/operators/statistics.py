@@ -113,7 +113,8 @@ def from_messages(messages: DataFrame, statistic: Statistic) -> DataFrame:
 
 def last_updates(messages: DataFrame, statistic: Statistic, order: Sequence[str]) -> DataFrame:
     """What a subscriber ends up with: each key's last message, decoded, and its number of ``updates``."""
-    last = messages.groupBy("record_key").agg(
-        F.max_by("payload", F.struct(*order)).alias("payload"), F.count("*").alias("updates")
-    )
+    # Counts only grow, so of messages that were sent together the greatest is the last.
+    sent = F.struct(*order, "event_count")
+    by_key = from_messages(messages, statistic).groupBy("record_key")
+    last = by_key.agg(F.max_by("payload", sent).alias("payload"), F.count("*").alias("updates"))
     return from_messages(last, statistic)

@@ -3,30 +3,60 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changestats.jobs import index_upkeep
 from changestats.operators import documents, history
 from changestats.operators.records import POSITION
+from changestats.sources.document_index import DocumentIndex
 from changestats.sources.tables import read_table, stream_table
 from changestats.storage import new_work_folder, save_table
+from changestats.streaming.consume import since_subscription
 from changestats.streaming.dedupe import clean_topic, start_dedupe
-from changestats.streaming.indexing import document_index, rejects_folder, start_coordinate_indexing, start_indexing
+from changestats.streaming.indexing import rejects_folder, start_coordinate_indexing, start_indexing
 from changestats.streaming.runs import Run
 
 
 def document_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the change stream by the id in each payload; the last write wins."""
     work = new_work_folder(spark, "index")
-    index, rejects = document_index(spark, f"{work}/index"), rejects_folder(spark, f"{work}/rejects")
+    index, rejects = DocumentIndex(spark, f"{work}/index"), rejects_folder(spark, f"{work}/rejects")
     records = stream_table(spark, data_dir, "change_records")
     start_indexing(records, index, rejects, Run(f"{work}/progress")).awaitTermination()
     return index.read().select("doc_id", "payload")
 
 
+def index_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run an indexer for each group that starts at the latest offsets; it stores what arrived since it subscribed."""
+    groups = read_table(spark, data_dir, "consumer_groups").where(~F.col("reset_policy").eqNullSafe("earliest"))
+    stored = groups.select("group_name", F.lit("").alias("doc_id"), F.lit("").alias("payload")).limit(0)
+    for name, topic, started_at in groups.select("group_name", "topic", F.unix_micros("started_at")).collect():
+        work = new_work_folder(spark, "index-from-latest")
+        index, run = DocumentIndex(spark, f"{work}/index"), Run(f"{work}/progress")
+        of_topic = stream_table(spark, data_dir, "change_records").where(F.col("topic") == topic)
+        records = since_subscription(of_topic, F.timestamp_micros(F.lit(started_at)), run.progress)
+        start_indexing(records, index, rejects_folder(spark, f"{work}/rejects"), run).awaitTermination()
+        stored = stored.union(index.read().select(F.lit(name), "doc_id", "payload"))
+    return stored
+
+
+def index_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill one index from the stored documents, the change stream and the write requests, then answer all reads."""
+    work = new_work_folder(spark, "index-serving")
+    index, rejects = DocumentIndex(spark, f"{work}/index"), rejects_folder(spark, f"{work}/rejects")
+    records = stream_table(spark, data_dir, "change_records")
+    requests = read_table(spark, data_dir, "document_requests")
+    index.create(read_table(spark, data_dir, "indexed_documents"))
+    start_indexing(records, index, rejects, Run(f"{work}/progress")).awaitTermination()
+    index.put(requests)
+    index.compact()
+    return index.get(requests)
+
+
 def coordinate_id_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the change stream by log position, which needs no id in the payload."""
     work = new_work_folder(spark, "coordinate-index")
-    index = document_index(spark, f"{work}/index")
+    index = DocumentIndex(spark, f"{work}/index")
     records = stream_table(spark, data_dir, "change_records")
     start_coordinate_indexing(records, index, Run(f"{work}/progress")).awaitTermination()
     return index.read().select("doc_id", "payload")
@@ -48,10 +78,9 @@ def latest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log into a copy of the existing index, counting versions."""
-    target = index_upkeep.versioned_index(spark, new_work_folder(spark, "merged-index"))
-    index_upkeep.ensure_table(target, read_table(spark, data_dir, "indexed_documents"))
-    index_upkeep.upsert_documents(target, read_table(spark, data_dir, "change_records"))
-    return target.read().select("doc_id", "payload", "doc_version", "outcome")
+    index = DocumentIndex(spark, new_work_folder(spark, "merged-index"))
+    index.create(read_table(spark, data_dir, "indexed_documents"))
+    return index_upkeep.upsert_documents(index, read_table(spark, data_dir, "change_records"))
 
 
 def get_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,16 +91,18 @@ def get_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def put_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all write requests to a copy of the index, and answer each with its outcome and version."""
-    requests = read_table(spark, data_dir, "document_requests")
-    index = read_table(spark, data_dir, "indexed_documents")
-    return index_upkeep.put_documents(requests, index, new_work_folder(spark, "index-after-writes"))
+    index = DocumentIndex(spark, new_work_folder(spark, "index-after-writes"))
+    index.create(read_table(spark, data_dir, "indexed_documents"))
+    answers = index.put(read_table(spark, data_dir, "document_requests"))
+    return answers.select("request_id", "doc_id", "outcome", "doc_version")
 
 
 def index_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the log in hourly segments, compact them, and report what each still contributes."""
     work = new_work_folder(spark, "compaction")
-    index_upkeep.write_hourly_segments(read_table(spark, data_dir, "change_records"), f"{work}/segments")
-    return index_upkeep.compact_segments(spark, f"{work}/segments", f"{work}/compacted")
+    hourly, compacted = DocumentIndex(spark, f"{work}/hourly"), DocumentIndex(spark, f"{work}/compacted")
+    index_upkeep.index_by_hour(hourly, read_table(spark, data_dir, "change_records"))
+    return index_upkeep.compact_index(hourly, compacted)
 
 
 def index_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,24 +7,33 @@ from pyspark.sql import functions as F
 
 from changestats.operators import feed
 from changestats.operators.statistics import GROUP
+from changestats.sources.document_index import DocumentIndex
 from changestats.sources.tables import read_table, stream_table
 from changestats.storage import new_work_folder
 from changestats.streaming.end_to_end import start_feed_to_index, start_feed_to_statistics
 from changestats.streaming.feed_loss import lost_messages, matches_table, start_feed_loss
-from changestats.streaming.indexing import document_index, rejects_folder
-from changestats.streaming.ingest import change_topic, start_feed_ingest
+from changestats.streaming.indexing import rejects_folder
+from changestats.streaming.ingest import change_topic, feed_topic, start_feed_topic
 from changestats.streaming.runs import Run, wait_for
 from changestats.streaming.statistics import read_statistics, stat_topics
 
 
+def _published_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_folder(spark, "feed-topic")
+    topic = feed_topic(spark, f"{work}/topic")
+    start_feed_topic(stream_table(spark, data_dir, "feed_captures"), topic, Run(f"{work}/progress")).awaitTermination()
+    return topic.read()
+
+
 def feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the captures into a topic of unkeyed records, one per feed message."""
-    work = new_work_folder(spark, "feed-ingest")
-    topic = change_topic(spark, f"{work}/topic")
-    captures = stream_table(spark, data_dir, "feed_captures")
-    start_feed_ingest(captures, topic, Run(f"{work}/progress")).awaitTermination()
-    messages = topic.read().withColumnsRenamed(feed.CAPTURE_TERMS)
-    return messages.select("capture_id", "message_no", "topic", "record_key", "payload")
+    return _published_feed(spark, data_dir).select("capture_id", "message_no", "topic", "record_key", "payload")
+
+
+def feed_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the captures to a topic of 16 partitions, and tell where each message lies."""
+    message = ["capture_id", "message_no", "payload", "record_ts"]
+    return _published_feed(spark, data_dir).select(*message, "partition_id", "record_offset")
 
 
 def feed_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +48,7 @@ def feed_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the captures through a record topic to a document index."""
     work = new_work_folder(spark, "feed-to-index")
-    topic, index = change_topic(spark, f"{work}/topic"), document_index(spark, f"{work}/index")
+    topic, index = change_topic(spark, f"{work}/topic"), DocumentIndex(spark, f"{work}/index")
     rejects = rejects_folder(spark, f"{work}/rejects")
     captures = stream_table(spark, data_dir, "feed_captures")
     wait_for(start_feed_to_index(captures, topic, index, rejects, Run(f"{work}/progress")))

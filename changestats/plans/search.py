@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changestats.operators import search, sketches
 from changestats.sources.bulk_files import read_bulk_files, write_bulk_files
-from changestats.sources.tables import read_table
+from changestats.sources.tables import read_table, stream_table
 from changestats.storage import new_work_folder, save_table
+from changestats.streaming.dedupe import alerts_topic, start_search_alerts
+from changestats.streaming.runs import Run
 
 
 def term_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +24,15 @@ def document_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_documents(searches, read_table(spark, data_dir, "indexed_documents"))
 
 
+def search_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the change stream for all saved searches, and alert each once for every change that matches."""
+    work = new_work_folder(spark, "search-alerts")
+    alerts, searches = alerts_topic(spark, f"{work}/alerts"), read_table(spark, data_dir, "saved_searches")
+    records = stream_table(spark, data_dir, "change_records")
+    start_search_alerts(records, searches, alerts, Run(f"{work}/progress")).awaitTermination()
+    return alerts.read().select(*alerts.schema.names)
+
+
 def index_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten most frequent websites, change types, editors and log types in the index."""
     return search.index_facets(read_table(spark, data_dir, "indexed_documents"))

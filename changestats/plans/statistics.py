@@ -21,8 +21,15 @@ from changestats.operators.statistics import (
 )
 from changestats.sources.tables import read_table, stream_table
 from changestats.storage import new_work_folder
-from changestats.streaming.runs import Run
-from changestats.streaming.statistics import read_statistics, start_running_counts, start_statistics, stat_topics
+from changestats.streaming.runs import Run, catch_up, stop_cleanly
+from changestats.streaming.statistics import (
+    read_statistics,
+    received_updates,
+    start_running_counts,
+    start_statistics,
+    start_subscriber,
+    stat_topics,
+)
 from changestats.streaming.window_counts import counts_table, start_grace_counts, start_hopping_counts
 
 
@@ -57,6 +64,21 @@ def event_timeseries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.withColumn("fields", fields).select("fields.*", "key_hex")
 
 
+def live_stats_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the statistics and a subscriber side by side, and list every update that it received, with its delay."""
+    work = new_work_folder(spark, "live-updates")
+    topics, inbox = stat_topics(spark, f"{work}/topics"), received_updates(spark, f"{work}/inbox")
+    run = Run(f"{work}/progress", interval="100 milliseconds")
+    running = [start_subscriber(topics, inbox, run.stage("subscriber"))]
+    try:
+        records = stream_table(spark, data_dir, "change_records")
+        running.insert(0, start_statistics(records, topics, run.stage("statistics"), every_update=True))
+        catch_up(running)
+    finally:
+        stop_cleanly(running)
+    return inbox.read().select(*inbox.schema.names)
+
+
 def hopping_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep five-minute counts per label that are refreshed every minute."""
     work = new_work_folder(spark, "hopping-counts")

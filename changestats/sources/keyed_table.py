@@ -1,14 +1,14 @@
 """Upserts and deletions on plain Parquet, which has no ``MERGE INTO``.
 
 A write stores only its own rows, so its cost does not grow with the table. Readers keep the last
-version of each key, and compaction stores that result so that they need not.
+version of each key. Now and then a write also merges the latest segments, so readers open only a few.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changestats.operators.records import last_per_key
@@ -16,32 +16,20 @@ from changestats.sources.segments import SEGMENT, SegmentFolder
 from changestats.storage import as_lookup
 
 DELETED = "is_deleted"
-# A table that compacts itself does so when readers would have to merge more segments than this.
-MAX_SEGMENTS = 32
 
 
 class KeyedTable:
     """A table with one row per value of ``keys``.
 
     The version with the greatest ``order`` columns wins, whenever it was written. Among equals, and
-    always where there is no ``order``, the later write wins. ``compacts_itself`` suits a table that its
-    writer reads back for every batch.
+    always where there is no ``order``, the later write wins.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        order: Sequence[str] = (),
-        compacts_itself: bool = False,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str] = ()):
         self.folder = SegmentFolder(spark, path, f"{schema}, {DELETED} boolean")
         self.columns = [name for name in self.folder.schema.names if name != DELETED]
         self.keys = list(keys)
         self.order = list(order)
-        self.compacts_itself = compacts_itself
 
     def create(self) -> None:
         """Create the table if it is absent. An existing one keeps its rows."""
@@ -49,7 +37,7 @@ class KeyedTable:
 
     def is_new(self) -> bool:
         """Whether nothing was written yet."""
-        return self.folder.newest() is None
+        return self.folder.is_new()
 
     def upsert(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Replace whole rows by key. A row whose optional ``is_deleted`` is true deletes its key.
@@ -77,29 +65,28 @@ class KeyedTable:
         )
         self._append(changes.select("_row.*", DELETED), write_id)
 
-    def read(self, among: DataFrame | None = None, before: str | None = None) -> DataFrame:
+    def read(self, among: DataFrame | None = None, where: Column | None = None, before: str | None = None) -> DataFrame:
         """The current rows, or those from just before the write ``before``.
 
-        ``among`` holds some of the key columns. Only matching keys are shuffled and returned.
+        ``among`` holds some of the key columns. Only matching keys are shuffled and returned. ``where`` goes
+        to the scan, so if it holds for one version of a key, it must hold for all later ones.
         """
-        return self._last_versions(among, before).where(~F.col(DELETED)).select(*self.columns)
+        paths = self.folder.live_paths(before)
+        versions = self.folder.read_paths(paths).where(F.lit(True) if where is None else where)
+        if paths and among is not None:
+            versions = versions.join(as_lookup(among.distinct()), among.columns, "left_semi")
+        return (self._last(versions) if len(paths) > 1 else versions).where(~F.col(DELETED)).select(*self.columns)
 
     def compact(self, target: KeyedTable | None = None) -> None:
         """Store one version of each key as the whole content of ``target``, by default this table."""
-        versions = self._last_versions()
-        if not self.order:
-            # With an order a deletion must stay, to outrank older versions that are delivered again.
-            versions = versions.where(~F.col(DELETED))
-        (target or self).folder.replace(versions)
+        versions = self._last(self.folder.read())
+        # With an order a deletion must stay, to outrank older versions that are delivered again.
+        (target or self).folder.replace(versions if self.order else versions.where(~F.col(DELETED)))
 
     def _append(self, versions: DataFrame, write_id: str | None) -> None:
         self.folder.append(versions, write_id)
-        if self.compacts_itself and len(self.folder.live_segments()) > MAX_SEGMENTS:
-            self.compact()
+        if latest := self.folder.due_for_merging():
+            self.folder.replace(self._last(self.folder.read_paths(latest)), latest=len(latest))
 
-    def _last_versions(self, among: DataFrame | None = None, before: str | None = None) -> DataFrame:
-        segments = self.folder.live_segments(before)
-        versions = self.folder.read_paths([segment.path for segment in segments])
-        if segments and among is not None:
-            versions = versions.join(as_lookup(among.distinct()), among.columns, "left_semi")
-        return last_per_key(versions, self.keys, [*self.order, SEGMENT]) if len(segments) > 1 else versions
+    def _last(self, versions: DataFrame) -> DataFrame:
+        return last_per_key(versions, self.keys, [*self.order, SEGMENT])

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changestats.operators.ordered import Ordered, row_number
+from changestats.operators.ordered import Ordered, previous, row_number
 from changestats.operators.records import PARTITION, end_offsets
-from changestats.sources.segments import SegmentFolder
-from changestats.storage import as_lookup
+from changestats.sources.segments import SEGMENT, SegmentFolder
+from changestats.storage import as_lookup, temporary_tables
 
 DEFAULT_PARTITIONS = 16
 
@@ -21,28 +21,41 @@ class PartitionedLog:
     Keep ``partitions`` the same for the life of a log: with another number, keys move.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, record_schema: str, partitions: int = DEFAULT_PARTITIONS
-    ):
+    def __init__(self, spark: SparkSession, path: str, record_schema: str, partitions: int = DEFAULT_PARTITIONS):
         if partitions < 1:
             raise ValueError("a topic needs at least one partition")
         schema = f"topic string, partition_id bigint, record_offset bigint, {record_schema}"
         self.folder = SegmentFolder(spark, path, schema, PARTITION)
         self.partitions = partitions
-
-    def append(self, rows: DataFrame, route_by: Column, order: Sequence[str], write_id: str | None = None) -> None:
-        """Add each row to the end of a partition of its ``topic``, in the given ``order``.
-
-        Rows that are equal in ``route_by`` share a partition, in this run and in every other.
-        """
-        routed = rows.withColumn("partition_id", F.pmod(F.xxhash64(route_by), F.lit(self.partitions)))
-        numbered = Ordered.evenly(routed, PARTITION, order).scan(place=row_number()).rows()
-        placed = numbered.withColumn("record_offset", F.col("place") - 1)
-        if self.folder.newest():
-            placed = placed.join(as_lookup(end_offsets(self.read())), PARTITION, "left").withColumn(
-                "record_offset", F.col("record_offset") + F.zeroifnull("end_offset")
-            )
+        self._ends = SegmentFolder(spark, f"{path}/_ends", "topic string, partition_id bigint, end_offset bigint")
+
+    def partition_for(self, key: Column) -> Column:
+        """The ``partition_id`` that rows with this key share, in this run and in every other."""
+        return F.pmod(F.xxhash64(key), F.lit(self.partitions))
+
+    def append(self, rows: DataFrame, order: Sequence[str], write_id: str | None = None) -> None:
+        """Add each row to the end of its ``topic`` and ``partition_id``. Rows that tie in ``order`` are one record."""
+        place = F.struct(*order)
+        with temporary_tables():
+            # Copies are neighbours in the one shuffle that numbering needs anyway.
+            linked = Ordered.evenly(rows, PARTITION, order).scan(before=previous(place))
+            numbered = linked.where(~place.eqNullSafe(F.col("before"))).scan(record_no=row_number()).rows()
+            self.append_numbered(numbered, write_id)
+
+    def append_numbered(self, rows: DataFrame, write_id: str | None = None) -> None:
+        """Like :meth:`append`, for rows whose ``record_no`` already counts from 1 within each partition."""
+        offset = F.col("record_no") - 1
+        if not self.folder.is_new():
+            rows, offset = rows.join(as_lookup(self.ends()), PARTITION, "left"), offset + F.zeroifnull("end_offset")
+        placed = rows.withColumn("record_offset", offset)
         self.folder.append(placed.sortWithinPartitions(*PARTITION, "record_offset"), write_id)
 
     def read(self) -> DataFrame:
         return self.folder.read().select(*self.folder.schema.names)
+
+    def ends(self) -> DataFrame:
+        """Each partition's ``end_offset``. Only the writes since the last call are read."""
+        for write_id in self.folder.writes_missing_from(self._ends):
+            both = self._ends.read().drop(SEGMENT).unionByName(end_offsets(self.folder.read_written(write_id)))
+            self._ends.replace(both.groupBy(*PARTITION).agg(F.max("end_offset").alias("end_offset")), write_id)
+        return self._ends.read().drop(SEGMENT)

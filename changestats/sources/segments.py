@@ -1,17 +1,19 @@
-"""A Parquet folder that grows by whole segments, each written at most once.
+"""Folders that grow by whole, numbered segments, each written at most once.
 
 A write may have an id. Repeating such a write, as Spark does when it replays a micro-batch, finds the
 segment in place and does nothing. A segment is written under a hidden name and then renamed, so
-readers see all of it or none; like a streaming checkpoint, this needs atomic renames. Nothing is ever
-overwritten or removed. A folder has one writer at a time.
+readers see all of it or none; like a streaming checkpoint, this needs atomic renames. Each segment
+names the ones that make up the content with it, so no operation lists the folder, however old it is.
+No segment is ever overwritten or removed. A folder has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -21,71 +23,148 @@ from changestats.sources.tables import no_rows, stream_parquet
 
 # The column that tells which segment a row is from. Later segments have greater values.
 SEGMENT = "segment"
+# Tables merge their latest segments when readers would have to open more than this many.
+MAX_SEGMENTS = 12
+
+_DESCRIPTION = "_segment.json"
 
 
 @dataclass(frozen=True)
 class Segment:
-    path: str
-    number: int
-    write_id: str
-    replaces_earlier: bool
+    """The default stands for a folder to which nothing was written yet."""
 
+    number: int = -1
+    write_id: str = ""
+    # The ranges [first, end) of the segments that make up the content as of this one.
+    live: list[list[int]] = field(default_factory=list)
+    # A few values that the writer hands on from segment to segment.
+    notes: dict = field(default_factory=dict)
 
-class SegmentFolder:
-    """An append-only table or topic; see the module's description."""
+    def live_numbers(self) -> list[int]:
+        return [number for first, end in self.live for number in range(first, end)]
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+
+class Segments:
+    """The segments in one folder, whatever they hold."""
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partition_by = list(partition_by)
-        self.schema = StructType.fromDDL(schema)
-        in_files = [field for field in self.schema if field.name not in self.partition_by]
-        in_path = [StructField(SEGMENT, StringType()), *(self.schema[name] for name in self.partition_by)]
-        self._stored_schema = StructType(in_files + in_path)
+        self._last_seen = -1
 
     def create(self) -> None:
         """Create the folder if it is absent. An existing one is left as it is."""
         storage.make_folder(self.spark, self.path)
 
-    def segments(self) -> list[Segment]:
-        """All segments, oldest first."""
-        return list(self._newest_first())[::-1]
+    def is_new(self) -> bool:
+        return not storage.exists(self.spark, self.path_of(0))
+
+    def path_of(self, number: int) -> str:
+        return f"{self.path}/{SEGMENT}={number:010d}"
+
+    def newest(self, before: str | None = None) -> Segment:
+        """The last segment, or the last before the write ``before`` if that is there."""
+        if before and (limit := self.find(before)):
+            return self._described(limit.number - 1)
+        # Numbers have no holes, so strides that double and then halve find the end.
+        stride = 1
+        while stride:
+            if storage.exists(self.spark, self.path_of(self._last_seen + stride)):
+                self._last_seen, stride = self._last_seen + stride, stride * 2
+            else:
+                stride //= 2
+        return self._described(self._last_seen)
+
+    def find(self, write_id: str) -> Segment | None:
+        """The segment of a write. Each attempt at it has left the number that it hoped for."""
+        attempts = map(int, storage.names(self.spark, f"{self.path}/_writes/{write_id}"))
+        taken = (self._described(number) for number in attempts if storage.exists(self.spark, self.path_of(number)))
+        return next((segment for segment in taken if segment.write_id == write_id), None)
+
+    def live_paths(self, before: str | None = None) -> list[str]:
+        """The segments that make up the content now, or that did just before the write ``before``."""
+        return [self.path_of(number) for number in self.newest(before).live_numbers()]
+
+    def writes_missing_from(self, follower: Segments) -> list[str]:
+        """The ids, oldest first, of the writes that a folder which repeats them in order has yet to make."""
+        reached = -1 if follower.is_new() else self.find(follower.newest().write_id).number
+        return [self._described(number).write_id for number in range(reached + 1, self.newest().number + 1)]
+
+    def due_for_merging(self) -> list[str]:
+        """The latest live segments, if there are too many: as far back as the next one is not much larger.
+
+        So a row is rewritten a number of times that grows only with the logarithm of the table's size.
+        """
+        paths = self.live_paths()
+        if len(paths) <= MAX_SEGMENTS:
+            return []
+        sizes, count = [storage.size_in_bytes(self.spark, path) for path in paths], 2
+        while count < len(paths) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
+            count += 1
+        return paths[-count:]
+
+    def add(
+        self, write: Callable[[str], None], write_id: str | None = None, replacing: int | None = 0, **notes
+    ) -> None:
+        """Let ``write`` fill a new segment, unless the write ``write_id`` is already there.
+
+        It takes the place of the last ``replacing`` live segments, or of all if that is None.
+        """
+        write_id = write_id or uuid.uuid4().hex
+        if not re.fullmatch(r"[\w-]+", write_id):
+            raise ValueError(f"a write id has only letters, digits, '_' and '-': {write_id!r}")
+        if self.find(write_id):
+            return
+        last = self.newest()
+        segment = Segment(last.number + 1, write_id, _live_after(last, replacing), last.notes | notes)
+        hidden = f"{self.path}/_writing-{uuid.uuid4().hex}"
+        write(hidden)
+        storage.write_text(self.spark, f"{hidden}/{_DESCRIPTION}", json.dumps(asdict(segment)))
+        storage.make_folder(self.spark, f"{self.path}/_writes/{write_id}/{segment.number}")
+        storage.rename(self.spark, hidden, self.path_of(segment.number))
 
-    def newest(self, write_id: str = "*") -> Segment | None:
-        """The last segment, or that of a given write; none if there is none."""
-        return next(self._newest_first(write_id), None)
+    def _described(self, number: int) -> Segment:
+        if number < 0:
+            return Segment()
+        return Segment(**json.loads(storage.read_text(self.spark, f"{self.path_of(number)}/{_DESCRIPTION}")))
 
-    def live_segments(self, before: str | None = None) -> list[Segment]:
-        """The segments that make up the content now, or that did just before the write ``before``."""
-        limit = self.newest(before) if before else None
-        live = []
-        for segment in self._newest_first():
-            if limit is None or segment.number < limit.number:
-                live.append(segment)
-                if segment.replaces_earlier:
-                    break
-        return live[::-1]
-
-    def writes_missing_from(self, other: SegmentFolder) -> list[str]:
-        """The ids, oldest first, of this folder's writes that have no counterpart in ``other``."""
-        present = {segment.write_id for segment in other.segments()}
-        return [segment.write_id for segment in self.segments() if segment.write_id not in present]
+
+def _live_after(last: Segment, replacing: int | None) -> list[list[int]]:
+    number = last.number + 1
+    if replacing == 0 and last.live:
+        return [*last.live[:-1], [last.live[-1][0], number + 1]]
+    kept = last.live_numbers()[:-replacing] if replacing else []
+    return [[each, each + 1] for each in (*kept, number)]
+
+
+class SegmentFolder(Segments):
+    """An append-only table or topic, whose segments are Parquet folders."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+        super().__init__(spark, path)
+        self.partition_by = list(partition_by)
+        self.schema = StructType.fromDDL(schema)
+        in_files = [field for field in self.schema if field.name not in self.partition_by]
+        in_path = [StructField(SEGMENT, StringType()), *(self.schema[name] for name in self.partition_by)]
+        self._stored_schema = StructType(in_files + in_path)
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Add ``rows`` unless the write ``write_id`` is already there."""
-        self._write(rows, write_id or uuid.uuid4().hex, "added")
+        self.replace(rows, write_id, latest=0)
 
-    def replace(self, rows: DataFrame, write_id: str | None = None) -> None:
-        """Make ``rows`` the whole content unless the write ``write_id`` is already there."""
-        self._write(rows, write_id or uuid.uuid4().hex, "whole")
+    def replace(self, rows: DataFrame, write_id: str | None = None, latest: int | None = None, **notes) -> None:
+        """Put ``rows`` in place of the whole content, or of the ``latest`` live segments; see :meth:`add`."""
+        writer = rows.select(*self.schema.names).write.partitionBy(self.partition_by).option("compression", "snappy")
+        self.add(writer.parquet, write_id, latest, **notes)
 
     def read(self, before: str | None = None) -> DataFrame:
-        """The content, with the extra column ``segment``; see :meth:`live_segments`."""
-        return self.read_paths([segment.path for segment in self.live_segments(before)])
+        """The content, with the extra column ``segment``; see :meth:`live_paths`."""
+        return self.read_paths(self.live_paths(before))
 
     def read_written(self, write_id: str) -> DataFrame:
         """The rows of one write."""
-        return self.read_paths([segment.path for segment in self._newest_first(write_id)])
+        segment = self.find(write_id)
+        return self.read_paths([self.path_of(segment.number)] if segment else [])
 
     def read_paths(self, paths: Sequence[str]) -> DataFrame:
         """The rows of some segments, or of partition folders within them."""
@@ -98,38 +177,29 @@ class SegmentFolder:
         self.create()
         return stream_parquet(self.spark, self.path, self._stored_schema.toDDL(), max_files)
 
-    def _newest_first(self, write_id: str = "*") -> Iterator[Segment]:
-        for name in storage.names_descending(self.spark, self.path, f"{SEGMENT}=*.*.{write_id}"):
-            number, kind, found_id = name.removeprefix(f"{SEGMENT}=").split(".")
-            yield Segment(f"{self.path}/{name}", int(number), found_id, replaces_earlier=kind == "whole")
-
-    def _write(self, rows: DataFrame, write_id: str, kind: str) -> None:
-        if not re.fullmatch(r"[\w-]+", write_id):
-            raise ValueError(f"a write id has only letters, digits, '_' and '-': {write_id!r}")
-        if self.newest(write_id):
-            return
-        last = self.newest()
-        number = last.number + 1 if last else 0
-        hidden = f"{self.path}/_writing-{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).write.parquet(hidden, partitionBy=self.partition_by, compression="snappy")
-        storage.rename(self.spark, hidden, f"{self.path}/{SEGMENT}={number:010d}.{kind}.{write_id}")
-
 
 class DatedTable:
     """A table laid out by date, in which a write replaces the dates it covers and leaves the others."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str):
         self.folder = SegmentFolder(spark, path, schema, [date_column])
-        self._date_folders = f"{date_column}=*"
+        self._prefix = f"{date_column}="
 
     def replace_dates(self, rows: DataFrame) -> None:
         self.folder.append(rows)
 
+    def dates(self) -> list[str]:
+        """The stored dates, as text."""
+        return sorted(self._latest_paths())
+
     def read(self) -> DataFrame:
         """Each date as its latest write left it. Replaced files are not opened."""
-        latest = {
-            name: f"{segment.path}/{name}"
-            for segment in self.folder.segments()
-            for name in storage.names_descending(self.folder.spark, segment.path, self._date_folders)
+        return self.folder.read_paths(list(self._latest_paths().values())).select(*self.folder.schema.names)
+
+    def _latest_paths(self) -> dict[str, str]:
+        return {
+            name.removeprefix(self._prefix): f"{path}/{name}"
+            for path in self.folder.live_paths()
+            for name in storage.names(self.folder.spark, path)
+            if name.startswith(self._prefix)
         }
-        return self.folder.read_paths(list(latest.values())).select(*self.folder.schema.names)

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changestats import storage
+from changestats.operators.records import ARRIVAL
 from changestats.session import configure
 from changestats.sources.schemas import TABLES
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return configure(spark).read.schema(schema).parquet(path)
+    """Exactly the columns of ``schema``, whatever others the names of subfolders would add."""
+    return configure(spark).read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -28,7 +30,17 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int |
     if storage.is_file(spark, path):
         # A file stream takes a folder or a pattern, so name the file with a pattern that fits it alone.
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
+    return reader.parquet(path).select(*StructType.fromDDL(schema).names)
+
+
+def files_follow_arrival(records: DataFrame) -> bool:
+    """Whether a stream that takes the files of ``records`` oldest first gets them in arrival order."""
+    files = records.groupBy("_metadata.file_path", "_metadata.file_modification_time").agg(
+        F.min(F.struct(*ARRIVAL)).alias("first"), F.max(F.struct(*ARRIVAL)).alias("last")
+    )
+    # Files of the same age may be taken in any order, so assume the worst.
+    taken = Window.partitionBy(F.lit(0)).orderBy("file_modification_time", F.desc("first"))
+    return files.withColumn("reached", F.lag("last").over(taken)).where("first < reached").isEmpty()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

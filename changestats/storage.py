@@ -5,14 +5,17 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -35,24 +38,37 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
-def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
-    """The names in a folder that fit a glob pattern, greatest first; none if the folder is absent.
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a small folder; none if it is absent."""
+    file_system, location = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)] if exists(spark, folder) else []
 
-    Each name is a call into the JVM, so take no more than are needed.
-    """
-    file_system, location = _locate(spark, f"{folder}/{pattern}")
-    for entry in reversed(file_system.globStatus(location) or []):
-        yield entry.getPath().getName()
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not taken yet."""
     file_system, source_location = _locate(spark, source)
     _, target_location = _locate(spark, target)
-    if file_system.exists(target_location) or not file_system.rename(source_location, target_location):
+    if file_system.exists(target_location):
+        raise FileExistsError(target)
+    if not file_system.rename(source_location, target_location):
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small metadata file that is not there yet."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small metadata file."""
     file_system, location = _locate(spark, path)
@@ -83,12 +99,20 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for a block that uses them several times. Lost parts are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def temporary_tables() -> Iterator[None]:
+    """Release the tables that :func:`written` and :func:`cached` make within the block when it ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
+def cached(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` and keep them on the executors. Lost parts are recomputed. Not for payloads."""
+    rows = rows.persist()
+    if cleanup := _cleanup.get():
+        cleanup.callback(rows.unpersist)
+    rows.count()
+    return rows
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -106,11 +130,21 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpointed`, but as a Parquet table, so that later joins know its true size.
+    """Like :func:`checkpointed`, but as a Parquet table, so that readers skip columns and joins know its size.
 
     Loops need this: a checkpoint keeps its plan's size estimate, which squares with every self-join.
     """
-    return save_table(rows, new_work_folder(rows.sparkSession, "step"))
+    path = new_work_folder(rows.sparkSession, "step")
+    table = save_table(rows, path)
+    if cleanup := _cleanup.get():
+        file_system, location = _locate(rows.sparkSession, path)
+        cleanup.callback(lambda: file_system.delete(location, True))
+    return table
+
+
+def least_time(rows: DataFrame, column: str) -> Column:
+    """The least value of a timestamp column as a constant, which scans can compare with their files' statistics."""
+    return F.timestamp_micros(F.lit(rows.select(F.unix_micros(F.min(column))).first()[0]).cast("bigint"))
 
 
 def fits_in_broadcast(rows: DataFrame) -> bool:

@@ -2,12 +2,11 @@
 
 Spark's session windows and timers need a watermark, which drops late records and holds back open
 results. These jobs reduce each batch to a small summary and merge that into a table instead.
+A batch reads back only the rows that are as recent as its own, and scans skip the others by their time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +19,7 @@ from changestats.operators.fields import key_by_website
 from changestats.operators.spans import merge_spans, partial_spans
 from changestats.sources.keyed_table import KeyedTable
 from changestats.sources.segments import SegmentFolder
-from changestats.storage import as_lookup
+from changestats.storage import least_time, written
 from changestats.streaming.runs import Run, start_batches
 
 _SPAN = "span_start timestamp, span_end timestamp"
@@ -29,13 +28,13 @@ _SPAN = "span_start timestamp, span_end timestamp"
 def sessions_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each editor's working sessions, from their first to their last record."""
     schema = f"user_name string, {_SPAN}, event_count bigint, bot_count bigint"
-    return KeyedTable(spark, path, schema, ["user_name", "span_start"], compacts_itself=True)
+    return KeyedTable(spark, path, schema, ["user_name", "span_start"])
 
 
 def silence_alerts(spark: SparkSession, path: str) -> KeyedTable:
     """Each silence of a website. It is open while ``resumed_at`` is null."""
     schema = "website string, last_seen timestamp, resumed_at timestamp"
-    return KeyedTable(spark, path, schema, ["website", "last_seen"], compacts_itself=True)
+    return KeyedTable(spark, path, schema, ["website", "last_seen"])
 
 
 def burst_alerts(spark: SparkSession, path: str) -> KeyedTable:
@@ -53,7 +52,9 @@ def start_editor_sessions(
 
     def update(batch: DataFrame, write_id: str) -> None:
         added = partial_spans(batch, "user_name", gap_seconds, *counts)
-        _add_spans(sessions, added, gap_seconds, write_id, summed=["event_count", "bot_count"])
+        known = _spans_in_reach(sessions, added, gap_seconds, write_id)
+        merged = merge_spans(added.unionByName(known), "user_name", gap_seconds, ["event_count", "bot_count"])
+        sessions.revise(known, merged, write_id)
 
     return start_batches(changes.select("user_name", "is_bot", "record_ts"), update, run)
 
@@ -65,12 +66,22 @@ def start_silence_alerts(
 
     Time is the greatest ``record_ts`` seen. A late record can shorten, split or cancel an alert.
     """
-    path, schema = f"{run.progress}/activity", f"website string, {_SPAN}"
-    activity = KeyedTable(records.sparkSession, path, schema, ["website", "span_start"], compacts_itself=True)
+    spark, schema = records.sparkSession, f"website string, {_SPAN}, last_seen timestamp"
+    # Each span of activity with the end of the one before it, and each website's last record.
+    activity = KeyedTable(spark, f"{run.progress}/activity", schema, ["website", "span_start"])
+    latest = SegmentFolder(spark, f"{run.progress}/latest", "website string, last_seen timestamp")
 
     def update(batch: DataFrame, write_id: str) -> None:
-        _add_spans(activity, partial_spans(batch, "website", gap_seconds), gap_seconds, write_id)
-        alerts.revise(alerts.read(before=write_id), _silences(activity.read(), gap_seconds), write_id)
+        added, ends = partial_spans(batch, "website", gap_seconds), latest.read(before=write_id)
+        known = _spans_in_reach(activity, added, gap_seconds, write_id)
+        merged = merge_spans(added.unionByName(known.drop("last_seen")), "website", gap_seconds)
+        merged = written(_with_last_seen(merged, known, ends))
+        activity.revise(known, merged, write_id)
+
+        seen = ends.unionByName(added.withColumnRenamed("span_end", "last_seen"), allowMissingColumns=True)
+        latest.replace(seen.groupBy("website").agg(F.max("last_seen").alias("last_seen")), write_id)
+        after = _silences(merged, latest.read_written(write_id), gap_seconds)
+        alerts.revise(_silences(known, ends, gap_seconds), after, write_id)
 
     return start_batches(key_by_website(records).select("website", "record_ts"), update, run)
 
@@ -78,7 +89,7 @@ def start_silence_alerts(
 def start_burst_alerts(records: DataFrame, alerts: KeyedTable, run: Run, min_changes: int = 5) -> StreamingQuery:
     """Alert on editors who make ``min_changes`` different changes in a minute while flagged as human."""
     schema = "user_name string, window_start timestamp, doc_id string"
-    seen = SegmentFolder(records.sparkSession, f"{run.progress}/seen", schema)
+    seen = KeyedTable(records.sparkSession, f"{run.progress}/seen", schema, [*alerts.keys, "doc_id"])
     changes = (
         identified(records, user_name=string_at("user"), is_bot=boolean_at("bot"))
         .where(F.col("user_name").isNotNull() & ~F.col("is_bot"))
@@ -86,33 +97,36 @@ def start_burst_alerts(records: DataFrame, alerts: KeyedTable, run: Run, min_cha
     )
 
     def update(batch: DataFrame, write_id: str) -> None:
-        seen.append(batch.distinct(), write_id)
-        touched = seen.read_written(write_id)
-        if seen.newest().number > 0:
-            minutes = as_lookup(touched.select(*alerts.keys).distinct())
-            # The time bound lets the scan skip the files that hold only older minutes.
-            recent = seen.read().where(F.col("window_start") >= touched.select(F.min("window_start")).scalar())
-            touched = recent.join(minutes, alerts.keys, "left_semi").select(*batch.columns).distinct()
-        counts = touched.groupBy(*alerts.keys).agg(F.count("*").alias("change_count"))
+        is_recent = F.col("window_start") >= least_time(batch, "window_start")
+        earlier = seen.read(among=batch.select(*alerts.keys), where=is_recent, before=write_id)
+        seen.upsert(batch.distinct(), write_id)
+        counts = batch.unionByName(earlier).distinct().groupBy(*alerts.keys).agg(F.count("*").alias("change_count"))
         alerts.upsert(counts.where(F.col("change_count") >= min_changes), write_id)
 
-    return start_batches(changes, update, run, cache=False)
+    return start_batches(changes, update, run)
 
 
-def _add_spans(
-    table: KeyedTable, added: DataFrame, gap_seconds: int, write_id: str, summed: Sequence[str] = ()
-) -> None:
-    key = table.keys[0]
-    known = table.read(among=added.select(key), before=write_id)
-    table.revise(known, merge_spans(added.unionByName(known), key, gap_seconds, summed), write_id)
+def _spans_in_reach(table: KeyedTable, added: DataFrame, gap_seconds: int, write_id: str) -> DataFrame:
+    """The stored spans of the batch's keys that it could join, and all later ones. A span's end never falls."""
+    in_reach = F.col("span_end") >= plus_seconds(least_time(added, "span_start"), -gap_seconds)
+    return table.read(among=added.select(table.keys[0]), where=in_reach, before=write_id)
 
 
-def _silences(activity: DataFrame, gap_seconds: int) -> DataFrame:
-    # Unreadable records belong to no website, but they do tell the time.
-    now = activity.select(F.max("span_end")).scalar()
-    next_start = F.lead("span_start").over(Window.partitionBy("website").orderBy("span_start"))
+def _with_last_seen(spans: DataFrame, known: DataFrame, ends: DataFrame) -> DataFrame:
+    """Add the end of the span before. For a website's first, that is what preceded its first known span, or all."""
+    first_known = F.struct(F.col("span_start").isNull(), "span_start")
+    before = known.unionByName(ends, allowMissingColumns=True).groupBy("website")
     return (
-        activity.where(F.col("website") != PARSE_ERROR)
-        .select("website", F.col("span_end").alias("last_seen"), next_start.alias("resumed_at"))
-        .where(F.coalesce("resumed_at", now) > plus_seconds("last_seen", gap_seconds))
+        spans.join(before.agg(F.min_by("last_seen", first_known).alias("before")), "website", "left")
+        .withColumn("last_seen", F.lag("span_end").over(Window.partitionBy("website").orderBy("span_start")))
+        .withColumn("last_seen", F.coalesce("last_seen", "before"))
     )
+
+
+def _silences(spans: DataFrame, ends: DataFrame, gap_seconds: int) -> DataFrame:
+    """The silences that ``spans`` closed, and those that are open after each website's last record."""
+    # Unreadable records belong to no website, but they do tell the time.
+    now = ends.select(F.max("last_seen")).scalar()
+    closed = spans.dropna(subset="last_seen").select("website", "last_seen", F.col("span_start").alias("resumed_at"))
+    still_open = ends.where(now > plus_seconds("last_seen", gap_seconds)).select("website", "last_seen")
+    return closed.unionByName(still_open, allowMissingColumns=True).where(F.col("website") != PARSE_ERROR)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changestats.operators.records import ARRIVAL, PARTITION, POSITION, end_offsets, project_records, read_from_offsets
 from changestats.sources.segments import SegmentFolder
+from changestats.storage import least_time
 from changestats.streaming.runs import Run, start_batches
 
 DELIVERED = (
@@ -27,6 +28,14 @@ def skip_backlog(stream: DataFrame, backlog: DataFrame, progress: str) -> DataFr
     return read_from_offsets(stream, start.read())
 
 
+def since_subscription(stream: DataFrame, subscribed_at: Column, progress: str) -> DataFrame:
+    """Start a stream with what arrived at or after ``subscribed_at``, as that was when the job was first started."""
+    start = SegmentFolder(stream.sparkSession, f"{progress}/subscription", "subscribed_at timestamp")
+    one_row = stream.sparkSession.range(1, numPartitions=1)
+    start.append(one_row.select(subscribed_at.alias("subscribed_at")), write_id="first-start")
+    return stream.where(F.col("arrived_at") >= least_time(start.read(), "subscribed_at"))
+
+
 class Consumer:
     """One consumer group. Its ``records``, ``positions`` and progress lie in ``<folder>/<group>``."""
 
@@ -44,12 +53,12 @@ class Consumer:
         if topics is not None:
             raw_records = raw_records.where(F.col("topic").isin(*topics))
         decoded = project_records(raw_records).select(*ARRIVAL, "key_text", "value_text")
-        return start_batches(decoded, self._deliver, Run(self.progress, interval))
+        return start_batches(decoded, self._deliver, Run(self.progress, interval), hold=None)
 
     def _deliver(self, batch: DataFrame, write_id: str) -> None:
         saved = self.positions.read(before=write_id).select(*PARTITION, "next_offset")
         self.records.append(self._not_yet_delivered(batch, saved, write_id), write_id)
-        reached = end_offsets(batch).withColumnRenamed("end_offset", "next_offset")
+        reached = end_offsets(self.records.read_written(write_id)).withColumnRenamed("end_offset", "next_offset")
         advanced = saved.unionByName(reached).groupBy(*PARTITION).agg(F.max("next_offset").alias("next_offset"))
         self.positions.replace(advanced, write_id)
 
@@ -58,7 +67,9 @@ class Consumer:
 
         Only then is the output consulted, and only for the span of arrival times in question.
         """
-        behind = batch.join(saved, PARTITION).where(F.col("record_offset") < F.col("next_offset"))
+        if self.positions.is_new():
+            return batch.distinct()
+        behind = batch.select(*ARRIVAL).join(saved, PARTITION).where(F.col("record_offset") < F.col("next_offset"))
         first, last = behind.select(F.unix_micros(F.min("arrived_at")), F.unix_micros(F.max("arrived_at"))).first()
         if first is None:
             return batch.distinct()

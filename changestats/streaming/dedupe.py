@@ -1,18 +1,21 @@
-"""Passing each change on once."""
+"""Passing on only the first of several records: of each change, or of each change's matches with a search."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changestats.operators.documents import identified
 from changestats.operators.fields import check_ids, split_rejects
 from changestats.operators.records import ARRIVAL
+from changestats.operators.search import matching_changes
 from changestats.sources.schemas import IDENTIFIED_RECORDS
 from changestats.sources.segments import SegmentFolder
+from changestats.storage import written
 from changestats.streaming.indexing import keep_rejects
-from changestats.streaming.runs import Run, Topic, start_batches
+from changestats.streaming.runs import OUT_OF_ORDER, Run, Topic, start_batches
 
 
 def clean_topic(spark: SparkSession, path: str) -> SegmentFolder:
@@ -20,25 +23,56 @@ def clean_topic(spark: SparkSession, path: str) -> SegmentFolder:
     return SegmentFolder(spark, path, IDENTIFIED_RECORDS)
 
 
+def alerts_topic(spark: SparkSession, path: str) -> SegmentFolder:
+    """For each search and change, the first record that matched."""
+    record = "topic string, partition_id bigint, record_offset bigint, arrived_at timestamp"
+    return SegmentFolder(spark, path, f"search_id bigint, doc_id string, {record}")
+
+
 def start_dedupe(records: DataFrame, clean: Topic, rejects: SegmentFolder, run: Run) -> StreamingQuery:
     """Publish each id's first record in arrival order and drop all others, however much later they come.
 
-    ``dropDuplicates`` keeps an arbitrary row of a batch and sends all rows of a hot id to one task.
-    Instead, the state store counts each id's deliveries, and the new totals travel in the batch next to
-    the records. An id is new if the batch holds all of its deliveries. State has no payloads, and a
-    batch's cost does not depend on how many ids came before.
+    A record without an id is kept apart, once. The state store names the records to pass on, and the
+    unparsed records travel in the batch beside those names, so state holds no payloads.
     """
-    totals = identified(records).groupBy("doc_id").agg(F.count("*").alias("total"))
-    is_record = F.col("total").isNull()
+    own_position = F.when(F.col("doc_id").isNull(), F.struct(*ARRIVAL))
+    keys = ["doc_id", "reason", "reject"]
+    firsts = _first_arrivals(check_ids(records).withColumn("reject", own_position), keys, run).drop("reject")
+    content = F.struct("record_ts", "record_key", "payload").alias("content")
+
+    def with_content(batch: DataFrame) -> DataFrame:
+        parts = (F.first(name, ignorenulls=True).alias(name) for name in ("doc_id", "reason", "content"))
+        named = batch.groupBy(*ARRIVAL).agg(*parts).dropna(how="all", subset=["doc_id", "reason"])
+        return written(named.select("doc_id", "reason", *ARRIVAL, "content.*"))
 
-    def publish_new(batch: DataFrame, write_id: str) -> None:
+    def publish(batch: DataFrame, write_id: str) -> None:
         accepted, rejected = split_rejects(batch)
         keep_rejects(rejected, rejects, write_id)
-        firsts = accepted.groupBy("doc_id").agg(
-            F.min_by(F.struct(*records.columns), F.when(is_record, F.struct(*ARRIVAL))).alias("record"),
-            (F.count_if(is_record) == F.max("total")).alias("is_new"),
-        )
-        clean.append(firsts.where("is_new").select("doc_id", "record.*"), write_id)
-
-    with_totals = check_ids(records).unionByName(totals, allowMissingColumns=True)
-    return start_batches(with_totals, publish_new, run, output_mode="update")
+        clean.append(accepted, write_id)
+
+    both = records.select(*ARRIVAL, content).unionByName(firsts, allowMissingColumns=True)
+    return start_batches(both, publish, run, output_mode="update", hold=with_content)
+
+
+def start_search_alerts(records: DataFrame, searches: DataFrame, alerts: Topic, run: Run) -> StreamingQuery:
+    """Alert once per search and change, with the first record whose title or comment holds all its terms.
+
+    Searches are read when the job starts, and apply to the records that it reads from then on.
+    """
+    firsts = _first_arrivals(matching_changes(searches, records), ["search_id", "doc_id"], run)
+    return start_batches(firsts, alerts.append, run, output_mode="update")
+
+
+def _first_arrivals(rows: DataFrame, keys: Sequence[str], run: Run) -> DataFrame:
+    """A stream of each key with its first arrival, in the batch that first has the key.
+
+    ``dropDuplicates`` would keep an arbitrary row of a batch and send all rows of a hot key to one task.
+    Batches are told apart by their time, which Spark saves and so repeats in a replay.
+    """
+    seen = rows.withColumn("batch", F.current_timestamp()).groupBy(*keys).agg(
+        F.min(F.struct(*ARRIVAL, "batch")).alias("first"), F.min("batch").alias("since"), F.max("batch").alias("now")
+    )
+    is_new = F.col("since") == F.col("now")
+    if not run.as_received:
+        is_new = F.when(F.col("first.batch") != F.col("since"), F.raise_error(OUT_OF_ORDER)).otherwise(is_new)
+    return seen.where(is_new).select(*keys, "first.*").drop("batch")

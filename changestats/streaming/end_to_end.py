@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from changestats.operators.statistics import Statistic
-from changestats.sources.keyed_table import KeyedTable
+from changestats.sources.document_index import DocumentIndex
 from changestats.sources.segments import SegmentFolder
 from changestats.streaming.indexing import start_indexing
 from changestats.streaming.ingest import start_feed_ingest
@@ -27,7 +27,7 @@ def start_feed_to_statistics(
 
 
 def start_feed_to_index(
-    captures: DataFrame, topic: SegmentFolder, index: KeyedTable, rejects: SegmentFolder, run: Run
+    captures: DataFrame, topic: SegmentFolder, index: DocumentIndex, rejects: SegmentFolder, run: Run
 ) -> list[StreamingQuery]:
     """Index every feed message under its id, which absorbs the messages that reconnects repeat."""
     return _after_ingest(captures, topic, run, lambda records, stage: start_indexing(records, index, rejects, stage))

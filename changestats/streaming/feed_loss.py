@@ -13,22 +13,22 @@ from changestats.operators.documents import identified
 from changestats.operators.feed import CAPTURE_TERMS, ingest_feed, with_logged_at
 from changestats.operators.records import last_per_key
 from changestats.sources.keyed_table import DELETED, KeyedTable
-from changestats.sources.segments import SegmentFolder
-from changestats.storage import as_lookup, checkpointed
+from changestats.storage import least_time, written
 from changestats.streaming.runs import Run, start_batches
 
 _CHANGE = ["capture_id", "doc_id", "captured_at"]
+_LOGGED = ["doc_id", "arrived_at"]
 _CHANGE_SCHEMA = "capture_id bigint, doc_id string, captured_at timestamp"
 
 
 def matches_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each captured change with the time that the log took it; null while it has not."""
-    return KeyedTable(spark, path, f"{_CHANGE_SCHEMA}, logged_at timestamp", _CHANGE, compacts_itself=True)
+    return KeyedTable(spark, path, f"{_CHANGE_SCHEMA}, logged_at timestamp", _CHANGE)
 
 
 def lost_messages(spark: SparkSession, path: str) -> KeyedTable:
     """The payloads to publish again: for each lost change, its last message in the capture."""
-    return KeyedTable(spark, path, f"{_CHANGE_SCHEMA}, payload string", _CHANGE, compacts_itself=True)
+    return KeyedTable(spark, path, f"{_CHANGE_SCHEMA}, payload string", _CHANGE)
 
 
 def start_feed_loss(
@@ -44,48 +44,46 @@ def start_feed_loss(
     Spark's stream-stream join would pair every capture of a recurring id with every record of it, and
     report a loss only once a watermark has passed. Each batch here is an as-of lookup instead.
     """
-    logged = SegmentFolder(records.sparkSession, f"{run.progress}/logged", "doc_id string, arrived_at timestamp")
+    logged = KeyedTable(records.sparkSession, f"{run.progress}/logged", "doc_id string, arrived_at timestamp", _LOGGED)
     messages = identified(ingest_feed(captures)).withColumnsRenamed(CAPTURE_TERMS)
     both = messages.select(*_CHANGE, "message_no", "payload").unionByName(
         identified(records).select("doc_id", "arrived_at"), allowMissingColumns=True
     )
-    return start_batches(both, _Matcher(logged, matches, lost, tolerance_seconds).update, run)
+    return start_batches(both, _Matcher(logged, matches, lost, tolerance_seconds).update, run, hold=written)
 
 
 @dataclass(frozen=True)
 class _Matcher:
-    logged: SegmentFolder
+    logged: KeyedTable
     matches: KeyedTable
     lost: KeyedTable
     tolerance_seconds: int
 
     def update(self, batch: DataFrame, write_id: str) -> None:
         messages = batch.dropna(subset="capture_id")
-        self.logged.append(batch.dropna(subset="arrived_at").select("doc_id", "arrived_at").distinct(), write_id)
+        self.logged.upsert(batch.dropna(subset="arrived_at").select(*_LOGGED).distinct(), write_id)
         self._match(messages.select(*_CHANGE), write_id)
         self._note_losses(messages, write_id)
 
     def _match(self, captured: DataFrame, write_id: str) -> None:
         """Look up the newly captured changes, and again those earlier ones whose id has new records."""
-        arrivals = self.logged.read_written(write_id)
-        affected = self.matches.read(among=arrivals.select("doc_id"), before=write_id)
-        in_reach = affected.where(F.col("captured_at") >= self._reach_start(arrivals, "arrived_at"))
-        changes = checkpointed(captured.unionByName(in_reach.select(*_CHANGE)).distinct())
-        candidates = (
-            self.logged.read()
-            .where(F.col("arrived_at") >= self._reach_start(changes, "captured_at"))
-            .join(as_lookup(changes.select("doc_id").distinct()), "doc_id", "left_semi")
-        )
+        arrivals = self.logged.folder.read_written(write_id)
+        in_reach = F.col("captured_at") >= self._reach_start(arrivals, "arrived_at")
+        affected = self.matches.read(among=arrivals.select("doc_id"), where=in_reach, before=write_id)
+        changes = written(captured.unionByName(affected.select(*_CHANGE)).distinct())
+        in_reach = F.col("arrived_at") >= self._reach_start(changes, "captured_at")
+        candidates = self.logged.read(among=changes.select("doc_id"), where=in_reach)
         self.matches.upsert(with_logged_at(changes, candidates, self.tolerance_seconds), write_id)
 
     def _note_losses(self, messages: DataFrame, write_id: str) -> None:
         matched = self.matches.folder.read_written(write_id)
         unmatched = messages.join(matched.where(F.col("logged_at").isNull()), _CHANGE, "left_semi")
         newly_lost = last_per_key(unmatched, _CHANGE, ["message_no"]).select(*self.lost.columns)
-        turned_up = self.lost.read(among=matched.dropna(subset="logged_at").select(*_CHANGE), before=write_id)
+        is_recent = F.col("captured_at") >= least_time(matched, "captured_at")
+        turned_up = self.lost.read(matched.dropna(subset="logged_at").select(*_CHANGE), is_recent, before=write_id)
         news = newly_lost.withColumn(DELETED, F.lit(False)).unionByName(turned_up.withColumn(DELETED, F.lit(True)))
         self.lost.upsert(news, write_id)
 
     def _reach_start(self, rows: DataFrame, time: str) -> Column:
         """Nothing older can match any of ``rows``, so scans may skip the files that end before it."""
-        return rows.select(plus_seconds(F.min(time), -self.tolerance_seconds)).scalar()
+        return plus_seconds(least_time(rows, time), -self.tolerance_seconds)

@@ -10,19 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changestats.operators.fields import check_ids, split_rejects
 from changestats.operators.records import ARRIVAL, coordinate_id
+from changestats.sources.document_index import DocumentIndex
 from changestats.sources.keyed_table import DELETED, KeyedTable
-from changestats.sources.schemas import IDENTIFIED_RECORDS, RAW_RECORDS, REJECTED_RECORDS
+from changestats.sources.schemas import RAW_RECORDS, REJECTED_RECORDS
 from changestats.sources.segments import SegmentFolder
+from changestats.streaming.commits import Committer
 from changestats.streaming.runs import Run, start_batches
 
 
-def document_index(spark: SparkSession, path: str) -> KeyedTable:
-    """Each ``doc_id`` with the change record that wrote it last."""
-    return KeyedTable(spark, path, IDENTIFIED_RECORDS, ["doc_id"], ARRIVAL)
-
-
 def rejects_folder(spark: SparkSession, path: str) -> SegmentFolder:
     """Records without a usable id, each with its ``reason``."""
     return SegmentFolder(spark, path, REJECTED_RECORDS)
@@ -34,33 +30,41 @@ def latest_values(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def keep_rejects(rejected: DataFrame, rejects: SegmentFolder, write_id: str) -> None:
-    """Store a batch's rejected records once each, if it has any."""
+    """Store a batch's rejected records, if it has any."""
     if not rejected.isEmpty():
-        rejects.append(rejected.distinct(), write_id)
+        rejects.append(rejected, write_id)
 
 
-def start_indexing(records: DataFrame, index: KeyedTable, rejects: SegmentFolder, run: Run) -> StreamingQuery:
-    """Store each payload whole under the id it carries, and set aside the records that carry none."""
+def start_indexing(
+    records: DataFrame, index: DocumentIndex, rejects: SegmentFolder, run: Run, committer: Committer | None = None
+) -> StreamingQuery:
+    """Store each payload whole under the id it carries, and pass on once each record that carries none."""
 
     def upsert(batch: DataFrame, write_id: str) -> None:
-        accepted, rejected = split_rejects(batch)
-        keep_rejects(rejected, rejects, write_id)
-        if not accepted.isEmpty():
-            index.upsert(accepted, write_id)
+        index.write_records(batch, write_id)
+        keep_rejects(index.rejects(write_id), rejects, write_id)
+        if committer:
+            committer.commit(batch, write_id)
 
     index.create()
-    return start_batches(check_ids(records), upsert, run)
+    return start_batches(records, upsert, run, hold=None)
 
 
-def start_coordinate_indexing(records: DataFrame, index: KeyedTable, run: Run) -> StreamingQuery:
+def start_coordinate_indexing(records: DataFrame, index: DocumentIndex, run: Run) -> StreamingQuery:
     """Store each payload, unparsed, under an id made of its position in the log."""
-    documents = records.dropna(subset="payload").withColumn("doc_id", coordinate_id())
+
+    def by_position(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"doc_id": coordinate_id(), "reason": F.lit(None).cast("string")})
+
+    def upsert(batch: DataFrame, write_id: str) -> None:
+        index.write_records(batch, write_id, by_position)
+
     index.create()
-    return start_batches(documents, index.upsert, run, cache=False)
+    return start_batches(records.dropna(subset="payload"), upsert, run, hold=None)
 
 
 def start_latest_values(raw_records: DataFrame, table: KeyedTable, run: Run) -> StreamingQuery:
     """Keep keyed topics as a table. A null value deletes its key, and a later value brings it back."""
     changes = raw_records.dropna(subset="key_bytes").withColumn(DELETED, F.col("value_bytes").isNull())
     table.create()
-    return start_batches(changes, table.upsert, run, cache=False)
+    return start_batches(changes, table.upsert, run, hold=None)

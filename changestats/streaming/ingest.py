@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from changestats.operators.feed import ingest_feed
+from changestats.operators.feed import ingest_feed, route_feed
 from changestats.operators.records import ARRIVAL
+from changestats.sources.partitioned_log import DEFAULT_PARTITIONS, PartitionedLog
 from changestats.sources.schemas import CHANGE_RECORDS
 from changestats.sources.segments import SegmentFolder
 from changestats.streaming.runs import Run, Topic, start_batches
@@ -17,9 +18,24 @@ def change_topic(spark: SparkSession, path: str) -> SegmentFolder:
     return SegmentFolder(spark, path, CHANGE_RECORDS)
 
 
+def feed_topic(spark: SparkSession, path: str, partitions: int = DEFAULT_PARTITIONS) -> PartitionedLog:
+    """Change records in a fixed set of partitions, each with its ``capture_id`` and ``message_no``."""
+    record = "record_ts timestamp, arrived_at timestamp, record_key string, payload string"
+    return PartitionedLog(spark, path, f"{record}, capture_id bigint, message_no bigint", partitions)
+
+
+def start_feed_topic(captures: DataFrame, topic: PartitionedLog, run: Run) -> StreamingQuery:
+    """Publish one unkeyed record per feed message, with offsets that run on from batch to batch."""
+
+    def publish(batch: DataFrame, write_id: str) -> None:
+        topic.append_numbered(route_feed(batch, topic.partitions), write_id)
+
+    return start_batches(captures, publish, run, hold=None)
+
+
 def start_feed_ingest(captures: DataFrame, topic: Topic, run: Run) -> StreamingQuery:
-    """Publish one unkeyed, timestamped record per message of the captured feed. Nothing is shuffled."""
-    return start_batches(ingest_feed(captures), topic.append, run, cache=False)
+    """Pass feed messages on without a shuffle, to a broker, which numbers them itself, or to a job's next stage."""
+    return start_batches(ingest_feed(captures), topic.append, run, hold=None)
 
 
 def start_relay(records: DataFrame, topic: Topic, run: Run) -> StreamingQuery:
@@ -31,4 +47,4 @@ def start_relay(records: DataFrame, topic: Topic, run: Run) -> StreamingQuery:
     def publish(batch: DataFrame, write_id: str) -> None:
         topic.append(batch.sortWithinPartitions(*ARRIVAL), write_id)
 
-    return start_batches(records, publish, run, cache=False)
+    return start_batches(records, publish, run, hold=None)

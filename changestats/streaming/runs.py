@@ -13,6 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changestats import storage
 
+OUT_OF_ORDER = (
+    "a batch holds a record that arrived before one of an earlier batch, so the result would be wrong; "
+    "start afresh with batches that follow arrival order, or take the records as received"
+)
+
 
 class Topic(Protocol):
     """Somewhere to publish: a ``SegmentFolder`` or a ``BrokerTopic``."""
@@ -26,10 +31,14 @@ class Run:
 
     With an ``interval`` such as ``"5 seconds"`` the job runs until it is stopped. Without one it works
     off what is there and ends. A job that is started again with the same ``progress`` resumes.
+
+    A job whose result depends on arrival order stops if its batches do not follow it. With ``as_received``
+    it takes every record of a batch to have arrived after those of earlier batches instead.
     """
 
     progress: str
     interval: str | None = None
+    as_received: bool = False
 
     def stage(self, name: str) -> Run:
         """The run of one stage in a job that has several."""
@@ -41,25 +50,24 @@ def start_batches(
     handle: Callable[[DataFrame, str], None],
     run: Run,
     output_mode: str = "append",
-    cache: bool = True,
+    hold: Callable[[DataFrame], DataFrame] | None = storage.cached,
 ) -> StreamingQuery:
     """Call ``handle(batch, write_id)`` for each micro-batch that has rows.
 
     The read position advances only after ``handle`` returns. A replayed batch gets the same write id,
-    and no other batch of any job does. Turn ``cache`` off only for a stream without state whose handler
-    uses the batch once: Spark saves a batch's state when all of it is computed.
+    and no other batch of any job does. ``hold`` computes the batch once for a handler that uses it several
+    times; the default suits narrow rows. Do without it only for a stream without state, as Spark saves a
+    batch's state when all of it is computed. A batch's temporary tables are released after it.
     """
     checkpoint = f"{run.progress}/checkpoint"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         query_id = json.loads(storage.read_text(stream.sparkSession, f"{checkpoint}/metadata"))["id"]
         write_id = f"{query_id}_{batch_id}"
-        if cache:
-            with storage.cached(batch):
-                if batch.count():
-                    handle(batch, write_id)
-        elif not batch.isEmpty():
-            handle(batch, write_id)
+        with storage.temporary_tables():
+            rows = hold(batch) if hold else batch
+            if not rows.isEmpty():
+                handle(rows, write_id)
 
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)

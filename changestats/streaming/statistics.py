@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from changestats.functions.windows import MICROS_PER_SECOND, micros_between
 from changestats.operators.lateness import window_closings, with_is_late
-from changestats.operators.records import ARRIVAL
+from changestats.operators.records import ARRIVAL, POSITION
 from changestats.operators.statistics import (
     ALL_STATISTICS,
     COUNTS_SCHEMA,
@@ -25,7 +26,11 @@ from changestats.operators.statistics import (
     with_stat_keys,
 )
 from changestats.sources.segments import SEGMENT, SegmentFolder
-from changestats.streaming.runs import Run, Topic, start_batches
+from changestats.streaming.commits import Committer
+from changestats.streaming.runs import OUT_OF_ORDER, Run, Topic, start_batches
+
+# The updates of one key are spread over tasks in runs of this length.
+_UPDATES_PER_RUN = 10_000
 
 
 def stat_topics(
@@ -50,44 +55,72 @@ def start_running_counts(records: DataFrame, topics: Mapping[Statistic, Topic],
     return start_batches(count_statistics(records, list(topics)), publish, run, output_mode="update")
 
 
-def start_statistics(records: DataFrame, topics: Mapping[Statistic, Topic], run: Run) -> StreamingQuery:
+def start_statistics(
+    records: DataFrame,
+    topics: Mapping[Statistic, Topic],
+    run: Run,
+    committer: Committer | None = None,
+    every_update: bool = False,
+) -> StreamingQuery:
     """Publish the statistics of ``topics`` from windows without grace, reading and parsing the log once.
 
     A watermark would admit more or fewer late records depending on where batches happen to end. Here
-    lateness is exact for any batching, as long as batches follow arrival order. The totals that can
-    still change are handed from batch to batch as a table in the progress folder.
+    lateness is exact for any batches that follow arrival order; see :class:`Run` for those that do not.
+    The totals that can still change are handed from batch to batch as a table in the progress folder.
+    A batch publishes each total that it changed, or with ``every_update`` each value that a total passed.
     """
     statistics = list(topics)
     lengths = sorted({statistic.window_seconds for statistic in statistics if statistic.window_seconds})
-    totals = SegmentFolder(records.sparkSession, f"{run.progress}/totals", f"{COUNTS_SCHEMA}, is_changed boolean")
+    totals = SegmentFolder(records.sparkSession, f"{run.progress}/totals", f"{COUNTS_SCHEMA}, added bigint")
 
     def count_and_publish(batch: DataFrame, write_id: str) -> None:
-        rows = per_statistic(batch, statistics)
+        rows, last = per_statistic(batch, statistics), None
         if lengths:
+            first, last = _arrival_span(batch)
+            if not run.as_received and first < (totals.newest(before=write_id).notes.get("reached") or first):
+                raise ValueError(OUT_OF_ORDER)
             rows = with_is_late(rows, window_closings(batch, lengths)).where(~F.col("is_late"))
         added = rows.groupBy(*GROUP).agg(F.count("*").alias("event_count"))
-        totals.replace(_add_to_open_windows(totals.read(before=write_id), added), write_id)
-        write_updates(totals.read_written(write_id).where("is_changed"), topics, write_id)
+        totals.replace(_add_to_open_windows(totals.read(before=write_id), added), write_id, reached=last)
+        changed = totals.read_written(write_id).where("added > 0")
+        write_updates(_every_value(changed) if every_update else changed, topics, write_id)
+        if committer:
+            committer.commit(batch, write_id)
 
     keys = [statistic.name for statistic in statistics]
     keyed = with_stat_keys(records, statistics).select(*ARRIVAL, "record_ts", *keys)
     return start_batches(keyed, count_and_publish, run)
 
 
+def _arrival_span(batch: DataFrame) -> list[list]:
+    """The first and the last arrival, as lists that compare like arrivals and can be saved as JSON."""
+    arrival = F.struct(F.unix_micros("arrived_at"), *POSITION)
+    return [list(end) for end in batch.select(F.min(arrival), F.max(arrival)).first()]
+
+
 def _add_to_open_windows(earlier: DataFrame, added: DataFrame) -> DataFrame:
     """Sum both, leaving out the windows that earlier batches closed: all but each statistic's newest."""
     # One row per statistic.
     newest = earlier.groupBy("stat").agg(F.max("window_start").alias("open_window"))
     return (
-        added.withColumn("is_changed", F.lit(True))
-        .unionByName(earlier.select(*added.columns, F.lit(False).alias("is_changed")))
+        added.withColumn("added", F.col("event_count"))
+        .unionByName(earlier.select(*added.columns, F.lit(0).alias("added")))
         .join(F.broadcast(newest), "stat", "left")
         .where(F.col("open_window").isNull() | (F.col("window_start") >= F.col("open_window")))
         .groupBy(*GROUP)
-        .agg(F.sum("event_count").alias("event_count"), F.bool_or("is_changed").alias("is_changed"))
+        .agg(F.sum("event_count").alias("event_count"), F.sum("added").alias("added"))
     )
 
 
+def _every_value(changed: DataFrame) -> DataFrame:
+    """Each total once for every record ``added`` to it, with the value that the record brought it to."""
+    total, first = F.col("event_count"), F.col("first")
+    firsts = F.sequence(total - F.col("added") + 1, total, F.lit(_UPDATES_PER_RUN))
+    runs = changed.withColumn("first", F.explode(firsts))
+    spread = runs.repartition(changed.sparkSession.sparkContext.defaultParallelism, *GROUP, first)
+    return spread.withColumn("event_count", F.explode(F.sequence(first, F.least(first + _UPDATES_PER_RUN - 1, total))))
+
+
 def read_statistics(topics: Mapping[Statistic, SegmentFolder]) -> DataFrame:
     """The last published message of every key, decoded."""
     latest = (last_updates(topic.read(), statistic, [SEGMENT, "record_ts"]) for statistic, topic in topics.items())
@@ -95,7 +128,7 @@ def read_statistics(topics: Mapping[Statistic, SegmentFolder]) -> DataFrame:
 
 
 def read_updates(topics: Mapping[Statistic, SegmentFolder]) -> DataFrame:
-    """Every published message, decoded. A key's updates are in the order of ``segment``."""
+    """Every published message, decoded. A key's updates are in the order of ``segment`` and ``event_count``."""
     updates = (from_messages(topic.read(), statistic) for statistic, topic in topics.items())
     return reduce(DataFrame.unionByName, updates)
 
@@ -104,3 +137,15 @@ def subscribe(topics: Mapping[Statistic, SegmentFolder]) -> DataFrame:
     """:func:`read_updates` as a stream that follows the topics."""
     streams = (from_messages(topic.stream(), statistic) for statistic, topic in topics.items())
     return reduce(DataFrame.unionByName, streams)
+
+
+def received_updates(spark: SparkSession, path: str) -> SegmentFolder:
+    """Decoded updates, each with the ``delay_seconds`` from its publication to its receipt."""
+    return SegmentFolder(spark, path, f"{COUNTS_SCHEMA}, delay_seconds double")
+
+
+def start_subscriber(topics: Mapping[Statistic, SegmentFolder], inbox: Topic, run: Run) -> StreamingQuery:
+    """Follow the topics, and keep every update once in a table of :func:`received_updates`."""
+    updates = subscribe(topics).withColumn("received_at", F.current_timestamp())
+    delay = micros_between("record_ts", "received_at") / MICROS_PER_SECOND
+    return start_batches(updates.withColumn("delay_seconds", delay), inbox.append, run, hold=None)
