@@ -48,6 +48,8 @@ def use_setting(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The supplied tables, large enough for the models to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -9,20 +9,15 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from changestats.jobs import backfill, index_upkeep, loading, publishing
+from changestats.jobs import backfill, loading, publishing, retention
 from changestats.jobs.consumer_groups import GroupReader
+from changestats.operators.consumers import with_is_needed
 from changestats.operators.records import POSITION
-from changestats.plans import logs
+from changestats.plans import feed, logs
 from changestats.sources import archive, bulk_files
-from changestats.sources.schemas import (
-    CONSUMER_GROUPS,
-    DOCUMENT_REQUESTS,
-    GROUP_COMMITS,
-    INDEXED_DOCUMENTS,
-    OUTBOX_MESSAGES,
-)
-from changestats.sources.tables import read_table
-from tests.support import assert_as_stated, at, change, frame, record, rows_of, sql_rows
+from changestats.sources.schemas import CHANGE_RECORDS, CONSUMER_GROUPS, GROUP_COMMITS, OUTBOX_MESSAGES
+from changestats.sources.tables import read_parquet, read_table
+from tests.support import assert_as_stated, assert_offsets_follow, at, change, frame, record, rows_of, sql_rows
 
 DAY = 24 * 3600
 
@@ -31,12 +26,14 @@ def fail(*_):
     raise OSError("made-up outage")
 
 
-def assert_offsets_follow(placements):
-    """Given (partition, order, offset) for each record: offsets count from 0 in order within each partition."""
-    partitions = defaultdict(list)
-    for partition, _, offset in sorted(placements):
-        partitions[partition].append(offset)
-    assert all(offsets == list(range(len(offsets))) for offsets in partitions.values())
+def test_the_feed_fills_all_partitions_in_its_own_order(spark, data_dir):
+    rows = rows_of(feed.feed_topic_job(spark, data_dir))
+    assert [row[:4] for row in rows] == sql_rows(
+        data_dir, "SELECT capture_id, message_no, payload, captured_at FROM feed_messages"
+    )
+    assert_offsets_follow((partition, (time, capture, no), offset) for capture, no, _, time, partition, offset in rows)
+    assert len(rows) < 500 or {row[4] for row in rows} == set(range(16))
+    assert sorted(rows, key=lambda row: row[3:]) == sorted(rows, key=lambda row: (row[3], *row[:2]))
 
 
 @pytest.mark.parametrize("job, keys", [(logs.publish_keyed_job, "IS NOT NULL"), (logs.publish_records_job, "IS NULL")])
@@ -109,6 +106,8 @@ def test_groups_get_nothing_twice_even_if_saving_positions_fails(spark, awkward_
 
     delivered = reader.deliveries.read().select("group_name", *POSITION, "record_key", "payload")
     assert_as_stated(delivered, "resume_consumers_job", awkward_dir)
+    ids = rows_of(reader.commits.read(), "commit_id") + rows_of(tables[1], "commit_id")
+    assert len(set(ids)) == len(ids)
     assert list(tmp_path.glob("deliveries/*/group=steady/*.parquet"))
 
 
@@ -124,16 +123,41 @@ def test_groups_continue_with_new_records_even_after_a_commit_from_the_future(sp
     assert delivered_from(4) == [(3,)]
 
 
+def test_a_group_without_a_commit_needs_what_its_policy_says_and_an_unlisted_one_nothing(spark):
+    groups = [("steady", "a", None, at(0)), ("early", "b", "earliest", at(9)), ("late", "c", None, at(1))]
+    commits = [(1, "steady", "a", 0, 2, at(5)), (2, "unlisted", "a", 0, 0, at(5)), (3, "steady", "b", 0, 3, at(5))]
+    records = frame(spark, [record(offset, topic=topic) for topic in "abcd" for offset in range(3)])
+    marked = with_is_needed(frame(spark, groups, CONSUMER_GROUPS), frame(spark, commits, GROUP_COMMITS), records)
+    needed = [("a", 2), ("b", 0), ("b", 1), ("b", 2), ("c", 1), ("c", 2)]
+    assert rows_of(marked.where("is_needed"), "topic", "record_offset") == needed
+
+
+def test_retention_holds_unread_records_and_a_rerun_removes_nothing(spark, tmp_path):
+    groups = frame(spark, [("g", "changes", None, at(DAY))], CONSUMER_GROUPS)
+    commits = frame(spark, [(1, "g", "changes", 0, 2, at(5))], GROUP_COMMITS)
+    log = frame(spark, [*map(record, [0, 0, 1, 2, 5, 100]), record(0, partition_id=1), record(90, partition_id=2)])
+    report = retention.trim_log(log, groups, commits, str(tmp_path / "once"), keep_seconds=10)
+    assert [row[1:] for row in rows_of(report)] == [(0, 2, 2, 3, 2), (1, 1, 1, 0, 0), (2, 90, 0, 1, 0)]
+
+    trimmed = read_parquet(spark, str(tmp_path / "once"), CHANGE_RECORDS)
+    assert rows_of(trimmed) == rows_of(log.where("record_offset >= 2"))
+    again = retention.trim_log(trimmed, groups, commits, str(tmp_path / "twice"), keep_seconds=10)
+    assert rows_of(again, "removed_records") == [(0,), (0,)]
+
+
 def test_backfill_replaces_the_dates_it_covers_and_no_others(spark, tmp_path):
     stored = backfill.StoredStatistics(spark, str(tmp_path))
     stored.backfill(frame(spark, [record(0, change(server_name="a")), record(DAY, change(server_name="a"))]))
-    stored.backfill(frame(spark, [record(DAY + 60, change(server_name="b"))]))
+    late = [record(DAY + 61, change(server_name="c"), sent=5), record(DAY + 62, change(server_name="d"), sent=-60)]
+    stored.backfill(frame(spark, [record(DAY + 60, change(server_name="b")), *late]))
     assert rows_of(stored.read()) == [
-        ("bots", "parse-error", None, 1),
+        ("bots", "parse-error", None, 3),
+        ("timeseries", "key-to-group", at(-60), 1),
         ("timeseries", "key-to-group", at(0), 1),
         ("timeseries", "key-to-group", at(DAY + 60), 1),
         ("website", "a", at(0), 1),
         ("website", "b", at(DAY + 60), 1),
+        ("website", "d", at(-60), 1),
     ]
     assert list(tmp_path.glob("website/*/window_date=2024-01-02/*.parquet"))
 
@@ -165,44 +189,6 @@ def test_loading_again_adds_only_what_is_missing(spark, awkward_dir, tmp_path, l
     )
 
 
-def test_merging_a_log_in_overlapping_parts_counts_each_record_once(spark, awkward_dir, tmp_path):
-    records, existing = (read_table(spark, awkward_dir, name) for name in ("change_records", "indexed_documents"))
-    at_once, in_parts = (index_upkeep.versioned_index(spark, str(tmp_path / name)) for name in ("once", "parts"))
-    earlier = records.where(F.col("arrived_at") < at(0))
-    for target, parts in ((at_once, [records, records]), (in_parts, [earlier, records])):
-        for part in parts:
-            index_upkeep.ensure_table(target, existing)
-            index_upkeep.upsert_documents(target, part)
-    assert_as_stated(at_once.read().drop("applied_through"), "upsert_documents", awkward_dir)
-    document = ["doc_id", "payload", "doc_version"]
-    assert rows_of(in_parts.read(), *document) == rows_of(at_once.read(), *document)
-
-
-def test_the_last_accepted_body_replaces_a_document(spark, tmp_path):
-    index = frame(spark, [("a", change(old=1), 4, at(0)), ("b", change(old=2), 1, at(0))], INDEXED_DOCUMENTS)
-    requests = [
-        (2, at(1), "PUT", "a", change(n=2)),
-        (1, at(1), "PUT", "a", change(n=1)),
-        (3, at(2), "PUT", "a", "[]"),
-        (4, at(3), "PUT", "c", change(n=4)),
-    ]
-    index_upkeep.put_documents(frame(spark, requests * 2, DOCUMENT_REQUESTS), index, str(tmp_path / "index"))
-    assert rows_of(spark.read.parquet(str(tmp_path / "index"))) == [
-        ("a", change(n=2), 6, at(1)),
-        ("b", change(old=2), 1, at(0)),
-        ("c", change(n=4), 1, at(3)),
-    ]
-
-
-def test_readers_get_the_same_documents_before_and_after_compaction(spark, awkward_dir, tmp_path):
-    segments, compacted = str(tmp_path / "segments"), str(tmp_path / "compacted")
-    index_upkeep.write_hourly_segments(read_table(spark, awkward_dir, "change_records"), segments)
-    index_upkeep.compact_segments(spark, segments, compacted)
-    readers = [index_upkeep.read_segmented_index(spark, path) for path in (segments, compacted)]
-    for documents in (*readers, spark.read.parquet(compacted)):
-        assert_as_stated(documents.select("doc_id", "payload"), "latest_documents", awkward_dir)
-
-
 def test_archive_is_laid_out_by_hour_and_its_check_notices_a_missing_record(spark, tmp_path):
     path, records = str(tmp_path / "archive"), [record(0, "a\nb"), record(0, "a\nb"), record(DAY + 3600)]
     archive.write_archive(frame(spark, records), path)
@@ -218,11 +204,11 @@ def test_archive_is_laid_out_by_hour_and_its_check_notices_a_missing_record(spar
 
 def test_bulk_files_hold_whole_pairs_of_lines_and_read_back(spark, data_dir, tmp_path):
     documents = read_table(spark, data_dir, "indexed_documents")
-    bulk_files.write_bulk_files(documents, str(tmp_path / "bulk"), per_file=37)
+    bulk_files.write_bulk_files(documents, str(tmp_path / "bulk"), max_bytes=100_000)
     in_files = []
     for file in (tmp_path / "bulk").glob("*.txt"):
         *lines, rest = file.read_bytes().decode().split("\n")
-        assert rest == "" and len(lines) <= 2 * 37
+        assert rest == "" and file.stat().st_size <= 100_000
         in_files.extend(zip(lines[::2], lines[1::2], strict=True))
 
     rows = rows_of(bulk_files.read_bulk_files(spark, str(tmp_path / "bulk")))
@@ -231,3 +217,10 @@ def test_bulk_files_hold_whole_pairs_of_lines_and_read_back(spark, data_dir, tmp
         (doc_id, {"index": {"_index": "changes", "_id": doc_id}}, payload.replace("\r", " ").replace("\n", " "))
         for doc_id, payload in rows_of(documents, "doc_id", "payload")
     ]
+
+
+def test_bulk_files_of_long_documents_hold_fewer(spark, tmp_path):
+    documents = spark.range(600, numPartitions=1).selectExpr("string(id) AS doc_id", "repeat('é', id * 50) AS payload")
+    bulk_files.write_bulk_files(documents, str(tmp_path / "bulk"), max_bytes=2**20)
+    assert max(file.stat().st_size for file in (tmp_path / "bulk").glob("*.txt")) <= 2**20
+    assert bulk_files.read_bulk_files(spark, str(tmp_path / "bulk")).count() == 600

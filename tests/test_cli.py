@@ -10,13 +10,18 @@ from pathlib import Path
 import pytest
 
 from changestats import cli
+from changestats.sources.bulk_files import read_bulk_files
+from changestats.sources.document_index import read_documents
 from changestats.streaming.runs import Run, start_batches
+from changestats.streaming.statistics import read_statistics, stat_topics
+from tests.awkward_tables import awkward_tables
 from tests.support import Landing, assert_as_stated, record, rows_of
 
 LOG = "--input {data}/change_records.parquet"
 FEED = "--input {data}/feed_captures.parquet"
 RAW = "--input {data}/app_records.parquet"
 GROUPS = "--groups {data}/consumer_groups.parquet --commits {data}/group_commits.parquet"
+REQUESTS = "--input {data}/document_requests.parquet"
 PROGRESS = "--progress {work}/progress"
 REJECTS = "--rejects {work}/rejects"
 
@@ -24,7 +29,7 @@ REJECTS = "--rejects {work}/rejects"
 COMMANDS = [
     (f"ingest-feed {FEED} {PROGRESS}", ""),
     (f"relay {LOG} {PROGRESS}", ""),
-    (f"stats {LOG} {PROGRESS}", "timeseries"),
+    (f"stats {LOG} {PROGRESS} --every-update --commit-to {{work}}/out/commits", "commits"),
     (f"stats {LOG} {PROGRESS} --only bots --count-late", "bots"),
     (f"index-by-position {LOG} {PROGRESS}", ""),
     (f"feed-to-stats {FEED} {PROGRESS} --topic {{work}}/topic", "website"),
@@ -44,10 +49,11 @@ COMMANDS = [
     (f"backfill {LOG}", "website"),
     (f"correct-counts {LOG}", ""),
     (f"validate {LOG} {REJECTS}", ""),
-    ("put --input {data}/document_requests.parquet --existing {data}/indexed_documents.parquet", "answers"),
+    (f"search-alerts {LOG} {PROGRESS} --searches {{data}}/saved_searches.parquet", ""),
+    (f"trim-log {LOG} {GROUPS} --keep-hours 0.5", "report"),
+    (f"lag {LOG} --commits {{data}}/group_commits.parquet --jobs steady", ""),
     (f"train-classifier {LOG}", "scores"),
     (f"load-typed {LOG} {REJECTS}", ""),
-    (f"merge-log {LOG} --existing {{data}}/indexed_documents.parquet", ""),
     ("query --name top_websites --input {data}", ""),
 ]
 
@@ -70,11 +76,43 @@ def test_an_archived_log_can_be_restored_indexed_compacted_and_exported(spark, c
     command("compact --of index --input {work}/index --output {work}/compacted")
     command("export-bulk --input {work}/compacted --output {work}/bulk")
 
-    documents = spark.read.parquet(str(tmp_path / "compacted")).select("doc_id", "payload")
+    documents = read_documents(spark, str(tmp_path / "compacted")).select("doc_id", "payload")
     assert_as_stated(documents, "document_index_job", awkward_dir)
     assert spark.read.text(str(tmp_path / "bulk")).count() == 2 * documents.count()
 
 
+def test_all_commands_share_one_index(spark, command, awkward_dir, tmp_path):
+    landing, records = Landing(spark, tmp_path / "log"), awkward_tables()["change_records"]
+    for part in range(3):
+        landing.land(records[part::4])
+    existing = "--existing {data}/indexed_documents.parquet"
+    command(f"index --input {{work}}/log --output {{work}}/index {existing} {PROGRESS} {REJECTS} --batch-limit 1")
+    command(f"merge-log {LOG} --output {{work}}/index {existing}")
+
+    for moment in ("before", "after"):
+        command(f"put {REQUESTS} --index {{work}}/index --output {{work}}/{moment}/written")
+        command(f"get {REQUESTS} --index {{work}}/index --output {{work}}/{moment}/read")
+        command(f"export-bulk --input {{work}}/index --output {{work}}/{moment}/bulk")
+        assert_as_stated(spark.read.parquet(str(tmp_path / moment / "read")), "index_serving_job", awkward_dir)
+        documents = rows_of(read_documents(spark, str(tmp_path / "index")), "doc_id", "payload")
+        exported = rows_of(read_bulk_files(spark, str(tmp_path / moment / "bulk")), "doc_id", "source_line")
+        assert exported == [(doc_id, payload.replace("\r", " ").replace("\n", " ")) for doc_id, payload in documents]
+        command("compact --input {work}/index --output {work}/index")
+
+
+def test_a_batch_limit_does_not_change_the_result_of_one_file_per_partition(spark, command, awkward_dir, tmp_path):
+    landing, records = Landing(spark, tmp_path / "log"), awkward_tables()["change_records"]
+    for partition in {row["partition_id"] for row in records}:
+        landing.land([row for row in records if row["partition_id"] == partition])
+    command("stats --input {work}/log --output {work}/stats --progress {work}/a --batch-limit 1")
+    command(f"dedupe-changes --input {{work}}/log --output {{work}}/clean {PROGRESS} {REJECTS} --batch-limit 1")
+
+    counts = read_statistics(stat_topics(spark, str(tmp_path / "stats")))
+    assert_as_stated(counts.select("stat", "stat_key", "window_start", "event_count"), "change_stats_job", awkward_dir)
+    clean = spark.read.parquet(str(tmp_path / "clean")).drop("arrived_at", "record_key", "segment")
+    assert_as_stated(clean, "dedupe_changes_stream", awkward_dir)
+
+
 def test_captures_can_be_text_files(spark, command, tmp_path):
     # A made-up capture whose last frame is cut off.
     capture = Path(tmp_path, "captures", "collector-1", "connection-1.txt")
@@ -96,7 +134,8 @@ def test_a_job_that_starts_at_the_latest_offsets_skips_only_the_first_backlog(sp
 def test_the_indexer_reads_the_topic_that_feed_ingestion_writes(spark, command, awkward_dir, tmp_path):
     command(f"ingest-feed {FEED} --output {{work}}/topic --progress {{work}}/ingest")
     command(f"index --input {{work}}/topic --output {{work}}/index {PROGRESS} {REJECTS}")
-    documents = spark.read.parquet(str(tmp_path / "index")).withColumnRenamed("partition_id", "capture_id")
+    topic = spark.read.parquet(str(tmp_path / "topic")).select("partition_id", "record_offset", "capture_id")
+    documents = read_documents(spark, str(tmp_path / "index")).join(topic, ["partition_id", "record_offset"])
     assert_as_stated(documents.select("doc_id", "payload", "capture_id"), "feed_to_index", awkward_dir)
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changestats import storage
-from changestats.operators import counts, documents, history, lateness, log_audit, pages, statistics, trends
+from changestats.operators import counts, documents, graphs, history, lateness, log_audit, pages, statistics, trends
+from changestats.operators.ordered import Ordered
 from changestats.plans.catalog import all_queries
+from changestats.sources.document_index import DocumentIndex
 from changestats.sources.tables import read_table
 from tests.support import assert_as_stated
 
@@ -70,7 +72,45 @@ def test_rankings_cut_each_group_before_the_shuffle(records):
 
 def test_successive_scans_shuffle_their_rows_once(records):
     plan = executed_plan(history.document_history(records))
-    assert shuffles(plan[: plan.index("Scan ExistingRDD")]) == 1
+    assert shuffles(plan[: plan.index("FileScan")]) == 1
+
+
+def test_only_rows_near_a_late_record_are_put_in_order(spark, monkeypatch):
+    ordered_rows, evenly = [], Ordered.evenly
+    monkeypatch.setattr(Ordered, "evenly", lambda rows, *rest: ordered_rows.append(rows.count()) or evenly(rows, *rest))
+    log = spark.range(100_000).selectExpr(
+        "'changes' AS topic",
+        "id % 4 AS partition_id",
+        "id AS record_offset",
+        "timestamp_millis(id) AS arrived_at",
+        "timestamp_millis(if(id = 50500, 0, id)) AS record_ts",
+    )
+    late = lateness.late_records(log).select("record_offset", F.unix_millis("stream_time"))
+    assert late.collect() == [(50_500, 50_499)] and sum(ordered_rows) < 1200
+
+
+def test_requests_for_a_hot_document_are_split(spark, awkward_dir, tmp_path):
+    index = DocumentIndex(spark, str(tmp_path))
+    index.create(read_table(spark, awkward_dir, "indexed_documents"))
+    mostly_hot = "if(id > 99, 'hot', string(id)) AS doc_id"
+    requests = spark.range(30_000).selectExpr("id AS request_id", "'GET' AS verb", mostly_hot)
+    assert "SortMergeJoin(skew=true)" in executed_plan(index.get(requests))
+
+
+def test_links_to_a_hot_root_are_split(spark, monkeypatch, use_setting):
+    use_setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    plans = []
+    monkeypatch.setattr(graphs, "written", lambda rows: plans.append(executed_plan(rows)) or storage.written(rows))
+    graphs.find_roots(spark.range(30_000).selectExpr("id AS node", "if(id > 0, 0, NULL) AS parent"))
+    assert "SortMergeJoin(skew=true)" in plans[-1]
+
+
+@pytest.mark.parametrize(
+    "name", ["document_index_job", "dedupe_changes_stream", "consume_records_job", "split_rejects"]
+)
+def test_payloads_are_never_cached_on_executors(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(type(spark.range(0)), "persist", None)
+    assert not all_queries()[name](spark, awkward_dir).isEmpty()
 
 
 @pytest.mark.parametrize("limit, join", [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin(skew=true)")])

@@ -20,11 +20,14 @@ from changestats.operators.statistics import (
     from_messages,
     to_messages,
 )
+from changestats.plans.expected import expected_sql
+from changestats.plans.statistics import live_stats_updates
+from changestats.sources.document_index import DocumentIndex
 from changestats.sources.segments import SegmentFolder
-from changestats.streaming import activity, indexing, statistics, window_counts
+from changestats.streaming import activity, dedupe, indexing, statistics, window_counts
 from changestats.streaming.consume import Consumer
 from changestats.streaming.runs import Run, catch_up, start_batches, stop_cleanly
-from tests.support import Landing, at, change, frame, record, rows_of
+from tests.support import Landing, at, change, frame, record, rows_of, sql_rows
 
 
 @pytest.fixture
@@ -49,6 +52,34 @@ def test_lateness_does_not_depend_on_batching(spark, tmp_path, landing, run, bat
     assert counts == [(at(0), 2), (at(10), 1), (at(20), 2)]
 
 
+@pytest.mark.parametrize("job", ["statistics", "dedupe"])
+def test_batches_out_of_arrival_order_stop_a_job_unless_it_takes_them_as_received(spark, tmp_path, landing, job):
+    landing.land([record(100, change("a"))])
+    landing.land([record(1, change("a"), partition_id=1)])
+
+    def published(run: Run) -> int:
+        topics = statistics.stat_topics(spark, f"{run.progress}-out", [TIMESERIES])
+        clean = dedupe.clean_topic(spark, f"{run.progress}-clean")
+        rejects = indexing.rejects_folder(spark, str(tmp_path / "no"))
+        if job == "statistics":
+            statistics.start_statistics(landing.stream(), topics, run).awaitTermination()
+            return topics[TIMESERIES].read().count()
+        dedupe.start_dedupe(landing.stream(), clean, rejects, run).awaitTermination()
+        return clean.read().count()
+
+    with pytest.raises(StreamingQueryException, match="arrived before one of an earlier batch"):
+        published(Run(str(tmp_path / "strict")))
+    assert published(Run(str(tmp_path / "lenient"), as_received=True)) == 1
+
+
+def test_a_live_subscriber_receives_every_value_that_each_count_passes(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(statistics, "_UPDATES_PER_RUN", 7)
+    received = rows_of(live_stats_updates(spark, data_dir))
+    totals = sql_rows(data_dir, expected_sql("change_stats_job"))
+    assert [row[:4] for row in received] == [(*group, count + 1) for *group, total in totals for count in range(total)]
+    assert all(0 <= row[4] < 600 for row in received)
+
+
 def test_a_subscriber_sees_each_update_while_the_job_runs(spark, tmp_path, landing):
     topics = statistics.stat_topics(spark, str(tmp_path), [BOTS, WEBSITES])
     running = Run(str(tmp_path / "progress"), interval="100 milliseconds")
@@ -111,13 +142,13 @@ def test_grace_counts_forget_closed_windows(spark, tmp_path, landing, run, use_s
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
-def test_indexer_keeps_an_existing_index_and_skips_batches_without_documents(spark, tmp_path, landing, run):
-    index = indexing.document_index(spark, str(tmp_path / "index"))
+def test_indexer_keeps_an_existing_index_and_skips_empty_batches(spark, tmp_path, landing, run):
+    index = DocumentIndex(spark, str(tmp_path / "index"))
     rejects = indexing.rejects_folder(spark, str(tmp_path / "rejects"))
     landing.land([])
     landing.land([record(0, change())])
     indexing.start_indexing(landing.stream(), index, rejects, run.stage("first")).awaitTermination()
-    assert (tmp_path / "index").is_dir() and index.is_new()
+    assert (tmp_path / "index").is_dir() and len(index.segments.live_paths()) == 1 and not index.read().inputFiles()
 
     landing.land([record(1, change("a", extra=1)), record(2, change("b"))])
     indexing.start_indexing(landing.stream(), index, rejects, run.stage("first")).awaitTermination()

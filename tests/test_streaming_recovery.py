@@ -10,17 +10,21 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from changestats.operators.consumers import job_lag
 from changestats.operators.feed import CAPTURE_TERMS
 from changestats.operators.records import POSITION
-from changestats.operators.statistics import GROUP
-from changestats.sources import keyed_table
+from changestats.operators.statistics import BOTS, GROUP
+from changestats.sources import segments
+from changestats.sources.document_index import DocumentIndex
 from changestats.sources.schemas import TABLES
+from changestats.sources.tables import read_table
 from changestats.streaming import activity, dedupe, end_to_end, feed_loss, indexing, statistics, window_counts
-from changestats.streaming.consume import Consumer
-from changestats.streaming.ingest import change_topic
+from changestats.streaming.commits import Committer, read_commits
+from changestats.streaming.consume import Consumer, since_subscription
+from changestats.streaming.ingest import change_topic, feed_topic, start_feed_topic
 from changestats.streaming.runs import Run, wait_for
 from tests.awkward_tables import awkward_tables
-from tests.support import Landing, arrival, assert_as_stated, in_order, rows_of, sql_rows
+from tests.support import Landing, arrival, assert_as_stated, assert_offsets_follow, at, in_order, rows_of, sql_rows
 
 PARTS = 3
 
@@ -79,7 +83,7 @@ class Ordeal:
 @pytest.fixture
 def ordeal(spark, tmp_path, monkeypatch) -> Ordeal:
     # So that the crash comes right after a compaction.
-    monkeypatch.setattr(keyed_table, "MAX_SEGMENTS", 1)
+    monkeypatch.setattr(segments, "MAX_SEGMENTS", 1)
     return Ordeal(spark, tmp_path, monkeypatch)
 
 
@@ -105,7 +109,7 @@ def test_feed_to_statistics(spark, ordeal, awkward_dir):
 
 def test_feed_to_index(spark, ordeal, awkward_dir):
     captures, topic = ordeal.stream("feed_captures"), change_topic(spark, ordeal.path("topic"))
-    index = indexing.document_index(spark, ordeal.path("index"))
+    index = DocumentIndex(spark, ordeal.path("index"))
     rejects = indexing.rejects_folder(spark, ordeal.path("rejects"))
     ordeal.put_through(lambda: end_to_end.start_feed_to_index(captures, topic, index, rejects, ordeal.run), stages=2)
     documents = index.read().withColumnsRenamed(CAPTURE_TERMS)
@@ -116,15 +120,67 @@ def test_feed_to_index(spark, ordeal, awkward_dir):
 
 
 def test_indexing_in_any_order(spark, ordeal, awkward_dir):
-    records, index = ordeal.stream("change_records"), indexing.document_index(spark, ordeal.path("index"))
+    records, index = ordeal.stream("change_records"), DocumentIndex(spark, ordeal.path("index"))
     rejects = indexing.rejects_folder(spark, ordeal.path("rejects"))
     ordeal.put_through(lambda: indexing.start_indexing(records, index, rejects, ordeal.run))
     assert_as_stated(index.read().select("doc_id", "payload"), "document_index_job", awkward_dir)
-    assert_as_stated(rejects.read().select(*POSITION, "reason", "payload").distinct(), "split_rejects", awkward_dir)
+    assert_as_stated(rejects.read().select(*POSITION, "reason", "payload"), "split_rejects", awkward_dir)
+    versions = "SELECT doc_id, count(DISTINCT arrival) FROM changes WHERE doc_id IS NOT NULL GROUP BY ALL"
+    assert rows_of(index.read(), "doc_id", "doc_version") == sql_rows(awkward_dir, versions)
+
+
+def test_an_indexer_keeps_the_start_of_its_first_subscription(spark, ordeal, awkward_dir):
+    records, index = ordeal.stream("change_records"), DocumentIndex(spark, ordeal.path("index"))
+    rejects, clock = indexing.rejects_folder(spark, ordeal.path("rejects")), iter(range(0, 10**6, 1000))
+
+    def start():
+        new_records = since_subscription(records, F.lit(at(next(clock))), ordeal.run.progress)
+        return indexing.start_indexing(new_records, index, rejects, ordeal.run)
+
+    ordeal.put_through(start)
+    assert rows_of(index.read(), "doc_id", "payload") == sql_rows(
+        awkward_dir, "SELECT doc_id, payload FROM latest_changes WHERE arrived_at >= TIMESTAMP '2024-01-01'"
+    )
+
+
+def test_two_jobs_commit_to_one_table_until_neither_lags(spark, ordeal, awkward_dir):
+    records, path = ordeal.stream("change_records", in_arrival_order=True), ordeal.path("commits")
+    index, rejects = DocumentIndex(spark, ordeal.path("index")), indexing.rejects_folder(spark, ordeal.path("rejects"))
+    topics = statistics.stat_topics(spark, ordeal.path("out"), [BOTS])
+
+    def start():
+        yield indexing.start_indexing(records, index, rejects, ordeal.run.stage("a"), Committer(spark, path, "a"))
+        yield statistics.start_statistics(records, topics, ordeal.run.stage("b"), Committer(spark, path, "b"))
+
+    ordeal.put_through(start, stages=2)
+    commits = read_commits(spark, path)
+    assert max(Counter(rows_of(commits, "commit_id")).values()) == 1
+    assert len(set(rows_of(commits, "group_name", "committed_at"))) == 2 * PARTS
+    lag = job_lag(["a", "b"], commits, read_table(spark, awkward_dir, "change_records"))
+    assert set(rows_of(lag, "group_name", "offset_lag", "unread_records")) == {("a", 0, 0), ("b", 0, 0)}
+
+
+def test_feed_offsets_run_on_in_a_fixed_set_of_partitions(spark, ordeal, awkward_dir):
+    captures, topic = ordeal.stream("feed_captures"), feed_topic(spark, ordeal.path("topic"), partitions=3)
+    ordeal.put_through(lambda: start_feed_topic(captures, topic, ordeal.run))
+    messages = topic.read().select("capture_id", "message_no", "topic", "record_key", "payload")
+    assert_as_stated(messages, "feed_ingest_job", awkward_dir)
+    message = ["capture_id", "message_no"]
+    rows = rows_of(topic.folder.read(), "partition_id", "record_offset", "segment", "record_ts", *message)
+    assert {row[0] for row in rows} == {0, 1, 2}
+    assert_offsets_follow([(partition, order, offset) for partition, offset, *order in rows])
+
+
+def test_search_alerts_come_once(spark, ordeal, awkward_dir):
+    records = ordeal.stream("change_records", in_arrival_order=True)
+    alerts = dedupe.alerts_topic(spark, ordeal.path("out"))
+    searches = read_table(spark, awkward_dir, "saved_searches")
+    ordeal.put_through(lambda: dedupe.start_search_alerts(records, searches, alerts, ordeal.run))
+    assert_as_stated(alerts.read().drop("segment"), "search_alerts_stream", awkward_dir)
 
 
 def test_coordinate_indexing_in_any_order(spark, ordeal, awkward_dir):
-    records, index = ordeal.stream("change_records"), indexing.document_index(spark, ordeal.path("index"))
+    records, index = ordeal.stream("change_records"), DocumentIndex(spark, ordeal.path("index"))
     ordeal.put_through(lambda: indexing.start_coordinate_indexing(records, index, ordeal.run))
     assert_as_stated(index.read().select("doc_id", "payload"), "coordinate_id_index", awkward_dir)
 
@@ -144,7 +200,7 @@ def test_dedupe_remembers_ids(spark, ordeal, awkward_dir):
     ordeal.put_through(lambda: dedupe.start_dedupe(records, clean, rejects, ordeal.run))
     result = clean.read().select("doc_id", *POSITION, "record_ts", "payload")
     assert_as_stated(result, "dedupe_changes_stream", awkward_dir)
-    assert_as_stated(rejects.read().select(*POSITION, "reason", "payload").distinct(), "split_rejects", awkward_dir)
+    assert_as_stated(rejects.read().select(*POSITION, "reason", "payload"), "split_rejects", awkward_dir)
 
 
 @pytest.mark.parametrize("in_arrival_order", [True, False])

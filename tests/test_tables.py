@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,9 +11,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from changestats import storage
-from changestats.sources import keyed_table
+from changestats.sources import segments
 from changestats.sources.keyed_table import KeyedTable
-from changestats.sources.segments import SegmentFolder
+from changestats.sources.segments import SegmentFolder, Segments
 from tests.support import frame, rows_of
 
 ROW = "key string, version bigint, value string"
@@ -37,7 +39,7 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
     failing = spark.range(8).select(F.when(F.col("id") == 7, F.raise_error("lost")).otherwise(F.col("id")).alias("id"))
     with pytest.raises(PySparkException, match="lost"):
         folder.append(failing, "a")
-    assert folder.segments() == []
+    assert folder.is_new()
     folder.append(spark.range(8), "a")
     assert spark.read.parquet(folder.path).count() == 8
 
@@ -72,15 +74,57 @@ def test_revising_writes_only_the_difference(spark, tmp_path):
     assert rows_of(table.folder.read(), *table.columns) == rows_of(table.read()) == revised
 
 
-def test_a_table_compacts_itself_beyond_the_segment_limit(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_SEGMENTS", 2)
-    table = KeyedTable(spark, str(tmp_path), ROW, ["key"], compacts_itself=True)
-    live_counts = []
-    for version in range(3):
-        table.upsert(frame(spark, [("a", version, "x")], ROW))
-        live_counts.append(len(table.folder.live_segments()))
-    assert live_counts == [1, 2, 1]
-    assert rows_of(table.read()) == [("a", 2, "x")]
+def test_a_table_merges_its_small_segments_and_leaves_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_SEGMENTS", 2)
+    table = KeyedTable(spark, str(tmp_path), ROW, ["key"])
+    table.upsert(spark.range(20_000).selectExpr("string(id) AS key", "id AS version", "md5(string(id)) AS value"))
+    for change in [("0", 1, None, True), ("1", 2, "x", False), ("1", 3, "y", False)]:
+        table.upsert(frame(spark, [change], ROW_OR_DELETION))
+        assert table.folder.live_paths()[:-1] == [table.folder.path_of(0)]
+    assert rows_of(table.read(where=F.col("key").isin("0", "1"))) == [("1", 3, "y")]
+
+
+def test_rows_are_rewritten_few_times_and_readers_open_few_segments(spark, tmp_path):
+    folder, written_bytes = Segments(spark, str(tmp_path)), 0
+
+    def add(size: int, replacing: int = 0) -> int:
+        folder.add(lambda path: storage.write_text(spark, f"{path}/rows", "x" * size), replacing=replacing)
+        return size
+
+    for _ in range(150):
+        written_bytes += add(2000)
+        if latest := folder.due_for_merging():
+            written_bytes += add(sum(storage.size_in_bytes(spark, f"{path}/rows") for path in latest), len(latest))
+        assert len(folder.live_paths()) <= segments.MAX_SEGMENTS
+    assert sum(storage.size_in_bytes(spark, f"{path}/rows") for path in folder.live_paths()) == 150 * 2000
+    assert written_bytes < 5 * 150 * 2000
+
+
+def test_a_write_costs_the_same_after_ten_segments_and_after_ten_thousand(spark, tmp_path, monkeypatch):
+    def calls_for_a_write(earlier: int) -> int:
+        folder = SegmentFolder(spark, str(tmp_path / str(earlier)), "id bigint")
+        for number in range(earlier):
+            described = Path(folder.path_of(number), "_segment.json")
+            described.parent.mkdir(parents=True)
+            described.write_text(json.dumps({"number": number, "write_id": f"w{number}", "live": [[0, number + 1]]}))
+        folder.replace(spark.range(1), "first-since-restart")
+
+        calls, locate = [], storage._locate
+        with monkeypatch.context() as patch:
+            patch.setattr(storage, "_locate", lambda session, path: calls.append(path) or locate(session, path))
+            folder.replace(folder.read(before="next"), "next")
+        assert folder.path not in calls and folder.newest().number == earlier + 1
+        return len(calls)
+
+    assert calls_for_a_write(10) == calls_for_a_write(10_000)
+
+
+def test_temporary_tables_go_when_their_block_ends_and_others_stay(spark):
+    lasting = storage.written(spark.range(3))
+    with storage.temporary_tables():
+        passing = storage.written(lasting).inputFiles()
+        assert all(storage.exists(spark, path) for path in passing)
+    assert not any(storage.exists(spark, path) for path in passing) and lasting.count() == 3
 
 
 def cluster_session(settings: dict) -> SimpleNamespace:
