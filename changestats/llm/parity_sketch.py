@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from changestats.llm.tokens import GOLDEN, Tokens, bounds_of, mix, owners_of, ranges, run_hashes, split
+from changestats.llm.tokens import GOLDEN, Tokens, bounds_of, ranges, run_hashes, split
 
 # Band b holds the sets of more than 2 ** (b - 1) and at most 2 ** b shingles, the first band all smaller ones too.
 _FIRST_BAND = 7

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from changestats.llm.chat import audit_formatted, format_conversations
 from changestats.llm.chat_template import Message, parse, render, unescape
-from tests.llm.corpus import by_id, with_clashes
+from tests.llm.corpus import with_clashes
 from tests.support import frame, rows_of
 
 EVENTS = "conv_id bigint, turn bigint, message_id bigint, seq bigint, kind string, role string, text string"

@@ -50,7 +50,8 @@ def test_only_the_article_remains(layout):
         ("<p>a &amp;amp; b &lt;i&gt; &#233;&#x41; &copy &nosuch;", "a &amp; b <i> éA © &nosuch;"),
         ("<p> a\n\t b<br>c <b>d<i>e</b>f <p>&nbsp;<p>g", "a b c def\ng"),
         ('<p>a<script>x="</p><p>no"</script><style>p{}</style><!-- <p>no --> b', "a b"),
-        ('<p title="1 > 0">a <span hidden>no</span><span class="ad">no</span>b<p style="display: none">no<p>c', "a b\nc"),
+        ('<p title="1 > 0">a <span hidden>no</span><span class="ad">no</span>b', "a b"),
+        ('<p>a<p style="display: none">no<p>b <noscript><p>no</noscript>c', "a\nb c"),
         ('<p>see <a href="/">this page</a> for more, 1 < 2</div></b><![odd]>', "see this page for more, 1 < 2"),
     ],
 )
@@ -81,8 +82,9 @@ def test_a_tree_learns_a_rule_and_prunes_noise():
 
 
 def test_a_table_of_ones_own_teaches_another_tree(spark):
-    schema = "page string, block_no bigint, words bigint, link_words bigint, kind string, region string, is_main boolean"
-    blocks = frame(spark, [("p", n, n * 7 % 60 + 1, 0, "other", "unmarked", n * 7 % 60 > 39) for n in range(60)], schema)
+    shape = "words bigint, link_words bigint, kind string, region string"
+    rows = [("p", no, no * 7 % 60 + 1, 0, "other", "unmarked", no * 7 % 60 > 39) for no in range(60)]
+    blocks = frame(spark, rows, f"page string, block_no bigint, {shape}, is_main boolean")
     assert main_text(ARTICLE, train_block_classifier(blocks)) == FIRST
     assert main_text(MENU, train_block_classifier(blocks.limit(0))) == "Home\nAll topics"
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from changestats.llm import queries, tables
+from changestats.llm.__main__ import main
 from tests.llm.corpus import ODD_TEXTS, by_id, edited, prose, with_clashes
 from tests.support import arrow_table, frame, rows_of
 
@@ -67,6 +68,11 @@ def test_the_whole_run_mixes_most_of_the_sample(spark, sample_dir):
     assert 500 < mix.select("doc_id").distinct().count() < 900
 
 
+def test_a_report_can_be_written_from_the_command_line(spark, corpus_dir, tmp_path):
+    main(["contamination", "--input", corpus_dir, "--output", str(tmp_path / "report")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "report")).where("contaminated"), "doc_id") == [(104,)]
+
+
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

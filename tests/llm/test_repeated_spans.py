@@ -79,7 +79,7 @@ def test_copies_passages_and_odd_rows(spark):
 
 def test_crowded_buckets_are_split_without_changing_the_result(spark, monkeypatch):
     chance = random.Random(0)
-    texts = {n: "".join(chance.choices("ab", k=20)) + "common" + "".join(chance.choices("ab", k=20)) for n in range(300)}
+    texts = {n: "common".join("".join(chance.choices("ab", k=20)) for _ in range(2)) for n in range(300)}
     bucketed, bound_buckets = [], repeated_spans._in_bounded_buckets
 
     def observe(*arguments):
