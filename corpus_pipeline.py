@@ -2,10 +2,15 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of corpus
 tables. All but the last return the columns that they were given.
+
+Every stage takes nulls in any column, texts of any length and empty tables, and carries extra columns
+along whatever their names. Repeated rows stay or go together, and count once in the mix.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +18,11 @@ from changestats.llm.decontamination import drop_contaminated
 from changestats.llm.line_dedup import drop_repeated_lines
 from changestats.llm.mixing import mix_sources
 from changestats.llm.near_duplicates import drop_near_duplicates
-from changestats.llm.queries import MIX_RECIPE, quality_model
 from changestats.llm.quality import drop_low_quality
-from changestats.llm.tables import read_corpus_table, stored
+from changestats.llm.queries import MIX_RECIPE, quality_model
+from changestats.llm.tables import read_corpus_table
+from changestats.session import build_session
+from changestats.storage import new_work_folder, save_table, temporary_tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +66,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet to the shared folder."""
+    """Apply the stages to the folder's documents.
+
+    Each stage's result is written as Parquet to the shared folder, and its own intermediate tables then go.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with temporary_tables():
+            docs = save_table(stage(spark, docs, sf_dir), new_work_folder(spark, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the mix, with one subfolder per shard")
+    call = parser.parse_args()
+    mix = run(build_session(), call.input).repartition("shard").sortWithinPartitions("shard", "position")
+    mix.write.parquet(call.output, partitionBy="shard")
