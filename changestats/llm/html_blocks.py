@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 # Kinds of HTML elements. Any element that is not inline ends a block.
@@ -18,6 +19,7 @@ _UNSEEN = set(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_CONTAINERS = {"div", "main", "td"}
 _CLOSED_BY_SIBLING = {"li", "dt", "dd", "td", "th", "tr"}
 
 # Elements, ARIA roles, and words in class or id, by which authors mark the parts of a page.
@@ -59,7 +61,7 @@ class Shape(NamedTuple):
     link_words: int
     # heading, paragraph or other
     kind: str
-    # What the markup around it claims: article, chrome (menus, adverts and the like) or unmarked
+    # What the markup around it suggests: article, chrome (menus, adverts and the like) or unmarked
     region: str
 
 
@@ -74,7 +76,7 @@ def text_blocks(html: str) -> list[Block]:
     # The standard parser rejects unknown marked sections, which browsers read as comments.
     flattener.feed(html.replace("<![", "<! ["))
     flattener.close()
-    return flattener.blocks
+    return flattener.blocks if flattener.has_article else _with_likely_article(flattener.blocks, flattener.around_title)
 
 
 def block_features(shapes: Sequence[Shape]) -> list[tuple[float, ...]]:
@@ -88,6 +90,20 @@ def block_features(shapes: Sequence[Shape]) -> list[tuple[float, ...]]:
     ]
 
 
+def _with_likely_article(blocks: list[Block], containers: Sequence[range]) -> list[Block]:
+    """Mark as the article the first of ``containers`` that holds most of the page's running text."""
+    running = [(s.words - s.link_words) * (s.region != "chrome" and s.kind != "heading") for _, s in blocks]
+    before = [0, *accumulate(running)]
+    inside = next((span for span in containers if 2 * (before[span.stop] - before[span.start]) > before[-1]), None)
+    if inside is None or len(inside) == len(blocks):
+        return blocks
+    regions = ["article" if block_no in inside else "unmarked" for block_no in range(len(blocks))]
+    return [
+        Block(text, shape if shape.region == "chrome" else shape._replace(region=region))
+        for (text, shape), region in zip(blocks, regions)
+    ]
+
+
 class _Element(NamedTuple):
     """An open element, with what it inherits from those around it."""
 
@@ -98,12 +114,17 @@ class _Element(NamedTuple):
     is_unseen: bool = False
     # The depth of the innermost element that is not inline.
     block_depth: int = 0
+    first_block: int = 0
 
 
 class _Flattener(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
+        self.has_article = False
+        # The blocks of each container around the page's main heading, from the innermost on.
+        self.around_title: list[range] = []
+        self._title_no: int | None = None
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -145,9 +166,15 @@ class _Flattener(HTMLParser):
         """Close the innermost element, and give its tag."""
         if self._open[-1].tag not in _INLINE:
             self._end_block()
-        tag = self._open.pop().tag
-        self._open_tags[tag] -= 1
-        return tag
+        element = self._open.pop()
+        self._open_tags[element.tag] -= 1
+        if (held := range(element.first_block, len(self.blocks))) and element.region != "chrome":
+            self.has_article |= element.tag == "article"
+            if element.tag == "h1" and self._title_no is None:
+                self._title_no = held.start
+            elif element.tag in _CONTAINERS and self._title_no is not None and self._title_no in held:
+                self.around_title.append(held)
+        return element.tag
 
     def _entered(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         outer = self._open[-1]
@@ -160,7 +187,7 @@ class _Flattener(HTMLParser):
         if tag in _INLINE:
             return outer._replace(tag=tag, is_link=is_link, is_unseen=is_unseen)
         kind = "heading" if tag in _HEADINGS else "paragraph" if tag == "p" else "other"
-        return _Element(tag, kind, region, is_link, is_unseen, len(self._open))
+        return _Element(tag, kind, region, is_link, is_unseen, len(self._open), len(self.blocks))
 
     def _end_block(self) -> None:
         if self._open[-1].is_unseen:

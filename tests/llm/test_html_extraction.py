@@ -34,6 +34,7 @@ LAYOUTS = {
     "named": f'<div class="cookie-notice"><p>{NOISE}</div><div class="post has-sidebar">{ARTICLE}'
     f'<div class="adSlot">{NOISE}</div><form><label>Your mail</label><button>Send</button></form></div><p>{NOISE}',
     "unnamed": f'<div>{MENU}</div><div>{ARTICLE}</div><div>{MENU}</div><div>Made in 2001 by <a href="/">us</a></div>',
+    "prose around": f"<div><p>{SECOND}</div><div id=content><div>{ARTICLE}</div><div><p>{NOISE}</div></div>",
     "inside a form": f"<form><div>{MENU}</div><article>{ARTICLE}</article><p>{NOISE}</p></form>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td>{MENU}</table>",
 }
