@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,13 +23,18 @@ class SparseRows(NamedTuple):
     bounds: np.ndarray
 
     @classmethod
-    def counted(cls, row_nos: np.ndarray, features: np.ndarray, rows: int) -> SparseRows:
-        """How often each feature, which is below 2 ** 32, occurs in each of so many rows."""
-        keys = np.sort(row_nos << 32 | features)
-        starts = np.flatnonzero(changes(keys))
-        distinct = keys[starts]
+    def counted(cls, parts: Iterable[tuple[np.ndarray, np.ndarray]], rows: int) -> SparseRows:
+        """How often each feature, which is below 2 ** 32, occurs in each of so many rows.
+
+        A part has the row and the feature of some occurrences. Parts are counted one at a time.
+        """
+        counted = [np.unique(row_nos << 32 | features, return_counts=True) for row_nos, features in parts]
+        keys, counts = map(np.concatenate, zip(*counted))
+        order = np.argsort(keys, kind="stable")
+        starts = np.flatnonzero(changes(keys[order]))
+        distinct = keys[order[starts]]
         bounds = np.searchsorted(distinct, np.arange(rows + 1) << 32)
-        return cls(distinct & 0xFFFFFFFF, np.diff(starts, append=len(keys)), bounds)
+        return cls(distinct & 0xFFFFFFFF, np.add.reduceat(counts[order], starts), bounds)
 
     def row_nos(self) -> np.ndarray:
         return owners_of(np.diff(self.bounds))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -30,6 +32,8 @@ _REPEAT_WORDS = 5
 
 # Words, word pairs and byte triples are each hashed into 2 ** _FAMILY_BITS features.
 _FAMILIES, _FAMILY_BITS = 3, 15
+# The triples of a long text are counted so many at a time.
+_SLICE_BYTES = 2**20
 _FOLDS = 3
 
 _ASSESSMENT = (
@@ -134,18 +138,26 @@ def _repeated_words(words: Tokens) -> np.ndarray:
 def _features(texts: list[bytes], words: Tokens | None = None) -> SparseRows:
     """The square root of each hashed n-gram's share of its family, so that every family has length one."""
     words = split(texts) if words is None else words
-    # Two line feeds end each text, so there is one triple for each of its bytes and none reaches the next text.
-    lengths = lengths_of(texts)
-    triples = octets_at(b"\n\n".join([*texts, b""]))[ranges(bounds_of(lengths + 2)[:-1], lengths)] & low_bytes(3)
-    families = [words, words.ngrams(2), Tokens(triples * GOLDEN, bounds_of(lengths))]
-
-    text_nos = np.concatenate([family.owners() for family in families])
-    features = [family.hashes >> 64 - _FAMILY_BITS | no << _FAMILY_BITS for no, family in enumerate(families)]
-    rows = SparseRows.counted(text_nos, np.concatenate(features).view(np.int64), len(texts))
-    family_sizes = np.array([family.counts() for family in families])
+
+    def hashed(family_no: int, ngrams: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        return ngrams.owners(), (ngrams.hashes >> 64 - _FAMILY_BITS).view(np.int64) | family_no << _FAMILY_BITS
+
+    pairs = words.ngrams(2)
+    families = chain([hashed(0, words), hashed(1, pairs)], (hashed(2, triples) for triples in _byte_triples(texts)))
+    rows = SparseRows.counted(families, len(texts))
+    family_sizes = np.array([words.counts(), pairs.counts(), lengths_of(texts)])
     return rows._replace(values=np.sqrt(rows.values / family_sizes[rows.features >> _FAMILY_BITS, rows.row_nos()]))
 
 
+def _byte_triples(texts: list[bytes]) -> Iterator[Tokens]:
+    """One triple for each byte. Two line feeds end each text, so that none reaches into the next."""
+    octets, bounds = octets_at(b"\n\n".join([*texts, b""])), bounds_of(lengths_of(texts))
+    for first in range(0, bounds[-1], _SLICE_BYTES):
+        within = bounds.clip(first, first + _SLICE_BYTES)
+        starts = ranges(within[:-1] + 2 * np.arange(len(texts)), np.diff(within))
+        yield Tokens((octets[starts] & low_bytes(3)) * GOLDEN, within - first)
+
+
 def _fit_regression(rows: SparseRows, labels: np.ndarray, examples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Weights and bias that minimise the logistic loss with a ridge penalty."""
     weights = np.zeros(_FAMILIES << _FAMILY_BITS, np.float32)

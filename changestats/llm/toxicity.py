@@ -112,7 +112,7 @@ def _features(texts: list[bytes], vocabulary: HashIndex) -> SparseRows:
     """Each known term's damped count per 200 words. Short texts are padded, so that one word decides little."""
     words, text_nos, hashes = _terms(texts)
     known, features = vocabulary.find(hashes)
-    rows = SparseRows.counted(text_nos[known], features, len(texts))
+    rows = SparseRows.counted([(text_nos[known], features)], len(texts))
     return rows._replace(values=np.log1p(rows.values * 200 / (words.counts()[rows.row_nos()] + 100)))
 
 
@@ -136,7 +136,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
     def count_holders(block: pa.RecordBatch) -> Columns:
         _, text_nos, hashes = _terms(block["text"].to_pylist())
         terms, term_nos = np.unique(hashes, return_inverse=True)
-        held = SparseRows.counted(text_nos, term_nos, len(block))
+        held = SparseRows.counted([(text_nos, term_nos)], len(block))
         is_toxic = block["label"].to_numpy()[held.row_nos()] == 1
         toxic, clean = (np.bincount(held.features[side], minlength=len(terms)) for side in (is_toxic, ~is_toxic))
         return {"term": terms.view(np.int64), "toxic": toxic, "clean": clean}
