@@ -10,9 +10,9 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Tree:
-    """A leaf with its ``verdict``, or a test of one feature with the subtrees ``at_most`` and ``above``."""
+    """A leaf with its ``prediction``, or a test of one feature with the subtrees ``at_most`` and ``above``."""
 
-    verdict: bool
+    prediction: bool
     feature: int = -1
     threshold: float = 0.0
     at_most: Tree | None = None
@@ -22,7 +22,7 @@ class Tree:
         node = self
         while node.at_most and node.above:
             node = node.at_most if features[node.feature] <= node.threshold else node.above
-        return node.verdict
+        return node.prediction
 
     def tests(self) -> int:
         return 1 + self.at_most.tests() + self.above.tests() if self.at_most and self.above else 0
@@ -30,7 +30,7 @@ class Tree:
     def describe(self, names: Sequence[str], indent: str = "") -> str:
         """The tree as nested conditions, for people to read."""
         if not (self.at_most and self.above):
-            return f"{indent}{self.verdict}\n"
+            return f"{indent}{self.prediction}\n"
         at_most, above = (branch.describe(names, indent + "  ") for branch in (self.at_most, self.above))
         return f"{indent}if {names[self.feature]} <= {self.threshold:g}\n{at_most}{indent}else\n{above}"
 
@@ -49,8 +49,8 @@ def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_gain
     _, threshold, feature = min(splits, key=lambda split: (round(split[0], 9), split[2]))
     low = features[:, feature] <= threshold
     at_most, above = (grow_tree(features[side], labels[side], max_depth - 1, min_gain) for side in (low, ~low))
-    tree = Tree(leaf.verdict, feature, threshold, at_most, above)
-    saved = np.sum(labels != leaf.verdict) - np.sum(labels != [tree.predict(row) for row in features])
+    tree = Tree(leaf.prediction, feature, threshold, at_most, above)
+    saved = np.sum(labels != leaf.prediction) - np.sum(labels != [tree.predict(row) for row in features])
     return tree if saved > min_gain * tree.tests() else leaf
 
 
