@@ -17,6 +17,7 @@ REPORTS = {
     "toxicity": queries.toxicity_report,
     "licenses": queries.license_report,
     "page-texts": queries.page_texts,
+    "conversations": queries.formatted_conversations,
     "source-mix": queries.source_mix_report,
 }
 

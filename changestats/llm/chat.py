@@ -21,7 +21,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changestats.llm.batches import BLOCK_BYTES, arrow_schema
@@ -38,6 +38,16 @@ _AUDIT = (
 )
 
 
+def message_events(messages: DataFrame) -> DataFrame:
+    """The event log of a table that has only final messages: ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Every row is a message, repeated ones too. Rows that tie in ``turn`` go by role and text, with nulls last.
+    """
+    in_turn = Window.partitionBy("conv_id", "turn").orderBy(F.asc_nulls_last("role"), F.asc_nulls_last("text"))
+    event = {"message_id": F.row_number().over(in_turn), "seq": F.lit(0), "kind": F.lit("message")}
+    return messages.select("conv_id", "turn", "role", "text").withColumns(event)
+
+
 def format_conversations(
     events: DataFrame, trained_roles: Collection[str] = ("assistant",), turns_per_part: int = 256
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changestats.llm.batches import utf8
+from changestats.llm.chat import format_conversations, message_events
 from changestats.llm.decontamination import find_contamination
 from changestats.llm.html_extraction import default_block_classifier, extract_main_text
 from changestats.llm.license_templates import BASE_TEMPLATES
@@ -48,6 +49,11 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with the assistant's texts under the loss mask."""
+    return format_conversations(message_events(read_corpus_table(spark, data_dir, "conversations")))
+
+
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under links of 75% Jaccard similarity on five-word shingles."""
     return near_duplicate_groups(_documents(spark, data_dir))

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 
 from changestats.llm.chat import audit_formatted, format_conversations
 from changestats.llm.chat_template import Message, parse, render, unescape
-from tests.llm.corpus import with_clashes
+from changestats.llm.queries import formatted_conversations
+from tests.llm.corpus import table_rows, with_clashes
 from tests.support import frame, rows_of
 
 EVENTS = "conv_id bigint, turn bigint, message_id bigint, seq bigint, kind string, role string, text string"
@@ -85,3 +86,9 @@ def test_a_long_conversation_comes_in_parts_that_audit_as_one(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(audit_formatted(format_conversations(frame(spark, [], EVENTS)))) == []
+
+
+def test_the_sample_reads_back(spark, sample_dir):
+    parts = rows_of(formatted_conversations(spark, sample_dir), "conv_id", "formatted")
+    read_back = [(conv_id, turn, *message) for conv_id, text in parts for turn, message in enumerate(parse(text))]
+    assert read_back == sorted(tuple(row.values()) for row in table_rows(sample_dir, "conversations"))
