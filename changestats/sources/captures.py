@@ -7,20 +7,24 @@ from pyspark.sql import functions as F
 
 from changestats.session import configure
 
+MAX_CAPTURE_BYTES = 64 * 2**20
+
 
 def stream_capture_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Follow ``<path>/<collector>/<file>``, one file per closed connection, as rows of feed captures.
 
     A capture's id is a hash of its path and its time is the file's modification time. Each file becomes
-    one row, so collectors should reconnect or rotate before a file outgrows some tens of megabytes.
+    one row, so collectors should reconnect or rotate in time: a file above ``MAX_CAPTURE_BYTES`` stops the job.
     """
     reader = configure(spark).readStream.options(wholetext=True, recursiveFileLookup=True)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     file_path = F.col("_metadata.file_path")
+    too_large = F.concat(F.lit("split this capture, which is too large for one task: "), file_path)
     return (
         reader.format("text")
         .load(path)
+        .where(F.assert_true(F.col("_metadata.file_size") <= MAX_CAPTURE_BYTES, too_large).isNull())
         .select(
             F.xxhash64(file_path).alias("capture_id"),
             F.split_part(file_path, F.lit("/"), F.lit(-2)).alias("collector"),

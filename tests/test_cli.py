@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from changestats import cli
+from changestats.sources import captures
 from changestats.sources.bulk_files import read_bulk_files
 from changestats.sources.document_index import read_documents
 from changestats.streaming.runs import Run, start_batches
@@ -123,6 +124,14 @@ def test_captures_can_be_text_files(spark, command, tmp_path):
     assert rows_of(records, "message_no", "record_key", "payload") == [(1, None, '{"a":\n1}'), (2, None, '{"b":2}')]
 
 
+def test_a_capture_file_that_is_too_large_is_named_not_skipped(command, tmp_path, monkeypatch):
+    monkeypatch.setattr(captures, "MAX_CAPTURE_BYTES", 5)
+    Path(tmp_path, "captures").mkdir()
+    Path(tmp_path, "captures", "large.txt").write_text("data: 1\n\n")
+    with pytest.raises(Exception, match="split this capture.*large.txt"):
+        command(f"ingest-feed --text-files --input {{work}}/captures --output {{work}}/topic {PROGRESS}")
+
+
 def test_a_job_that_starts_at_the_latest_offsets_skips_only_the_first_backlog(spark, command, tmp_path):
     landing = Landing(spark, tmp_path / "log")
     for records in ([record(0), record(1)], [record(1), record(2)], [record(0, partition_id=1)]):
