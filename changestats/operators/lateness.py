@@ -17,7 +17,7 @@ from changestats.functions.windows import DAY, MINUTE, plus_seconds, window_end,
 from changestats.operators.fields import key_by_website
 from changestats.operators.ordered import Ordered, greatest_so_far, running_min
 from changestats.operators.records import ARRIVAL, POSITION
-from changestats.storage import checkpointed, fits_in_broadcast, written
+from changestats.storage import as_lookup, written
 
 
 def window_closings(records: DataFrame, lengths: Sequence[int], scope: Sequence[str] = ()) -> DataFrame:
@@ -30,15 +30,14 @@ def window_closings(records: DataFrame, lengths: Sequence[int], scope: Sequence[
     finest = records.groupBy(*scope, window_start("record_ts", math.gcd(*lengths)).alias("record_ts")).agg(
         F.min(F.struct(*ARRIVAL)).alias("first_arrival")
     )
-    windows = checkpointed(
+    windows = (
         finest.select("*", _windows_of("record_ts", lengths))
         .groupBy(*series, "window_start")
         .agg(F.min("first_arrival").alias("first_arrival"))
     )
     closed_by = running_min(F.col("first_arrival"), inclusive=False, backward=True)
     by_day = Ordered.in_blocks(windows, series, ["window_start"], window_start("window_start", DAY))
-    closings = by_day.scan(closed_by=closed_by).rows().drop("first_arrival")
-    return F.broadcast(closings) if fits_in_broadcast(windows) else closings
+    return as_lookup(by_day.scan(closed_by=closed_by).rows().drop("first_arrival"))
 
 
 def with_is_late(windowed: DataFrame, closings: DataFrame) -> DataFrame:

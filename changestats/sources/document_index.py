@@ -26,7 +26,7 @@ from changestats.sources.segments import Segments
 from changestats.sources.tables import no_rows, read_parquet
 
 # The tables in a segment. Records from the log outrank each other by arrival, whenever they are written.
-# Direct writes have no arrival, so each round of them has an era of its own, and a later era wins.
+# Direct writes have no arrival, so each table of them has an era of its own, and a later era wins.
 _PARTS = {
     "documents": f"{INDEXED_DOCUMENTS}, topic string, partition_id bigint, record_offset bigint, era int",
     "offsets": "topic string, partition_id bigint, word bigint, bits bigint, last_arrival timestamp",
