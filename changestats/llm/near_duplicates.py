@@ -4,7 +4,10 @@
 2. Each set gets a parity sketch per size band (see :mod:`changestats.llm.parity_sketch`). Similar sets
    differ in at most ``d`` cells, so by the pigeonhole principle they share one of their ``d + 1`` rarest.
    Most documents have that many cells to themselves and are done.
-3. The others are joined on those cells, twice. First each is compared within the one crowd that most of
+3. A shingle that only one document has counts against every pair that it is in. A document leaves a
+   cell if it has too many of those even for the cell's most central holder, which thins out the cells of
+   a passage that many short documents quote.
+4. The rest are joined on their cells, twice. First each is compared within the one crowd that most of
    its cells point to, which settles groups of copies in linear time. Then all documents that share a cell
    but not yet a group are compared, so that no link between groups is missed.
 
@@ -59,13 +62,13 @@ def near_duplicate_groups(
     texts = corpus_texts(docs)
     sets = _describe_sets(texts, similarity)
     contested = _contested(sets.where("doc_id = representative"), _cells(texts, similarity))
-    candidates = texts.join(unbroadcast(contested), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    candidates = stored(candidates.withColumn("size", F.length("text")))
-    keys = stored(_rarest_shared_cells(stored(_cells(candidates.drop("size"), similarity))))
+    candidates = stored(texts.join(unbroadcast(contested), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    rarest = _rarest_shared_cells(stored(_cells(candidates, similarity)))
+    keys = _viable_keys(rarest, _slack(candidates, sets, similarity))
 
-    groups = candidates.select("doc_id", "size", F.col("doc_id").alias("group"))
+    groups = stored(candidates.select("doc_id", F.length("text").alias("size"), F.col("doc_id").alias("group")))
     for tiling in (_crowd_tiles, _remaining_tiles):
-        tiles = tiling(keys, groups, block_bytes).join(candidates.select("doc_id", "text"), "doc_id")
+        tiles = tiling(keys, groups, block_bytes).join(candidates, "doc_id")
         groups = _regrouped(groups, _links(tiles, similarity))
 
     of_representatives = groups.select(F.col("doc_id").alias("representative"), "group")
@@ -126,34 +129,55 @@ def _band() -> Column:
     return F.col("cell").bitwiseAND(BAND_MASK)
 
 
+def _held_once(rows: DataFrame, key: str) -> DataFrame:
+    """Each key that occurs once, with its ``doc_id``. Nothing is joined, so a hot key costs one row per task."""
+    return rows.groupBy(key).agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")).where("holders = 1")
+
+
 def _contested(sets: DataFrame, cells: DataFrame) -> DataFrame:
     """The documents that have too few cells to themselves to be far from every other document."""
-    unshared = (
-        cells.groupBy("cell")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-        .where("holders = 1")
-        .groupBy("doc_id", _band().alias("band"))
-        .count()
-    )
+    unshared = _held_once(cells, "cell").groupBy("doc_id", _band().alias("band")).count()
     sketches = sets.select("doc_id", F.inline("sketches")).join(unshared, ["doc_id", "band"], "left")
     return stored(sketches.where(F.zeroifnull("count") <= F.col("max_distance")).select("doc_id"))
 
 
 def _rarest_shared_cells(cells: DataFrame) -> DataFrame:
     """Drop each sketch's most common cells, as far as it can spare them, and those that no other sketch has."""
-    shared = stored(
-        cells.groupBy("cell")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("first_holder"))
-        .where("holders > 1")
-    )
+    shared = stored(cells.groupBy("cell").agg(F.count("*").alias("holders")).where("holders > 1"))
     common_first = Window.partitionBy("doc_id", _band()).orderBy(F.desc("holders"), "cell")
     ranked = cells.join(shared, "cell").withColumn("rank", F.row_number().over(common_first))
-    return ranked.where("rank > spare").select("doc_id", "cell", "first_holder")
+    return ranked.where("rank > spare").select("doc_id", "cell")
+
+
+def _slack(texts: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set's share of the difference that a similar pair may have, less the shingles that it alone has.
+
+    So the ``slack`` of two similar sets adds up to 0 or more. It is scaled to a whole number.
+    """
+
+    def list_shingles(block: pa.RecordBatch) -> Columns:
+        sets = shingle_sets(block["text"].to_pylist(), similarity.shingle_words)
+        return {"doc_id": np.repeat(block["doc_id"].to_numpy(), sets.counts()), "shingle": sets.hashes.view(np.int64)}
+
+    shingles = map_blocks(texts, list_shingles, "doc_id bigint, shingle bigint")
+    top, bottom = similarity.threshold.as_integer_ratio()
+    slack = F.col("n_shingles") * (bottom - top) - F.zeroifnull("count") * (bottom + top)
+    own = _held_once(shingles, "shingle").groupBy("doc_id").count()
+    return sizes.join(own, "doc_id", "left").select("doc_id", slack.alias("slack"))
+
+
+def _viable_keys(keys: DataFrame, slack: DataFrame) -> DataFrame:
+    """Give each key its ``centre``, the holder with most slack, and drop holders too far even from that."""
+    keys = stored(keys.join(slack, "doc_id"))
+    most = F.max(F.struct(F.col("slack").alias("most_slack"), F.col("doc_id").alias("centre"))).alias("most")
+    centres = keys.groupBy("cell").agg(most, F.count("*").alias("holders")).where("holders > 1")
+    viable = keys.join(stored(centres.select("cell", "most.*")), "cell").where("slack + most_slack >= 0")
+    return stored(viable.select("doc_id", "cell", "centre"))
 
 
 def _crowd_tiles(keys: DataFrame, groups: DataFrame, block_bytes: int) -> DataFrame:
-    """Put each document in one tile, beside the first holder of most of its keys and others that chose it."""
-    chosen = keys.groupBy("doc_id").agg(F.mode("first_holder", deterministic=True).alias("crowd"))
+    """Put each document in one tile, beside the centre of most of its keys and others that chose it."""
+    chosen = keys.groupBy("doc_id").agg(F.mode("centre", deterministic=True).alias("crowd"))
     members = stored(chosen.where("crowd != doc_id").join(groups, "doc_id"))
     crowds = stored(members.groupBy("crowd").agg(F.ceil(F.sum("size") / block_bytes).alias("blocks")))
     followers = members.join(crowds, "crowd").select("crowd", _block("blocks").alias("left"), "doc_id")
@@ -164,15 +188,13 @@ def _crowd_tiles(keys: DataFrame, groups: DataFrame, block_bytes: int) -> DataFr
 def _remaining_tiles(keys: DataFrame, groups: DataFrame, block_bytes: int) -> DataFrame:
     """Tiles in which any two documents meet that share a key but not a group.
 
-    All keys with the same least group form one crowd, so a pair with many keys in common still meets
-    about once. That group's own documents are the crowd's insiders, and their blocks need not meet.
+    All keys in which the same group has most holders form one crowd, so a pair with many keys in common
+    still meets about once. That group's documents are the crowd's insiders, and their blocks need not meet.
     """
     grouped_keys = stored(keys.select("doc_id", "cell").join(groups, "doc_id"))
-    divided = stored(
-        grouped_keys.groupBy("cell")
-        .agg(F.min("group").alias("crowd"), F.max("group").alias("last"))
-        .where("crowd < last")
-    )
+    largest = F.max_by("group", F.struct("count", "group")).alias("crowd")
+    by_key = grouped_keys.groupBy("cell", "group").count().groupBy("cell").agg(largest, F.count("*").alias("groups"))
+    divided = stored(by_key.where("groups > 1"))
     members = stored(grouped_keys.join(divided, "cell").select("crowd", "doc_id", "group", "size").distinct())
 
     is_insider = F.col("group") == F.col("crowd")

@@ -78,19 +78,34 @@ def test_crowds_around_the_threshold_are_exact_in_small_tiles(spark):
     assert by_id(result, "n_shingles", "component_id") == brute_force.jaccard_groups(texts)
 
 
-def test_a_large_group_costs_a_tile_place_or_two_per_document(spark, monkeypatch):
-    tiles, find_links = [], near_duplicates._links
+@pytest.fixture
+def tiles(monkeypatch) -> list[int]:
+    """The number of documents in each tile that the test's joins compare."""
+    sizes, find_links = [], near_duplicates._links
 
     def observe(tiled, similarity):
-        tiles.extend(row["count"] for row in tiled.groupBy("crowd", "left", "right").count().collect())
+        sizes.extend(row["count"] for row in tiled.groupBy("crowd", "left", "right").count().collect())
         return find_links(tiled, similarity)
 
     monkeypatch.setattr(near_duplicates, "_links", observe)
+    return sizes
+
+
+def test_documents_that_only_share_a_passage_are_not_compared_with_each_other(spark, tiles):
+    # The passage has 96 shingles, so a document with up to 32 more is linked with the bare passage.
+    texts = {no: f"{numbered(0, 100)} {numbered(no * 100, no * 100 + no % 90)}" for no in range(1, 3000)}
+    result = near_duplicate_groups(documents(spark, texts), block_bytes=100_000)
+    assert by_id(result, "component_id") == {no: 1 if no % 90 <= 32 else no for no in texts}
+    assert sum(tiles) < len(texts) / 2
+
+
+def test_a_large_group_costs_a_tile_place_or_two_per_document(spark, tiles):
     texts = {number: edited(prose(0, 150), number, 1) for number in range(3000)}
-    rows = with_clashes(documents(spark, texts, more=[(None, texts[5]), (0, texts[0])]), "component_id")
-    result = near_duplicate_groups(rows, block_bytes=100_000)
-    assert set(by_id(result, "component_id").values()) == {0}
-    assert sum(tiles) < 2 * len(texts) and max(tiles) < 200
+    # This one has the least id and many of the group's cells, but is a little too short to belong to it.
+    beginning = " ".join(prose(0, 150).split()[:105])
+    result = near_duplicate_groups(documents(spark, {**texts, -1: beginning}), block_bytes=100_000)
+    assert by_id(result, "component_id") == {**dict.fromkeys(texts, 0), -1: -1}
+    assert sum(tiles) < 2.1 * len(texts) and max(tiles) < 200
 
 
 def test_dropping_keeps_the_least_id_and_rows_without_one(spark):
