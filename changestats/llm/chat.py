@@ -21,13 +21,14 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changestats.llm.batches import BLOCK_BYTES, arrow_schema
 from changestats.llm.chat_template import Message, parse, render, unescape
 
 KINDS = ("message", "edit", "delta", "regenerate", "delete")
+TURNS_PER_PART = 256
 
 _FORMATTED = (
     "conv_id bigint, part bigint, n_turns bigint, formatted string, "
@@ -43,13 +44,15 @@ def message_events(messages: DataFrame) -> DataFrame:
 
     Every row is a message, repeated ones too. Rows that tie in ``turn`` go by role and text, with nulls last.
     """
-    in_turn = Window.partitionBy("conv_id", "turn").orderBy(F.asc_nulls_last("role"), F.asc_nulls_last("text"))
+    # These are the partitions that formatting asks for, so it need not shuffle the texts again.
+    part = ["conv_id", _part(TURNS_PER_PART)]
+    in_turn = Window.partitionBy(*part, "turn").orderBy(F.asc_nulls_last("role"), F.asc_nulls_last("text"))
     event = {"message_id": F.row_number().over(in_turn), "seq": F.lit(0), "kind": F.lit("message")}
-    return messages.select("conv_id", "turn", "role", "text").withColumns(event)
+    return messages.select("conv_id", "turn", "role", "text").repartition(*part).withColumns(event)
 
 
 def format_conversations(
-    events: DataFrame, trained_roles: Collection[str] = ("assistant",), turns_per_part: int = 256
+    events: DataFrame, trained_roles: Collection[str] = ("assistant",), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """Fold each message's events into its final text, and render the conversations with a loss mask.
 
@@ -79,8 +82,8 @@ def format_conversations(
     return (
         events.where(F.col("kind").isin(*KINDS))
         .select(*numbers, "kind", "role", "text")
-        .withColumn("part", F.call_function("div", "turn", F.lit(turns_per_part)))
-        .repartition("conv_id", "part")
+        .repartition("conv_id", _part(turns_per_part))
+        .withColumn("part", _part(turns_per_part))
         .sortWithinPartitions(*map(F.asc_nulls_last, ("conv_id", "turn", "message_id", "seq", "kind", "role", "text")))
         .mapInArrow(format_parts, _FORMATTED)
     )
@@ -103,6 +106,10 @@ def audit_formatted(parts: DataFrame) -> DataFrame:
     return in_order.mapInArrow(audit, _AUDIT)
 
 
+def _part(turns_per_part: int) -> Column:
+    return F.call_function("div", "turn", F.lit(turns_per_part))
+
+
 def _fold(events: Iterable[dict]) -> Message | None:
     """The message that its sorted events leave, if any."""
     role, pieces = "", []

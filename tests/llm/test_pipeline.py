@@ -85,6 +85,10 @@ def test_no_step_of_a_native_operator_runs_python(spark, corpus_dir, monkeypatch
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
 
 
+def test_conversations_are_shuffled_once(spark, sample_dir):
+    assert plan_of(queries.formatted_conversations(spark, sample_dir)).count("Exchange") == 1
+
+
 @pytest.mark.parametrize(
     "query", [queries.quality_report, queries.toxicity_report, queries.contamination_report, queries.license_report]
 )
