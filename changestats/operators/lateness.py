@@ -27,14 +27,12 @@ def window_closings(records: DataFrame, lengths: Sequence[int], scope: Sequence[
     records themselves are not shuffled. The result is marked for broadcast if it is small enough.
     """
     series = [*scope, "window_seconds"]
-    finest = records.groupBy(*scope, window_start("record_ts", math.gcd(*lengths)).alias("record_ts")).agg(
-        F.min(F.struct(*ARRIVAL)).alias("first_arrival")
-    )
-    windows = (
-        finest.select("*", _windows_of("record_ts", lengths))
-        .groupBy(*series, "window_start")
-        .agg(F.min("first_arrival").alias("first_arrival"))
-    )
+    arrivals = records.select(*scope, "record_ts", F.struct(*ARRIVAL).alias("first_arrival"))
+    earliest = F.min("first_arrival").alias("first_arrival")
+    if len(lengths) > 1:
+        finest = window_start("record_ts", math.gcd(*lengths)).alias("record_ts")
+        arrivals = arrivals.groupBy(*scope, finest).agg(earliest)
+    windows = arrivals.select("*", _windows_of("record_ts", lengths)).groupBy(*series, "window_start").agg(earliest)
     closed_by = running_min(F.col("first_arrival"), inclusive=False, backward=True)
     by_day = Ordered.in_blocks(windows, series, ["window_start"], window_start("window_start", DAY))
     return as_lookup(by_day.scan(closed_by=closed_by).rows().drop("first_arrival"))
