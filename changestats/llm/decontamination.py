@@ -2,7 +2,8 @@
 
 An item that may differ by ``k`` edits is split into ``k + 1`` pieces, one of which must then occur
 unchanged. Documents are scanned for the pieces, and the text around each hit is verified with the
-bit-parallel edit distance of Myers (1999). Documents are never shuffled.
+bit-parallel edit distance of Myers (1999). Thousands of items may share a piece, such as the opening of a
+prompt, so those of which a text lacks too many word pairs are ruled out first. Documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 from changestats.llm.batches import Columns, per_text, utf8
 from changestats.llm.columns import with_fields_of
 from changestats.llm.tables import stored
-from changestats.llm.tokens import NON_ALPHANUMERIC, HashIndex, Tokens, case_folded, run_hashes, split
+from changestats.llm.tokens import NON_ALPHANUMERIC, HashIndex, Tokens, case_folded, ranges, run_hashes, split
 
 _MATCHES = "benchmark_matches array<struct<item_id: bigint, distance: int, last_word: bigint>>"
 # A piece is looked up by so many of its words at most, which bounds the passes over a text.
 _LOOKUP_WORDS = 6
+# An item has a piece from its word ``offset`` on.
+_POSTING = np.dtype([("piece", np.uint64), ("item_no", np.int64), ("offset", np.int64)])
 
 
 @dataclass(frozen=True)
@@ -95,43 +98,65 @@ class ItemIndex:
 
     def __init__(self, item_ids: list[int | None], texts: list[bytes], tolerance: Tolerance) -> None:
         self._item_ids, self._items, self._tolerance = item_ids, _words(texts), tolerance
-        # For each length of a lookup and each hash: the items that have it, and at which word.
-        self._postings: dict[int, dict[int, list[tuple[int, int]]]] = {}
+        self._pairs = self._items.ngrams(2)
+        self._lookup_lengths: set[int] = set()
+        postings = []
         for item_no in np.flatnonzero(self._items.counts() >= tolerance.min_words).tolist():
             words = self._items.of(item_no)
             pieces = tolerance.max_edits(len(words)) + 1
             length = min(len(words) // pieces, _LOOKUP_WORDS)
-            hashes, postings = run_hashes(words, length).tolist(), self._postings.setdefault(length, {})
-            for start in (piece * len(words) // pieces for piece in range(pieces)):
-                postings.setdefault(hashes[start], []).append((item_no, start))
-        self._pieces = {length: HashIndex(np.array(list(found), np.uint64)) for length, found in self._postings.items()}
+            hashes, offsets = run_hashes(words, length), (piece * len(words) // pieces for piece in range(pieces))
+            postings += [(hashes[offset], item_no, offset) for offset in offsets]
+            self._lookup_lengths.add(length)
+        self._postings = np.sort(np.array(postings, _POSTING))
+        self._pieces = HashIndex(self._postings["piece"])
+        self._bounds = np.append(np.searchsorted(self._postings["piece"], self._pieces.hashes), len(postings))
 
     def search(self, texts: list[bytes]) -> Columns:
         words = _words(texts)
-        matches: list[set] = [set() for _ in texts]
-        for (text_no, item_no), starts in self._likely_starts(words).items():
-            item, text = self._items.of(item_no).tolist(), words.of(text_no)
+        matches: list[list] = [[] for _ in texts]
+        for text_no, hits in self._hits(words).items():
+            found = set(self._verified(words.of(text_no), hits))
+            matches[text_no] = sorted(found, key=lambda match: (match[0] is not None, match))
+        return {"benchmark_matches": matches}
+
+    def _hits(self, words: Tokens) -> dict[int, dict[int, list[int]]]:
+        """By text and piece: the words at which the text holds the piece."""
+        hits = defaultdict(lambda: defaultdict(list))
+        for length in self._lookup_lengths:
+            ngrams = words.ngrams(length)
+            found, _ = self._pieces.find(ngrams.hashes)
+            text_nos = np.searchsorted(ngrams.bounds, found, "right") - 1
+            positions = found - ngrams.bounds[text_nos]
+            for text_no, position, piece in zip(text_nos.tolist(), positions.tolist(), ngrams.hashes[found].tolist()):
+                hits[text_no][piece].append(position)
+        return hits
+
+    def _verified(self, text: np.ndarray, hits: dict[int, list[int]]) -> Iterator[tuple[int | None, int, int]]:
+        """The matches of one text. Items are placed one at a time, so memory does not grow with hits times items."""
+        pieces_of = defaultdict(list)
+        for piece, item_no, offset in self._plausible_postings(text, np.array(list(hits), np.uint64)).tolist():
+            pieces_of[item_no].append((piece, offset))
+        for item_no, pieces in pieces_of.items():
+            item = self._items.of(item_no).tolist()
             max_edits = self._tolerance.max_edits(len(item))
+            starts = {position - offset for piece, offset in pieces for position in hits[piece]}
             distance, last_word = min(
                 best_match(item, text[first:end].tolist(), first)
                 for first, end in _regions(starts, len(item), max_edits)
             )
             if distance <= max_edits:
-                matches[text_no].add((self._item_ids[item_no], distance, last_word))
-        return {"benchmark_matches": [sorted(found, key=lambda m: (m[0] is not None, m)) for found in matches]}
-
-    def _likely_starts(self, words: Tokens) -> dict[tuple[int, int], set[int]]:
-        """By text and item: where the item would start, going by each of its pieces that the text holds."""
-        starts = defaultdict(set)
-        for length, pieces in self._pieces.items():
-            ngrams = words.ngrams(length)
-            hits, _ = pieces.find(ngrams.hashes)
-            text_nos = np.searchsorted(ngrams.bounds, hits, "right") - 1
-            positions = hits - ngrams.bounds[text_nos]
-            for text_no, position, piece in zip(text_nos.tolist(), positions.tolist(), ngrams.hashes[hits].tolist()):
-                for item_no, offset in self._postings[length][piece]:
-                    starts[text_no, item_no].add(position - offset)
-        return starts
+                yield self._item_ids[item_no], distance, last_word
+
+    def _plausible_postings(self, text: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """The pieces' postings for items that may be in the text. An edit breaks two word pairs at most."""
+        places = np.searchsorted(self._pieces.hashes, pieces)
+        postings = self._postings[ranges(self._bounds[places], self._bounds[places + 1] - self._bounds[places])]
+        item_nos, of_posting = np.unique(postings["item_no"], return_inverse=True)
+        pairs = self._pairs.take(item_nos)
+        held, _ = HashIndex(run_hashes(text, 2)).find(pairs.hashes)
+        missing = pairs.counts() - np.diff(np.searchsorted(held, pairs.bounds))
+        return postings[(missing <= 2 * self._tolerance.max_edits(pairs.counts() + 1))[of_posting]]
 
 
 def best_match(pattern: Sequence[int], text: Sequence[int], first_position: int = 0) -> tuple[int, int]:

@@ -33,6 +33,10 @@ class Tokens(NamedTuple):
     def of(self, text_no: int) -> np.ndarray:
         return self.hashes[self.bounds[text_no] : self.bounds[text_no + 1]]
 
+    def take(self, text_nos: np.ndarray) -> Tokens:
+        counts = self.bounds[text_nos + 1] - self.bounds[text_nos]
+        return Tokens(self.hashes[ranges(self.bounds[text_nos], counts)], bounds_of(counts))
+
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Sum an integer per token for each text."""
         return np.diff(bounds_of(values)[self.bounds])

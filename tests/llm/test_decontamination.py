@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from changestats.llm import decontamination
 from changestats.llm.decontamination import ItemIndex, Tolerance, best_match, drop_contaminated, find_contamination
 from changestats.llm.queries import contamination_report
 from tests.llm import brute_force
@@ -34,6 +35,37 @@ def test_pieces_miss_no_match_where_few_words_make_many():
     assert sum(map(len, expected)) > 50
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(
+    st.lists(st.sampled_from("abcdefghijkl"), min_size=1, max_size=30),
+    st.lists(st.tuples(st.integers(0, 30), st.integers(0, 1), st.sampled_from(["", "x", "a"])), max_size=8),
+    st.integers(0, 60),
+)
+def test_any_mix_of_edits_is_judged_by_its_true_distance(item, edits, error_percent):
+    text, tolerance = list(item), Tolerance(error_percent, min_words=1)
+    for position, removed, added in edits:
+        text[position : position + removed] = added
+    distance, last_word = brute_force.substring_distance(item, text)
+    expected = [(7, distance, last_word)] if distance <= tolerance.max_edits(len(item)) else []
+    index = ItemIndex([7], [" ".join(item).encode()], tolerance)
+    assert index.search([" ".join(text).encode()]) == {"benchmark_matches": [expected]}
+
+
+def test_an_opening_that_all_items_share_does_not_have_them_all_verified(monkeypatch):
+    verified = set()
+
+    def noting_best_match(item, *region):
+        verified.add(tuple(item))
+        return best_match(item, *region)
+
+    monkeypatch.setattr(decontamination, "best_match", noting_best_match)
+    opening = prose(5000, 10)
+    items = [f"{opening} {prose(no, 30)}".encode() for no in range(2000)]
+    texts = [f"{opening} {prose(5001, 100)} ".encode() * 20, items[77]]
+    found = ItemIndex(list(range(len(items))), items, Tolerance()).search(texts)
+    assert found == {"benchmark_matches": [[], [(77, 0, 39)]]} and len(verified) == 1
+
+
 @pytest.mark.parametrize("index_bytes", [2**20, 300])
 def test_leaks_and_odd_rows_in_one_block_or_several(spark, index_bytes):
     item, nameless = prose(1, 30), prose(2, 20)
