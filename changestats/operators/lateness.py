@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from changestats.functions.windows import DAY, MINUTE, plus_seconds, window_end, window_start
 from changestats.operators.fields import key_by_website
-from changestats.operators.ordered import Ordered, greatest_so_far, running_min
+from changestats.operators.ordered import Ordered, running_max, running_min
 from changestats.operators.records import ARRIVAL, POSITION
-from changestats.storage import as_lookup, written
+from changestats.storage import as_lookup
 
 
 def window_closings(records: DataFrame, lengths: Sequence[int], scope: Sequence[str] = ()) -> DataFrame:
@@ -69,20 +69,35 @@ def website_counts_by_lateness(records: DataFrame) -> DataFrame:
 
 
 def late_with_stream_time(records: DataFrame, seconds: int) -> DataFrame:
-    """Arrival, ``record_ts`` and ``stream_time`` of each row that is late for windows of that length."""
-    marked = mark_late(records.select(*ARRIVAL, "record_ts"), seconds).withColumn("arrival", F.struct(*ARRIVAL))
-    late = written(marked.where("is_late").select("arrival", "record_ts"))
-    # A late row lies behind stream time, so it cannot move it.
-    on_time = marked.where(~F.col("is_late")).select("arrival", F.col("record_ts").alias("stream_time"))
-    timed = greatest_so_far(late, on_time, [], "arrival", "stream_time", F.unix_seconds("arrival.arrived_at"))
-    return timed.select("arrival.*", "record_ts", "stream_time")
+    """Arrival, ``record_ts``, ``stream_time`` and ``copies`` of each record that is late for windows of that length.
+
+    Only seconds of arrival that may hold a late row are put in order. Their rows that are sure to be on time
+    shrink to the first arrival of each ``record_ts`` before the shuffle, as no other can move stream time.
+    """
+    second = window_start("arrived_at", 1).alias("second")
+    rows = records.select(second, F.struct(*ARRIVAL).alias("arrival"), "record_ts")
+    end = window_end("record_ts", seconds)
+    near = (
+        rows.join(as_lookup(_doubtful_seconds(rows, seconds)), "second")
+        .groupBy("record_ts", "before", F.when(end <= F.col("after"), F.col("arrival")).alias("doubtful"))
+        .agg(F.min("arrival").alias("arrival"), F.count("*").alias("copies"))
+        .drop("doubtful")
+    )
+    return (
+        Ordered.evenly(near, [], ["arrival"])
+        .scan(so_far=running_max(F.col("record_ts")))
+        .rows()
+        .withColumn("stream_time", F.greatest("before", "so_far"))
+        .where(_has_closed(end))
+        .select("arrival.*", "record_ts", "stream_time", "copies")
+    )
 
 
 def late_records(records: DataFrame, seconds: int = 10) -> DataFrame:
     """The records that windows of that length discard, and whether one-minute windows do so too."""
     late = late_with_stream_time(records, seconds)
     late_for_minute = _has_closed(window_end("record_ts", MINUTE)).alias("late_for_minute")
-    return late.select(*POSITION, "record_ts", "stream_time", late_for_minute).distinct()
+    return late.select(*POSITION, "record_ts", "stream_time", late_for_minute)
 
 
 def grace_period_tradeoff(
@@ -90,10 +105,11 @@ def grace_period_tradeoff(
 ) -> DataFrame:
     """The rows and windows that each combination of window length and grace, in seconds, would lose."""
     end = plus_seconds("window_start", F.col("window_seconds"))
-    dropped_by_grace = F.array(*(F.count_if(_has_closed(plus_seconds(end, grace))) for grace in graces))
+    lost = (F.when(_has_closed(plus_seconds(end, grace)), F.col("copies")) for grace in graces)
+    dropped_by_grace = F.array(*map(F.sum, lost))
     windows = (
         late_with_stream_time(records, math.gcd(*lengths))
-        .select("stream_time", _windows_of("record_ts", lengths))
+        .select("stream_time", "copies", _windows_of("record_ts", lengths))
         .groupBy("window_seconds", "window_start")
         .agg(dropped_by_grace.alias("dropped"))
     )
@@ -117,6 +133,19 @@ def grace_period_tradeoff(
     )
 
 
+def _doubtful_seconds(rows: DataFrame, seconds: int) -> DataFrame:
+    """Stream time ``before`` and ``after`` each ``second`` by whose end the window of one of its rows has closed."""
+    spans = rows.groupBy("second").agg(F.min("record_ts").alias("least"), F.max("record_ts").alias("greatest"))
+    return (
+        Ordered.in_blocks(spans, [], ["second"], window_start("second", DAY))
+        .scan(before=running_max(F.col("greatest"), inclusive=False))
+        .rows()
+        .withColumn("after", F.greatest("before", "greatest"))
+        .where(window_end("least", seconds) <= F.col("after"))
+        .select("second", "before", "after")
+    )
+
+
 def _has_closed(closing_time: Column) -> Column:
     return closing_time <= F.col("stream_time")
 

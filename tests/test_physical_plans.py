@@ -89,6 +89,20 @@ def test_only_rows_near_a_late_record_are_put_in_order(spark, monkeypatch):
     assert late.collect() == [(50_500, 50_499)] and sum(ordered_rows) < 1200
 
 
+def test_a_busy_second_shrinks_to_its_different_times_before_it_is_put_in_order(spark, monkeypatch):
+    ordered_rows, evenly = [], Ordered.evenly
+    monkeypatch.setattr(Ordered, "evenly", lambda rows, *rest: ordered_rows.append(rows.count()) or evenly(rows, *rest))
+    log = spark.range(100_000).selectExpr(
+        "'changes' AS topic",
+        "0L AS partition_id",
+        "id AS record_offset",
+        "timestamp_seconds(61) AS arrived_at",
+        "timestamp_millis(if(id = 50500, 0, 60000 + id div 1000)) AS record_ts",
+    )
+    late = lateness.late_records(log).select("record_offset", F.unix_millis("stream_time"))
+    assert late.collect() == [(50_500, 60_050)] and ordered_rows == [101]
+
+
 def test_requests_for_a_hot_document_are_split(spark, awkward_dir, tmp_path):
     index = DocumentIndex(spark, str(tmp_path))
     index.create(read_table(spark, awkward_dir, "indexed_documents"))
