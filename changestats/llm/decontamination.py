@@ -3,7 +3,9 @@
 An item that may differ by ``k`` edits is split into ``k + 1`` pieces, one of which must then occur
 unchanged. Documents are scanned for the pieces, and the text around each hit is verified with the
 bit-parallel edit distance of Myers (1999). Thousands of items may share a piece, such as the opening of a
-prompt, so those of which a text lacks too many word pairs are ruled out first. Documents are never shuffled.
+prompt, so those of which a text lacks too many word pairs are ruled out first. The scan needs no shuffle.
+
+A document may quote only part of an item, so the item's lines and windows of its words are searched for alike.
 """
 
 from __future__ import annotations
@@ -17,16 +19,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changestats.llm.batches import Columns, per_text, utf8
+from changestats.llm.batches import Columns, block_ranges, per_text, utf8
 from changestats.llm.columns import with_fields_of
-from changestats.llm.tables import stored
-from changestats.llm.tokens import NON_ALPHANUMERIC, HashIndex, Tokens, case_folded, ranges, run_hashes, split
+from changestats.llm.tables import stored, unbroadcast
+from changestats.llm.tokens import NON_ALPHANUMERIC, HashIndex, Tokens, case_folded, changes, ranges, run_hashes, split
 
-_MATCHES = "benchmark_matches array<struct<item_id: bigint, distance: int, last_word: bigint>>"
+_OUTPUTS = ("benchmark_matches", "passage_matches")
+_MATCHES = ", ".join(f"{name} array<struct<item_id: bigint, distance: int, last_word: bigint>>" for name in _OUTPUTS)
 # A piece is looked up by so many of its words at most, which bounds the passes over a text.
 _LOOKUP_WORDS = 6
 # An item has a piece from its word ``offset`` on.
 _POSTING = np.dtype([("piece", np.uint64), ("item_no", np.int64), ("offset", np.int64)])
+# Windows are verified for about so many pairs of a hit and an item at a time, which bounds the memory.
+_PAIRS_AT_ONCE = 2**13
+
+Match = tuple[int | None, int, int]
 
 
 @dataclass(frozen=True)
@@ -34,14 +41,18 @@ class Tolerance:
     """An item matches with up to ``error_percent`` of its words inserted, deleted or replaced.
 
     Items of fewer than ``min_words`` words occur by chance, so they prove no leak and match nothing.
+    The same holds for an item's passages: each of its lines, and every run of ``window_words`` of its words.
     """
 
     error_percent: int = 20
     min_words: int = 8
+    window_words: int = 13
 
     def __post_init__(self) -> None:
         if not 0 <= self.error_percent < 100 or self.min_words < 1:
             raise ValueError("error_percent must be from 0 to 99, and min_words at least 1")
+        if not self.min_words <= self.window_words <= 64:
+            raise ValueError("window_words must be from min_words to 64")
 
     def max_edits(self, words: int) -> int:
         return words * self.error_percent // 100
@@ -56,6 +67,9 @@ def find_contamination(
     passage at that distance, from 0. Words are compared without case and ASCII punctuation. The items are
     broadcast in blocks of about ``index_bytes``; a larger benchmark costs one more scan per block.
 
+    Also adds ``passage_matches``: the other items, of which the document holds only a passage (see
+    :class:`Tolerance`). There ``distance`` and ``last_word`` are those of the closest passage.
+
     Null and empty texts match nothing on either side, and an empty benchmark leaves every document clean.
     Each row is judged by its whole text alone, so null ids and repeated rows need no care. Repeated items
     match once, equal items with different ids once each, and an item without an id under null. An empty
@@ -66,7 +80,7 @@ def find_contamination(
 
     def matches_in_block(block: int) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
-        index = ItemIndex(chosen["item_id"].to_pylist(), chosen["text"].to_pylist(), tolerance)
+        index = BenchmarkIndex(chosen["item_id"].to_pylist(), chosen["text"].to_pylist(), tolerance)
         return per_text(index.search, _MATCHES)
 
     if blocks == 1:
@@ -77,20 +91,115 @@ def find_contamination(
 
     def hits_in_block(block: int) -> DataFrame:
         searched = with_fields_of(docs.select("text"), matches_in_block(block))
-        return stored(searched.select(digest.alias("digest"), F.explode("benchmark_matches").alias("match")))
+        return stored(searched.where(has_leak()).select(digest.alias("digest"), *_OUTPUTS).distinct())
 
     hits = reduce(DataFrame.unionByName, map(hits_in_block, range(blocks)))
-    found = stored(hits.groupBy("digest").agg(F.sort_array(F.collect_set("match")).alias("matches")))
-    rows = docs.drop("benchmark_matches").select(F.struct("*").alias("row"), digest.alias("digest"))
+    merged = (F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name) for name in _OUTPUTS)
+    found = stored(hits.groupBy("digest").agg(*merged))
+    rows = docs.drop(*_OUTPUTS).select(F.struct("*").alias("row"), digest.alias("digest"))
     return rows.join(found, "digest", "left").select(
-        "row.*", F.coalesce("matches", F.array()).alias("benchmark_matches")
+        "row.*", *(F.coalesce(name, F.array()).alias(name) for name in _OUTPUTS)
     )
 
 
+def has_leak() -> Column:
+    """Whether :func:`find_contamination` found an item in a row, whole or in part."""
+    return F.size(F.concat(*_OUTPUTS)) > 0
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, with all their columns unchanged."""
     checked = find_contamination(docs.select(F.struct("*").alias("row"), "text"), benchmark, tolerance)
-    return checked.where(F.size("benchmark_matches") == 0).select("row.*")
+    return checked.where(~has_leak()).select("row.*")
+
+
+def drop_remains_of_leaks(
+    docs: DataFrame, originals: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
+) -> DataFrame:
+    """Drop the rows that are a contaminated row of ``originals``, or what deleting lines has left of one.
+
+    The pieces of an item around a deleted line may be too short to be recognized by themselves. A row is
+    left of an original if it has its ``doc_id`` and only lines of its text, so rows with a null in either stay.
+    """
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    checked = find_contamination(originals.select("doc_id", "text"), benchmark, tolerance)
+    leaks = stored(checked.where(has_leak()).select(F.col("doc_id").alias("leak_id"), lines.alias("leak_lines")))
+    is_left_of = (F.col("row.doc_id") == F.col("leak_id")) & (F.size(F.array_except("lines", "leak_lines")) == 0)
+    rows = docs.select(F.struct("*").alias("row"), lines.alias("lines"))
+    return rows.join(unbroadcast(leaks), is_left_of, "left_anti").select("row.*")
+
+
+class BenchmarkIndex:
+    """Benchmark items, to be found whole or by their passages."""
+
+    def __init__(self, item_ids: list[int | None], texts: list[bytes], tolerance: Tolerance) -> None:
+        items_with = defaultdict(list)
+        for item_no, text in enumerate(texts):
+            for line in set(text.split(b"\n")) - {text}:
+                items_with[line].append(item_no)
+        self._item_ids, self._items_of_line = item_ids, list(items_with.values())
+        self._items = ItemIndex(list(range(len(texts))), texts, tolerance)
+        self._lines = ItemIndex(list(range(len(items_with))), list(items_with), tolerance)
+        self._windows = WindowIndex(texts, tolerance)
+
+    def search(self, texts: list[bytes]) -> Columns:
+        words = _words(texts)
+        whole, partial = defaultdict(dict), defaultdict(dict)
+        for text_no, item_no, *match in self._items.matches(words):
+            whole[text_no][item_no] = match
+        for text_no, item_no, *match in self._passage_matches(words):
+            if item_no not in whole[text_no]:
+                partial[text_no][item_no] = min(match, partial[text_no].get(item_no, match))
+        columns = {name: [[] for _ in texts] for name in _OUTPUTS}
+        for name, by_text in zip(_OUTPUTS, (whole, partial)):
+            for text_no, found in by_text.items():
+                columns[name][text_no] = _in_order({(self._item_ids[no], *match) for no, match in found.items()})
+        return columns
+
+    def _passage_matches(self, words: Tokens) -> Iterator[tuple[int, int, int, int]]:
+        yield from self._windows.matches(words)
+        for text_no, line_no, *match in self._lines.matches(words):
+            yield from ((text_no, item_no, *match) for item_no in self._items_of_line[line_no])
+
+
+class WindowIndex:
+    """Every window of the items' words. Overlapping windows share their pieces, so there is one posting per word."""
+
+    def __init__(self, texts: list[bytes], tolerance: Tolerance) -> None:
+        items, self._width = _words(texts), tolerance.window_words
+        self._items = items.where((items.counts() >= self._width)[items.owners()])
+        self._max_edits = tolerance.max_edits(self._width)
+        self._piece_words = self._width // (self._max_edits + 1)
+        pieces = self._items.ngrams(self._piece_words)
+        order = np.argsort(pieces.hashes)
+        self._postings = ranges(self._items.bounds[:-1], pieces.counts())[order]
+        self._pieces = HashIndex(pieces.hashes)
+        self._bounds = np.append(np.searchsorted(pieces.hashes[order], self._pieces.hashes), len(order))
+
+    def matches(self, words: Tokens) -> Iterator[tuple[int, int, int, int]]:
+        """Text, item, distance and last word of some matching windows, among them each text's best of each item."""
+        hits, places = self._pieces.find(run_hashes(words.hashes, self._piece_words))
+        counts = self._bounds[places + 1] - self._bounds[places]
+        for first, end in block_ranges(counts, _PAIRS_AT_ONCE):
+            postings = self._postings[ranges(self._bounds[places[first:end]], counts[first:end])]
+            found = self._verified(words, np.repeat(hits[first:end], counts[first:end]), postings)
+            found = found[:, np.lexsort(found[::-1])]
+            yield from zip(*found[:, changes(found[0]) | changes(found[1])].tolist())
+
+    def _verified(self, words: Tokens, hits: np.ndarray, postings: np.ndarray) -> np.ndarray:
+        """Take each hit as each piece of a window in turn. The result has one column per match."""
+        text_nos = np.searchsorted(words.bounds, hits, "right") - 1
+        item_nos = np.searchsorted(self._items.bounds, postings, "right") - 1
+        offsets = np.arange(self._max_edits + 1) * self._piece_words
+        pair, piece = np.nonzero(_fits(self._items, item_nos, postings[:, None] - offsets, self._width))
+        windows = self._items.hashes[(postings[pair] - offsets[piece])[:, None] + np.arange(self._width)]
+        regions = (hits[pair] - offsets[piece])[:, None] + np.arange(-self._max_edits, self._width + self._max_edits)
+        text_nos, item_nos = text_nos[pair], item_nos[pair]
+        # Beyond its text a region is filled with a hash that stands for no word.
+        around = words.hashes.take(regions, mode="clip") * _fits(words, text_nos, regions, 1)
+        distances, ends = best_matches(windows, around)
+        found = np.stack([text_nos, item_nos, distances, regions[:, 0] + ends - words.bounds[text_nos]])
+        return found[:, distances <= self._max_edits]
 
 
 class ItemIndex:
@@ -113,12 +222,15 @@ class ItemIndex:
         self._bounds = np.append(np.searchsorted(self._postings["piece"], self._pieces.hashes), len(postings))
 
     def search(self, texts: list[bytes]) -> Columns:
-        words = _words(texts)
-        matches: list[list] = [[] for _ in texts]
+        found: list[set] = [set() for _ in texts]
+        for text_no, *match in self.matches(_words(texts)):
+            found[text_no].add(tuple(match))
+        return {"benchmark_matches": list(map(_in_order, found))}
+
+    def matches(self, words: Tokens) -> Iterator[tuple[int, int | None, int, int]]:
+        """Text, item id, distance and last word of every item that a text holds whole."""
         for text_no, hits in self._hits(words).items():
-            found = set(self._verified(words.of(text_no), hits))
-            matches[text_no] = sorted(found, key=lambda match: (match[0] is not None, match))
-        return {"benchmark_matches": matches}
+            yield from ((text_no, *match) for match in self._verified(words.of(text_no), hits))
 
     def _hits(self, words: Tokens) -> dict[int, dict[int, list[int]]]:
         """By text and piece: the words at which the text holds the piece."""
@@ -182,6 +294,32 @@ def best_match(pattern: Sequence[int], text: Sequence[int], first_position: int
     return best
 
 
+def best_matches(patterns: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`best_match` for each row of ``patterns``, of at most 64 symbols, and the same row of ``texts``."""
+    count, length = patterns.shape
+    row_bits = np.uint64(1) << np.arange(length, dtype=np.uint64)
+    rises, falls, distance = ~np.zeros(count, np.uint64), np.zeros(count, np.uint64), np.full(count, length)
+    best, ends = distance.copy(), np.full(count, -1)
+    for position, symbols in enumerate(texts.T):
+        equal = (patterns == symbols[:, None]) @ row_bits
+        same_as_diagonal = (((equal & rises) + rises) ^ rises) | equal | falls
+        grown, shrunk = falls | ~(same_as_diagonal | rises), rises & same_as_diagonal
+        distance = distance + (grown & row_bits[-1] > 0) - (shrunk & row_bits[-1] > 0)
+        rises, falls = shrunk << 1 | ~(same_as_diagonal | grown << 1), grown << 1 & same_as_diagonal
+        ends[distance < best] = position
+        best = np.minimum(best, distance)
+    return best, ends
+
+
+def _fits(words: Tokens, text_nos: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Whether ``length`` words from each start lie within the text of its row."""
+    return (starts >= words.bounds[text_nos, None]) & (starts + length <= words.bounds[text_nos + 1, None])
+
+
+def _in_order(matches: set[Match]) -> list[Match]:
+    return sorted(matches, key=lambda match: (match[0] is not None, match))
+
+
 def _words(texts: list[bytes]) -> Tokens:
     return split(case_folded(texts), NON_ALPHANUMERIC)
 

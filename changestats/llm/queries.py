@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changestats.llm.batches import utf8
 from changestats.llm.chat import format_conversations, message_events
-from changestats.llm.decontamination import find_contamination
+from changestats.llm.decontamination import find_contamination, has_leak
 from changestats.llm.html_extraction import default_block_classifier, extract_main_text
 from changestats.llm.license_templates import BASE_TEMPLATES
 from changestats.llm.licenses import scan_licenses
@@ -69,14 +69,18 @@ def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, which ones, and how many edits the closest is away."""
-    matches = F.col("benchmark_matches")
+    """Whether each document holds benchmark items, which ones, and how many edits the closest is away.
+
+    A passage of an item counts. The distance is that of a passage only where no item is held whole.
+    """
+    whole, partial = F.col("benchmark_matches"), F.col("passage_matches")
+    matches = F.sort_array(F.concat(whole, partial))
     return find_contamination(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")).select(
         "doc_id",
-        (F.size(matches) > 0).alias("contaminated"),
+        has_leak().alias("contaminated"),
         F.size(matches).cast("bigint").alias("n_items"),
         F.array_join(matches["item_id"].cast("array<string>"), ",").alias("items"),
-        F.array_min(matches["distance"]).alias("min_distance"),
+        F.coalesce(F.array_min(whole["distance"]), F.array_min(partial["distance"])).alias("min_distance"),
     )
 
 

@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changestats.llm.decontamination import drop_contaminated
+from changestats.llm.decontamination import drop_contaminated, drop_remains_of_leaks
 from changestats.llm.line_dedup import drop_repeated_lines
 from changestats.llm.mixing import mix_sources
 from changestats.llm.near_duplicates import drop_near_duplicates
@@ -47,8 +47,12 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the folder's benchmark. Null and empty texts hold none."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold an item of the folder's benchmark or a passage of one, or did before they lost lines.
+
+    Null and empty texts hold none.
+    """
+    benchmark, originals = (read_corpus_table(spark, sf_dir, name) for name in ("benchmark", "documents"))
+    return drop_remains_of_leaks(drop_contaminated(docs, benchmark), originals, benchmark)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

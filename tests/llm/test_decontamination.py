@@ -90,6 +90,57 @@ def test_leaks_and_odd_rows_in_one_block_or_several(spark, index_bytes):
     assert rows_of(result, "digest") == [("mine",)] * rows.count()
 
 
+@pytest.mark.parametrize("index_bytes", [2**20, 300])
+def test_a_passage_of_an_item_is_a_leak(spark, index_bytes):
+    long_item, lines = prose(1, 200), [prose(2, 8), prose(3, 40), prose(4, 7)]
+    words = long_item.split()
+    benchmark = frame(spark, [(1, long_item), (2, "\n".join(lines))], ITEMS)
+    texts = {
+        1: " ".join(words[50:150]),
+        2: " ".join([*words[21:25], "x", *words[26:30], "x", *words[31:34]]),
+        3: f"x {lines[0]} x",
+        4: f"{long_item} {lines[0]}",
+        5: " ".join(words[50:60]),
+        6: lines[2],
+    }
+    rows = with_clashes(documents(spark, texts), "passage_matches")
+    result = find_contamination(rows, benchmark, index_bytes=index_bytes)
+    found = by_id(result, "benchmark_matches", "passage_matches")
+    assert {no: [[tuple(match.values()) for match in kind] for kind in kinds] for no, kinds in found.items()} == {
+        1: [[], [(1, 0, 12)]],
+        2: [[], [(1, 2, 12)]],
+        3: [[], [(2, 0, 8)]],
+        4: [[(1, 0, 199)], [(2, 0, 207)]],
+        5: [[], []],
+        6: [[], []],
+    }
+    assert rows_of(drop_contaminated(rows, benchmark), "doc_id") == [(5,), (6,)]
+
+
+@pytest.mark.parametrize("error_percent, min_words, width", [(20, 8, 13), (0, 4, 6), (35, 9, 9)])
+def test_passages_equal_trying_every_line_and_window(monkeypatch, error_percent, min_words, width):
+    monkeypatch.setattr(decontamination, "_PAIRS_AT_ONCE", 100)
+    chance, tolerance = random.Random(width), Tolerance(error_percent, min_words, width)
+    items = [[chance.choices("abc", k=chance.randint(0, 15)) for _ in range(chance.randint(1, 3))] for _ in range(15)]
+    texts = [chance.choices("abc", k=chance.randint(0, 60)) for _ in range(70)]
+
+    def closest(item_no, patterns, text):
+        tried = [(brute_force.substring_distance(each, text), len(each)) for each in patterns if len(each) >= min_words]
+        return sorted((item_no, *match) for match, length in tried if match[0] <= tolerance.max_edits(length))[:1]
+
+    whole, partial = [[] for _ in texts], [[] for _ in texts]
+    for item_no, lines in enumerate(items):
+        words = sum(lines, [])
+        passages = lines + [words[start : start + width] for start in range(len(words) - width + 1)]
+        for text_no, text in enumerate(texts):
+            whole[text_no] += (found := closest(item_no, [words], text))
+            partial[text_no] += [] if found else closest(item_no, passages, text)
+    item_texts = ["\n".join(map(" ".join, lines)).encode() for lines in items]
+    index = decontamination.BenchmarkIndex(list(range(len(items))), item_texts, tolerance)
+    found = index.search([" ".join(text).encode() for text in texts])
+    assert found == {"benchmark_matches": whole, "passage_matches": partial} and sum(map(len, partial)) > 30
+
+
 def test_empty_tables(spark):
     rows, benchmark = with_clashes(documents(spark, {1: prose(1, 30)}), "row"), frame(spark, [(1, prose(1, 30))], ITEMS)
     assert rows_of(drop_contaminated(rows, benchmark.limit(0))) == rows_of(rows)

@@ -57,6 +57,21 @@ def test_each_stage_removes_its_own_cases_and_no_others(spark, corpus_dir):
     assert ids[-1] < ids[-2] and results[-1].where(F.length("text") != F.col("n_chars")).isEmpty()
 
 
+@pytest.mark.parametrize("outer_words", [11, 3])
+def test_a_leak_is_dropped_after_its_middle_line_was_deleted(spark, tmp_path, outer_words):
+    item = f"{prose(700, outer_words)}\n{PASSAGE}\n{prose(701, outer_words)}"
+    texts = [(no, f"{prose(no, 60)} {item} {prose(no + 10, 60)}") for no in (1, 2)] + [(3, prose(3, 60))]
+    for name, content in {"documents": [(*row, None, "a", None) for row in texts], "benchmark": [(1, item)]}.items():
+        pq.write_table(arrow_table(content, tables.SCHEMAS[name]), tmp_path / f"{name}.parquet")
+    folder = str(tmp_path)
+    docs = corpus_pipeline.deduplicate_lines(spark, tables.read_corpus_table(spark, folder, "documents"), folder)
+    assert PASSAGE not in by_id(docs, "text")[2]
+
+    same_id = frame(spark, [(2, prose(4, 60), None, "b", None)], tables.SCHEMAS["documents"])
+    kept = corpus_pipeline.decontaminate(spark, docs.unionByName(same_id), folder)
+    assert rows_of(kept, "doc_id", "source") == [(2, "b"), (3, "a")]
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_takes_an_empty_table(spark, corpus_dir, stage):
     assert rows_of(stage(spark, frame(spark, [], tables.SCHEMAS["documents"]), corpus_dir)) == []
