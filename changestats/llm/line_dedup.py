@@ -2,7 +2,8 @@
 
 Lines are hashed and winnowed (Schleimer, Wilkerson and Aiken, 2003). A *window* is a run of a few lines
 that is long enough to remove, and its least hash is its fingerprint. Equal runs are made of equal
-windows, so they are sure to share a fingerprint.
+windows, so they are sure to share a fingerprint. A single short line is in no such window, so boilerplate
+is found by counting the documents that hold each line.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from changestats.llm.columns import WHITE_SPACE, WORD, let
 from changestats.llm.tables import stored, unbroadcast
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int = 200) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_bytes: int = 200, boilerplate_from: int | None = None
+) -> DataFrame:
     """Delete each run of at least ``min_lines`` lines or ``min_bytes`` bytes that also starts earlier.
 
     So a copied paragraph or a block of menu lines goes, while a short line that merely recurs, such as a
@@ -23,6 +26,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int =
     count, and go only from inside a run. Replaces ``text`` and adds ``removed_lines``, the sorted
     numbers of the deleted lines, from 0.
 
+    A line that stands in at least ``boilerplate_from`` documents goes however short it is, but for its first copy.
+
     A null text stays null, an empty one empty, and a row without an id as it is. A text that loses every
     line is empty. Of equal texts the smallest id keeps its lines, while repeated rows all get the same
     result. Work is linear in a text's length. An empty table gives no rows, and a column named like
@@ -30,11 +35,14 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int =
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    positions = stored(_fingerprint_positions(_windows(docs, min_lines, min_bytes)))
+    lines = stored(_lines(docs))
+    positions = stored(_fingerprint_positions(_windows(lines, min_lines, min_bytes)))
     shared = stored(positions.groupBy("fingerprint").count().where("count > 1").drop("count"))
+    runs = _later_runs(positions.join(shared, "fingerprint")).select("doc_id", "first", "last")
+    if boilerplate_from is not None:
+        runs = runs.unionByName(stored(_later_boilerplate(lines, boilerplate_from)))
     removed = (
-        _later_runs(positions.join(shared, "fingerprint"))
-        .groupBy("doc_id")
+        runs.groupBy("doc_id")
         .agg(F.flatten(F.collect_list(F.sequence("first", "last"))).alias("lines"))
         .select("doc_id", F.sort_array(F.array_distinct("lines")).alias("removed_lines"))
     )
@@ -47,25 +55,40 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int =
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int = 200) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_bytes: int = 200, boilerplate_from: int | None = None
+) -> DataFrame:
     """:func:`remove_repeated_lines` as a filter: no column is added, and a document that loses all its words goes."""
     others = F.struct("*").withField("text", F.lit(None).cast("string")).alias("row")
-    rows = remove_repeated_lines(docs.select(others, "doc_id", "text"), min_lines, min_bytes)
+    rows = remove_repeated_lines(docs.select(others, "doc_id", "text"), min_lines, min_bytes, boilerplate_from)
     remaining = rows.where((F.size("removed_lines") == 0) | F.col("text").rlike(WORD))
     return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _windows(docs: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
-    """One row per ``window``, which is an array of its lines' ``digest``, ``line_no`` and ``size``."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """``digest``, ``line_no`` and ``size`` of the lines that are not blank. A repeated row gives its lines again."""
     line = F.btrim("line", F.lit(WHITE_SPACE))
-    lines = (
+    return (
         docs.where(F.col("doc_id").isNotNull())
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .select("doc_id", F.unhex(F.md5(line)).alias("digest"), "line_no", F.octet_length(line).alias("size"))
         .where("size > 0")
-        .repartition("doc_id")
-        .distinct()
     )
+
+
+def _later_boilerplate(lines: DataFrame, min_documents: int) -> DataFrame:
+    """The later copies of the lines that so many documents hold, each as a run of one line."""
+    firsts = lines.groupBy("digest", "doc_id").agg(F.min("line_no").alias("line_no"))
+    place = F.struct("doc_id", "line_no")
+    counted = firsts.groupBy("digest").agg(F.min(place).alias("earliest"), F.count("*").alias("documents"))
+    common = stored(counted.where(F.col("documents") >= min_documents))
+    later = lines.join(common, "digest").where(place > F.col("earliest"))
+    return later.select("doc_id", F.col("line_no").alias("first"), F.col("line_no").alias("last"))
+
+
+def _windows(lines: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
+    """One row per ``window``, which is an array of its lines' ``digest``, ``line_no`` and ``size``."""
+    lines = lines.repartition("doc_id").distinct()
     # Windows of two lines are always needed, to cover the blank lines between them.
     from_here = Window.partitionBy("doc_id").orderBy("line_no").rowsBetween(0, max(min_lines - 1, 1))
     ahead = F.col("ahead")

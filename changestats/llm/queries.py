@@ -21,6 +21,8 @@ from changestats.llm.toxicity import score_toxicity, train_toxicity_model
 
 MIX_RECIPE = Recipe(repeating_weights([3, 1, 2]), volume=1.5, max_epochs=2)
 TOXIC_FROM = 0.3
+# A line that so many documents hold is boilerplate.
+BOILERPLATE_FROM = 5
 
 
 def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +62,10 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of lines that stand earlier, and how many lines that removes."""
+    """Each document's text without the runs of lines and boilerplate that stand earlier, and how many lines go."""
     lines = F.zeroifnull(F.regexp_count("text", F.lit("\n")) + 1).cast("bigint")
     docs = _documents(spark, data_dir).select("doc_id", "text", lines.alias("n_lines"))
-    return remove_repeated_lines(docs).select(
+    return remove_repeated_lines(docs, boilerplate_from=BOILERPLATE_FROM).select(
         "doc_id", "n_lines", F.size("removed_lines").cast("bigint").alias("n_removed_lines"), "text"
     )
 

@@ -19,7 +19,7 @@ from changestats.llm.line_dedup import drop_repeated_lines
 from changestats.llm.mixing import mix_sources
 from changestats.llm.near_duplicates import drop_near_duplicates
 from changestats.llm.quality import drop_low_quality
-from changestats.llm.queries import MIX_RECIPE, quality_model
+from changestats.llm.queries import BOILERPLATE_FROM, MIX_RECIPE, quality_model
 from changestats.llm.tables import read_corpus_table
 from changestats.session import build_session
 from changestats.storage import new_work_folder, save_table, temporary_tables
@@ -34,11 +34,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later runs of repeated lines, drop documents that were nothing else, and bring ``n_chars`` up to date.
+    """Delete repeated runs of lines and boilerplate, drop documents that were nothing else, and update ``n_chars``.
 
     Null and empty texts pass unchanged, and a null text has a null ``n_chars``.
     """
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    kept = drop_repeated_lines(docs, boilerplate_from=BOILERPLATE_FROM)
+    return kept.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -51,8 +51,12 @@ def jaccard_groups(docs: Documents, percent: int = 75, size: int = 5) -> dict[in
     return {doc_id: (len(sets[doc_id]), group[doc_id]) for doc_id in docs}
 
 
-def without_repeated_lines(docs: Documents, min_lines: int = 3, min_bytes: int = 200) -> Documents:
+def without_repeated_lines(
+    docs: Documents, min_lines: int = 3, min_bytes: int = 200, boilerplate_from: int | None = None
+) -> Documents:
     """Try every run of lines against every earlier one."""
+    held = Counter(line for text in docs.values() for line in set(map(bytes.strip, (text or "").encode().split(b"\n"))))
+    boilerplate = {(line,) for line, count in held.items() if boilerplate_from and count >= boilerplate_from}
     seen, result = set(), {}
     for doc_id, text in sorted(docs.items()):
         lines = (text or "").split("\n")
@@ -61,7 +65,7 @@ def without_repeated_lines(docs: Documents, min_lines: int = 3, min_bytes: int =
         for start in range(len(filled)):
             for end in range(start + 1, len(filled) + 1):
                 run = tuple(line for _, line in filled[start:end])
-                if len(run) >= min_lines or sum(map(len, run)) >= min_bytes:
+                if len(run) >= min_lines or sum(map(len, run)) >= min_bytes or run in boilerplate:
                     removed |= set(range(filled[start][0], filled[end - 1][0] + 1)) if run in seen else set()
                     seen.add(run)
         result[doc_id] = text and "\n".join(line for no, line in enumerate(lines) if no not in removed)

@@ -43,6 +43,13 @@ def test_every_repeated_run_is_found_among_lines_that_all_recur(spark, min_lines
     assert by_id(result, "text") == brute_force.without_repeated_lines(texts, min_lines, min_bytes)
 
 
+def test_a_short_line_goes_where_enough_different_documents_hold_it(spark):
+    texts = {1: "Share\na\nShare", 2: "End\nb\n Share\r\nEnd", 3: "c\nEnd", 4: "Share", 5: None}
+    rows = documents(spark, texts, more=[(1, texts[1]), (3, texts[3]), (None, "Share\nEnd")])
+    found = by_id(remove_repeated_lines(rows, boilerplate_from=3), "text")
+    assert found == {1: "Share\na", 2: "End\nb\nEnd", 3: "c\nEnd", 4: "", 5: None, None: "Share\nEnd"}
+
+
 def test_the_filter_drops_only_documents_that_lost_every_word(spark):
     many_lines = "\n".join(map(str, range(30_000)))
     rows = documents(spark, {1: many_lines, 2: many_lines + "\n", 3: "", 4: None, 5: f"{many_lines}\nmine"})
@@ -57,4 +64,4 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_report_on_the_sample(spark, sample_dir):
     found = by_id(repeated_line_report(spark, sample_dir), "text")
-    assert found == brute_force.without_repeated_lines(table_texts(sample_dir))
+    assert found == brute_force.without_repeated_lines(table_texts(sample_dir), boilerplate_from=5)

@@ -57,6 +57,12 @@ def test_each_stage_removes_its_own_cases_and_no_others(spark, corpus_dir):
     assert ids[-1] < ids[-2] and results[-1].where(F.length("text") != F.col("n_chars")).isEmpty()
 
 
+def test_a_boilerplate_line_stays_only_in_its_first_document(spark, corpus_dir):
+    rows = [(no, f"{prose(no, 20)}\nShare this page", None, "a", None) for no in range(5)]
+    kept = corpus_pipeline.deduplicate_lines(spark, frame(spark, rows, tables.SCHEMAS["documents"]), corpus_dir)
+    assert by_id(kept, "text") == {0: rows[0][1], **{no: prose(no, 20) for no in range(1, 5)}}
+
+
 @pytest.mark.parametrize("outer_words", [11, 3])
 def test_a_leak_is_dropped_after_its_middle_line_was_deleted(spark, tmp_path, outer_words):
     item = f"{prose(700, outer_words)}\n{PASSAGE}\n{prose(701, outer_words)}"
