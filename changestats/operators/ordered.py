@@ -7,17 +7,19 @@ slice is scanned on its own, and what it needs from the slices before it is carr
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from changestats.storage import as_lookup, written
 
-# There is a slice for every core, and more where each would otherwise exceed this many rows.
+# There is a slice for every core, and more where each would otherwise exceed this many rows or bytes.
 ROWS_PER_SLICE = 1_000_000
+BYTES_PER_SLICE = 64 * 2**20
 MAX_SLICES = 16_384
 # The cuts are chosen from a sample, which is bounded whatever the size of the table.
 SAMPLES_PER_SLICE = 500
@@ -26,6 +28,7 @@ MAX_SAMPLE_BYTES = 64 * 2**20
 _SLICE = "_slice"
 _KEY_IS_SPLIT = "_key_is_split"
 _TIE_BREAKER = "_tie_breaker"
+_WEIGHT = "_row_weight"
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -106,15 +109,15 @@ class Ordered:
 
     @classmethod
     def evenly(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
-        """Cut at sampled quantiles, so that slices are of similar size whatever the data.
+        """Cut at sampled quantiles, so that slices are of similar and bounded size in bytes whatever the data.
 
         Rows that tie are split too, in an arbitrary but fixed order. ``rows`` are written as Parquet, so that
         the cuts and what slices carry over read only the columns that they need.
         """
-        stored = written(rows.withColumn(_TIE_BREAKER, F.monotonically_increasing_id()))
+        stored = written(rows.withColumns({_TIE_BREAKER: F.monotonically_increasing_id(), _WEIGHT: _row_weight(rows)}))
         order = [*order, _TIE_BREAKER]
-        cuts = _sample_cuts(stored.select(*keys, *order))
-        return cls(_with_slice(stored, keys, order, cuts), keys, order, slice_count=len(cuts) + 1)
+        cuts = _sample_cuts(stored, F.struct(*keys, *order), F.col(_WEIGHT))
+        return cls(_with_slice(stored.drop(_WEIGHT), keys, order, cuts), keys, order, slice_count=len(cuts) + 1)
 
     @classmethod
     def in_blocks(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column) -> Ordered:
@@ -197,14 +200,31 @@ def greatest_so_far(
     return as_of(probes, reduced, keys, time, **{value: running_max(F.col("_value"))})
 
 
-def _sample_cuts(points: DataFrame) -> list[str]:
-    """Fewer than ``MAX_SLICES`` evenly spaced points in order, as JSON, which carries any type unchanged."""
-    point_count, width = points.select(F.count("*"), F.avg(F.octet_length(F.to_json(F.struct("*"))))).first()
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    slices = min(max(cores, point_count // ROWS_PER_SLICE), MAX_SLICES)
-    sample_size = min(slices * SAMPLES_PER_SLICE, MAX_SAMPLE_BYTES / (width or 1))
-    sample = points.sample(fraction=sample_size / max(point_count, sample_size), seed=0)
-    in_order = sample.select(F.sort_array(F.collect_list(F.struct("*"))).alias("points"))
+def _row_weight(rows: DataFrame) -> Column:
+    """About the bytes that a row takes while it is sorted, but enough for ``ROWS_PER_SLICE`` rows to fill a slice."""
+    size = F.lit(8.0 * len(rows.columns))
+    for field in rows.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    return F.greatest(size, F.lit(BYTES_PER_SLICE // ROWS_PER_SLICE))
+
+
+def _sample_cuts(rows: DataFrame, point: Column, weight: Column) -> list[str]:
+    """Fewer than ``MAX_SLICES`` points in order, evenly spaced by weight, as JSON, which carries any type unchanged."""
+    weighted_width = F.sum(weight * F.octet_length(F.to_json(point))) / F.sum(weight)
+    row_count, total_weight, width = rows.select(F.count("*"), F.sum(weight), weighted_width).first()
+    if not row_count:
+        return []
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    slices = min(max(cores, math.ceil(total_weight / BYTES_PER_SLICE)), MAX_SLICES)
+    sample_size = min(slices * SAMPLES_PER_SLICE, MAX_SAMPLE_BYTES / width, row_count)
+    # Rows are drawn in proportion to their weight, so a very heavy one is drawn several times.
+    draws = (weight * (sample_size / total_weight) + F.rand(seed=0)).cast("int")
+    drawn = rows.withColumn("_draws", draws).where(F.col("_draws") > 0)
+    sample = drawn.select(F.explode(F.array_repeat(point, F.col("_draws"))).alias("point"))
+    in_order = sample.select(F.sort_array(F.collect_list("point")).alias("points"))
     spacing = F.floor(F.size("points") / slices) + 1
     cuts = F.filter("points", lambda _, index: (index + 1) % spacing == 0)
     return in_order.select(F.transform(cuts, lambda cut: F.to_json(cut, _EXACT_JSON))).first()[0]

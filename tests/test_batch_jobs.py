@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from changestats.jobs import backfill, loading, publishing, retention
 from changestats.jobs.consumer_groups import GroupReader
+from changestats.operators import ordered
 from changestats.operators.consumers import with_is_needed
 from changestats.operators.records import POSITION
 from changestats.plans import feed, logs
@@ -95,6 +96,17 @@ def test_rekeying_a_longer_log_adds_only_its_new_records_unchanged(spark, tmp_pa
     ]
 
 
+def test_rekeying_more_payload_bytes_takes_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordered, "BYTES_PER_SLICE", 50_000)
+    payload, count = change(server_name="a", comment="x" * 2000), 100 * spark.sparkContext.defaultParallelism
+    log = publishing.website_log(spark, str(tmp_path))
+    publishing.rekey_by_website(frame(spark, [record(offset, payload) for offset in range(count)]), log)
+    assert rows_of(log.read(), "source_offset", "record_offset", "payload") == [(n, n, payload) for n in range(count)]
+    # A task writes its share of a partition as one file.
+    files = log.read().groupBy(F.input_file_name()).agg(F.sum(F.octet_length("payload")))
+    assert max(size for _, size in rows_of(files)) <= 55_000
+
+
 def test_groups_get_nothing_twice_even_if_saving_positions_fails(spark, awkward_dir, tmp_path, monkeypatch):
     tables = [read_table(spark, awkward_dir, name) for name in ("consumer_groups", "group_commits", "change_records")]
     reader = GroupReader(spark, str(tmp_path))
