@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changestats.functions.windows import MICROS_PER_SECOND, micros_between
-from changestats.operators.offsets import WORD, backlog_from, with_records_from, word_of
+from changestats.operators.offsets import WORD, backlog_from, offset_runs, with_records_from, word_of
 from changestats.operators.ordered import Ordered, greatest_so_far, previous, running_min
 from changestats.operators.records import PARTITION, end_offsets, last_per_key
-from changestats.storage import as_lookup
+from changestats.storage import as_lookup, checkpointed
 
 READER = ["group_name", *PARTITION]
 COMMIT_ORDER = ["committed_at", "commit_id"]
@@ -22,9 +22,17 @@ def latest_commits(commits: DataFrame) -> DataFrame:
     return last_per_key(commits, READER, COMMIT_ORDER)
 
 
-def assignments(groups: DataFrame, commits: DataFrame, records: DataFrame) -> DataFrame:
-    """Each group with every partition of its topic, that partition's ``end_offset`` and any latest commit."""
-    return groups.join(end_offsets(records), "topic").join(latest_commits(commits), READER, "left")
+def assignments(groups: DataFrame | Sequence[str], commits: DataFrame, records: DataFrame) -> DataFrame:
+    """Each group with every partition of its topic, that partition's ``end_offset`` and any latest commit.
+
+    Groups that are given by name alone read every topic.
+    """
+    ends = end_offsets(records)
+    if isinstance(groups, DataFrame):
+        readers = groups.join(ends, "topic")
+    else:
+        readers = ends.dropna(subset="topic").withColumn("group_name", F.explode(F.lit(list(groups))))
+    return readers.join(latest_commits(commits), READER, "left")
 
 
 def unread_records(groups: DataFrame, commits: DataFrame, records: DataFrame) -> DataFrame:
@@ -74,15 +82,19 @@ def as_new_commits(positions: DataFrame, earlier: DataFrame, least_id: int = 0)
 
 def job_lag(group_names: Sequence[str], commits: DataFrame, records: DataFrame) -> DataFrame:
     """The :func:`consumer_lag` of jobs that read every topic of a log."""
-    groups = records.select("topic").distinct().withColumn("group_name", F.explode(F.lit(list(group_names))))
-    return consumer_lag(groups, commits, records)
+    return consumer_lag(group_names, commits, records)
 
 
-def consumer_lag(groups: DataFrame, commits: DataFrame, records: DataFrame) -> DataFrame:
-    """How far each group is behind in every partition of its topic; null where it has no commit."""
-    backlog = backlog_from(latest_commits(commits), records, "next_offset")
+def consumer_lag(groups: DataFrame | Sequence[str], commits: DataFrame, records: DataFrame) -> DataFrame:
+    """How far each group is behind in each of its :func:`assignments`; null where it has no commit.
+
+    The commits and the log are read once. The log's runs give both its ends and the backlogs.
+    """
+    positions = checkpointed(latest_commits(commits))
+    runs = checkpointed(offset_runs(positions, records, "next_offset"))
+    backlog = backlog_from(positions, runs, "next_offset")
     return (
-        assignments(groups, commits, records)
+        assignments(groups, positions, runs)
         .join(backlog, [*PARTITION, "next_offset"], "left")
         .select(
             *READER,

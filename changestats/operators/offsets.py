@@ -7,6 +7,8 @@ uneven the partitions are.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +33,10 @@ def _place_in_word(offset: str) -> Column:
     return F.pmod(F.col(offset), F.lit(WORD_SIZE)).cast("int")
 
 
-def offset_words(records: DataFrame, *aggregates: Column) -> DataFrame:
-    """``bits`` and their ``record_count`` per partition and ``word``, with any further aggregates."""
+def offset_words(records: DataFrame, *aggregates: Column, split_by: Sequence[Column] = ()) -> DataFrame:
+    """``bits`` and their ``record_count`` per partition, ``word`` and any ``split_by``, with any further aggregates."""
     bit = bit_of("record_offset")
-    words = records.groupBy(*PARTITION, word_of("record_offset").alias("word"))
+    words = records.groupBy(*PARTITION, word_of("record_offset").alias("word"), *split_by)
     return words.agg(F.bit_or(bit).alias("bits"), *aggregates).withColumn("record_count", F.bit_count("bits"))
 
 
@@ -63,33 +65,34 @@ def with_records_from(marks: DataFrame, records: DataFrame, offset: str, name: s
     return located.select(*marks.columns, count.alias(name))
 
 
-def backlog_from(marks: DataFrame, records: DataFrame, offset: str) -> DataFrame:
-    """Per partition and ``offset`` among the marks, the records from there on and their first arrival.
+def offset_runs(marks: DataFrame, records: DataFrame, offset: str) -> DataFrame:
+    """The log folded, in one pass, into runs of records that no mark's ``offset`` divides.
 
-    Adds ``backlog_records`` and ``backlog_since``. Whole words are summed up, and only the records in
-    a mark's own word are looked at one by one.
+    A run is a whole word, or a single record if its word holds a mark. It has its ``record_count``, its
+    greatest ``record_offset`` and its ``first_arrival``.
     """
-    starts = as_lookup(marks.select(*PARTITION, offset, word_of(offset).alias("word")).distinct())
-    own_word = (
-        records.withColumn("word", word_of("record_offset"))
-        .join(starts, WORD)
-        .where(F.col("record_offset") >= F.col(offset))
-        .groupBy(*PARTITION, offset)
-        .agg(F.count_distinct("record_offset").alias("_near_records"), F.min("arrived_at").alias("_near_since"))
+    marked = marks.select(*PARTITION, word_of(offset).alias("word"), F.lit(True).alias("_is_marked")).distinct()
+    runs = offset_words(
+        records.withColumn("word", word_of("record_offset")).join(as_lookup(marked), WORD, "left"),
+        F.max("record_offset").alias("record_offset"),
+        F.min("arrived_at").alias("first_arrival"),
+        split_by=[F.when(F.col("_is_marked"), F.col("record_offset"))],
     )
-    later_words = as_of(
-        starts.withColumn("word", F.col("word") + 1),
-        offset_words(records, F.min("arrived_at").alias("first_arrival")),
+    return runs.select(*PARTITION, "record_offset", "record_count", "first_arrival")
+
+
+def backlog_from(marks: DataFrame, runs: DataFrame, offset: str) -> DataFrame:
+    """Per partition and ``offset`` among the marks, the records from there on and their first arrival.
+
+    Adds ``backlog_records`` and ``backlog_since``. ``runs`` are the log's :func:`offset_runs` for these marks.
+    """
+    return as_of(
+        marks.select(*PARTITION, offset).distinct(),
+        runs.withColumnRenamed("record_offset", offset),
         PARTITION,
-        "word",
-        _far_records=running_sum(F.col("record_count"), backward=True),
-        _far_since=running_min(F.col("first_arrival"), backward=True),
-    )
-    return later_words.join(own_word, [*PARTITION, offset], "left").select(
-        *PARTITION,
         offset,
-        (F.col("_far_records") + F.zeroifnull("_near_records")).alias("backlog_records"),
-        F.least("_near_since", "_far_since").alias("backlog_since"),
+        backlog_records=running_sum(F.col("record_count"), backward=True),
+        backlog_since=running_min(F.col("first_arrival"), backward=True),
     )
 
 
