dedupe_changes_stream: write accepted records once

Symptom: Every batch went to a temporary table that was scanned whole for its few rejects, and again to copy the other records to the clean topic.
Evidence: On an 800,000-row log the job read 3,934,907 rows and wrote 472 MB. The two scans read 749,643 rows each, and the copy wrote 158 MB of payloads a second time.
Fix: Stage the batch inside the clean topic with a folder per reject reason, read only the rejects' folders, and rename the accepted folder into the new segment. Brokers and folders of another layout still get a copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 717 -> 468 s, shuffle 2.62 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 3.36 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2512 -> 1785 s, shuffle 15.77 -> 15.77 GB, spill 0.00 -> 0.00 GB, read 41.21 -> 20.14 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 771 -> 512 s, shuffle 2.62 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 3.36 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -157,6 +157,10 @@ class SegmentFolder(Segments):
         writer = rows.select(*self.schema.names).write.partitionBy(self.partition_by).option("compression", "snappy")
         self.add(writer.parquet, write_id, latest, **notes)
 
+    def adopt(self, folder: str, write_id: str | None = None) -> None:
+        """Like :meth:`append`, but move in a folder of the same file system that is already laid out as a segment."""
+        self.add(lambda hidden: storage.rename(self.spark, folder, hidden), write_id)
+
     def read(self, before: str | None = None) -> DataFrame:
         """The content, with the extra column ``segment``; see :meth:`live_paths`."""
         return self.read_paths(self.live_paths(before))

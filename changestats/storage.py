@@ -123,19 +123,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
+def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table, and return that table."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, partition_by: str | None = None, within: str | None = None) -> DataFrame:
     """Like :func:`checkpointed`, but as a Parquet table, so that readers skip columns and joins know its size.
 
     Loops need this: a checkpoint keeps its plan's size estimate, which squares with every self-join.
+    The table gets a new folder of its own, under the shared folder or else under ``within``.
     """
-    path = new_work_folder(rows.sparkSession, "step")
-    table = save_table(rows, path)
+    path = f"{within}/step-{uuid.uuid4().hex}" if within else new_work_folder(rows.sparkSession, "step")
+    table = save_table(rows, path, partition_by)
     if cleanup := _cleanup.get():
         file_system, location = _locate(rows.sparkSession, path)
         cleanup.callback(lambda: file_system.delete(location, True))

@@ -3,20 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from changestats.operators.fields import check_ids, split_rejects
 from changestats.operators.records import ARRIVAL
 from changestats.operators.search import matching_changes
+from changestats.session import temporary_settings
 from changestats.sources.schemas import IDENTIFIED_RECORDS
 from changestats.sources.segments import SegmentFolder
 from changestats.storage import written
 from changestats.streaming.indexing import keep_rejects
 from changestats.streaming.runs import OUT_OF_ORDER, Run, Topic, start_batches
 
+_STAGING_SETTINGS = {
+    # A file for each of the few reasons stays open, as Spark would otherwise sort the payloads by reason.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # As in every topic.
+    "spark.sql.parquet.compression.codec": "snappy",
+}
+# Spark's name for the folder of the rows whose reason is null.
+_ACCEPTED = "/reason=__HIVE_DEFAULT_PARTITION__"
+
 
 def clean_topic(spark: SparkSession, path: str) -> SegmentFolder:
     """Change records with their ``doc_id``, one per id."""
@@ -34,21 +46,31 @@ def start_dedupe(records: DataFrame, clean: Topic, rejects: SegmentFolder, run:
 
     A record without an id is kept apart, once. The state store names the records to pass on, and the
     unparsed records travel in the batch beside those names, so state holds no payloads.
+
+    A batch is written once, in a folder per ``reason``. A :func:`clean_topic` takes over the folder of the
+    accepted records as it is; any other topic gets a copy of them.
     """
     own_position = F.when(F.col("doc_id").isNull(), F.struct(*ARRIVAL))
     keys = ["doc_id", "reason", "reject"]
     firsts = _first_arrivals(check_ids(records).withColumn("reject", own_position), keys, run).drop("reject")
     content = F.struct("record_ts", "record_key", "payload").alias("content")
+    columns = StructType.fromDDL(IDENTIFIED_RECORDS).names
+    takes_files = isinstance(clean, SegmentFolder) and clean.schema.names == columns and not clean.partition_by
+    staging = f"{clean.path}/_staging" if takes_files else None
 
     def with_content(batch: DataFrame) -> DataFrame:
         parts = (F.first(name, ignorenulls=True).alias(name) for name in ("doc_id", "reason", "content"))
         named = batch.groupBy(*ARRIVAL).agg(*parts).dropna(how="all", subset=["doc_id", "reason"])
-        return written(named.select("doc_id", "reason", *ARRIVAL, "content.*"))
+        with temporary_settings(batch.sparkSession, _STAGING_SETTINGS):
+            return written(named.select("*", "content.*").select(*columns, "reason"), "reason", within=staging)
 
     def publish(batch: DataFrame, write_id: str) -> None:
         accepted, rejected = split_rejects(batch)
-        keep_rejects(rejected, rejects, write_id)
-        clean.append(accepted, write_id)
+        keep_rejects(rejected.where(F.col("reason").isNotNull()), rejects, write_id)
+        if takes_files and (folder := _accepted_folder(batch)):
+            clean.adopt(folder, write_id)
+        else:
+            clean.append(accepted, write_id)
 
     both = records.select(*ARRIVAL, content).unionByName(firsts, allowMissingColumns=True)
     return start_batches(both, publish, run, output_mode="update", hold=with_content)
@@ -63,6 +85,12 @@ def start_search_alerts(records: DataFrame, searches: DataFrame, alerts: Topic,
     return start_batches(firsts, alerts.append, run, output_mode="update")
 
 
+def _accepted_folder(staged: DataFrame) -> str | None:
+    """Where a table that is laid out by ``reason`` has the rows without one, if there are any."""
+    folders = (unquote(file).rpartition("/")[0] for file in staged.inputFiles())
+    return next((folder for folder in folders if folder.endswith(_ACCEPTED)), None)
+
+
 def _first_arrivals(rows: DataFrame, keys: Sequence[str], run: Run) -> DataFrame:
     """A stream of each key with its first arrival, in the batch that first has the key.
 
