@@ -20,7 +20,7 @@ from changestats.operators import documents
 from changestats.operators.fields import check_ids
 from changestats.operators.offsets import WORD, bit_of, word_of
 from changestats.operators.records import ARRIVAL, PARTITION, POSITION
-from changestats.session import configure
+from changestats.session import configure, temporary_settings
 from changestats.sources.schemas import INDEXED_DOCUMENTS, REJECTED_RECORDS
 from changestats.sources.segments import Segments
 from changestats.sources.tables import no_rows, read_parquet
@@ -34,6 +34,8 @@ _PARTS = {
     "answers": "request_id bigint, doc_id string, outcome string, doc_version bigint, reason string, payload string",
 }
 _PRECEDENCE = ["era", "indexed_at", *POSITION]
+# A task writes documents and rejects side by side. Spark sorts its rows by part once this many files are open.
+_UNSORTED_PARTS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 class DocumentIndex:
@@ -76,7 +78,8 @@ class DocumentIndex:
                 .withColumns({"era": F.lit(self._era()), "indexed_at": F.col("arrived_at")})
             )
             parted = rows.withColumn("part", F.when(has_id, "documents").otherwise("rejects"))
-            parted.write.parquet(folder, partitionBy="part")
+            with temporary_settings(parted.sparkSession, _UNSORTED_PARTS):
+                parted.write.parquet(folder, partitionBy="part")
             applied = self._files(rows.schema, [f"{folder}/part=documents", f"{folder}/part=rejects"])
             words = _joined_words(applied.withColumnRenamed("arrived_at", "last_arrival"))
             words.write.parquet(f"{folder}/part=offsets")

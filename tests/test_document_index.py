@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from changestats.jobs import index_upkeep
 from changestats.sources.document_index import DocumentIndex
@@ -26,6 +27,36 @@ def test_merging_a_part_and_then_the_whole_log_counts_each_record_once(spark, aw
     assert rows_of(in_parts.rejects()) == rows_of(at_once.rejects())
 
 
+def test_payloads_are_not_sorted_again_to_set_the_rejects_apart(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained_write(writer, path, partitionBy=None):
+        if partitionBy:
+            writer._df.limit(0).write.saveAsTable("parts", partitionBy=partitionBy, path=str(tmp_path / "parts"))
+            plans.append(spark.sql("EXPLAIN INSERT INTO parts SELECT * FROM {rows}", rows=writer._df).first()[0])
+            spark.sql("DROP TABLE parts")
+        write(writer, path, partitionBy=partitionBy)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained_write)
+    DocumentIndex(spark, str(tmp_path / "index")).write_records(frame(spark, [record(0, change("a")), record(1)]))
+    (plan,) = plans
+    assert "WriteFiles" in plan and "Sort [part#" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_documents_and_rejects_that_alternate_and_repeat_are_each_stored_once(spark, tmp_path):
+    # Made-up payloads, every other one without a usable id.
+    payloads = [change("a", n=1), None, change("b"), "", change("a", n=2), change("")]
+    index = DocumentIndex(spark, str(tmp_path))
+    records = [record(offset, payload) for offset, payload in enumerate(payloads)]
+    for batch in ([], records * 2, records):
+        index.write_records(frame(spark, batch))
+    documents = rows_of(index.read(), "doc_id", "payload", "doc_version")
+    assert documents == [("a", change("a", n=2), 2), ("b", change("b"), 1)]
+    rejects = rows_of(index.rejects(), "record_offset", "reason")
+    assert rejects == [(1, "no_payload"), (3, "no_payload"), (5, "unusable_id")]
+
+
 def test_the_last_accepted_body_replaces_a_document(spark, tmp_path):
     index = DocumentIndex(spark, str(tmp_path))
     index.create(frame(spark, [("a", change(old=1), 4, at(0)), ("b", change(old=2), 1, at(0))], INDEXED_DOCUMENTS))
